@@ -1,0 +1,90 @@
+"""Read the current version of a Delta table, with or without the Delta connector."""
+
+from __future__ import annotations
+
+import json
+import re
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from modelyard.functions.columns import column
+
+# The parts of the public Delta transaction log protocol that a reader of whole tables needs.
+_ACTIONS = """
+    add struct<path: string, deletionVector: struct<storageType: string>>,
+    remove struct<path: string>,
+    metaData struct<schemaString: string, partitionColumns: array<string>, configuration: map<string, string>>,
+    protocol struct<minReaderVersion: int, readerFeatures: array<string>>
+"""
+_COMMIT = re.compile(r"/(\d{20})\.json$")
+_CHECKPOINT = re.compile(r"/(\d{20})\.checkpoint(?:\.\d{10}\.(\d{10}))?\.parquet$")
+_HARMLESS_FEATURES = {"columnMapping", "deletionVectors", "timestampNtz", "vacuumProtocolCheck"}
+
+
+def read_delta(spark: SparkSession, path: str) -> DataFrame:
+    """The table's current rows, through the Delta connector if the session has it."""
+    try:
+        return spark.read.load(path, "delta")
+    except Py4JJavaError as error:
+        if "DATA_SOURCE_NOT_FOUND" not in str(error.java_exception):
+            raise
+    return read_delta_files(spark, path)
+
+
+def read_delta_files(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the Parquet files whose latest entry in the table's log is an ``add``.
+
+    Only file names are collected, as for any file scan. A table whose files cannot be read as they stand, because
+    of deletion vectors, renamed columns or a newer feature, is refused.
+    """
+    root = path.rstrip("/")
+    actions = _current_actions(spark, f"{root}/_delta_log")
+    metadata, protocol = actions.agg(
+        *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col("version"))) for name in ("metaData", "protocol")]
+    ).first()
+    latest = F.max_by("add", F.struct("version", F.col("add").isNotNull()))
+    by_file = actions.groupBy(F.coalesce("add.path", "remove.path")).agg(latest.alias("add"))
+    live = by_file.where(F.col("add").isNotNull()).select("add.*").collect()
+
+    needs = set(protocol.readerFeatures or ()) - _HARMLESS_FEATURES
+    if (metadata.configuration or {}).get("delta.columnMapping.mode", "none") != "none":
+        needs.add("columnMapping")
+    if any(file.deletionVector for file in live):
+        needs.add("deletionVectors")
+    if any(f"{name}=" not in unquote(file.path) for file in live for name in metadata.partitionColumns or ()):
+        needs.add("partitions without folders")
+    if needs:
+        raise NotImplementedError(f"Reading {path} needs the Delta connector for: {', '.join(sorted(needs))}.")
+
+    schema = T.StructType.fromJson(json.loads(metadata.schemaString))
+    if not live:
+        return spark.createDataFrame([], schema)
+    files = [unquote(file.path) if ":/" in file.path else f"{root}/{unquote(file.path)}" for file in live]
+    options = {"basePath": root} if metadata.partitionColumns else {}
+    return spark.read.load(files, "parquet", schema, **options).select(*map(column, schema.names))
+
+
+def _current_actions(spark: SparkSession, log: str) -> DataFrame:
+    """The newest complete checkpoint and all later commits, each action with its version."""
+    files = spark.read.load(log, "binaryFile").inputFiles()
+    parts: dict[tuple[int, int], list[str]] = {}
+    for file in files:
+        if match := _CHECKPOINT.search(file):
+            parts.setdefault((int(match[1]), int(match[2] or 1)), []).append(file)
+    complete = {version: found for (version, expected), found in parts.items() if len(found) == expected}
+    start = max(complete, default=-1)
+    commits = {int(match[1]): file for file in files if (match := _COMMIT.search(file)) and int(match[1]) > start}
+    if not (complete or commits) or max(commits, default=start) != start + len(commits):
+        raise ValueError(f"The Delta log {log} is empty or has a gap.")
+
+    version = F.substring("_metadata.file_name", 1, 20).cast("long").alias("version")
+    scans = [
+        spark.read.load(paths, file_format, _ACTIONS, mode="FAILFAST").select("*", version)
+        for file_format, paths in (("parquet", complete.get(start)), ("json", list(commits.values())))
+        if paths
+    ]
+    return scans[0].union(scans[1]) if len(scans) == 2 else scans[0]
