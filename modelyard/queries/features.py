@@ -58,7 +58,9 @@ def features_and_label(spark: SparkSession, folder: str) -> DataFrame:
 def infer_task_type(spark: SparkSession, folder: str) -> DataFrame:
     """For five candidate labels: their kind, the task that they call for and whether they can be trained on."""
     target = F.col(TARGET)
-    train = load(spark, folder, "train_set").withColumn("target_floor", F.rint(target - F.pmod(target, F.lit(1.0))))
+    # floor gives a bigint, which cannot hold NaN or huge values; doubles that large are whole already.
+    rounded_down = F.when(F.abs(target) < 2**53, F.floor(target).cast("double")).otherwise(target)
+    train = load(spark, folder, "train_set").withColumn("target_floor", rounded_down)
     candidates = [TARGET, "churned", "next_action", "signed_up_at", "target_floor"]
     return labels.judge_labels(train, candidates).drop("n_valid")
 

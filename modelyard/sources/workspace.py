@@ -78,8 +78,9 @@ class Workspace:
     def retire(self, name: str) -> None:
         """Leave no rows in the table, if there is one, and take it out of the catalog."""
         if self.exists(name):
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.read(name).schema]
-            self.overwrite(name, self.spark.range(0).select(*nulls))
+            # A partitioned write of no rows leaves no file, so there is nothing to recover later either.
+            nothing = self._writer(name, self.spark.range(0).withColumn(SHARD, F.lit(0))).partitionBy(SHARD)
+            nothing.mode("overwrite").option("overwriteSchema", "true").saveAsTable(self.qualified(name))
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
