@@ -31,7 +31,12 @@ def sql_text(value: str) -> str:
 
 def column(name: str) -> Column:
     """The column called exactly ``name``; a dot in it does not mean a nested field."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` behind a generator. Spark copies a costly expression into every filter on it, but not a generator."""
+    return F.explode(F.array(value))
 
 
 def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
@@ -60,12 +65,17 @@ def is_floating(data_type: T.DataType) -> bool:
 
 def is_finite(value: Column) -> Column:
     """True unless the number is null, NaN or infinite. Never null."""
-    return value.isNotNull() & (F.abs(value.cast("double")) < math.inf)
+    return F.isnotnull(value) & _below_infinity(value)
 
 
 def finite_or_null(value: Column) -> Column:
     """The number, or null in place of NaN and infinity."""
-    return F.when(is_finite(value), value)
+    return F.when(_below_infinity(value), value)
+
+
+def _below_infinity(value: Column) -> Column:
+    # Spark orders NaN above infinity.
+    return F.abs(F.call_function("double", value)) < math.inf
 
 
 def is_missing(field: T.StructField) -> Column:

@@ -16,6 +16,10 @@ RECORDS_KEY = "dataframe_records"
 PREDICTIONS_KEY = "predictions"
 DECIMAL_NUMBER = "[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 
+# Nearly every response is just a list of plain numbers. Those are recognised by a pattern, at a third of the cost.
+_PLAIN_NUMBER = "-?(?:0|[1-9][0-9]{0,30})(?:[.][0-9]+)?"
+_PLAIN_RESPONSE = rf"""r'\A\{{"{PREDICTIONS_KEY}":\[({_PLAIN_NUMBER})(?:,{_PLAIN_NUMBER})*+\]\}}\z'"""
+
 
 def _member_sql(body: str, path: str, data_type: str) -> str:
     # Spark stops reading after the first JSON value. Inside a wrapper, text after that value is a syntax error.
@@ -31,18 +35,28 @@ def _finite_number_sql(text: str) -> str:
 
 def first_prediction_sql(response: str = "response") -> str:
     """SQL for a response's first prediction if it is a finite number, bare or quoted, else null."""
-    return _finite_number_sql(_member_sql(response, f".{PREDICTIONS_KEY}[0]", "string"))
+    plain = f"try_cast(regexp_extract({quoted(response)}, {_PLAIN_RESPONSE}, 1) AS DOUBLE)"
+    return f"coalesce({plain}, {_finite_number_sql(_member_sql(response, f'.{PREDICTIONS_KEY}[0]', 'string'))})"
 
 
 def all_predictions(response: str = "response") -> Column:
     """One double per element of a response's predictions, null where it is no finite number."""
-    elements = _member_sql(response, f".{PREDICTIONS_KEY}", "array<string>")
-    return F.expr(f"transform({elements}, element -> {_finite_number_sql('element')})")
+    return _plain_or(response, _parsed_predictions_sql(response))
 
 
 def finite_predictions(response: str = "response") -> Column:
     """The finite numbers among a response's predictions; null if it has no array of them."""
-    return F.array_compact(all_predictions(response))
+    return _plain_or(response, f"array_compact({_parsed_predictions_sql(response)})")
+
+
+def _parsed_predictions_sql(response: str) -> str:
+    elements = _member_sql(response, f".{PREDICTIONS_KEY}", "array<string>")
+    return f"transform({elements}, element -> {_finite_number_sql('element')})"
+
+
+def _plain_or(response: str, parsed: str) -> Column:
+    numbers = f"split(substring_index(substring_index({quoted(response)}, '[', -1), ']', 1), ',')"
+    return F.expr(f"if({quoted(response)} RLIKE {_PLAIN_RESPONSE}, CAST({numbers} AS array<double>), {parsed})")
 
 
 def record_count(request: str = "request") -> Column:

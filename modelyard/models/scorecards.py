@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,12 +12,30 @@ from pyspark.sql import types as T
 from modelyard.functions import payloads
 from modelyard.functions.columns import finite_or_null, is_finite
 from modelyard.models.kinds import ModelKind
-from modelyard.operators.joins import for_each_model
-from modelyard.operators.labels import PREDICTION
+from modelyard.operators.joins import for_each_model, join_groups
+from modelyard.operators.labels import LABEL, PREDICTION
+from modelyard.operators.metrics import STANDARD_METRICS, Metric
+from modelyard.operators.moments import Moments, moments
 from modelyard.operators.requests import check_requests
+from modelyard.runtime import materialize, spread
 
 INPUTS = T.StructType().add("plan_type", "string").add("monthly_spend", "double").add("tenure_months", "double")
 
+_FROM_SQUARED_ERROR = {STANDARD_METRICS[name] for name in ("mse", "rmse", "r2")}
+
+# Apart from intercept and plan weight, a scorecard's error is a weighted sum of these terms: each with its weight.
+_SPEND_IS_KNOWN = "abs(monthly_spend) < double('inf')"
+_ERROR_TERMS = {
+    LABEL: "1D",
+    f"if({_SPEND_IS_KNOWN}, monthly_spend, 0)": "(-spend_weight)",
+    f"if({_SPEND_IS_KNOWN}, 0, 1)": "(-spend_weight * spend_median)",
+    "nvl(tenure_months, 0)": "(-tenure_weight)",
+}
+_TERM_NAMES = [f"term{number}" for number in range(len(_ERROR_TERMS))]
+
+# A squared error this much smaller than the terms that cancel in it has lost too many digits.
+_CANCELLATION = 1e-4
+
 
 class Scorecards(ModelKind):
     """``intercept + spend_weight * monthly_spend + tenure_weight * tenure_months + plan_weights[plan_type]``.
@@ -30,16 +49,62 @@ class Scorecards(ModelKind):
         return F.least(*[is_finite(F.col(name)) for name in self.columns if name != "plan_weights"])
 
     def predict(self, models: DataFrame, key: Sequence[str], rows: DataFrame) -> DataFrame:
-        paired = for_each_model(rows, models.select(*key, *self.columns))
+        paired = for_each_model(spread(rows), models.select(*key, *self.columns))
         return paired.withColumn(PREDICTION, _value(F.struct(*INPUTS.names))).drop(*self.columns)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         response = payloads.response_body(F.transform("records", _value))
         return check_requests(requests, INPUTS).select(*requests.columns, "verdict", response.alias("response"))
 
+    def score(self, models: DataFrame, key: Sequence[str], labelled: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+        """Squared errors of linear models follow from moments of the rows, so no row has to meet every model.
+
+        Other metrics are measured row by row, and so is any model for which the moments are not exact enough.
+        """
+        if not _FROM_SQUARED_ERROR.issuperset(metrics):
+            return super().score(models, key, labelled, metrics)
+        terms = labelled.selectExpr("plan_type", *_ERROR_TERMS).toDF("plan_type", *_TERM_NAMES)
+        overall = moments(terms, _TERM_NAMES)
+        label_variance = float(overall.covariance[0, 0])
+        if label_variance == 0 or not np.isfinite(overall.covariance).all():
+            return super().score(models, key, labelled, metrics)
+
+        scored = materialize(_with_mean_squared_error(models, key, terms, overall))
+        mse = F.col("_mse")
+        values = {"mse": mse, "rmse": F.sqrt(mse), "r2": 1 - mse / label_variance}
+        exact = scored.where(mse.isNotNull()).withColumns({metric.name: values[metric.name] for metric in metrics})
+        rest = scored.where(mse.isNull()).drop("_mse")
+        if rest.isEmpty():
+            return exact.drop("_mse")
+        return exact.drop("_mse").unionByName(super().score(rest, key, labelled, metrics))
+
 
 def _value(record: Column) -> Column:
     spend = F.coalesce(finite_or_null(record["monthly_spend"]), "spend_median")
     tenure = F.coalesce(record["tenure_months"], F.lit(0))
     plan = F.coalesce(F.try_element_at("plan_weights", record["plan_type"]), F.lit(0.0))
     return F.col("intercept") + F.col("spend_weight") * spend + F.col("tenure_weight") * tenure + plan
+
+
+def _with_mean_squared_error(models: DataFrame, key: Sequence[str], terms: DataFrame, overall: Moments) -> DataFrame:
+    """Add ``_mse``, or null where it is not finite or not trustworthy.
+
+    Without plan weights it is the error's variance plus its squared mean. A weight ``w`` then changes the squared
+    errors of its plan's rows by ``w * (w - 2 * their mean error)`` each.
+    """
+    weights = list(_ERROR_TERMS.values())
+
+    def mean_error(means: Sequence[str]) -> str:
+        return f"({' + '.join(f'{w} * {mean}' for w, mean in zip(weights, means, strict=True))} - intercept)"
+
+    plans = terms.groupBy("plan_type").agg(F.count("*").alias("_n"), *[F.avg(name).alias(name) for name in _TERM_NAMES])
+    weighted = models.select("*", F.explode("plan_weights").alias("plan_type", "_w")).join(plans, "plan_type")
+    changes = weighted.groupBy(*key).agg(F.expr(f"sum(_n * _w * (_w - 2 * {mean_error(_TERM_NAMES)})) AS _change"))
+
+    variance = " + ".join(f"{weights[i]} * {weights[j]} * {float(c)}D" for (i, j), c in np.ndenumerate(overall.covariance))
+    bias = mean_error([f"{mean}D" for mean in overall.mean.tolist()])
+    mse = F.expr(f"{variance} + pow({bias}, 2) + nvl(_change, 0) / {overall.n}")
+    mean_squares = (overall.mean**2 + np.diag(overall.covariance)).tolist()
+    size = sum(F.expr(f"pow({w}, 2)") * square for w, square in zip(weights, mean_squares, strict=True))
+    trusted = F.when(is_finite(mse) & (mse > _CANCELLATION * size), mse)
+    return join_groups(models, changes, key, "left").withColumn("_mse", trusted).drop("_change")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions import payloads
-from modelyard.functions.columns import row_text, utc_day
+from modelyard.functions.columns import evaluated_once, row_text, utc_day
 from modelyard.operators.joins import lookup
 
 STATUS_OK = 200
@@ -57,8 +57,7 @@ def request_day() -> Column:
 
 def daily_predictions(parsed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """A :func:`parsed_view` reduced to what monitoring needs: ``model_id``, ``window_day`` and ``prediction``."""
-    # Filters cannot move below a generator, so one on the prediction does not make Spark parse a response twice.
-    prediction = F.explode(F.array("prediction")).alias("prediction")
+    prediction = evaluated_once(F.col("prediction")).alias("prediction")
     return parsed.select("model_id", utc_day(F.col("timestamp")).alias("window_day"), *also, prediction)
 
 

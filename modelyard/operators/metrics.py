@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,25 +20,33 @@ METRIC_ALIASES = {"f1_score": "f1"}
 
 
 def regression_aggregates(label: Column, prediction: Column) -> dict[str, Column]:
-    """Aggregates ``n``, ``mae``, ``mse``, ``rmse`` and ``r2`` over the rows where both numbers are finite.
+    """Aggregates ``n``, ``mae``, ``mse``, ``rmse`` and ``r2`` over the rows whose label is not null.
 
     R squared is null below two rows. For a constant label it is 1 if every prediction is right, else 0.
     """
-    y = F.when(is_finite(label) & is_finite(prediction), label.cast("double"))
-    error = y - prediction
+    y = label.cast("double")
+    error = y - F.coalesce(prediction, F.lit(math.nan))
     n, mae, mse = F.count(y), F.avg(F.abs(error)), F.avg(error * error)
-    # var_pop updates a running mean, so it stays accurate for labels far from zero.
-    r2 = F.when(F.min(y) == F.max(y), (mae == 0).cast("double")).otherwise(1 - F.try_divide(mse, F.var_pop(y)))
+    # var_pop updates a running mean, so it stays accurate for labels far from zero, and is exactly 0 for equal ones.
+    r2 = F.coalesce(1 - F.try_divide(mse, F.var_pop(y)), (mae == 0).cast("double"))
     return {"n": n, "mae": mae, "mse": mse, "rmse": F.sqrt(mse), "r2": F.when(n > 1, r2)}
 
 
 def regression_metrics(
     scored: DataFrame, by: Sequence[str] = (), label: str = LABEL, prediction: str = PREDICTION
 ) -> DataFrame:
-    """The :func:`regression_aggregates` of every group that has a row with two finite numbers."""
-    y, p = column(label), column(prediction)
-    aggregates = [value.alias(name) for name, value in regression_aggregates(y, p).items()]
-    return scored.where(is_finite(y) & is_finite(p)).groupBy(*by).agg(*aggregates)
+    """The :func:`regression_aggregates` of every group.
+
+    A prediction that is missing or not finite spoils its group's scores, so that a model cannot gain by failing on
+    hard rows. To leave such rows out instead, see :func:`finite_pairs`.
+    """
+    aggregates = regression_aggregates(column(label), column(prediction))
+    return scored.groupBy(*by).agg(*[value.alias(name) for name, value in aggregates.items()])
+
+
+def finite_pairs(scored: DataFrame, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
+    """The rows whose label and prediction are both finite."""
+    return scored.where(is_finite(column(label)) & is_finite(column(prediction)))
 
 
 def classification_metrics(

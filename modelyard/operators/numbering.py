@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.runtime import materialize
+from modelyard.runtime import stash
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -19,12 +19,14 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column] = ()) -> Dat
 
     Each partition numbers its own rows, and only the partitions' sizes are collected to find their offsets.
     Rows that tie in ``order`` are spread over partitions too, so a large group of copies does not fill one task.
-    Provisional ids are checkpointed before anything relies on them.
+    Provisional ids are stored durably before anything relies on them.
     """
-    placed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    placed = stash(rows.withColumn(name, F.monotonically_increasing_id()))
     if order:
-        in_order = placed.repartitionByRange(*order, name).sortWithinPartitions(*order, name)
-        placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+        # Copies compress so well that adaptive execution would merge their partitions again, unless the count is fixed.
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        in_order = placed.repartitionByRange(n_partitions, *order, name).sortWithinPartitions(*order, name)
+        placed = stash(in_order.withColumn(name, F.monotonically_increasing_id()))
 
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())

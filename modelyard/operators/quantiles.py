@@ -1,25 +1,23 @@
 """Exact quantiles for groups of any size.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task. Clamping values to an interval that is
-known to hold the wanted ranks leaves the result as it is but bounds that state. For groups above the task limit,
-sketch passes shrink such an interval about a hundredfold each, until few enough values lie inside.
+Spark's ``percentile`` keeps every distinct value of a group in one task, so it is used only if all groups are
+measured to be small. Otherwise each wanted rank is tracked down by counting: a pass divides the interval that holds
+the rank into buckets and keeps the bucket that it falls in, until that holds a single value. No task ever sees more
+than the bucket counts of a group, and two or three passes are usually enough.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.operators.joins import lookup
+from modelyard.operators.joins import join_groups, lookup
 from modelyard.runtime import TASK_ROWS, limit, materialize
 
 SKETCH_ACCURACY = 10_000
-_PIVOTS = 1_000
-_SPARE_PIVOTS = 2
-_SHRINK_PER_PASS = _PIVOTS // (2 * _SPARE_PIVOTS + 4)
+_BUCKETS = 4096
 
 
 def exact_quantiles(
@@ -27,49 +25,55 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with the aggregates ``also`` and one linearly interpolated quantile per name.
 
-    Null values are ignored and NaN must not occur. ``rows`` is read more than once, so materialize it if it is
-    costly to compute.
+    Null values are ignored, and NaN counts as the largest value. ``rows`` is read more than once, so stash it if
+    it is costly to compute.
     """
-    x = F.col(value).cast("double")
-    sizes = rows.groupBy(*by).agg(F.count(x).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    rows = rows.withColumn("_x", F.col(value).cast("double"))
+    extent = [F.count("_x").alias("_inside"), F.min("_x").alias("_low"), F.max("_x").alias("_high")]
+    groups = rows.groupBy(*by).agg(*also, *extent)
     bound = limit(rows.sparkSession, TASK_ROWS)
-    if largest <= bound:
-        together = F.percentile(x, list(quantiles.values()))
+    if groups.where(F.col("_inside") > bound).isEmpty():
+        together = F.percentile("_x", list(quantiles.values()))
         return rows.groupBy(*by).agg(*also, *[together[i].alias(name) for i, name in enumerate(quantiles)])
 
-    edges = {name: (F.col(f"_low_{name}"), F.col(f"_high_{name}")) for name in quantiles}
-    bracketed = rows.withColumns(
-        {f"_low_{name}": F.lit(-math.inf) for name in quantiles}
-        | {f"_high_{name}": F.lit(math.inf) for name in quantiles}
+    groups = materialize(groups)
+    positions = {name: (F.col("_inside") - 1) * float(quantile) for name, quantile in quantiles.items()}
+    ranks = F.array_distinct(F.array(*[side(position) for position in positions.values() for side in (F.floor, F.ceil)]))
+    targets = groups.select(*by, "_low", "_high", "_inside", F.lit(0).alias("_below"), F.explode(ranks).alias("_rank"))
+    while not targets.where("_low < _high").isEmpty():
+        targets = materialize(_narrow(rows, by, targets, bound))
+    found = targets.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_low"))).alias("_at"))
+    interpolated = {name: _interpolate(F.col("_at"), position) for name, position in positions.items()}
+    return join_groups(groups, found, by, "left").withColumns(interpolated).drop("_inside", "_low", "_high", "_at")
+
+
+def _narrow(rows: DataFrame, by: Sequence[str], targets: DataFrame, bound: int) -> DataFrame:
+    """Shrink each target's interval ``_low.._high``, which has ``_inside`` values and ``_below`` more before it."""
+    interval = [*by, "_low", "_high"]
+    unsettled = targets.where("_low < _high")
+    intervals = unsettled.select(*interval, "_inside").distinct()
+    # The two ends are buckets of their own, so every pass makes progress, even if they are infinite.
+    bucket = F.expr(f"""
+        CASE WHEN _inside <= {bound} THEN _x WHEN _x = _low THEN -1 WHEN _x = _high THEN {_BUCKETS + 1}
+        ELSE floor({_BUCKETS} * try_divide(_x / 2 - _low / 2, _high / 2 - _low / 2)) END
+    """)
+    buckets = (
+        lookup(rows.select(*by, "_x"), intervals, by, also=F.expr("_x BETWEEN _low AND _high"))
+        .groupBy(*interval, bucket)
+        .agg(F.count("*").alias("_n"), F.min("_x").alias("_least"), F.max("_x").alias("_greatest"))
+        .withColumn("_before", F.sum("_n").over(Window.partitionBy(*interval).orderBy("_least")) - F.col("_n"))
     )
-    for _ in range(math.ceil(math.log(largest / bound, _SHRINK_PER_PASS))):
-        narrower = [edge for name, q in quantiles.items() for edge in _narrowed(x, q, name, *edges[name])]
-        brackets = bracketed.groupBy(*by).agg(F.count(x).alias("_n"), *narrower).where(F.col("_n") > bound)
-        bracketed = lookup(rows, materialize(brackets.drop("_n")), by, "left")
-
-    def clamped(name: str) -> Column:
-        low, high = edges[name]
-        return F.when(x < low, low).when(x > high, high).otherwise(x)
-
-    return bracketed.groupBy(*by).agg(*also, *[F.percentile(clamped(n), q).alias(n) for n, q in quantiles.items()])
-
-
-def _narrowed(x: Column, quantile: float, name: str, low: Column, high: Column) -> list[Column]:
-    """Aggregates for the edges of a smaller interval that still holds both ranks around the quantile."""
-    inside = F.when((x > low) & (x < high), x)
-    grid = F.expr(f"array({', '.join(f'{step / _PIVOTS}D' for step in range(_PIVOTS + 1))})")
-    pivots = F.percentile_approx(inside, grid, SKETCH_ACCURACY)
-    rank_inside = (F.count(x) - 1) * quantile - F.count_if(x <= low)
-    pivots_per_rank = F.try_divide(F.lit(_PIVOTS), F.count(inside))
+    holds_rank = F.expr("_rank - _below BETWEEN _before AND _before + _n - 1")
+    narrowed = join_groups(unsettled, buckets, interval, also=holds_rank).selectExpr(
+        *by, "_least AS _low", "_greatest AS _high", "_n AS _inside", "_below + _before AS _below", "_rank"
+    )
+    return narrowed.unionByName(targets.where("_low = _high"))
 
-    def pivot(index: Column, otherwise: Column) -> Column:
-        return F.coalesce(F.get(pivots, index.try_cast("int")), F.min(otherwise))
 
-    return [
-        pivot(F.floor((rank_inside - 1) * pivots_per_rank) - _SPARE_PIVOTS, low).alias(f"_low_{name}"),
-        pivot(F.ceil((rank_inside + 2) * pivots_per_rank) + _SPARE_PIVOTS, high).alias(f"_high_{name}"),
-    ]
+def _interpolate(value_at: Column, position: Column) -> Column:
+    lower, upper = value_at[F.floor(position)], value_at[F.ceil(position)]
+    share = position - F.floor(position)
+    return F.when(lower == upper, lower).otherwise((1 - share) * lower + share * upper)
 
 
 def medians(rows: DataFrame, values: Mapping[str, Column], exact: bool = True) -> dict[str, float | None]:
@@ -79,7 +83,7 @@ def medians(rows: DataFrame, values: Mapping[str, Column], exact: bool = True) -
     """
     if not values:
         return {}
-    known = [F.nanvl(value.cast("double"), F.lit(None).cast("double")) for value in values.values()]
+    known = [F.nanvl(value.cast("double"), F.expr("double(NULL)")) for value in values.values()]
     if not exact:
         found = rows.agg(*[F.percentile_approx(value, 0.5, SKETCH_ACCURACY) for value in known]).first()
         return dict(zip(values, found, strict=True))

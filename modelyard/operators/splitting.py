@@ -18,16 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelyard.functions.columns import column, row_hash, row_text
+from modelyard.functions.columns import column, evaluated_once, row_hash, row_text
 from modelyard.operators.joins import union_all
 from modelyard.operators.numbering import number_rows
-from modelyard.operators.quantiles import SKETCH_ACCURACY
 from modelyard.runtime import TASK_ROWS, limit, materialize
 
 SPLIT_NAMES = ("train", "val", "test")
 FALLBACK_RATIOS = "0.8,0.2"
 RATIO_TOLERANCE = Fraction(1, 10**6)
 _ZONE_BITS = 12
+_SKETCH_ACCURACY = 2_000
 _MAX_MEAN_COPIES = 1.5
 
 
@@ -131,11 +131,11 @@ def _mean_copies(zone_sizes: Mapping[int, int]) -> float:
 
 def _ordered_zones(rows: DataFrame, lead: Column, shares: Mapping[str, Fraction]) -> tuple[DataFrame, dict[int, int]]:
     """Zones of the leading order column: a narrow one around each cut, found by a sketch, and the rest between."""
-    position = _monotone_number(lead, rows.select(lead).schema[0].dataType)
-    margin = 3 / SKETCH_ACCURACY
+    rows = rows.withColumn("_position", evaluated_once(_monotone_number(lead, rows.select(lead).schema[0].dataType)))
+    position, margin = F.col("_position"), 3 / _SKETCH_ACCURACY
     cuts = [float(share) for share in accumulate(shares.values())][:-1]
     around_cuts = [min(max(cut + side, 0.0), 1.0) for cut in cuts for side in (-margin, margin)]
-    edges = rows.agg(F.percentile_approx(position, around_cuts, SKETCH_ACCURACY)).first()[0] or []
+    edges = rows.agg(F.percentile_approx(position, around_cuts, _SKETCH_ACCURACY)).first()[0] or []
     passed = [position >= low for low in edges[0::2]] + [position > high for high in edges[1::2]]
     return _zoned(rows, sum((edge.cast("int") for edge in passed), F.lit(0)))
 
@@ -147,7 +147,7 @@ def _monotone_number(value: Column, data_type: T.DataType) -> Column:
     elif isinstance(data_type, T.DateType | T.TimestampNTZType):
         number = F.unix_date(value.cast("date"))
     elif data_type == T.StringType():
-        number = F.conv(F.rpad(F.hex(value), 12, "0"), 16, 10)
+        number = F.conv(F.rpad(F.hex(F.substring(value, 1, 6)), 12, "0"), 16, 10)
     else:
         number = F.lit(0)
     return F.coalesce(number.cast("double"), F.lit(-math.inf))

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import column, is_missing
+from modelyard.functions.columns import column, is_missing, quoted
 from modelyard.models.features import (
     FeatureVector,
     Identity,
@@ -33,8 +33,8 @@ SPEND = "monthly_spend"
 
 def plan_flags(encoded: DataFrame) -> Column:
     """A row's plan indicators as text, one digit per category in order."""
-    digits = [column(name).cast("string") for name in indicators(encoded).values()]
-    return F.concat_ws("", *digits).alias("plan_flags")
+    digits = [F.expr(f"if({quoted(name)} = 1, '1', '0')") for name in indicators(encoded).values()]
+    return F.concat(*digits).alias("plan_flags")
 
 
 def _inputs(splits: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import is_finite
 from modelyard.operators.labels import CLASSIFICATION, REGRESSION
-from modelyard.operators.metrics import classification_metrics, regression_aggregates, regression_metrics
+from modelyard.operators.metrics import classification_metrics, finite_pairs, regression_aggregates, regression_metrics
 from modelyard.queries.tables import load
 
 RUN_SPLIT = ["run_id", "split_name"]
@@ -18,13 +18,14 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _regressed(spark: SparkSession, folder: str) -> DataFrame:
-    return regression_metrics(load(spark, folder, "scored_rows"), RUN_SPLIT, "y", "p")
+    return regression_metrics(finite_pairs(load(spark, folder, "scored_rows"), "y", "p"), RUN_SPLIT, "y", "p")
 
 
 def compute_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every run with the metrics of its task. A run with any class label is a classification."""
     scored = load(spark, folder, "scored_rows")
-    numbers = regression_aggregates(F.col("y"), F.col("p"))
+    y, p = F.col("y"), F.col("p")
+    numbers = regression_aggregates(F.when(is_finite(y) & is_finite(p), y), p)
     is_regression = F.count("y_class") == 0
     runs = scored.groupBy("run_id").agg(
         F.when(is_regression, REGRESSION).otherwise(CLASSIFICATION).alias("task_type"),
@@ -73,4 +74,4 @@ def metric_rmse(spark: SparkSession, folder: str) -> DataFrame:
     for name in ("val", "test"):
         numbers = regression_aggregates(F.when(F.col("split_name") == name, y), p)
         columns += [numbers["n"].alias(f"n_{name}"), numbers["rmse"].alias(f"{name}_rmse")]
-    return load(spark, folder, "scored_rows").where(is_finite(y) & is_finite(p)).groupBy("run_id").agg(*columns)
+    return finite_pairs(load(spark, folder, "scored_rows"), "y", "p").groupBy("run_id").agg(*columns)

@@ -15,7 +15,7 @@ from modelyard.operators.labels import PREDICTION
 from modelyard.plans import monitoring
 from modelyard.plans.serving import INFERENCE_LOG
 from modelyard.queries.tables import FEATURES, load, table_path
-from modelyard.runtime import concurrently, materialize
+from modelyard.runtime import concurrently, stash
 from modelyard.sources.workspace import Workspace
 
 FIRST_LOAD_UNTIL = datetime(2025, 3, 25, tzinfo=UTC)
@@ -26,7 +26,7 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _first_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(daily_predictions(parsed_view(_log(spark, folder))))
+    return stash(daily_predictions(parsed_view(_log(spark, folder))))
 
 
 def parse_payload(spark: SparkSession, folder: str) -> DataFrame:

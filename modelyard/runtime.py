@@ -61,6 +61,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stash(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: for many rows, which are then smaller and far quicker to read again."""
+    path = scratch_folder(frame.sparkSession, "stash")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal out a scan that has too few files to occupy all cores. Larger scans are not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

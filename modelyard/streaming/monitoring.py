@@ -15,7 +15,7 @@ from modelyard.operators.inference_log import MODEL_DAY, daily_predictions, pars
 from modelyard.operators.joins import join_groups, lookup, union_all
 from modelyard.operators.profiles import sketch_profile
 from modelyard.plans.monitoring import DRIFT, upsert_days
-from modelyard.runtime import concurrently, materialize
+from modelyard.runtime import concurrently, materialize, stash
 from modelyard.sources.workspace import Workspace, partition_values
 from modelyard.streaming.sinks import append_to_table, for_each_batch
 
@@ -87,7 +87,7 @@ def add_to_drift(workspace: Workspace, predictions: DataFrame, batch_no: int) ->
     bins, and only then is ``prediction_history`` read. Histograms are written to two slots in turn, so a batch that
     comes again starts from the same state as before.
     """
-    predictions = materialize(predictions)
+    predictions = stash(predictions)
     bounds = drift.ranges(predictions)
     parts = []
     if batch_no > 0:

@@ -57,6 +57,10 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
         assert_rows(frame, result.fetchall(), tolerance=1e-8)
 
 
+def logical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

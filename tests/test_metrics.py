@@ -5,6 +5,7 @@ from modelyard.operators.metrics import (
     STANDARD_METRICS,
     Metric,
     classification_metrics,
+    finite_pairs,
     measure,
     median_absolute_error,
     regression_metrics,
@@ -20,7 +21,12 @@ def scored(spark, labels, predictions, data_type="double"):
 def test_regression_metrics_ignore_unusable_rows_and_a_common_shift(spark, shift):
     labels = [10 + shift, 20 + shift, 30 + shift, 40 + shift, NAN, 1.0, None]
     predictions = [12 + shift, 18 + shift, 33 + shift, 39 + shift, 1.0, INF, 1.0]
-    assert_rows(regression_metrics(scored(spark, labels, predictions)), [(4, 2.0, 4.5, 4.5**0.5, 0.964)])
+    assert_rows(regression_metrics(finite_pairs(scored(spark, labels, predictions))), [(4, 2.0, 4.5, 4.5**0.5, 0.964)])
+
+
+@pytest.mark.parametrize(("failed", "rmse"), [(None, NAN), (NAN, NAN), (INF, INF)])
+def test_a_model_gains_nothing_by_failing_on_a_row(spark, failed, rmse):
+    assert_rows(regression_metrics(scored(spark, [1.0, 9.0], [1.0, failed])).select("n", "rmse"), [(2, rmse)])
 
 
 @pytest.mark.parametrize(

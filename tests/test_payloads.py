@@ -9,7 +9,7 @@ from modelyard.models.scorecards import INPUTS
 from modelyard.operators.requests import baseline_request, check_requests, pack_rows, unpack_records
 from modelyard.queries import monitoring, serving
 from modelyard.queries.tables import FEATURES, load
-from tests.support import INF, NAN, assert_rows, physical_plan, rows_of
+from tests.support import INF, NAN, assert_rows, logical_plan, rows_of
 
 # Made-up responses, many of them broken on purpose, with the predictions that they hold.
 RESPONSES = {
@@ -18,6 +18,10 @@ RESPONSES = {
     '{"predictions":[0.30000000000000004]}': [0.30000000000000004],
     '{"shadow":{"predictions":[0]},"predictions":[7]}': [7.0],
     '{"predictions":[null,"yes","NaN","Infinity",1e999,"1d",true,[1],{"a":1},"",3]}': [None] * 10 + [3.0],
+    '{"predictions":[' + ",".join(["-0.5"] * 100_000) + "]}": [-0.5] * 100_000,
+    '{"predictions":[1,' + "9" * 400 + "]}": [1.0, None],
+    '{"predictions":[01]}': None,
+    '{"predictions":[1,]}': None,
     '{"predictions":[]}': [],
     '{"predictions":5}': None,
     '{"predictions":"[1]"}': None,
@@ -119,4 +123,4 @@ def test_all_subscribers_are_packed_in_tens(spark, folder):
     ],
 )
 def test_each_body_is_parsed_once(spark, small_folder, query):
-    assert physical_plan(query(spark, small_folder)).count("parseJson") == 1
+    assert logical_plan(query(spark, small_folder)).count("parseJson") == 1
