@@ -6,7 +6,8 @@ Evaluation, promotion and serving work on such rows, and leave it to a :class:`M
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from modelyard.operators.joins import join_groups, lookup, union_all
 from modelyard.operators.labels import PREDICTION
 from modelyard.operators.metrics import Metric, measure
 from modelyard.operators.requests import check_requests
-from modelyard.runtime import materialize
+from modelyard.runtime import materialize, stash
 
-MAX_LOADED_MODELS = 256
+_LOADED_AT_ONCE = 16
 
 
 class ModelKind(ABC):
@@ -53,42 +54,55 @@ class SavedModels(ModelKind):
         return F.col("model_path").isNotNull()
 
     def predict(self, models: DataFrame, key: Sequence[str], rows: DataFrame) -> DataFrame:
+        predicted = self._each(models, partial(_predicted, rows))
         keys = models.select(*key, "model_path")
-        return lookup(self._predict_by_path(models, rows), keys, ["model_path"]).drop("model_path")
+        return lookup(union_all(predicted or [_no_predictions(rows)]), keys, self.columns).drop("model_path")
 
     def score(self, models: DataFrame, key: Sequence[str], labelled: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-        scores = measure(self._predict_by_path(models, labelled), self.columns, metrics)
-        return join_groups(models, scores, self.columns, "left")
+        def measured(predicted: DataFrame) -> DataFrame:
+            return measure(predicted, self.columns, metrics)
+
+        scores = self._each(models, lambda path, model: measured(_predicted(labelled, path, model)))
+        return join_groups(models, union_all(scores or [measured(_no_predictions(labelled))]), self.columns, "left")
 
     def answer(self, requests: DataFrame) -> DataFrame:
         requests = materialize(requests)
-        unrouted = requests.where(~self.is_complete())
-        answers = [unrouted.selectExpr("*", "string(NULL) AS verdict", "string(NULL) AS response")]
-        for path, model in self._load(requests):
-            checked = check_requests(requests.where(F.col("model_path") == path), model.signature.inputs)
-            records = checked.select(F.col("request_id").alias("_request"), F.posexplode("records").alias("_no", "_r"))
-            predicted = model.predict(records.select("_request", "_no", "_r.*"))
-            in_order = F.sort_array(F.collect_list(F.struct("_no", PREDICTION)))[PREDICTION]
-            responses = predicted.groupBy(F.col("_request").alias("request_id")).agg(
-                payloads.response_body(in_order).alias("response")
-            )
-            answers.append(checked.select(*requests.columns, "verdict").join(responses, "request_id", "left"))
-        return union_all(answers)
+        unrouted = requests.where(~self.is_complete()).selectExpr("*", "NULL AS verdict", "NULL AS response")
+        return union_all([*self._each(requests, partial(_answered, requests)), unrouted])
 
     def inputs(self, models: DataFrame) -> list[str]:
         """The raw columns that any of the models reads."""
         return list(dict.fromkeys(name for _, model in self._load(models) for name in model.signature.inputs.names))
 
-    def _predict_by_path(self, models: DataFrame, rows: DataFrame) -> DataFrame:
-        predicted = [
-            model.predict(rows).drop(*set(model.signature.outputs.names) - {PREDICTION}).withColumn("model_path", F.lit(at))
-            for at, model in self._load(models)
-        ]
-        nothing = rows.where(F.lit(False)).selectExpr("*", f"double(NULL) AS {PREDICTION}", "string(NULL) AS model_path")
-        return union_all(predicted or [nothing])
+    def _each(self, models: DataFrame, apply: Callable[[str, PackagedModel], DataFrame]) -> list[DataFrame]:
+        """Apply every model. Results are written out after every few models, so those need not stay in memory."""
+        written, pending = [], []
+        for path, model in self._load(models):
+            pending.append(apply(path, model))
+            if len(pending) == _LOADED_AT_ONCE:
+                written, pending = [*written, stash(union_all(pending))], []
+        return written + pending
 
     def _load(self, models: DataFrame) -> Iterator[tuple[str, PackagedModel]]:
-        paths = models.where(self.is_complete()).select("model_path").distinct().limit(MAX_LOADED_MODELS + 1).collect()
-        if len(paths) > MAX_LOADED_MODELS:
-            raise ValueError(f"One job can load {MAX_LOADED_MODELS} saved models; divide the work by model name.")
-        return ((path, PackagedModel.load(models.sparkSession, path)) for (path,) in sorted(paths))
+        for (path,) in models.where(self.is_complete()).select("model_path").distinct().toLocalIterator():
+            yield path, PackagedModel.load(models.sparkSession, path)
+
+
+def _predicted(rows: DataFrame, path: str, model: PackagedModel) -> DataFrame:
+    other_outputs = set(model.signature.outputs.names) - {PREDICTION}
+    return model.predict(rows).drop(*other_outputs).withColumn("model_path", F.lit(path))
+
+
+def _no_predictions(rows: DataFrame) -> DataFrame:
+    return rows.where("false").selectExpr("*", f"double(NULL) AS {PREDICTION}", "string(NULL) AS model_path")
+
+
+def _answered(requests: DataFrame, path: str, model: PackagedModel) -> DataFrame:
+    """Predict the records of one model's requests as one table, and gather each request's predictions in order."""
+    checked = check_requests(requests.where(F.col("model_path") == path), model.signature.inputs)
+    records = checked.selectExpr("request_id AS _request", "posexplode(records) AS (_position, _record)")
+    predicted = model.predict(records.select("_request", "_position", "_record.*"))
+    in_order = F.sort_array(F.collect_list(F.struct("_position", PREDICTION)))[PREDICTION]
+    by_request = predicted.groupBy(F.col("_request").alias("request_id"))
+    responses = by_request.agg(payloads.response_body(in_order).alias("response"))
+    return checked.select(*requests.columns, "verdict").join(responses, "request_id", "left")

@@ -101,7 +101,8 @@ def _with_mean_squared_error(models: DataFrame, key: Sequence[str], terms: DataF
     weighted = models.select("*", F.explode("plan_weights").alias("plan_type", "_w")).join(plans, "plan_type")
     changes = weighted.groupBy(*key).agg(F.expr(f"sum(_n * _w * (_w - 2 * {mean_error(_TERM_NAMES)})) AS _change"))
 
-    variance = " + ".join(f"{weights[i]} * {weights[j]} * {float(c)}D" for (i, j), c in np.ndenumerate(overall.covariance))
+    covariances = np.ndenumerate(overall.covariance)
+    variance = " + ".join(f"{weights[i]} * {weights[j]} * {float(value)}D" for (i, j), value in covariances)
     bias = mean_error([f"{mean}D" for mean in overall.mean.tolist()])
     mse = F.expr(f"{variance} + pow({bias}, 2) + nvl(_change, 0) / {overall.n}")
     mean_squares = (overall.mean**2 + np.diag(overall.covariance)).tolist()

@@ -29,7 +29,8 @@ def feature_columns(rows: DataFrame, label: str, set_aside: Sequence[str] = ())
 
 def labelled(rows: DataFrame, label: str, features: Sequence[str] | None = None) -> DataFrame:
     """The rows whose label is not null, NaN or infinite: their features, and the label as column ``label``."""
-    features = feature_columns(rows, label) if features is None else features
+    others = [name for name in feature_columns(rows, label) if name != LABEL]
+    features = others if features is None else features
     return rows.where(is_usable(rows.schema[label])).select(*map(column, features), column(label).alias(LABEL))
 
 

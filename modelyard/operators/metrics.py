@@ -27,8 +27,8 @@ def regression_aggregates(label: Column, prediction: Column) -> dict[str, Column
     y = label.cast("double")
     error = y - F.coalesce(prediction, F.lit(math.nan))
     n, mae, mse = F.count(y), F.avg(F.abs(error)), F.avg(error * error)
-    # var_pop updates a running mean, so it stays accurate for labels far from zero, and is exactly 0 for equal ones.
-    r2 = F.coalesce(1 - F.try_divide(mse, F.var_pop(y)), (mae == 0).cast("double"))
+    # var_pop stays accurate for labels far from zero, but merging partitions can leave it just above 0 for equal ones.
+    r2 = F.when(F.min(y) == F.max(y), (mae == 0).cast("double")).otherwise(1 - F.try_divide(mse, F.var_pop(y)))
     return {"n": n, "mae": mae, "mse": mse, "rmse": F.sqrt(mse), "r2": F.when(n > 1, r2)}
 
 
@@ -159,6 +159,9 @@ STANDARD_METRICS = Metrics(
     ]
 )
 
+# For text labels, which have no positive class even if there happen to be only two.
+MACRO_F1 = Metric("f1_macro", True, classification_metrics, CLASSIFICATION)
+
 
 def measure(scored: DataFrame, by: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
     """One row per group of ``by``, with one column per metric."""

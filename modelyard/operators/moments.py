@@ -23,9 +23,14 @@ class Moments(NamedTuple):
 def moments(rows: DataFrame, names: Sequence[str]) -> Moments:
     """The moments of some tens of numeric columns without nulls, from one pass and no shuffle of rows."""
     values = [f"double({quoted(name)})" for name in names]
-    means = ", ".join(f"avg({value})" for value in values)
-    products = ", ".join(f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(values, 2))
-    n, mean, upper = rows.selectExpr("count(*)", f"array({means})", f"array({products})").first()
+    arrays = [
+        [f"avg({value})" for value in values],
+        [f"min({value}) = max({value})" for value in values],
+        [f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(values, 2)],
+    ]
+    n, mean, constant, upper = rows.selectExpr("count(*)", *[f"array({', '.join(sql)})" for sql in arrays]).first()
     covariance = np.zeros((len(names), len(names)))
     covariance[np.triu_indices(len(names))] = np.array(upper, float)
-    return Moments(n, np.array(mean, float), covariance + np.triu(covariance, 1).T)
+    # Merging partitions leaves rounding noise for a constant column, which scaling would blow up into a feature.
+    varies = ~np.array(constant, bool)
+    return Moments(n, np.array(mean, float), (covariance + np.triu(covariance, 1).T) * np.outer(varies, varies))

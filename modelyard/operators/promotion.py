@@ -101,7 +101,8 @@ def mark_best(scored_versions: DataFrame, metric: Metric) -> DataFrame:
     """Add ``is_best``: true for each model's version with the best finite score, ties to the lowest version."""
     score = column(metric.name)
     best = F.min_by("version", F.when(is_finite(score), F.struct(metric.loss(score), "version")))
-    return scored_versions.withColumn("is_best", best.over(Window.partitionBy("model_name")).eqNullSafe(F.col("version")))
+    is_best = best.over(Window.partitionBy("model_name")).eqNullSafe(F.col("version"))
+    return scored_versions.withColumn("is_best", is_best)
 
 
 def _leads(loss: Column, rival_loss: Column, margin: Column) -> Column:

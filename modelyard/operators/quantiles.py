@@ -38,7 +38,7 @@ def exact_quantiles(
 
     groups = materialize(groups)
     positions = {name: (F.col("_inside") - 1) * float(quantile) for name, quantile in quantiles.items()}
-    ranks = F.array_distinct(F.array(*[side(position) for position in positions.values() for side in (F.floor, F.ceil)]))
+    ranks = F.array_distinct(F.array(*[side(at) for at in positions.values() for side in (F.floor, F.ceil)]))
     targets = groups.select(*by, "_low", "_high", "_inside", F.lit(0).alias("_below"), F.explode(ranks).alias("_rank"))
     while not targets.where("_low < _high").isEmpty():
         targets = materialize(_narrow(rows, by, targets, bound))

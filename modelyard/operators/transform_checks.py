@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from modelyard.functions.columns import is_floating, quoted
 from modelyard.operators.splitting import stack_splits
-from modelyard.runtime import materialize
+from modelyard.runtime import literal_frame
+
+_SHAPES = "split string, n_rows bigint, n_cols int, n_missing bigint"
 
 
 def fit_transformer(transformer: Any, train: DataFrame) -> Transformer:
@@ -43,17 +45,16 @@ def shapes(splits: Mapping[str, DataFrame]) -> DataFrame:
     return stack_splits({name: _shape(rows) for name, rows in splits.items()}).drop("checksum")
 
 
-def check_splits(splits: Mapping[str, DataFrame]) -> DataFrame:
-    """Compute every cell of every split, so that errors show now, and fail if one is empty. Returns the shapes."""
-    report = materialize(stack_splits({name: _shape(rows) for name, rows in splits.items()})).drop("checksum")
-    if empty := [shape.split for shape in report.collect() if shape.n_rows == 0]:
-        raise ValueError(f"Transforming {' and '.join(empty)} left no rows.")
-    return report
-
-
 def dry_run(transformer: Any, splits: Mapping[str, DataFrame]) -> DataFrame:
-    """Fit and apply a transformer without keeping the rows, and return the :func:`shapes` of the results."""
-    return check_splits(transform_splits(transformer, splits))
+    """Fit and apply a transformer, fail if a split ends up empty, and return the :func:`shapes` of the results.
+
+    Every cell is computed, so that errors in the transformer's expressions show now, but nothing is written.
+    """
+    results = transform_splits(transformer, splits)
+    found = stack_splits({name: _shape(rows) for name, rows in results.items()}).collect()
+    if empty := [shape.split for shape in found if shape.n_rows == 0]:
+        raise ValueError(f"Transforming {' and '.join(empty)} left no rows.")
+    return literal_frame(results["train"].sparkSession, [shape.asDict() for shape in found], _SHAPES)
 
 
 def _shape(rows: DataFrame) -> DataFrame:

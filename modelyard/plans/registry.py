@@ -93,7 +93,7 @@ def register(workspace: Workspace, runs: DataFrame, kind: ModelKind) -> DataFram
 def challenge(
     workspace: Workspace, kind: ModelKind, test: DataFrame, metric: Metric, model_name: str | None = None
 ) -> DataFrame:
-    """Let the challenger of one model, or of each, face its champion on the same labelled rows; record the decisions."""
+    """Let the challenger of one model, or of each, face its champion on the same labelled rows, and record it."""
     versions = read_versions(workspace)
     if model_name is not None:
         versions = versions.where(F.col("model_name") == model_name)

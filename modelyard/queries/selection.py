@@ -28,16 +28,22 @@ def _scored_versions(spark: SparkSession, folder: str, metrics: Sequence[Metric]
     return Scorecards().score(load(spark, folder, "model_versions"), VERSION, _test_rows(spark, folder), metrics)
 
 
+def _scored_trials(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    scored = selection.scored_trials(load(spark, folder, "trials"))
+    return scored.select(*selection.STUDY, "run_id", "trial_number", "score", "loss", *more)
+
+
 def best_trial_per_family(spark: SparkSession, folder: str) -> DataFrame:
     """The best score, parameters and run of every study, by each trial's own primary metric."""
-    best = selection.best_per_study(selection.scored_trials(load(spark, folder, "trials")))
+    best = selection.best_per_study(_scored_trials(spark, folder, "params"))
     params = selection.params_text(F.col("params")).alias("best_params")
-    return best.select("experiment", "batch_id", "family", "metric", "run_id", "trial_number", "score", params, "n_scored")
+    study = ["experiment", "batch_id", "family", "metric"]
+    return best.select(*study, "run_id", "trial_number", "score", params, "n_scored")
 
 
 def best_run_in_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The winning run of every training batch, across its families."""
-    best = selection.best_per_batch(selection.scored_trials(load(spark, folder, "trials")))
+    best = selection.best_per_batch(_scored_trials(spark, folder))
     return best.select(*selection.BATCH, "family", "run_id", "trial_number", "score", "n_families")
 
 
@@ -47,9 +53,9 @@ def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
     registry.import_versions(workspace, load(spark, folder, "model_versions"))
     trials = selection.newest_batches(load(spark, folder, "trials"))
     tested = registry.score_best_runs(workspace, trials, Scorecards(), _test_rows(spark, folder), "rmse")
-    return registry.register(workspace, tested, Scorecards()).selectExpr(
-        "experiment", "batch_id", "run_id", "family", "score AS val_rmse", "n_test", "test_score AS test_rmse", "version"
-    )
+    registered = registry.register(workspace, tested, Scorecards())
+    named = registered.withColumnsRenamed({"score": "val_rmse", "test_score": "test_rmse"})
+    return named.select("experiment", "batch_id", "run_id", "family", "val_rmse", "n_test", "test_rmse", "version")
 
 
 def champion_challenger(spark: SparkSession, folder: str) -> DataFrame:

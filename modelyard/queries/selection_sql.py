@@ -4,7 +4,9 @@ from modelyard.queries.tables_sql import CHAMPION_ROUTES, R_SQUARED, SCORECARD_V
 
 _SCORED_TRIALS = """(
     SELECT *, if(metric IN ('accuracy', 'f1', 'r2'), -score, score) AS loss
-    FROM (SELECT *, if(primary_metric = 'f1_score', 'f1', primary_metric) AS metric, metrics[metric] AS score FROM trials)
+    FROM (
+        SELECT *, if(primary_metric = 'f1_score', 'f1', primary_metric) AS metric, metrics[metric] AS score FROM trials
+    )
     WHERE metric IN ('accuracy', 'f1', 'r2', 'mae', 'mse', 'rmse') AND isfinite(score)
 )"""
 

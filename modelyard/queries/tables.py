@@ -24,5 +24,5 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def load_splits(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The prepared train, validation and test tables, which share one schema."""
     train = load(spark, folder, "train_set")
-    others = {name: spark.read.schema(train.schema).parquet(table_path(folder, f"{name}_set")) for name in ("val", "test")}
-    return {"train": train, **others}
+    reader = spark.read.schema(train.schema)
+    return {"train": train} | {name: reader.parquet(table_path(folder, f"{name}_set")) for name in ("val", "test")}

@@ -19,14 +19,21 @@ BROADCAST_BYTES = "spark.modelyard.broadcastBytes"
 TASK_ROWS = "spark.modelyard.taskRows"
 _DEFAULT_LIMITS = {BROADCAST_BYTES: 32 * 2**20, TASK_ROWS: 100_000}
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression takes longer than many of the small jobs themselves.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
     """Get or create a session in UTC with the web UI off; ``settings`` take precedence."""
     builder = SparkSession.builder.appName("modelyard")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def limit(spark: SparkSession, setting: str) -> int:

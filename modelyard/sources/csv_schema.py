@@ -61,9 +61,9 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """
     columns = []
     for field in schema:
-        value = column(field.name)
+        value, inferred = column(field.name), rows.schema[field.name].dataType
         converted = value.try_cast(field.dataType)
-        if isinstance(field.dataType, T.IntegralType) and isinstance(rows.schema[field.name].dataType, T.FractionalType):
+        if isinstance(field.dataType, T.IntegralType) and isinstance(inferred, T.FractionalType):
             converted = F.when(converted == value, converted)
         columns.append(converted.alias(field.name))
     return rows.select(*columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -52,11 +53,15 @@ class Workspace:
         """Whether there is a table or view of this name."""
         return self.spark.catalog.tableExists(self.qualified(name)) or (self.recover and self._recover(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now, including what other sessions have written."""
+    def refresh(self, name: str) -> None:
+        """Let this session see the table as it is now, including what other sessions have written."""
         if not self.exists(name):
             raise LookupError(f"There is no table {name} in {self.schema}.")
         self.spark.catalog.refreshTable(self.qualified(name))
+
+    def read(self, name: str) -> DataFrame:
+        """The table as it is now."""
+        self.refresh(name)
         return self.spark.table(self.qualified(name)).drop(SHARD)
 
     def link(self, name: str, path: str, file_format: str = "parquet") -> None:
@@ -85,18 +90,20 @@ class Workspace:
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows, creating the table if it is absent."""
+        # With a staging folder of its own, a write cannot commit the files that a killed one has left behind.
+        own_staging = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         if partition_by:
-            writer = self._writer(name, rows.hint("rebalance", partition_by)).partitionBy(partition_by)
-        else:
-            writer = self._writer(name, rows)
-        writer.mode("append" if self.exists(name) else "errorifexists").saveAsTable(self.qualified(name))
+            rows = rows.hint("rebalance", partition_by)
+        self._write(name, rows, partition_by, "append", own_staging)
 
     def unseen(self, name: str, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> DataFrame:
         """The rows whose key the table does not hold yet. ``within`` names the partitions where a match could be."""
         if not self.exists(name):
             return rows
-        stored = self.read(name) if within is None else self.read(name).where(within)
-        return join_groups(rows, stored.select(*key), key, "anti")
+        if within is None:
+            return join_groups(rows, self.read(name).select(*key), key, "anti")
+        self._register_partitions(name)
+        return join_groups(rows, self.read(name).where(within).select(*key), key, "anti")
 
     def append_unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is new, so that repeating the call adds nothing."""
@@ -107,12 +114,7 @@ class Workspace:
 
         Spark stages the new files and swaps them in at the end, so a stopped job leaves the old rows in place.
         """
-        writer = self._writer(name, rows).partitionBy(partition_by)
-        if self.exists(name):
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
-            self._register_partitions(name)
-        else:
-            writer.saveAsTable(self.qualified(name))
+        self._write(name, rows, partition_by, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], shard: Column | None = None) -> None:
         """Insert rows with a new key and replace those with a known one.
@@ -122,7 +124,7 @@ class Workspace:
         rows = rows.withColumn(SHARD, F.lit(0) if shard is None else shard)
         if self.exists(name):
             rows = materialize(rows)
-            self.spark.catalog.refreshTable(self.qualified(name))
+            self.refresh(name)
             stored = self.spark.table(self.qualified(name))
             if shard is not None:
                 stored = stored.where(F.col(SHARD).isin(partition_values(rows, SHARD)))
@@ -133,6 +135,17 @@ class Workspace:
     def _quoted_schema(self) -> str:
         return ".".join(map(quoted, self.schema.split(".")))
 
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, mode: str, options: Mapping) -> None:
+        if not self.exists(name):
+            self._writer(name, rows).saveAsTable(self.qualified(name), mode="append", partitionBy=partition_by)
+            return
+        stored = self.spark.table(self.qualified(name)).schema
+        if set(rows.columns) != set(stored.names):
+            raise ValueError(f"Table {name} has the columns {stored.names}, but the new rows have {rows.columns}.")
+        rows.to(stored).write.save(self.path(name), self.table_format, mode, partition_by, **options)
+        if partition_by:
+            self._register_partitions(name)
+
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         self.create_schema()
         return rows.write.format(self.table_format).option("path", self.path(name))

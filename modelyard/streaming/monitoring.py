@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from modelyard.operators import drift, inference_log
 from modelyard.operators.inference_log import MODEL_DAY, daily_predictions, parsed_view, with_served_model
 from modelyard.operators.joins import join_groups, lookup, union_all
+from modelyard.operators.labels import PREDICTION
 from modelyard.operators.profiles import sketch_profile
 from modelyard.plans.monitoring import DRIFT, upsert_days
-from modelyard.runtime import concurrently, materialize, stash
+from modelyard.runtime import materialize
 from modelyard.sources.workspace import Workspace, partition_values
 from modelyard.streaming.sinks import append_to_table, for_each_batch
 
@@ -60,7 +61,10 @@ def keep_usage(
     def count_batch(batch: DataFrame, _: int) -> None:
         days = partition_values(batch.select(inference_log.request_day()), _DAY)
         facts = with_served_model(batch, served_entities, "left").select(
-            inference_log.delivery_digest(batch), "endpoint_name", *inference_log.usage_facts(), inference_log.request_day()
+            inference_log.delivery_digest(batch),
+            "endpoint_name",
+            *inference_log.usage_facts(),
+            inference_log.request_day(),
         )
         fresh = workspace.unseen(COUNTED_REQUESTS, facts.distinct(), [_DAY, "digest"], F.col(_DAY).isin(days))
         workspace.append(COUNTED_REQUESTS, fresh, partition_by=_DAY)
@@ -76,7 +80,7 @@ def keep_drift(log: DataFrame, workspace: Workspace, every: str | None = None) -
     def add_batch(batch: DataFrame, batch_no: int) -> None:
         add_to_drift(workspace, batch, batch_no)
 
-    predictions = daily_predictions(parsed_view(log)).where(F.col("prediction").isNotNull())
+    predictions = daily_predictions(parsed_view(log)).where(F.col(PREDICTION).isNotNull())
     return for_each_batch(predictions, workspace, DRIFT, add_batch, every)
 
 
@@ -87,30 +91,22 @@ def add_to_drift(workspace: Workspace, predictions: DataFrame, batch_no: int) ->
     bins, and only then is ``prediction_history`` read. Histograms are written to two slots in turn, so a batch that
     comes again starts from the same state as before.
     """
-    predictions = stash(predictions)
-    bounds = drift.ranges(predictions)
-    parts = []
-    if batch_no > 0:
+    workspace.replace_partitions(PREDICTION_HISTORY, predictions.withColumn("batch_no", F.lit(batch_no)), "batch_no")
+    history = workspace.read(PREDICTION_HISTORY)
+    to_bin = history.where(F.col("batch_no") == batch_no)
+    if batch_no == 0:
+        bounds, still_valid = materialize(drift.ranges(to_bin)), []
+    else:
         stored = workspace.read(f"{HISTOGRAMS}_{(batch_no - 1) % 2}")
-        old_bounds = stored.select("model_id", "lo", "hi")
-        bounds = bounds.unionByName(old_bounds).groupBy("model_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    bounds = materialize(bounds)
-    to_bin = predictions
-    if batch_no > 0:
-        parts.append(join_groups(stored, bounds, bounds.columns, "semi"))
-        widened = materialize(join_groups(old_bounds, bounds, bounds.columns, "anti").select("model_id").distinct())
+        old_extremes = stored.select("model_id", F.explode(F.array("lo", "hi")).alias(PREDICTION))
+        bounds = materialize(drift.ranges(old_extremes.union(to_bin.select("model_id", PREDICTION))))
+        still_valid = [join_groups(stored, bounds, bounds.columns, "semi")]
+        widened = join_groups(stored, bounds, bounds.columns, "anti").select("model_id").distinct()
         if not widened.isEmpty():
-            earlier = workspace.read(PREDICTION_HISTORY).where(F.col("batch_no") < batch_no).drop("batch_no")
-            to_bin = predictions.unionByName(lookup(earlier, widened, ["model_id"], "semi"))
+            to_bin = to_bin.union(lookup(history.where(F.col("batch_no") < batch_no), widened, ["model_id"], "semi"))
+
     by = [*MODEL_DAY, "lo", "hi"]
-    parts.append(drift.histograms(lookup(to_bin, bounds, ["model_id"]), by))
-    daily = materialize(drift.merge_histograms(union_all(parts), by))
-    history = predictions.withColumn("batch_no", F.lit(batch_no))
-    concurrently(
-        workspace.spark,
-        [
-            lambda: workspace.replace_partitions(PREDICTION_HISTORY, history, "batch_no"),
-            lambda: workspace.overwrite(f"{HISTOGRAMS}_{batch_no % 2}", daily),
-            lambda: upsert_days(workspace, DRIFT, drift.between_days(daily)),
-        ],
-    )
+    binned = drift.histograms(lookup(to_bin, bounds, ["model_id"]), by)
+    slot = f"{HISTOGRAMS}_{batch_no % 2}"
+    workspace.overwrite(slot, drift.merge_histograms(union_all([binned, *still_valid]), by))
+    upsert_days(workspace, DRIFT, drift.between_days(workspace.read(slot)))

@@ -28,7 +28,7 @@ def for_each_batch(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``write`` with each batch and its number. After a stop the last batch comes again, so it must be idempotent."""
+    """Call ``write`` with each batch and its number. It must be idempotent: after a stop, a batch can come again."""
     return _checkpointed(stream, workspace, name, every).outputMode(output_mode).foreachBatch(write).start()
 
 

@@ -77,10 +77,12 @@ class Study:
             if value and estimator.hasParam(name) and not estimator.isSet(name)
         }
 
-    def run(self, wave: Sequence[Settings], val: DataFrame, metrics: Sequence[Metric], at_once: int = 1) -> list[Candidate]:
+    def run(
+        self, wave: Sequence[Settings], val: DataFrame, metrics: Sequence[Metric], at_once: int = 1
+    ) -> list[Candidate]:
         """Fit a wave of candidates, and score them all in one pass over the labelled validation rows."""
         learners = self.fit(wave, at_once)
-        side_by_side = _predict_together(learners, PipelineModel(self._before).transform(val))
+        side_by_side = _predict_together(learners, PipelineModel(self._before).transform(spread(val)))
         stacked = side_by_side.select(LABEL, F.posexplode(PREDICTIONS).alias("candidate", PREDICTION))
         measured = measure(PipelineModel(self._after).transform(stacked), ["candidate"], metrics).collect()
         scores = {row.candidate: {metric.name: row[metric.name] for metric in metrics} for row in measured}

@@ -6,7 +6,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from modelyard.models.features import Identity, OneHot, OneHotModel, TabularFeatures, indicators, spend_and_plan_features
+from modelyard.models.features import (
+    Identity,
+    OneHot,
+    OneHotModel,
+    TabularFeatures,
+    indicators,
+    spend_and_plan_features,
+)
 from modelyard.models.packaged import load_stages, save_stages
 from modelyard.operators.labels import feature_columns, judge_labels
 from modelyard.operators.transform_checks import dry_run, transform_splits
@@ -35,10 +42,10 @@ def test_without_train_values_nothing_is_filled_or_high(spark):
 
 
 def test_standard_features_are_always_finite_numbers(spark):
-    rows = spark.createDataFrame(
-        [(INF, None, True, "a"), (1.0, None, None, None), (4.0, None, True, "b")], "x double, y int, z boolean, c string"
-    )
-    assert_rows(TabularFeatures().fit(rows).transform(rows), [(2.5, 0.0, 1.0, 1, 0), (1.0, 0.0, 1.0, 0, 0), (4.0, 0.0, 1.0, 0, 1)])
+    values = [(INF, None, True, "a"), (1.0, None, None, None), (4.0, None, True, "b")]
+    rows = spark.createDataFrame(values, "x double, y int, z boolean, c string")
+    expected = [(2.5, 0.0, 1.0, 1, 0), (1.0, 0.0, 1.0, 0, 0), (4.0, 0.0, 1.0, 0, 1)]
+    assert_rows(TabularFeatures().fit(rows).transform(rows), expected)
 
 
 def test_awkward_categories_stay_apart_in_frames_and_tables(spark, workspace):

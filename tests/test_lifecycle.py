@@ -75,7 +75,7 @@ def test_a_model_that_misses_the_threshold_is_not_registered(workspace, small_fo
 def test_the_command_line_runs_the_example_in_parts_and_scores_with_it(spark, small_folder, tmp_path, capsys):
     def config(schema):
         text = EXAMPLE.read_text().replace("n_trials = 10", "n_trials = 1").replace("data/", f"{small_folder}/")
-        text = text.replace("workspaces/", f"{tmp_path}/").replace('schema = "subscriber_value"', f'schema = "{schema}"')
+        text = text.replace("workspaces/", f"{tmp_path}/").replace('"subscriber_value"', f'"{schema}"')
         (tmp_path / "project.toml").write_text(text)
         return str(tmp_path / "project.toml")
 

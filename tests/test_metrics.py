@@ -14,7 +14,8 @@ from tests.support import INF, NAN, assert_rows
 
 
 def scored(spark, labels, predictions, data_type="double"):
-    return spark.createDataFrame(list(zip(labels, predictions, strict=True)), f"label {data_type}, prediction {data_type}")
+    pairs = list(zip(labels, predictions, strict=True))
+    return spark.createDataFrame(pairs, f"label {data_type}, prediction {data_type}")
 
 
 @pytest.mark.parametrize("shift", [0.0, 1e9])
@@ -31,12 +32,23 @@ def test_a_model_gains_nothing_by_failing_on_a_row(spark, failed, rmse):
 
 @pytest.mark.parametrize(
     ("labels", "predictions", "r2"),
-    [([0.1] * 3, [0.1] * 3, 1.0), ([0.1] * 3, [0.1, 0.1, 0.2], 0.0), ([1.0], [1.0], None), ([1.0, 3.0], [3.0, 1.0], -3.0)],
+    [
+        ([0.1] * 3, [0.1] * 3, 1.0),
+        ([0.1] * 3, [0.1, 0.1, 0.2], 0.0),
+        ([1.0], [1.0], None),
+        ([1.0, 3.0], [3.0, 1.0], -3.0),
+    ],
 )
 def test_r_squared_at_its_edges(spark, labels, predictions, r2):
     assert regression_metrics(scored(spark, labels, predictions)).first().r2 == r2
 
 
+def test_a_constant_label_is_recognised_across_partitions(spark):
+    runs = spark.range(100_000, numPartitions=7).selectExpr("pmod(xxhash64(id), 500) AS run")
+    rows = runs.selectExpr("run", "run * 0.37D + 0.1D AS label", "0D AS prediction")
+    assert_rows(regression_metrics(rows, ["run"]).select("r2").distinct(), [(0.0,)])
+
+
 @pytest.mark.parametrize(
     ("labels", "predictions", "accuracy", "f1"),
     [

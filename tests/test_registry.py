@@ -81,7 +81,8 @@ def test_parameters_as_text(spark):
 )
 def test_only_a_strictly_better_challenger_is_promoted(spark, metric, champion, challenger, promoted):
     values = [("m", 1, at(1), champion), ("m", 3, None, challenger), ("new", 1, None, challenger)]
-    scored = spark.createDataFrame(values, f"model_name string, version int, promoted_at timestamp, {metric.name} double")
+    schema = f"model_name string, version int, promoted_at timestamp, {metric.name} double"
+    scored = spark.createDataFrame(values, schema)
     decisions = promotion.decide(scored, metric).select("model_name", "promoted", "new_champion")
     assert_rows(decisions, [("m", promoted, 3 if promoted else 1), ("new", True, 1)])
 
@@ -139,7 +140,8 @@ def test_evaluating_a_batch_again_registers_no_second_version(spark, workspace,
 
 
 def test_a_promoted_challenger_becomes_champion_once_and_all_versions_stay(spark, workspace, test_rows):
-    versions = [("better", 1, at(1), 0.0), ("better", 2, None, 10.0), ("worse", 1, at(1), 10.0), ("worse", 2, None, 0.0)]
+    versions = [("better", 1, at(1), 0.0), ("better", 2, None, 10.0)]
+    versions += [("worse", 1, at(1), 10.0), ("worse", 2, None, 0.0)]
     registry.import_versions(workspace, versions_of(spark, *versions))
     for _ in range(2):
         registry.challenge(workspace, Scorecards(), test_rows, RMSE)
@@ -149,12 +151,13 @@ def test_a_promoted_challenger_becomes_champion_once_and_all_versions_stay(spark
 
 
 def test_deploying_upserts_champions_and_can_be_repeated(spark, workspace):
-    history = [("1", "a-b-endpoint", "a.b", 1, at(1)), ("2", "a-b-endpoint", "a.b", 2, at(2)), ("3", "x", "x", None, at(1))]
-    schema = "served_entity_id string, endpoint_name string, entity_name string, entity_version long, change_time timestamp"
-    deployment.import_served_entities(workspace, spark.createDataFrame(history, schema))
-    versions = versions_of(
-        spark, ("a.b", 3, at(3), 0.0), ("a-b", 7, at(3), 0.0), ("a-b", 8, None, 0.0), ("c", 1, at(3), 0.0), ("d", 1, None, 0.0)
+    history = spark.createDataFrame(
+        [("1", "a-b-endpoint", "a.b", 1, at(1)), ("2", "a-b-endpoint", "a.b", 2, at(2)), ("3", "x", "x", None, at(1))],
+        ["served_entity_id", "endpoint_name", "entity_name", "entity_version", "change_time"],
     )
+    deployment.import_served_entities(workspace, history)
+    promoted = [("a.b", 3, at(3), 0.0), ("a-b", 7, at(3), 0.0), ("c", 1, at(3), 0.0)]
+    versions = versions_of(spark, *promoted, ("a-b", 8, None, 0.0), ("d", 1, None, 0.0))
     untouched = ("x", "x", None, None, "untouched")
     first = [("a-b-endpoint", "a-b", 7, 2, "updated"), ("c-endpoint", "c", 1, None, "created"), untouched]
     assert_rows(deployment.deploy(workspace, versions), first)

@@ -1,6 +1,8 @@
 import json
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -126,7 +128,8 @@ def test_upsert_replaces_known_keys_and_keeps_the_rest(spark, workspace, table_f
     workspace = replace(workspace, table_format=table_format)
 
     def upsert(*values):
-        workspace.upsert("t", spark.createDataFrame(values, "k string, month int, v int"), ["k", "month"], F.col("month"))
+        rows = spark.createDataFrame(values, "k string, month int, v int")
+        workspace.upsert("t", rows, ["k", "month"], F.col("month"))
 
     upsert(("a", 1, 1), (None, 1, 2), ("a", 2, 3))
     for _ in range(2):
@@ -149,6 +152,24 @@ def test_appending_unseen_rows_twice_adds_nothing(spark, workspace):
     assert_rows(workspace.read("t"), [(0,), (1,), (2,)])
 
 
+def test_files_of_a_killed_write_never_become_rows(spark, workspace):
+    def leave_files_behind():
+        staged = Path(urlparse(workspace.path("t")).path, "_temporary", "0", "task_1_0001_m_000000")
+        staged.mkdir(parents=True)
+        pq.write_table(pa.table({"id": [99]}), staged / "part-00000.parquet")
+
+    for _ in range(2):
+        leave_files_behind()
+        workspace.append("t", spark.range(1))
+    assert_rows(workspace.read("t"), [(0,), (0,)])
+
+
+def test_rows_with_other_columns_are_not_appended(spark, workspace):
+    workspace.append("t", spark.range(1))
+    with pytest.raises(ValueError, match="other"):
+        workspace.append("t", spark.range(1).toDF("other"))
+
+
 def test_a_new_catalog_finds_the_tables_in_the_folder(spark, workspace):
     day = spark.createDataFrame([(1, date(2025, 3, 1))], "id int, day date")
     workspace.append("log", day, partition_by="day")

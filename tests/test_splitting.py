@@ -82,7 +82,8 @@ def test_a_shuffled_split_is_whole_exact_fair_and_repeatable(spark, key, copies)
 
 def test_a_few_copies_of_an_account_stay_in_one_split(spark):
     rows = spark.range(2000).union(spark.range(100))
-    sides = stack_splits(split_rows(rows, SplitSpec(key=["id"]))).groupBy("id").agg(F.count_distinct("split").alias("n"))
+    result = stack_splits(split_rows(rows, SplitSpec(key=["id"])))
+    sides = result.groupBy("id").agg(F.count_distinct("split").alias("n"))
     assert sides.where("n > 1").count() <= 2
 
 

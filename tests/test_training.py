@@ -41,7 +41,8 @@ def test_a_model_needs_labelled_rows(rows):
 
 def test_a_prediction_depends_only_on_the_inputs_of_its_row(spark, rows):
     model = fit_model(rows, "y", ["x", "plan"], Ridge())
-    other = spark.createDataFrame([("b", 9, 100, 1.0), ("a", 9, None, 1.0)], "plan string, y int, x int, prediction double")
+    values = [("b", 9, 100, 1.0), ("a", 9, None, 1.0)]
+    other = spark.createDataFrame(values, "plan string, y int, x int, prediction double")
     assert_rows(model.predict(other), [("b", 9, 100, 203.5), ("a", 9, None, 19.5)])
 
 
@@ -88,7 +89,8 @@ def test_a_transformer_is_fitted_once_and_never_sees_label_or_key(workspace, row
 def test_any_stage_of_an_mllib_pipeline_can_be_tuned(spark, workspace, rows):
     powers = PolynomialExpansion(inputCol="features", outputCol="powers")
     pipeline = Pipeline(stages=[powers, LinearRegression(featuresCol="powers")])
-    family = Family("polynomial", pipeline, GridSearch({"degree": [1, 2]}), lambda drawn: {powers.degree: drawn["degree"]})
+    degrees = GridSearch({"degree": [1, 2]})
+    family = Family("polynomial", pipeline, degrees, lambda drawn: {powers.degree: drawn["degree"]})
     squares = rows.where("id < 20").withColumn("y", F.col("x") ** 2 + 0.5)
     train(workspace, squares, squares, replace(SPEC, features=["x"], families=[family]))
     best = workspace.read(TRIALS).join(workspace.read(STUDIES), "run_id", "semi").first()
@@ -99,7 +101,8 @@ def test_any_stage_of_an_mllib_pipeline_can_be_tuned(spark, workspace, rows):
 @pytest.mark.parametrize("label", ["id > 9", "int(id / 7) - 1", "if(id > 9, 'Yes', 'yes')"])
 def test_a_classifier_predicts_labels_in_their_own_type_and_spelling(spark, workspace, rows, label):
     classes = rows.where("id < 20").withColumn("y", F.expr(label))
-    train(workspace, classes, classes, replace(SPEC, families=[Family("tree", DecisionTreeClassifier())], metric="accuracy"))
+    tree = Family("tree", DecisionTreeClassifier())
+    train(workspace, classes, classes, replace(SPEC, families=[tree], metric="accuracy"))
     trial = workspace.read(TRIALS).first()
     assert trial.metrics["accuracy"] == 1
     predicted = PackagedModel.load(spark, trial.model_path).predict(classes)
