@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SECONDS_PER_DAY = 86_400
+VARIABLE_START = "${"
 _LOSSLESS_JSON = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -20,18 +21,25 @@ _LOSSLESS_JSON = {
 
 
 def quoted(name: str) -> str:
-    """``name`` as a SQL identifier, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
+    """``name`` as an identifier in SQL text."""
+    if VARIABLE_START in name:
+        raise ValueError(f"Rename {name!r}: in SQL text, Spark would take part of it for a variable.")
+    return _in_backticks(name)
 
 
 def sql_text(value: str) -> str:
     """``value`` as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
 def column(name: str) -> Column:
     """The column called exactly ``name``; a dot in it does not mean a nested field."""
-    return F.expr(quoted(name))
+    # expr needs a fraction of the calls to the JVM that col does, which adds up for wide tables.
+    return F.col(_in_backticks(name)) if VARIABLE_START in name else F.expr(quoted(name))
+
+
+def _in_backticks(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def evaluated_once(value: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelyard.functions.columns import column, distinct_names, finite_or_null, is_missing, quoted
+from modelyard.functions.columns import VARIABLE_START, column, distinct_names, finite_or_null, is_missing, quoted
 from modelyard.models.stage import Stage, param
 from modelyard.operators.labels import FEATURES, LABEL, PREDICTION
 from modelyard.operators.quantiles import medians
@@ -71,14 +71,15 @@ class OneHot(Stage, Estimator, HasInputCol):
         name = self["inputCol"]
         as_text = dataset.select(column(name).cast("string").alias(name))
         categories = distinct_values(as_text, name, self["maxCategories"])
-        outputs = distinct_names((f"{name}_{category}" for category in categories), taken=dataset.columns)
+        wanted = [f"{name}_{category}".replace(VARIABLE_START, "_") for category in categories]
+        outputs = distinct_names(wanted, taken=dataset.columns)
         return OneHotModel(inputCol=name, categories=categories, outputCols=outputs)
 
 
 class OneHotModel(Stage, Model, HasInputCol, HasOutputCols):
     """Replaces a column by one 0/1 indicator ``<column>_<category>`` per category; null or unseen gives zeros.
 
-    Spark cannot tell names apart by case, so the column of such a twin gets a number; see :func:`indicators`.
+    A name that Spark would confuse with another, or with a variable, is altered; :func:`indicators` has the exact ones.
     """
 
     categories = param("categories", "the values that have an indicator")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from modelyard.functions.columns import quoted
 
+# Up to this many columns, one SQL aggregate per pair is quicker than handing the rows to NumPy.
+_NARROW = 10
+
 
 class Moments(NamedTuple):
     """The row count, the column means and their population covariance matrix."""
@@ -21,16 +24,36 @@ class Moments(NamedTuple):
 
 
 def moments(rows: DataFrame, names: Sequence[str]) -> Moments:
-    """The moments of some tens of numeric columns without nulls, from one pass and no shuffle of rows."""
+    """The moments of numeric columns without nulls: from one pass if they are few, else two. No row is shuffled."""
     values = [f"double({quoted(name)})" for name in names]
+    pairs = np.triu_indices(len(names))
+    narrow = len(names) <= _NARROW
     arrays = [
         [f"avg({value})" for value in values],
         [f"min({value}) = max({value})" for value in values],
-        [f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(values, 2)],
+        [f"covar_pop({values[i]}, {values[j]})" for i, j in zip(*pairs, strict=True)] if narrow else [],
     ]
-    n, mean, constant, upper = rows.selectExpr("count(*)", *[f"array({', '.join(sql)})" for sql in arrays]).first()
-    covariance = np.zeros((len(names), len(names)))
-    covariance[np.triu_indices(len(names))] = np.array(upper, float)
+    n, means, constant, upper = rows.selectExpr("count(*)", *[f"array({', '.join(sql)})" for sql in arrays]).first()
+    mean, covariance = np.array(means, float), np.full((len(names), len(names)), np.nan)
+    if n:
+        covariance[pairs] = upper if narrow else _summed_products(rows.selectExpr(*values), mean) / n
+        covariance.T[pairs] = covariance[pairs]
     # Merging partitions leaves rounding noise for a constant column, which scaling would blow up into a feature.
     varies = ~np.array(constant, bool)
-    return Moments(n, np.array(mean, float), (covariance + np.triu(covariance, 1).T) * np.outer(varies, varies))
+    return Moments(n, mean, covariance * np.outer(varies, varies))
+
+
+def _summed_products(values: DataFrame, mean: np.ndarray) -> np.ndarray:
+    """For each pair of columns in the upper triangle, the sum of the products of their deviations from the mean."""
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((len(mean), len(mean)))
+        for batch in batches:
+            deviations = np.column_stack([np.asarray(column) for column in batch.columns]) - mean
+            products += deviations.T @ deviations
+        upper = products[np.triu_indices(len(mean))]
+        yield pa.record_batch({"pair": np.arange(len(upper)), "product": upper})
+
+    plain = values.toDF(*[f"x{position}" for position in range(len(mean))])
+    sums = plain.mapInArrow(per_partition, "pair bigint, product double").groupBy("pair").sum("product").collect()
+    return np.array([total for _, total in sorted(sums)])

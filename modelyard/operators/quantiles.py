@@ -1,6 +1,6 @@
 """Exact quantiles for groups of any size.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task, so it is used only if all groups are
+Spark's ``percentile`` keeps every distinct value of a group in one task, so it is used only if the groups are
 measured to be small. Otherwise each wanted rank is tracked down by counting: a pass divides the interval that holds
 the rank into buckets and keeps the bucket that it falls in, until that holds a single value. No task ever sees more
 than the bucket counts of a group, and two or three passes are usually enough.
@@ -19,6 +19,9 @@ from modelyard.runtime import TASK_ROWS, limit, materialize
 SKETCH_ACCURACY = 10_000
 _BUCKETS = 4096
 
+# A task has room for this many single numbers in place of one whole row.
+_NUMBERS_PER_ROW = 20
+
 
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float], also: Sequence[Column] = ()
@@ -32,42 +35,50 @@ def exact_quantiles(
     extent = [F.count("_x").alias("_inside"), F.min("_x").alias("_low"), F.max("_x").alias("_high")]
     groups = rows.groupBy(*by).agg(*also, *extent)
     bound = limit(rows.sparkSession, TASK_ROWS)
-    if groups.where(F.col("_inside") > bound).isEmpty():
+    [(in_large_groups,)] = groups.where(F.col("_inside") > bound).agg(F.sum("_inside")).collect()
+    if (in_large_groups or 0) <= _NUMBERS_PER_ROW * bound:
         together = F.percentile("_x", list(quantiles.values()))
         return rows.groupBy(*by).agg(*also, *[together[i].alias(name) for i, name in enumerate(quantiles)])
 
     groups = materialize(groups)
     positions = {name: (F.col("_inside") - 1) * float(quantile) for name, quantile in quantiles.items()}
     ranks = F.array_distinct(F.array(*[side(at) for at in positions.values() for side in (F.floor, F.ceil)]))
-    targets = groups.select(*by, "_low", "_high", "_inside", F.lit(0).alias("_below"), F.explode(ranks).alias("_rank"))
-    while not targets.where("_low < _high").isEmpty():
-        targets = materialize(_narrow(rows, by, targets, bound))
-    found = targets.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_low"))).alias("_at"))
+    intervals = groups.select(*by, "_low", "_high", "_inside", F.lit(0).alias("_below"), ranks.alias("_ranks"))
+    while not intervals.where("_low < _high").isEmpty():
+        intervals = materialize(_narrow(rows, by, intervals, bound))
+    settled = intervals.selectExpr(*by, "explode(_ranks) AS _rank", "_low")
+    found = settled.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_low"))).alias("_at"))
     interpolated = {name: _interpolate(F.col("_at"), position) for name, position in positions.items()}
     return join_groups(groups, found, by, "left").withColumns(interpolated).drop("_inside", "_low", "_high", "_at")
 
 
-def _narrow(rows: DataFrame, by: Sequence[str], targets: DataFrame, bound: int) -> DataFrame:
-    """Shrink each target's interval ``_low.._high``, which has ``_inside`` values and ``_below`` more before it."""
-    interval = [*by, "_low", "_high"]
-    unsettled = targets.where("_low < _high")
-    intervals = unsettled.select(*interval, "_inside").distinct()
+def _narrow(rows: DataFrame, by: Sequence[str], intervals: DataFrame, bound: int) -> DataFrame:
+    """Replace each interval by those of its buckets that hold one of its ``_ranks``.
+
+    An interval ``_low.._high`` has ``_inside`` of its group's values, and ``_below`` more come before it.
+    """
+    key = [*by, "_low", "_high"]
+    unsettled = intervals.where("_low < _high")
     # The two ends are buckets of their own, so every pass makes progress, even if they are infinite.
     bucket = F.expr(f"""
         CASE WHEN _inside <= {bound} THEN _x WHEN _x = _low THEN -1 WHEN _x = _high THEN {_BUCKETS + 1}
         ELSE floor({_BUCKETS} * try_divide(_x / 2 - _low / 2, _high / 2 - _low / 2)) END
     """)
     buckets = (
-        lookup(rows.select(*by, "_x"), intervals, by, also=F.expr("_x BETWEEN _low AND _high"))
-        .groupBy(*interval, bucket)
+        lookup(rows.select(*by, "_x"), unsettled, by, also=F.expr("_x BETWEEN _low AND _high"))
+        .groupBy(*key, bucket)
         .agg(F.count("*").alias("_n"), F.min("_x").alias("_least"), F.max("_x").alias("_greatest"))
-        .withColumn("_before", F.sum("_n").over(Window.partitionBy(*interval).orderBy("_least")) - F.col("_n"))
+        .withColumn("_before", F.sum("_n").over(Window.partitionBy(*key).orderBy("_least")) - F.col("_n"))
     )
-    holds_rank = F.expr("_rank - _below BETWEEN _before AND _before + _n - 1")
-    narrowed = join_groups(unsettled, buckets, interval, also=holds_rank).selectExpr(
-        *by, "_least AS _low", "_greatest AS _high", "_n AS _inside", "_below + _before AS _below", "_rank"
+    narrowed = join_groups(buckets, unsettled, key).selectExpr(
+        *by,
+        "_least AS _low",
+        "_greatest AS _high",
+        "_n AS _inside",
+        "_below + _before AS _below",
+        "filter(_ranks, rank -> rank - _below - _before BETWEEN 0 AND _n - 1) AS _ranks",
     )
-    return narrowed.unionByName(targets.where("_low = _high"))
+    return narrowed.where("array_size(_ranks) > 0").unionByName(intervals.where("_low = _high"))
 
 
 def _interpolate(value_at: Column, position: Column) -> Column:

@@ -10,7 +10,7 @@ from modelyard.functions.payloads import RECORDS_KEY
 from modelyard.models import scorecards
 from modelyard.models.scorecards import Scorecards
 from modelyard.operators import requests
-from modelyard.operators.inference_log import STATUS_OK, daily_predictions, parsed_view
+from modelyard.operators.inference_log import STATUS_OK, request_day
 from modelyard.operators.labels import PREDICTION
 from modelyard.operators.promotion import VERSION, champions
 from modelyard.operators.routing import champion_routes, endpoint_name
@@ -64,10 +64,10 @@ def score_and_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Answer and log the waiting requests, then profile each champion's days from that log."""
     workspace = _served(spark, folder)
     log = workspace.read(INFERENCE_LOG).where(F.col("model_name").isNotNull())
-    facts = [*VERSION, "status_code"]
     profile = (
-        daily_predictions(parsed_view(log, facts), facts)
-        .groupBy("model_name", "window_day", "version")
+        answered_records(log)
+        .where(F.col("position") <= 0)
+        .groupBy("model_name", request_day(), "version")
         .agg(
             F.count("*").alias("n_requests"),
             F.count_if(F.col("status_code") != STATUS_OK).alias("n_errors"),

@@ -83,7 +83,8 @@ class Study:
         """Fit a wave of candidates, and score them all in one pass over the labelled validation rows."""
         learners = self.fit(wave, at_once)
         side_by_side = _predict_together(learners, PipelineModel(self._before).transform(spread(val)))
-        stacked = side_by_side.select(LABEL, F.posexplode(PREDICTIONS).alias("candidate", PREDICTION))
+        # For an inner generator Spark adds a filter on the array's size, which would compute every prediction twice.
+        stacked = side_by_side.select(LABEL, F.posexplode_outer(PREDICTIONS).alias("candidate", PREDICTION))
         measured = measure(PipelineModel(self._after).transform(stacked), ["candidate"], metrics).collect()
         scores = {row.candidate: {metric.name: row[metric.name] for metric in metrics} for row in measured}
         return [Candidate(model, scores.get(number, {})) for number, model in enumerate(self.package(learners))]

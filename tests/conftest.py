@@ -50,7 +50,7 @@ def small_folder() -> str:
 @pytest.fixture
 def nothing_fits(spark: SparkSession) -> Iterator[None]:
     """Limits so low that even small inputs take the plans meant for huge ones."""
-    with settings(spark, {BROADCAST_BYTES: 0, TASK_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, {BROADCAST_BYTES: 0, TASK_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
+from modelyard.functions.columns import quoted
 from modelyard.models.features import (
     Identity,
     OneHot,
@@ -49,14 +50,14 @@ def test_standard_features_are_always_finite_numbers(spark):
 
 
 def test_awkward_categories_stay_apart_in_frames_and_tables(spark, workspace):
-    plans = sorted(["pro", "Pro", "pro_2", "pro ", "", "a.b", "a,b", "`q`", 'o\'s "gold"', "léger", "léger"])
+    plans = sorted(["pro", "Pro", "pro_2", "pro ", "", "${x}", "a.b", "a,b", "`q`", 'o\'s "gold"', "léger", "léger"])
     rows = spark.createDataFrame(list(enumerate(plans)), "number int, plan string")
     expected = [(number, *[int(number == other) for other in range(len(plans))]) for number in range(len(plans))]
     encoded = OneHot(inputCol="plan").fit(rows).transform(rows)
     written = write_transformed(workspace, {"train": rows}, OneHot(inputCol="plan"))["train"]
     for result in (encoded, written):
         assert list(indicators(result)) == [f"plan_{plan}" for plan in plans]
-        assert_rows(result, expected)
+        assert_rows(result.selectExpr("number", *map(quoted, indicators(result).values())), expected)
 
 
 def test_too_many_categories_are_an_error(spark):

@@ -184,5 +184,5 @@ def test_a_new_catalog_finds_the_tables_in_the_folder(spark, workspace):
 
 
 def test_table_properties_keep_quotes(spark, workspace):
-    workspace.overwrite("t", spark.range(1), {"made_by": "o'brien \\ co"})
-    assert workspace.properties("t")["made_by"] == "o'brien \\ co"
+    workspace.overwrite("t", spark.range(1), {"made_by": "o'brien \\ ${co}"})
+    assert workspace.properties("t")["made_by"] == "o'brien \\ ${co}"

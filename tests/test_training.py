@@ -1,18 +1,20 @@
 import json
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import PolynomialExpansion
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from modelyard.models.features import Identity
 from modelyard.models.linear import Ridge
 from modelyard.models.packaged import PackagedModel
+from modelyard.operators.moments import moments
 from modelyard.plans.training import STUDIES, TRIALS, TrainSpec, train
-from modelyard.tuning.families import Family, least_squares
+from modelyard.tuning.families import Family, forest, least_squares
 from modelyard.tuning.search import AdaptiveSearch, FloatRange, GridSearch
 from modelyard.tuning.study import fit_model
 from tests.support import INF, NAN, assert_rows, rows_of
@@ -34,6 +36,17 @@ def test_least_squares_copes_with_constant_and_collinear_features(spark, rows):
     assert model.predict(wide.where("id < 20")).where("abs(y - prediction) > 1e-5").isEmpty()
 
 
+@pytest.mark.parametrize("width", [3, 14])
+def test_moments_of_narrow_and_wide_tables(spark, width):
+    values = np.random.default_rng(5).normal(size=(300, width)).cumsum(axis=1) + 1e6
+    values[:, 1] = 0.1
+    names = [f"x.{position}" for position in range(width)]
+    found = moments(spark.createDataFrame(values.tolist(), names), names)
+    np.testing.assert_allclose(found.mean, values.mean(axis=0))
+    np.testing.assert_allclose(found.covariance, np.cov(values.T, ddof=0), atol=1e-8)
+    assert not found.covariance[1].any()
+
+
 def test_a_model_needs_labelled_rows(rows):
     with pytest.raises(ValueError, match="at least one row"):
         fit_model(rows.where("id >= 20"), "y", ["x"], Ridge())
@@ -109,6 +122,14 @@ def test_a_classifier_predicts_labels_in_their_own_type_and_spelling(spark, work
     assert_rows(predicted.select("id", "prediction"), rows_of(classes.select("id", "y")))
 
 
+def test_many_categories_do_not_blow_up_planning(spark, workspace):
+    wide = spark.range(600).selectExpr("double(id) AS x", "string(id % 60) AS plan", "id % 60 + 0.5D AS y")
+    every_kind = [least_squares(), forest(n_trials=2), Family("tree", DecisionTreeRegressor())]
+    train(workspace, wide, wide, replace(SPEC, families=every_kind))
+    for trial in workspace.read(TRIALS).collect():
+        assert PackagedModel.load(spark, trial.model_path).predict(wide).where("prediction > 0").count() == 600
+
+
 def test_a_whole_number_label_is_regressed_only_on_request(workspace, rows):
     with pytest.raises(ValueError, match="multiclass, but rmse measures regression"):
         train(workspace, rows, rows, replace(SPEC, label="id"))
