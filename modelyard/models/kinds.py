@@ -99,7 +99,7 @@ def _no_predictions(rows: DataFrame) -> DataFrame:
 
 def _answered(requests: DataFrame, path: str, model: PackagedModel) -> DataFrame:
     """Predict the records of one model's requests as one table, and gather each request's predictions in order."""
-    checked = check_requests(requests.where(F.col("model_path") == path), model.signature.inputs)
+    checked = materialize(check_requests(requests.where(F.col("model_path") == path), model.signature.inputs))
     records = checked.selectExpr("request_id AS _request", "posexplode(records) AS (_position, _record)")
     predicted = model.predict(records.select("_request", "_position", "_record.*"))
     in_order = F.sort_array(F.collect_list(F.struct("_position", PREDICTION)))[PREDICTION]

@@ -83,7 +83,10 @@ def split_sizes(n_rows: int, shares: Mapping[str, Fraction]) -> dict[str, int]:
 
 
 def split_rows(rows: DataFrame, spec: SplitSpec) -> dict[str, DataFrame]:
-    """The splits by name, each with the schema of ``rows``. Copies of a row count one by one."""
+    """The splits by name, each with the schema of ``rows``. Copies of a row count one by one.
+
+    ``rows`` is read several times and must not change in between, so split a landed table.
+    """
     shares = spec.shares()
     if spec.shuffle:
         zoned, zone_sizes = _shuffled_zones(rows, spec.key or rows.columns, spec.seed)

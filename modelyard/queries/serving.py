@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from modelyard.functions.payloads import RECORDS_KEY
 from modelyard.models import scorecards
+from modelyard.models.kinds import SavedModels
+from modelyard.models.linear import Ridge
 from modelyard.models.scorecards import Scorecards
 from modelyard.operators import requests
 from modelyard.operators.inference_log import STATUS_OK, request_day
@@ -15,8 +17,10 @@ from modelyard.operators.labels import PREDICTION
 from modelyard.operators.promotion import VERSION, champions
 from modelyard.operators.routing import champion_routes, endpoint_name
 from modelyard.plans.serving import INFERENCE_LOG, answered_records, serve
-from modelyard.queries.tables import FEATURES, KEY, load
+from modelyard.queries.tables import FEATURES, KEY, TARGET, load
+from modelyard.runtime import scratch_folder
 from modelyard.sources.workspace import Workspace
+from modelyard.tuning.study import fit_model
 
 
 def build_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +64,18 @@ def log_inferences(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("request_id", "position", "request_time", "status_code", *VERSION, PREDICTION)
 
 
+def replay_on_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Try a newly trained and saved model on real traffic: its verdict and predictions for every waiting request.
+
+    Requests are checked against the model's own signature, which here has all five features.
+    """
+    path = scratch_folder(spark, "model")
+    fit_model(load(spark, folder, "train_set"), TARGET, FEATURES, Ridge(alpha=1e-3)).save(spark, path)
+    distinct = load(spark, folder, "scoring_requests").select("request_id", "request").distinct()
+    answered = SavedModels().answer(distinct.withColumn("model_path", F.lit(path)))
+    return answered_records(answered).select("request_id", "position", "verdict", PREDICTION)
+
+
 def score_and_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Answer and log the waiting requests, then profile each champion's days from that log."""
     workspace = _served(spark, folder)

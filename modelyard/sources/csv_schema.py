@@ -41,9 +41,10 @@ def _bits(*data_types: str) -> int:
 
 def _fitting_types(field: Column) -> Column:
     """One bit per candidate type that can hold the field; null for an empty field."""
+    number = field.try_cast("bigint")
     whole = (
-        F.when(field.try_cast("decimal(38)").between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
-        .when(field.try_cast("bigint").isNotNull(), _bits("bigint", "double"))
+        F.when(number.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
+        .when(number.isNotNull(), _bits("bigint", "double"))
         .otherwise(_bits("double"))
     )
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import secrets
 import uuid
 from collections.abc import Mapping, Sequence
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import column, quoted, sql_text
 from modelyard.operators.joins import join_groups
-from modelyard.runtime import materialize, scratch_folder
+from modelyard.runtime import BROADCAST_BYTES, limit, materialize, scratch_folder
 
 SHARD = "_shard"
 
+_BYTES_PER_HASH = 32
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -96,14 +99,27 @@ class Workspace:
             rows = rows.hint("rebalance", partition_by)
         self._write(name, rows, partition_by, "append", own_staging)
 
-    def unseen(self, name: str, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> DataFrame:
-        """The rows whose key the table does not hold yet. ``within`` names the partitions where a match could be."""
+    def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key the table does not hold yet."""
+        return join_groups(rows, self.read(name).select(*key), key, "anti") if self.exists(name) else rows
+
+    def first_deliveries(self, name: str, rows: DataFrame, key: str, partition_by: str) -> DataFrame:
+        """One row per ``key`` that a large, partitioned table does not hold yet.
+
+        The key is never null and determines the partition, so only the partitions of ``rows`` are searched.
+        """
+        distinct = rows.dropDuplicates([partition_by, key])
         if not self.exists(name):
-            return rows
-        if within is None:
-            return join_groups(rows, self.read(name).select(*key), key, "anti")
+            return distinct
+        # A write that was killed right after its commit has not told the catalog of its new partitions.
         self._register_partitions(name)
-        return join_groups(rows, self.read(name).where(within).select(*key), key, "anti")
+        sizes = partition_sizes(rows, partition_by)
+        stored = self.read(name).where(column(partition_by).isin(*sizes)).select(partition_by, key)
+        if sum(sizes.values()) * _BYTES_PER_HASH <= limit(self.spark, BROADCAST_BYTES):
+            # A small delivery goes to the stored keys as hashes, so that they need not be shuffled to it.
+            hashes = F.broadcast(rows.select(F.xxhash64(key).alias("_hash")))
+            stored = stored.join(hashes, F.xxhash64(key) == F.col("_hash"), "semi")
+        return distinct.join(stored, [partition_by, key], "anti")
 
     def append_unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is new, so that repeating the call adds nothing."""
@@ -127,7 +143,7 @@ class Workspace:
             self.refresh(name)
             stored = self.spark.table(self.qualified(name))
             if shard is not None:
-                stored = stored.where(F.col(SHARD).isin(partition_values(rows, SHARD)))
+                stored = stored.where(F.col(SHARD).isin(*partition_sizes(rows, SHARD)))
             rows = join_groups(stored, rows.select(*key), key, "anti").unionByName(rows)
         self.replace_partitions(name, rows.hint("rebalance", SHARD), SHARD)
 
@@ -136,13 +152,15 @@ class Workspace:
         return ".".join(map(quoted, self.schema.split(".")))
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, mode: str, options: Mapping) -> None:
+        """Create the table, or write to its folder: unlike a write by name, that honours the ``options``."""
         if not self.exists(name):
             self._writer(name, rows).saveAsTable(self.qualified(name), mode="append", partitionBy=partition_by)
             return
         stored = self.spark.table(self.qualified(name)).schema
         if set(rows.columns) != set(stored.names):
             raise ValueError(f"Table {name} has the columns {stored.names}, but the new rows have {rows.columns}.")
-        rows.to(stored).write.save(self.path(name), self.table_format, mode, partition_by, **options)
+        table = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").collect()[0][0])
+        rows.to(stored).write.save(table["location"], table["provider"], mode, partition_by, **options)
         if partition_by:
             self._register_partitions(name)
 
@@ -167,6 +185,6 @@ class Workspace:
             self.spark.catalog.recoverPartitions(self.qualified(name))
 
 
-def partition_values(rows: DataFrame, name: str) -> list:
-    """The distinct values of a partition column: one per folder of the table, not per row."""
-    return [value for (value,) in rows.select(column(name)).distinct().collect()]
+def partition_sizes(rows: DataFrame, name: str) -> dict:
+    """The number of rows per value of a partition column: one entry per folder of the table."""
+    return dict(rows.groupBy(column(name)).count().collect())

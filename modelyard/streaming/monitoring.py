@@ -17,7 +17,7 @@ from modelyard.operators.labels import PREDICTION
 from modelyard.operators.profiles import sketch_profile
 from modelyard.plans.monitoring import DRIFT, upsert_days
 from modelyard.runtime import materialize
-from modelyard.sources.workspace import Workspace, partition_values
+from modelyard.sources.workspace import Workspace, partition_sizes
 from modelyard.streaming.sinks import append_to_table, for_each_batch
 
 PARSED_PREDICTIONS = "parsed_predictions"
@@ -55,21 +55,21 @@ def keep_usage(
     """Keep ``daily_usage`` per endpoint current, counting a request that was logged again only once.
 
     ``counted_requests`` holds a digest and two facts per request, by day. A batch adds the requests that are new
-    and sums up the days that it touches.
+    and replaces the usage of the days that it touches.
     """
 
     def count_batch(batch: DataFrame, _: int) -> None:
-        days = partition_values(batch.select(inference_log.request_day()), _DAY)
-        facts = with_served_model(batch, served_entities, "left").select(
+        facts = batch.select(
             inference_log.delivery_digest(batch),
-            "endpoint_name",
+            "served_entity_id",
             *inference_log.usage_facts(),
             inference_log.request_day(),
         )
-        fresh = workspace.unseen(COUNTED_REQUESTS, facts.distinct(), [_DAY, "digest"], F.col(_DAY).isin(days))
+        fresh = workspace.first_deliveries(COUNTED_REQUESTS, facts, "digest", _DAY)
         workspace.append(COUNTED_REQUESTS, fresh, partition_by=_DAY)
-        touched = workspace.read(COUNTED_REQUESTS).where(F.col(_DAY).isin(days))
-        upsert_days(workspace, USAGE, inference_log.sum_usage(touched, _ENDPOINT_DAY), _ENDPOINT_DAY)
+        touched = workspace.read(COUNTED_REQUESTS).where(F.col(_DAY).isin(*partition_sizes(facts, _DAY)))
+        usage = inference_log.sum_usage(with_served_model(touched, served_entities, "left"), _ENDPOINT_DAY)
+        upsert_days(workspace, USAGE, usage, [_DAY])
 
     return for_each_batch(log, workspace, USAGE, count_batch, every)
 

@@ -1,13 +1,15 @@
 """The model queries against brute-force fits or, where the model is random, against held-out accuracy."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from modelyard.queries import training
+from modelyard.queries import serving, training
 from modelyard.queries.tables import NUMERIC_FEATURES
 from tests.brute_force import errors, logistic, macro_f1, ridge
-from tests.support import assert_rows, table
+from tests.support import assert_rows, rows_of, table
 
 
 @pytest.fixture
@@ -67,6 +69,28 @@ def test_batch_predictions(spark, folder, train):
     assert_rows(training.predict_batch(spark, folder), expected)
 
 
+def test_a_saved_model_answers_each_request_in_record_order(spark, folder, train):
+    result = serving.replay_on_saved_model(spark, folder)
+    verdicts = serving.check_request_signature(spark, folder).select("request_id", "verdict")
+    assert_rows(result.select("request_id", "verdict").distinct(), rows_of(verdicts))
+
+    served = {row.request_id for row in verdicts.where("verdict = 'ok'").collect()}
+    bodies = table(folder, "scoring_requests").set_index("request_id").request.to_dict()
+    records = pd.DataFrame(
+        {**record, "request_id": request_id, "position": position}
+        for request_id in served
+        for position, record in enumerate(json.loads(bodies[request_id])["dataframe_records"])
+    )
+    plans = {f"is {plan}": plan for plan in train.plan_type.dropna()}
+
+    def encoded(rows):
+        return rows.assign(**{name: rows.plan_type == plan for name, plan in plans.items()})
+
+    predictions = ridge(encoded(train), [*NUMERIC_FEATURES, *plans], 1e-3)(encoded(records))
+    expected = zip(records.request_id, records.position.tolist(), predictions.tolist(), strict=True)
+    assert_rows(result.where("position >= 0").drop("verdict"), expected)
+
+
 def test_churn_probabilities_are_those_of_the_optimum(spark, folder, train, val):
     probability = logistic(train)(val).tolist()
     expected = [(account, p, int(p > 0.5)) for account, p in zip(val.account_id.tolist(), probability, strict=True)]

@@ -152,6 +152,15 @@ def test_appending_unseen_rows_twice_adds_nothing(spark, workspace):
     assert_rows(workspace.read("t"), [(0,), (1,), (2,)])
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_only_the_first_delivery_of_a_key_is_new(spark, workspace):
+    for ids, expected in [([1, 1, 2], [1, 2]), ([2, 3, 3, 4], [3, 4]), ([], [])]:
+        rows = spark.createDataFrame([(n, n % 3) for n in ids], "id int, part int")
+        fresh = workspace.first_deliveries("t", rows, "id", "part")
+        assert sorted(row.id for row in fresh.collect()) == expected
+        workspace.append("t", fresh, "part")
+
+
 def test_files_of_a_killed_write_never_become_rows(spark, workspace):
     def leave_files_behind():
         staged = Path(urlparse(workspace.path("t")).path, "_temporary", "0", "task_1_0001_m_000000")
@@ -164,6 +173,12 @@ def test_files_of_a_killed_write_never_become_rows(spark, workspace):
     assert_rows(workspace.read("t"), [(0,), (0,)])
 
 
+def test_rows_are_appended_where_the_table_lies(spark, workspace, tmp_path):
+    for folder in ("first 100% place", "second"):
+        replace(workspace, folder=str(tmp_path / folder)).append("t", spark.range(1))
+    assert workspace.read("t").count() == 2
+
+
 def test_rows_with_other_columns_are_not_appended(spark, workspace):
     workspace.append("t", spark.range(1))
     with pytest.raises(ValueError, match="other"):
