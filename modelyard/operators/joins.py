@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import column, row_text
-from modelyard.runtime import BROADCAST_BYTES, limit
+from modelyard.runtime import BROADCAST_BYTES, TASK_ROWS, limit, materialize
 
 SALTS = 64
 
@@ -56,13 +56,33 @@ def for_each_model(rows: DataFrame, models: DataFrame) -> DataFrame:
     return _salted_join(rows, models, [], "inner", None)
 
 
+def join_large(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join with a side that may be as large as ``rows``, on a key without nulls. Only hot keys are salted."""
+    hot = rows.groupBy(key).count().where(F.col("count") > limit(rows.sparkSession, TASK_ROWS))
+    if hot.isEmpty():
+        return rows.join(side, key, how)
+    salts = materialize(hot.select(key, F.lit(SALTS).alias("_salts")))
+    n_salts = F.coalesce("_salts", F.lit(1))
+    salted = lookup(rows, salts, [key], "left").withColumn("_salts", _row_salt(n_salts))
+    copies = lookup(side, salts, [key], "left").withColumn("_salts", _every_salt(n_salts))
+    return salted.join(copies, [key, "_salts"], how).drop("_salts")
+
+
 def _salted_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, also: Column | None) -> DataFrame:
-    # The partition number parts even exact copies of a row, and is the same when a lost task runs again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", _row_salt(F.lit(SALTS)))
+    copies = side.withColumn("_salt", _every_salt(F.lit(SALTS)))
     return join_groups(salted, copies.hint("merge"), [*on, "_salt"], how, also).drop("_salt")
 
 
+def _row_salt(n_salts: Column) -> Column:
+    # The partition number parts even exact copies of a row, and is the same when a lost task runs again.
+    return F.spark_partition_id() % n_salts
+
+
+def _every_salt(n_salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_salts - 1))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames that have the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)

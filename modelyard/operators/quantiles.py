@@ -3,7 +3,7 @@
 Spark's ``percentile`` keeps every distinct value of a group in one task, so it is used only if the groups are
 measured to be small. Otherwise each wanted rank is tracked down by counting: a pass divides the interval that holds
 the rank into buckets and keeps the bucket that it falls in, until that holds a single value. No task ever sees more
-than the bucket counts of a group, and two or three passes are usually enough.
+than the bucket counts of a group, and two or three passes are usually enough, whatever the distribution.
 """
 
 from __future__ import annotations
@@ -59,10 +59,14 @@ def _narrow(rows: DataFrame, by: Sequence[str], intervals: DataFrame, bound: int
     """
     key = [*by, "_low", "_high"]
     unsettled = intervals.where("_low < _high")
-    # The two ends are buckets of their own, so every pass makes progress, even if they are infinite.
+    # Each term rises with the value, so buckets are intervals. The first divides evenly, the second by powers of two,
+    # which tames outliers and infinities in one pass, and the third ensures progress between neighbouring doubles.
     bucket = F.expr(f"""
-        CASE WHEN _inside <= {bound} THEN _x WHEN _x = _low THEN -1 WHEN _x = _high THEN {_BUCKETS + 1}
-        ELSE floor({_BUCKETS} * try_divide(_x / 2 - _low / 2, _high / 2 - _low / 2)) END
+        CASE WHEN _inside <= {bound} THEN _x ELSE
+            nvl(floor({_BUCKETS} * try_divide(_x / 2 - _low / 2, _high / 2 - _low / 2)), 0)
+            + nvl(signum(_x) * (floor(log2(abs(_x))) + 1100D), 0)
+            + int(_x > _low)
+        END
     """)
     buckets = (
         lookup(rows.select(*by, "_x"), unsettled, by, also=F.expr("_x BETWEEN _low AND _high"))

@@ -78,7 +78,7 @@ def stash(frame: DataFrame) -> DataFrame:
 def spread(frame: DataFrame) -> DataFrame:
     """Deal out a scan that has too few files to occupy all cores. Larger scans are not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if len(frame.inputFiles()) >= cores or frame.rdd.getNumPartitions() > cores:
+    if frame.isStreaming or len(frame.inputFiles()) >= cores or frame.rdd.getNumPartitions() > cores:
         return frame
     return frame.repartition(cores)
 

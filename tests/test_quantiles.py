@@ -17,6 +17,7 @@ def test_quantiles_equal_those_of_the_sorted_values(spark, task_rows):
         "far from zero": 1e9 + draws.normal(size=5_000),
         "mostly one value": np.where(draws.random(9_000) < 0.6, 2.5, draws.normal(size=9_000)),
         "outliers": np.append(draws.normal(size=3_001), [-1e308, 1e150, 1e308]),
+        "every magnitude": draws.choice([-1, 1], 4_001) * 10 ** draws.uniform(-300, 300, 4_001),
         "two values": np.repeat([1.0, 2.0], 400),
         "constant": np.full(700, -3.0),
         "few": np.array([1.0, 2.0, 3.0, 10.0, 11.0, 50.0]),
