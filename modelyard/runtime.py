@@ -23,6 +23,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run has several hundred small plans, which the default cache of 100 would compile again on every retraining.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression takes longer than many of the small jobs themselves.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
