@@ -170,6 +170,8 @@ class Workspace:
 
     def _recover(self, name: str) -> bool:
         try:
+            # Asked for as a pattern, a folder that is not there does not make Spark log a stack trace.
+            self.spark.read.load(self.path(f"{{{name}}}"), "binaryFile")
             self.link(name, self.path(name), self.table_format)
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
