@@ -27,7 +27,7 @@ def join_groups(
     """Equi-join on group keys, where null is a key like any other. The keys are those of ``left``."""
     aliases = {name: f"_right_{name}" for name in on}
     matches = [column(name).eqNullSafe(column(alias)) for name, alias in aliases.items()]
-    condition = reduce(operator.and_, matches if also is None else [*matches, also])
+    condition = reduce(operator.and_, matches, F.lit(True) if also is None else also)
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

@@ -1,4 +1,4 @@
-"""Separate a label from its features and judge what can be learnt from it."""
+"""Separate a label from its features and say what can be learnt from it."""
 
 from __future__ import annotations
 
@@ -34,16 +34,16 @@ def labelled(rows: DataFrame, label: str, features: Sequence[str] | None = None)
     return rows.where(is_usable(rows.schema[label])).select(*map(column, features), column(label).alias(LABEL))
 
 
-def judge_labels(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+def describe_labels(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Per candidate label, from one scan: its kind, its task type, and how many rows have and lack a valid value.
 
     Numbers with a fraction anywhere are ``continuous`` and call for regression. Whole numbers, text and booleans are
     ``binary`` up to two values and ``multiclass`` beyond, and call for classification. Other types are ``unknown``.
     """
-    judged = rows.agg(F.array(*[_judgement(rows.schema[name]) for name in labels]).alias("labels"))
+    described = rows.agg(F.array(*[_description(rows.schema[name]) for name in labels]).alias("labels"))
     kind = F.col("label_kind")
     task = F.when(kind == "continuous", REGRESSION).when(kind != "unknown", CLASSIFICATION)
-    return judged.select(F.inline("labels")).select(
+    return described.select(F.inline("labels")).select(
         "label_name",
         "label_kind",
         task.alias("task_type"),
@@ -53,7 +53,7 @@ def judge_labels(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def _judgement(field: T.StructField) -> Column:
+def _description(field: T.StructField) -> Column:
     value, valid = column(field.name), is_usable(field)
     if isinstance(field.dataType, T.NumericType | T.StringType | T.BooleanType):
         fractional = valid & (value % 1 != 0) if isinstance(field.dataType, T.FractionalType) else F.lit(False)

@@ -36,7 +36,7 @@ def pack_rows(rows: DataFrame, features: Sequence[str], records_per_request: int
 
 
 def check_requests(requests: DataFrame, inputs: T.StructType) -> DataFrame:
-    """Judge the JSON in column ``request`` against a model's inputs, and parse it.
+    """Check the JSON in column ``request`` against a model's inputs, and parse it.
 
     A record must be an object whose inputs have the right JSON type; they may be null or absent, and other keys are
     ignored. Adds ``verdict`` (``not_json``, ``no_records``, ``bad_record`` or ``ok``), ``n_records``, ``n_bad``,

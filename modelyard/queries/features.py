@@ -62,7 +62,7 @@ def infer_task_type(spark: SparkSession, folder: str) -> DataFrame:
     rounded_down = F.when(F.abs(target) < 2**53, F.floor(target).cast("double")).otherwise(target)
     train = load(spark, folder, "train_set").withColumn("target_floor", rounded_down)
     candidates = [TARGET, "churned", "next_action", "signed_up_at", "target_floor"]
-    return labels.judge_labels(train, candidates).drop("n_valid")
+    return labels.describe_labels(train, candidates).drop("n_valid")
 
 
 def validate_transform(spark: SparkSession, folder: str) -> DataFrame:

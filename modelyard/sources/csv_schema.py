@@ -1,4 +1,4 @@
-"""Judge and enforce the column types of text sources."""
+"""Infer and enforce the column types of text sources."""
 
 from __future__ import annotations
 

@@ -13,6 +13,7 @@ from typing import Any
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 NAN, INF = math.nan, math.inf
 
@@ -57,6 +58,20 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
         assert_rows(frame, result.fetchall(), tolerance=1e-8)
 
 
+def assert_quartiles_are_close(profile: DataFrame, predictions: DataFrame) -> None:
+    """Each day's approximate quartiles are within 1% and one value of their ranks."""
+    by_day = predictions.groupBy("model_id", "window_day").agg(F.collect_list("prediction"))
+    values = {(model, day): found for model, day, found in by_day.collect() if found}
+    rows = profile.where("min_value IS NOT NULL").collect()
+    assert len(rows) == len(values)
+    for row in rows:
+        xs = values[row.model_id, row.window_day]
+        assert min(xs) == row.min_value <= row.q1 <= row.median <= row.q3 <= row.max_value == max(xs)
+        for share, found in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            assert sum(x < found for x in xs) <= (share + 0.01) * len(xs) + 1
+            assert sum(x > found for x in xs) <= (1.01 - share) * len(xs) + 1
+
+
 def logical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().optimizedPlan().toString()
 

@@ -16,7 +16,7 @@ from modelyard.models.features import (
     spend_and_plan_features,
 )
 from modelyard.models.packaged import load_stages, save_stages
-from modelyard.operators.labels import feature_columns, judge_labels
+from modelyard.operators.labels import describe_labels, feature_columns
 from modelyard.operators.transform_checks import dry_run, transform_splits
 from modelyard.plans.preparation import write_transformed
 from modelyard.queries import features
@@ -144,7 +144,7 @@ def test_an_empty_transformed_split_is_not_written(workspace, train):
 )
 def test_the_kind_of_a_label(spark, data_type, values, expected):
     rows = spark.createDataFrame([(value,) for value in values], f"y {data_type}")
-    assert_rows(judge_labels(rows, ["y"]).drop("label_name", "n_valid"), [expected])
+    assert_rows(describe_labels(rows, ["y"]).drop("label_name", "n_valid"), [expected])
 
 
 def test_an_absent_label_is_an_error(train):

@@ -11,6 +11,7 @@ from modelyard.plans import deployment, monitoring, registry, serving, training
 from modelyard.plans.lifecycle import RUN_STEPS, STEPS, BelowThreshold, run_project
 from modelyard.queries import lifecycle
 from modelyard.queries.tables import NUMERIC_FEATURES
+from modelyard.tuning import families
 from tests.brute_force import errors, ridge, split_by_account
 from tests.support import assert_rows, data_folder, table
 
@@ -65,6 +66,16 @@ def test_a_run_that_stops_after_the_work_of_every_step_does_nothing_twice(worksp
     assert {name: workspace.read(name).count() for name in written} == dict.fromkeys(written, 1)
 
 
+def test_a_classifier_is_deployed_and_answers_with_classes(workspace, small_folder):
+    regression = lifecycle.linear_project(small_folder, NUMERIC_FEATURES)
+    project = replace(regression, label="next_action", families=[families.logistic()], metric="accuracy", threshold=0.3)
+    assert run_project(project, workspace).values["served_version"] == 1
+    [answered] = workspace.read(serving.INFERENCE_LOG).collect()
+    predictions = json.loads(answered.response)["predictions"]
+    assert len(predictions) == 10
+    assert set(predictions) <= set(table(small_folder, "subscribers").next_action)
+
+
 def test_a_model_that_misses_the_threshold_is_not_registered(workspace, small_folder):
     with pytest.raises(BelowThreshold, match="threshold 0"):
         run_project(replace(lifecycle.linear_project(small_folder, ["tenure_months"]), threshold=0), workspace)

@@ -38,6 +38,11 @@ def test_medians_skip_null_and_nan_but_count_infinity(spark):
     assert medians(rows, {name: F.col(name) for name in rows.columns}) == {"a": 2.5, "b": 2.0, "c": None}
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_a_whole_table_can_be_the_one_group(spark):
+    assert_rows(exact_quantiles(spark.range(10), [], "id", {"q1": 0.25}), [(2.25,)])
+
+
 def test_approximate_median_is_close_in_rank(spark):
     rows = spark.range(200_000, numPartitions=7).select((F.col("id") * 7919 % 200_000).alias("x"))
     assert abs(medians(rows, {"x": F.col("x")}, exact=False)["x"] - 100_000) <= 21

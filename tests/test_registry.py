@@ -7,6 +7,7 @@ from modelyard.operators import promotion, selection
 from modelyard.operators.metrics import STANDARD_METRICS
 from modelyard.operators.promotion import VERSION
 from modelyard.plans import deployment, registry
+from tests.made_up import versions_of, with_constant_models
 from tests.support import INF, NAN, assert_rows, at, rows_of
 
 RMSE, R2 = STANDARD_METRICS["rmse"], STANDARD_METRICS["r2"]
@@ -16,17 +17,6 @@ COEFFICIENTS = (
 )
 
 
-def with_constant_models(rows):
-    """Scorecards that always predict their intercept."""
-    zeros = {name: F.lit(0.0) for name in ("spend_median", "spend_weight", "tenure_weight")}
-    return rows.withColumns({**zeros, "plan_weights": F.create_map().cast("map<string, double>")})
-
-
-def versions_of(spark, *values):
-    rows = spark.createDataFrame(values, "model_name string, version bigint, promoted_at timestamp, intercept double")
-    return with_constant_models(rows).withColumns({"run_id": F.lit("earlier"), "registered_at": F.lit(at(1))})
-
-
 def trials_of(spark, *values):
     schema = "batch_id string, family string, trial_number int, primary_metric string, metrics map<string, double>"
     return spark.createDataFrame(values, schema).withColumns(
