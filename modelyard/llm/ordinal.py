@@ -1,6 +1,6 @@
-"""Cumulative-link ordinal regression (McCullagh, 1980) on sparse 0/1 features.
+"""Cumulative-link ordinal regression (McCullagh, 1980) on sparse features.
 
-One score, the sum of a row's weights, is compared with ordered thresholds:
+One score, the weighted sum of a row's features, is compared with ordered thresholds:
 ``P(grade > j) = sigmoid(score - thresholds[j])``.
 """
 
@@ -11,20 +11,20 @@ from dataclasses import dataclass
 import numpy as np
 
 _MAX_STEPS = 3000
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Example ``rows[i]`` has feature ``features[i]``. Each example has a grade, and stands for ``counts`` like it."""
+    """Example ``rows[i]`` has ``values[i]`` for feature ``features[i]``. ``grades`` has each example's grade, from 0."""
 
     rows: np.ndarray
     features: np.ndarray
+    values: np.ndarray
     grades: np.ndarray
-    counts: np.ndarray
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.features], len(self.grades))
+        return np.bincount(self.rows, self.values * weights[self.features], len(self.grades))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -37,30 +37,31 @@ def log_loss(examples: Examples, weights: np.ndarray, thresholds: np.ndarray) ->
     lower, upper = edges[examples.grades] - scores, edges[examples.grades + 1] - scores
     # The chance of the grade is sigmoid(upper) * sigmoid(-lower) * gap, a form in which nothing cancels.
     gap = -np.expm1(lower - upper)
-    loss = examples.counts @ (np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(gap))
-    by_lower = examples.counts * (sigmoid(lower) + (1 - gap) / gap)
-    by_upper = examples.counts * (-sigmoid(-upper) - (1 - gap) / gap)
+    loss = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(gap))
+    by_lower, by_upper = sigmoid(lower) + (1 - gap) / gap, -sigmoid(-upper) - (1 - gap) / gap
     by_edge = np.bincount(examples.grades, by_lower, len(edges)) + np.bincount(examples.grades + 1, by_upper, len(edges))
-    by_weight = np.bincount(examples.features, -(by_lower + by_upper)[examples.rows], len(weights))
+    by_weight = np.bincount(examples.features, -examples.values * (by_lower + by_upper)[examples.rows], len(weights))
     return float(loss), np.concatenate([by_weight, by_edge[1:-1]])
 
 
-def fit(examples: Examples, n_features: int, l1: float) -> tuple[np.ndarray, np.ndarray]:
-    """The weights, none negative, and thresholds that minimise the loss plus ``l1`` times the sum of the weights.
+def fit(examples: Examples, n_features: int, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray]:
+    """The weights, none negative, and thresholds that minimise the loss plus an elastic-net penalty on the weights.
 
     Every grade from 0 to the highest must occur. The method is accelerated proximal gradient descent, with steps
     scaled by how common each feature is, halved while they overshoot, and restarted when the momentum misleads.
     """
-    total = examples.counts.sum()
-    below = np.cumsum(np.bincount(examples.grades, examples.counts))[:-1] / total
+    total = len(examples.grades)
+    below = np.cumsum(np.bincount(examples.grades))[:-1] / total
     current = ahead = np.concatenate([np.zeros(n_features), np.log(below / (1 - below))])
     is_weight = np.arange(len(current)) < n_features
-    uses = np.bincount(examples.features, examples.counts[examples.rows], len(current))
+    uses = np.bincount(examples.features, examples.values**2, len(current))
     scale, floor = np.where(is_weight, uses + 1, total / 4), np.where(is_weight, 0, -np.inf)
 
     def loss_at(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, thresholds = np.split(point, [n_features])
-        return log_loss(examples, weights, thresholds) if is_ordered(point) else (np.inf, point)
+        if not is_ordered(point):
+            return np.inf, point
+        loss, gradient = log_loss(examples, *np.split(point, [n_features]))
+        return loss + l2 / 2 * is_weight @ point**2, gradient + l2 * is_weight * point
 
     def is_ordered(point: np.ndarray) -> bool:
         return bool((np.diff(point[n_features:]) > 0).all())

@@ -1,13 +1,16 @@
-"""Toxicity as a severity grade, by cumulative-link ordinal regression on the words that a text has.
+"""Toxicity as a severity grade, by cumulative-link ordinal regression on sparse text features.
 
-The features are the presence of words, so a few insults in a long text weigh as much as in a short one, and no word
-can excuse another. Spark counts all words of a bounded sample of labelled texts and keeps those that go with a grade
-above the lowest. The regression is fitted on them, and the small model is then applied to every whole text.
+The features are the counts of *terms*: words, and their beginnings, which carry over to inflected forms that no label
+has. Counts are divided by the root of the text's length, so that a long text neither hides sustained abuse nor adds up
+stray words. Spark counts all terms of a bounded sample of labelled texts and keeps those that go with a grade above
+the lowest. The regression is fitted on them, and the small model is then applied to every whole text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +21,24 @@ from pyspark.sql import functions as F
 from modelyard.llm import ordinal
 from modelyard.llm.arrays import as_lists, as_structs, flattened
 from modelyard.llm.frames import addressed, restored, settle
-from modelyard.llm.texts import PLAIN_WORD, Spans, Texts, block_udf
+from modelyard.llm.texts import PLAIN_WORD, Texts, block_udf, blocks
 from modelyard.runtime import spread
 
-# The value that a G statistic with one degree of freedom exceeds by chance once in a thousand times.
-_SIGNIFICANT = 10.83
+_PREFIX_CHARS = (3, 4, 5, 6)
+# Texts of fewer words count as this long, so that one word cannot weigh too much.
+_SHORTEST_TEXT = 100
+# The value that a G statistic with one degree of freedom exceeds by chance once in a hundred times.
+_SIGNIFICANT = 6.63
 
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds and strength of a fit: at most ``sample_rows`` labelled texts and ``max_terms`` words, and the penalty."""
+    """A fit takes at most ``sample_rows`` labelled texts and ``max_terms`` terms; ``l1`` and ``l2`` are its penalties."""
 
     sample_rows: int = 20_000
-    max_terms: int = 4096
-    l1: float = 0.2
+    max_terms: int = 2048
+    l1: float = 0.01
+    l2: float = 0.003
     seed: int = 42
 
 
@@ -46,13 +53,15 @@ class SeverityModel:
 
     def predict(self, texts: Texts) -> pa.Array:
         """Each text's expected grade, median grade, and chance of a grade above the lowest."""
-        words = _words(texts)
-        numbers = words.numbers_in(pa.array(self.terms, pa.binary()))
-        known = np.flatnonzero(numbers >= 0)
-        rows, terms = np.unique([words.rows[known], numbers[known]], axis=1)
-        above = ordinal.sigmoid(np.bincount(rows, self.weights[terms], len(texts))[:, None] - self.thresholds)
-        severity = self.grades[0] + above @ np.diff(self.grades)
-        return as_structs(severity=severity, grade=self.grades[(above > 0.5).sum(axis=1)], p_toxic=above[:, :1].sum(axis=1))
+        block = _Terms.of(texts)
+        word_weights = np.append(self.weights, 0)[block.numbers_in(self.terms)].sum(axis=0)
+        scores = np.bincount(block.rows, word_weights[block.words], len(texts)) * block.scales
+        above = ordinal.sigmoid(scores[:, None] - self.thresholds)
+        return as_structs(
+            severity=self.grades[0] + above @ np.diff(self.grades),
+            grade=self.grades[(above > 0.5).sum(axis=1)],
+            p_toxic=above[:, :1].sum(axis=1),
+        )
 
 
 def fit_on_grades(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SeverityModel:
@@ -68,21 +77,19 @@ def fit_on_grades(docs: DataFrame, labels: DataFrame, training: Training = Train
 def fit_on_flags(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SeverityModel:
     """Like :func:`fit_on_grades`, for labels that only say ``toxic`` or not. The grades are then 0, 1 and 2.
 
-    A first fit finds the words that mark toxic texts. Those with more such words than the median toxic text are severe.
+    A first fit on the flags measures how much abuse each text has. The upper half of the toxic texts count as severe.
     """
     flags = labels.select("doc_id", (F.col("toxic").cast("long") > 0).cast("long").alias("grade"))
     terms, grades, examples = _examples(docs, flags, training)
-    if len(grades) < 2:
-        return _model(terms, grades, examples, training)
-    is_marker = ordinal.fit(examples, len(terms), training.l1)[0] > 0
-    markers, toxic, used = examples.scores(is_marker), examples.grades > 0, is_marker[examples.features]
-    severe = toxic & (markers > np.median(np.repeat(markers[toxic], examples.counts[toxic])))
-    graded = replace(examples, rows=examples.rows[used], features=examples.features[used], grades=examples.grades + severe)
-    return _model(terms, np.unique(graded.grades), graded, training)
+    if len(grades) == 2:
+        abuse, toxic = examples.scores(ordinal.fit(examples, len(terms), training.l1, training.l2)[0]), examples.grades > 0
+        examples = replace(examples, grades=examples.grades + (toxic & (abuse > np.median(abuse[toxic]))))
+        grades = np.unique(examples.grades)
+    return _model(terms, grades, examples, training)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Every row with its expected ``severity``, median ``grade``, ``p_toxic`` and ``toxic``, which is ``p_toxic > 0.5``.
+    """Every row with its expected ``severity``, median ``grade``, ``p_toxic``, and ``toxic`` if that is above a half.
 
     Null and empty texts are scored as texts without words. Ids may be null and rows repeated. Other columns are kept,
     unless they have the name of a result. No rows give no rows.
@@ -104,52 +111,97 @@ def _scored(docs: DataFrame, model: SeverityModel) -> DataFrame:
 def _model(terms: list[str], grades: np.ndarray, examples: ordinal.Examples, training: Training) -> SeverityModel:
     if len(grades) < 2:
         return SeverityModel([], np.zeros(0), np.zeros(0), np.append(grades, 0)[:1])
-    weights, thresholds = ordinal.fit(examples, len(terms), training.l1)
+    weights, thresholds = ordinal.fit(examples, len(terms), training.l1, training.l2)
     used = np.flatnonzero(weights)
     return SeverityModel([terms[at] for at in used], weights[used], thresholds, grades)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[list[str], np.ndarray, ordinal.Examples]:
     """The telling terms, the grades that occur, and the sample by the numbers of both."""
-    graded = labels.dropna().groupBy("doc_id").agg(F.max("grade").alias("grade")).join(docs.select("doc_id"), "doc_id", "semi")
+    graded = labels.dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    graded = graded.join(docs.select("doc_id"), "doc_id", "semi")
     drawn = graded.orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id").limit(training.sample_rows)
     texts = docs.select("doc_id", F.col("text").cast("string")).dropna().join(F.broadcast(drawn), "doc_id")
-    words = F.array_distinct(block_udf(_word_lists, "array<string>")("text"))
-    sample = spread(settle(texts.groupBy("text").agg(F.max("grade").alias("grade")).select("grade", words.alias("words"))))
+    sample = spread(settle(texts.groupBy("text").agg(F.max("grade").alias("grade"))))
 
     terms = _telling_terms(sample, training.max_terms)
-    present = F.array_sort(F.filter("words", lambda word: word.isin(terms)))
-    patterns = sample.groupBy("grade", present.alias("words")).count().orderBy("grade", "words").toArrow()
-    lists = patterns["words"].combine_chunks()
-    rows, features = flattened(as_lists(lists.offsets.to_numpy(), pc.index_in(lists.values, pa.array(terms, pa.string()))))
-    grades, numbers = np.unique(patterns["grade"].to_numpy(), return_inverse=True)
-    return terms, grades, ordinal.Examples(rows, features, numbers, patterns["count"].to_numpy())
+    vector = block_udf(partial(_vectors, terms), "features array<long>, values array<double>")("text").alias("vector")
+    table = sample.select("grade", F.xxhash64("text").alias("order"), vector).toArrow().sort_by("order")
+    (rows, features), (_, values) = map(flattened, table["vector"].combine_chunks().flatten())
+    grades, numbers = np.unique(table["grade"].to_numpy(), return_inverse=True)
+    return terms, grades, ordinal.Examples(rows, features, values, numbers)
 
 
 def _telling_terms(sample: DataFrame, most: int) -> list[str]:
-    """The words that are significantly more common in texts above the lowest grade, by a G-test, strongest first."""
+    """The terms that are significantly more common in texts above the lowest grade, by a G-test, strongest first."""
     sizes = dict(sample.groupBy("grade").count().collect())
     if len(sizes) < 2:
         return []
-    n, harmless = sum(sizes.values()), sizes[min(sizes)]
-    counts = sample.select(F.explode("words").alias("word"), "grade").groupBy("word")
-    counts = counts.agg(F.count("*").alias("texts"), F.count_if(F.col("grade") > min(sizes)).alias("toxic"))
-    texts, toxic = F.col("texts"), F.col("toxic")
+    n, n_toxic = sum(sizes.values()), sum(sizes.values()) - sizes[min(sizes)]
+    flagged = sample.select("text", (F.col("grade") > min(sizes)).alias("toxic"))
+    counts = flagged.mapInArrow(_count_terms, "term string, texts long, toxic long").groupBy("term").sum()
+    texts, toxic = F.col("sum(texts)"), F.col("sum(toxic)")
 
     def fitness(hits: Column, tries: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / tries)).otherwise(0) for part in (hits, tries - hits))
 
-    g = 2 * (fitness(toxic, texts) + fitness(n - harmless - toxic, n - texts) - fitness(F.lit(n - harmless), F.lit(n)))
-    telling = counts.where(toxic * n > texts * (n - harmless)).withColumn("g", g).where(F.col("g") >= _SIGNIFICANT)
-    return [row.word for row in telling.orderBy(F.desc("g"), "word").limit(most).collect()]
+    g = 2 * (fitness(toxic, texts) + fitness(n_toxic - toxic, n - texts) - fitness(F.lit(n_toxic), F.lit(n)))
+    telling = counts.where(toxic * n > texts * n_toxic).withColumn("g", g).where(F.col("g") >= _SIGNIFICANT)
+    return [row.term for row in telling.orderBy(F.desc("g"), "term").limit(most).collect()]
+
+
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of texts: how many have each term, and how many of those are toxic."""
+    for batch in batches:
+        for part, texts in blocks(batch["text"]):
+            block = _Terms.of(texts)
+            terms = block.forms.drop_null().unique()
+            rows, numbers, _ = block.counts(terms)
+            is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[rows]
+            n_texts, n_toxic = (np.bincount(some, minlength=len(terms)) for some in (numbers, numbers[is_toxic]))
+            yield pa.record_batch({"term": terms, "texts": n_texts, "toxic": n_toxic})
 
 
-def _words(texts: Texts) -> Spans:
-    """Runs of letters, marks and digits of any script, in lower case."""
-    lowered = pa.array([text.decode(errors="replace").lower() for text in texts.to_arrow().to_pylist()], pa.string())
-    return Texts.of(pc.replace_substring_regex(lowered, r"[^\x00-\x7F\pL\pM\pN]", " ")).words(PLAIN_WORD)
+def _vectors(terms: list[str], texts: Texts) -> pa.Array:
+    block = _Terms.of(texts)
+    rows, numbers, counts = block.counts(terms)
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return as_structs(features=as_lists(offsets, numbers), values=as_lists(offsets, counts * block.scales[rows]))
 
 
-def _word_lists(texts: Texts) -> pa.Array:
-    words = _words(texts)
-    return as_lists(words.firsts, words.to_arrow().cast(pa.string()))
+@dataclass(frozen=True)
+class _Terms:
+    """The text (``rows``) and number (``words``) of every word of a block, and the terms of each distinct word.
+
+    ``forms`` has the distinct words, and then their beginnings of each length; null where a word is too short.
+    """
+
+    rows: np.ndarray
+    words: np.ndarray
+    forms: pa.Array
+    scales: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts) -> _Terms:
+        """Words are runs of letters, marks and digits of any script, in lower case."""
+        lowered = pa.array([text.decode(errors="replace").lower() for text in texts.to_arrow().to_pylist()])
+        words = Texts.of(pc.replace_substring_regex(lowered, r"[^\x00-\x7F\pL\pM\pN]", " ")).words(PLAIN_WORD)
+        encoded = words.to_arrow().dictionary_encode()
+        distinct = encoded.dictionary.cast(pa.string())
+        forms = [distinct]
+        for n in _PREFIX_CHARS:
+            beginning = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, n), "-", "")
+            forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(distinct), n), beginning, None))
+        scales = np.sqrt(_SHORTEST_TEXT / np.maximum(words.counts, _SHORTEST_TEXT))
+        return cls(words.rows, encoded.indices.to_numpy(), pa.concat_arrays(forms), scales)
+
+    def numbers_in(self, terms: list[str] | pa.Array) -> np.ndarray:
+        """A column for each distinct word, with the places of its forms among ``terms``, or -1."""
+        places = pc.index_in(self.forms, pa.array(terms, pa.string())).fill_null(-1).to_numpy()
+        return places.reshape(1 + len(_PREFIX_CHARS), -1)
+
+    def counts(self, terms: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often each text has each of ``terms``, as ascending rows, terms' places and counts."""
+        numbers = self.numbers_in(terms)[:, self.words]
+        cells, counts = np.unique((self.rows * len(terms) + numbers)[numbers >= 0], return_counts=True)
+        return *np.divmod(cells, len(terms)), counts

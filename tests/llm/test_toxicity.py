@@ -41,13 +41,18 @@ def test_the_query_scores_every_document(spark, folder):
 
 
 def test_shared_weights_order_the_grades(spark, graded_model):
-    docs = [(grade, f"{prose(20_000, 7, 200)} “{word.upper()}”") for grade, word in INSULTS.items()]
+    docs = [(grade, f"{prose(60, 7, 200)} “{word.upper()}”") for grade, word in INSULTS.items()]
     rows = score_toxicity(documents(spark, docs), graded_model).orderBy("doc_id").collect()
     assert (np.diff(graded_model.thresholds) > 0).all()
     assert [row.grade for row in rows] == list(INSULTS)
     assert [row.severity for row in rows] == pytest.approx(list(INSULTS), abs=0.1)
 
 
+def test_abuse_at_the_end_of_a_very_long_text_is_found_also_in_other_forms(spark, graded_model):
+    docs = [(1, prose(50_000, 7, 200)), (2, prose(50_000, 7, 200) + " zorgles" * 20)]
+    assert [row.doc_id for row in drop_toxic(documents(spark, docs), graded_model).collect()] == [1]
+
+
 def test_odd_rows_stay_and_toxic_ones_go(spark, graded_model):
     kept = drop_toxic(documents(spark, [*odd_documents(), (None, "zorgle"), (4, "a grumph!")]), graded_model)
     assert_rows(kept, documents(spark, odd_documents()).collect())
@@ -65,5 +70,5 @@ def test_the_regression_recovers_the_model_that_drew_the_grades():
     draw = np.random.default_rng(0)
     weights, thresholds, present = np.array([0, 0.5, 1, 2]), np.array([0.5, 1.5, 3]), draw.random((30_000, 4)) < 0.4
     grades = np.searchsorted(thresholds, present @ weights + draw.logistic(size=len(present)))
-    examples = ordinal.Examples(*np.nonzero(present), grades, np.ones(len(grades)))
-    assert np.concatenate(ordinal.fit(examples, 4, l1=0.1)) == pytest.approx([*weights, *thresholds], abs=0.08)
+    examples = ordinal.Examples(*np.nonzero(present), np.ones(present.sum()), grades)
+    assert np.concatenate(ordinal.fit(examples, 4, l1=0.1, l2=0.1)) == pytest.approx([*weights, *thresholds], abs=0.08)
