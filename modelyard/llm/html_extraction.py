@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from modelyard.llm.dom import TEXT, Node, parse
 from modelyard.llm.frames import join_by_group, settle
 from modelyard.llm.texts import blocks
-from modelyard.llm.wrappers import Slot, induce, template_leaves
+from modelyard.llm.wrappers import STRONG_EVIDENCE, Slot, induce, template_leaves
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]+)"
 
@@ -92,16 +92,23 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows].select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _different_articles(pages: Iterable[Node]) -> Iterator[Node]:
-    """Leave out copies and near copies of an earlier page, whose article would pass for template."""
-    seen: list[tuple[str | None, set[str]]] = []
+def _different_articles(pages: Iterable[Node]) -> list[Node]:
+    """Leave out pages with the headline or the texts of another, whose article would pass for template.
+
+    Among only a few pages, one that is mostly like another is more likely an edited copy than a large template.
+    """
+    distinct: dict[str | frozenset[str], tuple[Node, frozenset[str]]] = {}
     for page in pages:
-        content = _content(page, (), frames=())
-        headline, texts = content and content.headline(), set(article_blocks(page))
-        most = 0.8 * sum(map(len, texts))
-        if not any(headline == title if headline or title else sum(map(len, texts & others)) >= most for title, others in seen):
-            seen.append((headline, texts))
-            yield page
+        if content := _content(page, (), frames=_frames(page)):
+            texts = frozenset(content.texts())
+            distinct.setdefault(content.headline() or texts, (page, texts))
+    different, seen = [], []
+    for page, texts in distinct.values():
+        is_edited = any(sum(map(len, texts & other)) >= 0.8 * sum(map(len, texts)) for other in seen)
+        if len(distinct) >= STRONG_EVIDENCE or not is_edited:
+            different.append(page)
+            seen.append(texts)
+    return different
 
 
 @dataclass(eq=False)

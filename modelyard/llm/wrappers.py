@@ -16,6 +16,9 @@ import xxhash
 
 from modelyard.llm.dom import TEXT, Node
 
+# So many pages must agree before text that could belong to their articles counts as template.
+STRONG_EVIDENCE = 5
+
 # A wrapper is bounded, so that aligning a page costs time in proportion to the page. What it lacks counts as varying.
 _MAX_SLOTS_BELOW = 64
 _MAX_CONSTANTS = 256
@@ -133,7 +136,7 @@ def _constants(slot: Slot) -> Sequence[int]:
     usual = [text for text, n in slot.texts.most_common(_MAX_CONSTANTS) if n >= max(2, 0.6 * slot.pages)]
     if 2 * (len(slot.texts) - len(usual)) < slot.pages:
         return usual
-    return [text for text in usual if slot.texts[text] >= max(5, 0.9 * slot.pages)]
+    return [text for text in usual if slot.texts[text] >= max(STRONG_EVIDENCE, 0.9 * slot.pages)]
 
 
 def _is_flat(node: Node) -> bool:
