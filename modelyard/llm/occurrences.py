@@ -3,7 +3,7 @@
 A Spark row per place would cost several times the text. So a task sifts the entries of each block of texts, which
 leaves one per key, and ships the rest as one packed value per bucket of keys. The buckets grow in number with the
 corpus. Each is sifted again as it streams in, so a task holds only the distinct keys of one bucket, however
-often a key occurs.
+often a key occurs. What is found goes back the same way, packed by bucket of documents.
 
 Entries are the columns of an integer matrix whose rows are one or more words of key, the address of a document (see
 :func:`modelyard.llm.frames.addressed`) and a place, which is any number from zero that the caller can interpret.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,9 +31,11 @@ Keys = Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _OWNER, _PLACE = -3, -1
 _REPORTED = -1
-_TEXT_BYTES_PER_BUCKET = 4 * 2**20
-_BUCKETS_PER_PARTITION = 8
+_PACKS = "bucket long, n int, pack binary"
+_TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _PENDING_ENTRIES = 1_000_000
+# Multiples of this odd number, from the golden ratio, spread consecutive ids evenly over all 64-bit values.
+_SCRAMBLE = 0x61C8864680B583EB
 
 
 def shared(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +66,7 @@ class Corpus:
     def of(cls, docs: DataFrame) -> Corpus:
         by_id = docs.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("size"), F.count("*").alias("n"))
         size, most_rows = by_id.agg(F.sum("size"), F.max("n")).first()
-        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_buckets = max(_BUCKETS_PER_PARTITION * partitions, (size or 0) // _TEXT_BYTES_PER_BUCKET)
+        n_buckets = max(docs.sparkSession.sparkContext.defaultParallelism, (size or 0) // _TEXT_BYTES_PER_BUCKET)
         return cls(addressed(docs, ids_differ=most_rows == 1), n_buckets)
 
     def texts_with(self, places: DataFrame) -> DataFrame:
@@ -77,16 +79,15 @@ class Corpus:
         ``keys`` gets a block of texts, and their places in ``among`` if that is given. It returns a matrix with a
         column of key words for each entry, the row of each entry's text, and each entry's place.
         """
-        n_buckets = self.n_buckets
         rows = self.rows.drop("others") if among is None else self.texts_with(among)
-        packs = rows.mapInArrow(lambda batches: _scatter(batches, keys, sift, n_buckets), "bucket long, n int, pack binary")
-        found = (
-            packs.repartition("bucket")
-            .sortWithinPartitions("bucket")
-            .mapInArrow(lambda batches: _by_address(_gather(batches, sift)), "owner long, variant long, places array<long>")
-        )
-        by_address = found.repartition(*ADDRESS).groupBy(*ADDRESS)
-        return settle(by_address.agg(F.flatten(F.collect_list("places")).alias("places")))
+        by_key = self._dealt(rows.mapInArrow(partial(_scatter, keys, sift, self.n_buckets), _PACKS))
+        by_document = self._dealt(by_key.mapInArrow(partial(_gather, sift, self.n_buckets), _PACKS))
+        return settle(by_document.mapInArrow(_list_places, "owner long, variant long, places array<long>"))
+
+    def _dealt(self, packs: DataFrame) -> DataFrame:
+        """The packs of each bucket together. Buckets are few and large, so they are dealt in turn and not by hash."""
+        n_tasks = min(self.n_buckets, int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return packs.repartitionById(n_tasks, F.pmod("bucket", F.lit(n_tasks)).cast("int")).sortWithinPartitions("bucket")
 
 
 def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +96,7 @@ def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries, changes(*entries[:_OWNER])
 
 
-def _scatter(batches: Iterable[pa.RecordBatch], keys: Keys, sift: Sift, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _scatter(keys: Keys, sift: Sift, n_buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sift each block and pack what remains by bucket. What is already found travels in a negative bucket."""
     for batch in batches:
         owners, variants, text, *extra = batch.columns
@@ -103,38 +104,58 @@ def _scatter(batches: Iterable[pa.RecordBatch], keys: Keys, sift: Sift, n_bucket
             key, rows, places = keys(texts, *(values[part] for values in extra))
             address = [owners[part].to_numpy()[rows], variants[part].to_numpy()[rows]]
             found, rest = sift(np.vstack([key.view(np.int64), *address, places]))
-            buckets = ((rest[0] >> 32) + 2**31) * n_buckets >> 32
-            packs = {buckets[at]: rest[:, at : at + n] for at, n in zip(*groups_of(changes(buckets)), strict=True)}
-            if found.size:
-                packs[-1 - found[0, 0] % n_buckets] = found
-            if packs:
-                sizes = pa.array([entries.shape[1] for entries in packs.values()], pa.int32())
-                yield pa.record_batch({"bucket": list(packs), "n": sizes, "pack": list(map(_pack, packs.values()))})
+            yield _packs(rest, _bucket_of(rest[0], n_buckets))
+            yield _packs(found, np.repeat(-1 - found[0, :1] % n_buckets, found.shape[1]))
 
 
-def _gather(batches: Iterable[pa.RecordBatch], sift: Sift) -> Iterator[np.ndarray]:
-    """Sift one bucket after the other."""
-    rows = (
-        (bucket, _unpack(pack.as_buffer(), n))
-        for batch in batches
-        for bucket, n, pack in zip(batch["bucket"].to_pylist(), batch["n"].to_pylist(), batch["pack"], strict=True)
-    )
-    for bucket, group in groupby(rows, itemgetter(0)):
-        remaining = []
-        for entries in _in_portions(map(itemgetter(1), group)):
-            if bucket >= 0:
-                entries, *remaining = sift(np.hstack([*remaining, entries]))
-            yield entries
+def _gather(sift: Sift, n_buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sift one bucket of keys after the other, and pack what is found by bucket of documents."""
+
+    def found() -> Iterator[np.ndarray]:
+        for bucket, parts in _buckets(batches):
+            remaining = []
+            for entries in _in_portions(parts):
+                if bucket >= 0:
+                    entries, *remaining = sift(np.hstack([*remaining, entries]))
+                yield entries
+
+    for entries in _in_portions(found()):
+        buckets = _bucket_of((entries[0] ^ entries[1]) * _SCRAMBLE, n_buckets)
+        order = np.argsort(buckets)
+        yield _packs(entries.take(order, axis=1), buckets[order])
 
 
-def _by_address(found: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for entries in _in_portions(found):
+def _list_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, parts in _buckets(batches):
+        entries = np.hstack(list(parts))
         owners, variants, places = entries.take(np.lexsort(entries[1::-1]), axis=1)
         firsts, sizes = groups_of(changes(owners, variants))
         lists = as_lists(offsets_of(sizes), places)
         yield pa.record_batch({"owner": owners[firsts], "variant": variants[firsts], "places": lists})
 
 
+def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Equal ranges of the signed hashes, so that entries sorted by hash are sorted by bucket."""
+    return ((hashes >> 32) + 2**31) * n_buckets >> 32
+
+
+def _packs(entries: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """One row for each stretch of entries with the same bucket."""
+    firsts, sizes = groups_of(changes(buckets))
+    packs = pa.array([_pack(entries[:, at : at + n]) for at, n in zip(firsts, sizes, strict=True)], pa.binary())
+    return pa.record_batch({"bucket": buckets[firsts], "n": sizes.astype(np.int32), "pack": packs})
+
+
+def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+    """Each bucket with the entries of its packs."""
+    rows = (
+        (bucket, _unpack(pack.as_buffer(), n))
+        for batch in batches
+        for bucket, n, pack in zip(batch["bucket"].to_pylist(), batch["n"].to_pylist(), batch["pack"], strict=True)
+    )
+    return ((bucket, map(itemgetter(1), group)) for bucket, group in groupby(rows, itemgetter(0)))
+
+
 def _in_portions(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     pending, n = [], 0
     for entries in matrices:
