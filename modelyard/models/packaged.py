@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import pkgutil
+import posixpath
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelyard.functions.columns import column
-from modelyard.models.stage import Stage
+from modelyard.models.stage import Stage, StageWithFiles
 
 _CARRIED = "_carried"
 
@@ -27,7 +28,12 @@ class Signature:
     outputs: T.StructType
 
     def check(self, schema: T.StructType) -> None:
-        """Refuse rows that lack an input or have it in an unfit type. Any number fits a numeric input."""
+        """Refuse rows with which there are :meth:`problems`."""
+        if problems := self.problems(schema):
+            raise ValueError(f"The rows do not fit the model's signature: {'; '.join(problems)}.")
+
+    def problems(self, schema: T.StructType) -> list[str]:
+        """The inputs that rows lack or have in an unfit type. Any number fits a numeric input."""
         problems = []
         for field in self.inputs:
             if field.name not in schema.names:
@@ -37,8 +43,7 @@ class Signature:
             both_numeric = isinstance(wanted, T.NumericType) and isinstance(found, T.NumericType)
             if wanted.simpleString() != found.simpleString() and not both_numeric:
                 problems.append(f"{field.name} is {found.simpleString()}, not {wanted.simpleString()}")
-        if problems:
-            raise ValueError(f"The rows do not fit the model's signature: {'; '.join(problems)}.")
+        return problems
 
     def to_json(self) -> str:
         return json.dumps({"inputs": self.inputs.jsonValue(), "outputs": self.outputs.jsonValue()})
@@ -56,17 +61,21 @@ class PackagedModel:
     signature: Signature
     examples: Sequence[str] = ()
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """The rows, unchanged, with the model's outputs beside them. The stages see only the signature's inputs."""
+    def predict(self, rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        """The rows, unchanged, with the model's outputs, and the columns ``also`` that its stages make on the way.
+
+        The stages see only the signature's inputs.
+        """
         self.signature.check(rows.schema)
-        outputs = self.signature.outputs.names
+        outputs = [*also, *self.signature.outputs.names]
         carried = F.struct(*[column(name) for name in rows.columns if name not in outputs]).alias(_CARRIED)
         inputs = rows.select(*map(column, self.signature.inputs.names), carried)
-        return PipelineModel(list(self.stages)).transform(inputs).select(f"{_CARRIED}.*", *outputs)
+        return PipelineModel(list(self.stages)).transform(inputs).select(f"{_CARRIED}.*", *map(column, outputs))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder."""
-        save_stages(spark, path, self.stages, {"signature": self.signature.to_json(), "examples": list(self.examples)})
+    def save(self, spark: SparkSession, path: str, share_files: bool = False) -> None:
+        """Write the model to a new folder, which then holds all of it; but see :func:`save_stages`."""
+        about = {"signature": self.signature.to_json(), "examples": list(self.examples)}
+        save_stages(spark, path, self.stages, about, share_files)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PackagedModel:
@@ -76,12 +85,19 @@ class PackagedModel:
 
 
 def save_stages(
-    spark: SparkSession, path: str, stages: Sequence[Transformer], about: Mapping[str, Any] | None = None
+    spark: SparkSession,
+    path: str,
+    stages: Sequence[Transformer],
+    about: Mapping[str, Any] | None = None,
+    share_files: bool = False,
 ) -> None:
     """Write fitted stages to a new folder.
 
     This package's stages go into one manifest, with their versions, which takes one Spark job instead of one per
     stage. Other stages use their own writers. The manifest comes last, so a folder that has it is complete.
+
+    A stage's further files are copied into the folder. With ``share_files``, those that lie right beside it, like the
+    trees that the trials of a batch have in common, are referred to instead. All references are relative.
     """
     entries = []
     for position, stage in enumerate(_flatten(stages)):
@@ -89,6 +105,8 @@ def save_stages(
         if isinstance(stage, Stage):
             entry["version"] = stage.version
             entry["params"] = {param.name: value for param, value in stage.extractParamMap().items()}
+            if isinstance(stage, StageWithFiles):
+                entry["params"]["folder"] = _place_files(spark, stage, path, f"stages/{position}", share_files)
         else:
             stage.save(f"{path}/stages/{position}")
         entries.append(entry)
@@ -101,6 +119,19 @@ def load_stages(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel(_restore(spark, path, _read_manifest(spark, path)))
 
 
+def _place_files(spark: SparkSession, stage: StageWithFiles, path: str, subfolder: str, share: bool) -> str:
+    parent, name = posixpath.split(stage["folder"])
+    if share and parent == posixpath.dirname(path.rstrip("/")):
+        return f"../{name}"
+    stage.copy_files(spark, f"{path}/{subfolder}")
+    return subfolder
+
+
+def _resolved(path: str, relative: str) -> str:
+    base = posixpath.dirname(path.rstrip("/")) if relative.startswith("../") else path
+    return f"{base}/{relative.removeprefix('../')}"
+
+
 def _flatten(stages: Sequence[Transformer]) -> Iterator[Transformer]:
     for stage in stages:
         yield from _flatten(stage.stages) if isinstance(stage, PipelineModel) else [stage]
@@ -120,6 +151,8 @@ def _restore(spark: SparkSession, path: str, manifest: Mapping[str, Any]) -> lis
         if "params" not in entry:
             stages.append(stage_class.read().session(spark).load(f"{path}/stages/{position}"))
         elif entry["version"] == stage_class.version:
+            if issubclass(stage_class, StageWithFiles):
+                entry["params"]["folder"] = _resolved(path, entry["params"]["folder"])
             stages.append(stage_class(**entry["params"]))
         else:
             raise ValueError(

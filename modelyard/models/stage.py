@@ -6,6 +6,7 @@ from typing import Any, ClassVar
 
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import SparkSession
 
 
 def param(name: str, doc: str) -> Param:
@@ -29,3 +30,11 @@ class Stage(DefaultParamsReadable, DefaultParamsWritable):
 
     def __getitem__(self, name: str) -> Any:
         return self.getOrDefault(name)
+
+
+class StageWithFiles(Stage):
+    """A stage whose parameter ``folder`` names further state, which is too large for JSON."""
+
+    def copy_files(self, spark: SparkSession, folder: str) -> None:
+        """Write all that this stage needs of its folder to a new one."""
+        raise NotImplementedError
