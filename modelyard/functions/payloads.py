@@ -2,11 +2,14 @@
 
 Bodies are parsed as VARIANT, which is strict about syntax, tells ``1`` from ``"1"`` and lets one bad element
 fail without taking its neighbours along. No body makes an expression raise.
+
+JSON allows an object to repeat a key, and the last value counts. Spark accepts that only with a session setting, so
+building an expression that parses a body turns ``spark.sql.variant.allowDuplicateKeys`` on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,9 +25,13 @@ _PLAIN_RESPONSE = rf"""r'\A\{{"{PREDICTIONS_KEY}":\[({_PLAIN_NUMBER})(?:,{_PLAIN
 
 
 def _member_sql(body: str, path: str, data_type: str) -> str:
-    # Spark stops reading after the first JSON value. Inside a wrapper, text after that value is a syntax error.
-    wrapped = f"""try_parse_json(concat('[[{{"body":', {quoted(body)}, '}}]]'))"""
-    return f"try_variant_get({wrapped}, '$[0][0].body{path}', '{data_type}')"
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark stops reading after the first JSON value. So the body is parsed as the first element of an array, and is
+    # whole only if the second is the one put behind it: its own hash, which it cannot contain.
+    seal = f"xxhash64({quoted(body)})"
+    pair = f"try_parse_json(concat('[', {quoted(body)}, ',', {seal}, ']'))"
+    is_whole = f"try_variant_get(pair, '$[1]', 'bigint') = {seal}"
+    return f"transform(array({pair}), pair -> if({is_whole}, try_variant_get(pair, '$[0]{path}', '{data_type}'), NULL))[0]"
 
 
 def _finite_number_sql(text: str) -> str:

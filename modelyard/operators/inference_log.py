@@ -15,12 +15,16 @@ STATUS_OK = 200
 MODEL_DAY = ["model_id", "window_day"]
 
 _REQUEST_COLUMNS = ("request_id", "request_time AS `timestamp`", "served_entity_id AS model_id")
-PARSED_COLUMNS = (*_REQUEST_COLUMNS, f"{payloads.first_prediction_sql()} AS prediction")
+
+
+def parsed_columns(also: Sequence[str] = ()) -> list[str]:
+    """The columns of the :func:`parsed_view`, as SQL."""
+    return [*_REQUEST_COLUMNS, *also, f"{payloads.first_prediction_sql()} AS prediction"]
 
 
 def parsed_view(log: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Per log row: ``request_id``, ``timestamp``, ``model_id``, the columns ``also`` and the first ``prediction``."""
-    return log.selectExpr(*PARSED_COLUMNS[:-1], *also, PARSED_COLUMNS[-1])
+    return log.selectExpr(*parsed_columns(also))
 
 
 def unpacked_view(log: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ RESPONSES = {
     '{"predictions":[1]} and more': None,
     '{"predictions":[1]}}': None,
     '{"predictions":[1]},{"predictions":[2]}': None,
+    '{"predictions":[1.5]},"k":1': None,
+    '{"predictions":[1.5]},0] and more': None,
+    '{"predictions":[1.5]}]': None,
+    '{"predictions":[1.5],"a":1,"a":2}': [1.5],
+    '{"predictions":[1],"predictions":[2]}': [2.0],
     "{'predictions':[1]}": None,
     "": None,
     None: None,
@@ -51,6 +56,8 @@ REQUESTS = {
     "null": ("no_records", 0, 0, None),
     '{"dataframe_records":[{}': ("not_json", 0, 0, None),
     '{"dataframe_records":[{': ("not_json", 0, 0, None),
+    '{"dataframe_records":[{"monthly_spend":1}]},"k":1': ("not_json", 0, 0, None),
+    '{"dataframe_records":[{"monthly_spend":1,"note":1,"note":2}]}': ("ok", 1, 0, None),
     " ": ("not_json", 0, 0, None),
     None: ("not_json", 0, 0, None),
 }
