@@ -99,7 +99,9 @@ def _with_mean_squared_error(models: DataFrame, key: Sequence[str], terms: DataF
 
     plans = terms.groupBy("plan_type").agg(F.count("*").alias("_n"), *[F.avg(name).alias(name) for name in _TERM_NAMES])
     weighted = models.select("*", F.explode("plan_weights").alias("plan_type", "_w")).join(plans, "plan_type")
-    changes = weighted.groupBy(*key).agg(F.expr(f"sum(_n * _w * (_w - 2 * {mean_error(_TERM_NAMES)})) AS _change"))
+    changes = weighted.groupBy(*key).agg(
+        F.expr(f"sum(_n * _w * (_w - 2 * {mean_error(_TERM_NAMES)})) AS _change"), F.expr("sum(_n * _w * _w) AS _size")
+    )
 
     covariances = np.ndenumerate(overall.covariance)
     variance = " + ".join(f"{weights[i]} * {weights[j]} * {float(value)}D" for (i, j), value in covariances)
@@ -107,5 +109,6 @@ def _with_mean_squared_error(models: DataFrame, key: Sequence[str], terms: DataF
     mse = F.expr(f"{variance} + pow({bias}, 2) + nvl(_change, 0) / {overall.n}")
     mean_squares = (overall.mean**2 + np.diag(overall.covariance)).tolist()
     size = sum(F.expr(f"pow({w}, 2)") * square for w, square in zip(weights, mean_squares, strict=True))
+    size += F.expr(f"pow(intercept, 2) + nvl(_size, 0) / {overall.n}")
     trusted = F.when(is_finite(mse) & (mse > _CANCELLATION * size), mse)
-    return join_groups(models, changes, key, "left").withColumn("_mse", trusted).drop("_change")
+    return join_groups(models, changes, key, "left").withColumn("_mse", trusted).drop("_change", "_size")

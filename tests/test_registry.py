@@ -112,6 +112,12 @@ def test_scorecards_score_as_their_predictions_do(spark, rows):
     assert_rows(Scorecards().score(*arguments, metrics).select("id", "rmse", "r2", "mse"), rows_of(row_by_row))
 
 
+def test_an_intercept_that_the_plan_weights_cancel_does_not_spoil_the_error(spark):
+    card = spark.createDataFrame([(0, 0.0, 7.7e11, 0.0, 0.0, {"a": -7.7e11, "b": -7.7e11})], f"id int, {COEFFICIENTS}")
+    rows = spark.createDataFrame([("a", 1.0, 1, -1.0), ("b", 2.0, 2, 0.0), ("b", 3.0, 3, 1.0)], LABELLED)
+    assert_rows(Scorecards().score(card, ["id"], rows, [RMSE]).select("rmse"), [((2 / 3) ** 0.5,)])
+
+
 def test_evaluating_a_batch_again_registers_no_second_version(spark, workspace, test_rows):
     registry.import_versions(workspace, versions_of(spark, ("m", 4, at(1), 0.0)))
 
