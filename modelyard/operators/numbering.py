@@ -12,6 +12,7 @@ from modelyard.runtime import stash
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
+_ROWS_PER_SORT = 1_000_000
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column] = ()) -> DataFrame:
@@ -24,7 +25,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column] = ()) -> Dat
     placed = stash(rows.withColumn(name, F.monotonically_increasing_id()))
     if order:
         # Copies compress so well that adaptive execution would merge their partitions again, unless the count is fixed.
-        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = max(rows.sparkSession.sparkContext.defaultParallelism, placed.count() // _ROWS_PER_SORT)
         in_order = placed.repartitionByRange(n_partitions, *order, name).sortWithinPartitions(*order, name)
         placed = stash(in_order.withColumn(name, F.monotonically_increasing_id()))
 

@@ -19,24 +19,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelyard.functions.columns import column, evaluated_once, row_hash, row_text
-from modelyard.operators.joins import union_all
+from modelyard.operators.joins import fits_broadcast, union_all
 from modelyard.operators.numbering import number_rows
-from modelyard.runtime import TASK_ROWS, limit, materialize
+from modelyard.runtime import TASK_ROWS, limit, materialize, stash
 
 SPLIT_NAMES = ("train", "val", "test")
 FALLBACK_RATIOS = "0.8,0.2"
 RATIO_TOLERANCE = Fraction(1, 10**6)
 _ZONE_BITS = 12
 _SKETCH_ACCURACY = 2_000
-_MAX_MEAN_COPIES = 1.5
+_SAMPLE_ROWS = 100_000
+_COPIES_PER_BLOCK = 100_000
 
 
 @dataclass(frozen=True)
 class SplitSpec:
     """How to split.
 
-    ``ratios`` lists the train, validation and test shares, or just train and test. A shuffled split draws on
-    ``key``, or on the whole row if there is none. An unshuffled one needs ``order_by``, as rows have no position.
+    ``ratios`` lists the train, validation and test shares, or just train and test. ``key`` names the columns that
+    identify an account or the like. In a shuffled split every row has its own draw, also each copy of a row. With
+    ``keep_together``, the rows of a key, or without one the copies of a row, share a draw instead, so that nothing
+    leaks from train into test; as sizes are exact, only the one key at each cut can still be parted.
+    An unshuffled split needs ``order_by``, as rows have no position.
     """
 
     ratios: str = "0.75,0.125,0.125"
@@ -45,6 +49,7 @@ class SplitSpec:
     seed: int = 42
     key: Sequence[str] = ()
     order_by: Sequence[str | Column] = ()
+    keep_together: bool = False
 
     def __post_init__(self) -> None:
         _parse_ratios(self.ratios)
@@ -89,7 +94,11 @@ def split_rows(rows: DataFrame, spec: SplitSpec) -> dict[str, DataFrame]:
     """
     shares = spec.shares()
     if spec.shuffle:
-        zoned, zone_sizes = _shuffled_zones(rows, spec.key or rows.columns, spec.seed)
+        if spec.keep_together:
+            drawn = rows.withColumn("_draw", row_hash(rows, spec.key or rows.columns, spec.seed))
+        else:
+            drawn = _with_own_draws(rows, spec.seed)
+        zoned, zone_sizes = _zoned(drawn, F.shiftright("_draw", 64 - _ZONE_BITS))
         order = [F.col("_draw")]
     else:
         order = [column(term) if isinstance(term, str) else term for term in spec.order_by]
@@ -110,50 +119,58 @@ def _zoned(rows: DataFrame, zone: Column) -> tuple[DataFrame, dict[int, int]]:
     return zoned, dict(sorted(zoned.groupBy("_zone").count().collect()))
 
 
-def _shuffled_zones(rows: DataFrame, key: Sequence[str], seed: int) -> tuple[DataFrame, dict[int, int]]:
-    """Zones of a seeded draw per row.
+def _with_own_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Add ``_draw``, a seeded hash of the row and of its number among its copies.
 
-    Rows with one key share a draw and stay together, which keeps an account out of both train and test. When such
-    groups are large enough to bias the splits, every row is numbered and draws on its number instead.
+    Only rows that have copies are shuffled to be numbered, unless too many different ones have.
     """
-    zone = F.shiftright("_draw", 64 - _ZONE_BITS)
-    drawn = rows.withColumn("_draw", row_hash(rows, key, seed))
-    zoned, sizes = _zoned(drawn, zone)
-    if _mean_copies(sizes) <= _MAX_MEAN_COPIES:
-        return zoned, sizes
-    numbered = number_rows(drawn, "_number", [F.col("_draw"), row_text(rows.columns)])
-    return _zoned(numbered.withColumn("_draw", F.xxhash64("_draw", "_number")), zone)
+    hashed = rows.withColumn("_draw", row_hash(rows, rows.columns, seed))
+    repeated = stash(hashed.groupBy("_draw").count().where("count > 1").select("_draw"))
+    if repeated.isEmpty():
+        numbered = hashed.withColumn("_copy", F.lit(0))
+    elif fits_broadcast(repeated):
+        singles, copies = (hashed.join(F.broadcast(repeated), "_draw", how) for how in ("anti", "semi"))
+        numbered = singles.withColumn("_copy", F.lit(0)).unionByName(_number_copies(copies))
+    else:
+        numbered = _number_copies(hashed)
+    return numbered.select(*map(column, rows.columns), F.xxhash64("_draw", F.col("_copy").cast("long")).alias("_draw"))
 
 
-def _mean_copies(zone_sizes: Mapping[int, int]) -> float:
-    """Estimate how many rows share the average row's draw: it is the variance of the zone sizes over their mean."""
-    n_rows = sum(zone_sizes.values())
-    zones = 2**_ZONE_BITS
-    return (zones * sum(size**2 for size in zone_sizes.values()) - n_rows**2) / (zones * max(n_rows, 1))
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``_copy``, from 0. Copies are counted and then made again in blocks, so no task gets a huge group of them."""
+    row = F.first(F.struct(*map(column, rows.columns))).alias("row")
+    counted = rows.groupBy(row_text(rows.columns)).agg(row, F.count("*").alias("n"))
+    blocks = counted.selectExpr("row", "n", f"explode(sequence(0L, n - 1, {_COPIES_PER_BLOCK}L)) AS first")
+    copy_no = f"explode(sequence(first, least(first + {_COPIES_PER_BLOCK}, n) - 1)) AS _copy"
+    return stash(blocks.repartition("row._draw", "first").selectExpr("row.*", copy_no))
 
 
 def _ordered_zones(rows: DataFrame, lead: Column, shares: Mapping[str, Fraction]) -> tuple[DataFrame, dict[int, int]]:
-    """Zones of the leading order column: a narrow one around each cut, found by a sketch, and the rest between."""
-    rows = rows.withColumn("_position", evaluated_once(_monotone_number(lead, rows.select(lead).schema[0].dataType)))
-    position, margin = F.col("_position"), 3 / _SKETCH_ACCURACY
+    """Zones of the leading order column: a narrow one around each cut, and the rest between.
+
+    The edges come from a sketch where Spark has one for the type, and otherwise from a sample of whole values. They
+    decide only how many rows must be ranked, never where a row goes.
+    """
+    rows = rows.withColumn("_position", evaluated_once(lead))
     cuts = [float(share) for share in accumulate(shares.values())][:-1]
-    around_cuts = [min(max(cut + side, 0.0), 1.0) for cut in cuts for side in (-margin, margin)]
-    edges = rows.agg(F.percentile_approx(position, around_cuts, _SKETCH_ACCURACY)).first()[0] or []
-    passed = [position >= low for low in edges[0::2]] + [position > high for high in edges[1::2]]
-    return _zoned(rows, sum((edge.cast("int") for edge in passed), F.lit(0)))
 
+    def around_cuts(margin: float) -> list[float]:
+        return [min(max(cut + side, 0.0), 1.0) for cut in cuts for side in (-margin, margin)]
 
-def _monotone_number(value: Column, data_type: T.DataType) -> Column:
-    """A double that never falls as ``value`` rises in Spark's ascending order."""
-    if isinstance(data_type, T.NumericType | T.TimestampType):
-        number = F.nanvl(value.cast("double"), F.lit(math.inf))
-    elif isinstance(data_type, T.DateType | T.TimestampNTZType):
-        number = F.unix_date(value.cast("date"))
-    elif data_type == T.StringType():
-        number = F.conv(F.rpad(F.hex(F.substring(value, 1, 6)), 12, "0"), 16, 10)
+    if isinstance(rows.schema["_position"].dataType, T.NumericType | T.TimestampType):
+        position = F.coalesce(F.nanvl(F.col("_position").cast("double"), F.lit(math.inf)), F.lit(-math.inf))
+        found = F.percentile_approx(position, around_cuts(3 / _SKETCH_ACCURACY), _SKETCH_ACCURACY)
+        edges = rows.agg(found).first()[0] or []
     else:
-        number = F.lit(0)
-    return F.coalesce(number.cast("double"), F.lit(-math.inf))
+        # Inside a struct, null compares as it sorts.
+        position = F.struct("_position")
+        sample = rows.select(position.alias("value")).sample(min(_SAMPLE_ROWS / max(rows.count(), 1), 1.0), seed=0)
+        picks = [f"get(values, int({share} * (size(values) - 1)))" for share in around_cuts(2 / _SAMPLE_ROWS**0.5)]
+        in_order = sample.agg(F.sort_array(F.collect_list("value")).alias("values"))
+        found = materialize(in_order.selectExpr(f"array({', '.join(picks)})")).scalar()
+        edges = [found[at] for at in range(len(picks))]
+    passed = [position >= low for low in edges[0::2]] + [position > high for high in edges[1::2]]
+    return _zoned(rows, sum((edge.cast("int") for edge in passed), F.lit(0)))
 
 
 def _cut(

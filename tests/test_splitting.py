@@ -8,12 +8,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from modelyard.operators import splitting
 from modelyard.operators.sampling import sample_rows
 from modelyard.operators.splitting import SplitSpec, split_rows, split_sizes, stack_splits
 from modelyard.plans import preparation
 from modelyard.queries import splits
 from modelyard.queries.tables import load
-from tests.support import NAN, assert_rows, physical_plan, rows_of
+from modelyard.runtime import BROADCAST_BYTES
+from tests.support import NAN, assert_rows, physical_plan, rows_of, settings
 
 
 @pytest.mark.parametrize(
@@ -80,13 +82,30 @@ def test_a_shuffled_split_is_whole_exact_fair_and_repeatable(spark, key, copies)
     assert Counter(row[:2] for row in drawn(rows, seed=7)) != Counter(row[:2] for row in result)
 
 
-def test_a_few_copies_of_an_account_stay_in_one_split(spark):
-    rows = spark.range(2000).union(spark.range(100))
-    result = stack_splits(split_rows(rows, SplitSpec(key=["id"])))
+@pytest.mark.parametrize("hot_rows", [0, 1000])
+def test_accounts_that_are_kept_together_are_so_beside_any_hot_id(spark, hot_rows):
+    rows = spark.range(2000).union(spark.range(100)).union(spark.range(hot_rows).selectExpr("-1L AS id"))
+    result = stack_splits(split_rows(rows, SplitSpec(key=["id"], keep_together=True)))
     sides = result.groupBy("id").agg(F.count_distinct("split").alias("n"))
     assert sides.where("n > 1").count() <= 2
 
 
+def test_a_rows_draw_depends_neither_on_other_rows_nor_on_the_plan(spark, monkeypatch):
+    rows = spark.range(2000).union(spark.range(100))
+    alone = rows_of(splitting._with_own_draws(rows, 42))
+    monkeypatch.setattr(splitting, "_COPIES_PER_BLOCK", 300)
+    with settings(spark, {BROADCAST_BYTES: 0}):
+        beside_hot_id = splitting._with_own_draws(rows.union(spark.range(1000).selectExpr("-1L AS id")), 42)
+    assert_rows(beside_hot_id.where("id >= 0"), alone)
+    assert beside_hot_id.distinct().count() == beside_hot_id.count() == 3100
+
+
+def test_text_keys_with_a_long_common_start_need_no_full_sort(spark):
+    rows = spark.range(20_000).selectExpr("concat('account-', id) AS name")
+    _, zone_sizes = splitting._ordered_zones(rows, F.col("name"), SplitSpec().shares())
+    assert len(zone_sizes) == 5 and zone_sizes[1] + zone_sizes[3] < 600
+
+
 def test_the_rows_of_a_split_are_not_shuffled(spark):
     for part in split_rows(spark.range(50_000), SplitSpec()).values():
         assert "Exchange" not in physical_plan(part)
