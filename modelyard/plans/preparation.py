@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,23 +20,45 @@ INGESTED = "ingested_data"
 TRANSFORMED_SUFFIX = "_transformed"
 
 
-def ingest(workspace: Workspace, source: Source, readers: Mapping[str, Reader] | None = None) -> DataFrame:
-    """Land a source unchanged as the table ``ingested_data``, in place of the last load, and return that table."""
-    workspace.overwrite(INGESTED, read_source(workspace.spark, source, readers))
-    return workspace.read(INGESTED)
+@dataclass(frozen=True)
+class Tables:
+    """What a project's data tables are called. A name with a dot is a catalog table outside the workspace, only read."""
 
+    ingested: str = INGESTED
+    train: str = "train"
+    val: str = "val"
+    test: str = "test"
 
-def split(workspace: Workspace, rows: DataFrame, spec: SplitSpec) -> dict[str, DataFrame]:
-    """Replace the tables ``train``, ``val`` and ``test`` from one assignment, and return those that were written.
+    def splits(self) -> dict[str, str]:
+        """The table of each split."""
+        return {name: getattr(self, name) for name in SPLIT_NAMES}
+
+
+def ingest(
+    workspace: Workspace, source: Source, readers: Mapping[str, Reader] | None = None, table: str = INGESTED
+) -> DataFrame:
+    """Land a source unchanged as a table and return it. The last load is replaced only if this one succeeds."""
+    workspace.overwrite(_own(table), read_source(workspace.spark, source, readers))
+    return workspace.read(table)
+
+
+def split(workspace: Workspace, rows: DataFrame, spec: SplitSpec, tables: Tables = Tables()) -> dict[str, DataFrame]:
+    """Replace the split tables from one assignment, all or none, and return those that were written.
 
     A split without validation leaves no ``val`` table behind: its rows would now also be in the other two.
     """
-    return _replace_splits(workspace, split_rows(rows, spec))
+    return _replace_splits(workspace, split_rows(rows, spec), tables.splits())
 
 
-def read_splits(workspace: Workspace) -> dict[str, DataFrame]:
-    """The split tables that exist."""
-    return {name: workspace.read(name) for name in SPLIT_NAMES if workspace.exists(name)}
+def read_table(workspace: Workspace, table: str) -> DataFrame:
+    """One of the :class:`Tables`."""
+    return workspace.spark.table(table) if "." in table else workspace.read(table)
+
+
+def read_splits(workspace: Workspace, tables: Tables = Tables()) -> dict[str, DataFrame]:
+    """The split tables, without those that the workspace does not have."""
+    named = tables.splits().items()
+    return {name: read_table(workspace, table) for name, table in named if "." in table or workspace.exists(table)}
 
 
 def write_transformed(
@@ -55,16 +77,20 @@ def write_transformed(
         "transformer": name or type(transformer).__name__,
         "transformed_at": datetime.now(UTC).isoformat(),
     }
-    return _replace_splits(workspace, transformed, TRANSFORMED_SUFFIX, properties)
+    return _replace_splits(workspace, transformed, {part: part + TRANSFORMED_SUFFIX for part in SPLIT_NAMES}, properties)
 
 
 def _replace_splits(
-    workspace: Workspace, splits: Mapping[str, DataFrame], suffix: str = "", properties: Mapping[str, str] | None = None
+    workspace: Workspace,
+    splits: Mapping[str, DataFrame],
+    tables: Mapping[str, str],
+    properties: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    workspace.create_schema()
-    for name in SPLIT_NAMES:
-        if name not in splits:
-            workspace.retire(name + suffix)
-    writes = [partial(workspace.overwrite, name + suffix, rows, properties) for name, rows in splits.items()]
-    concurrently(workspace.spark, writes)
-    return {name: workspace.read(name + suffix) for name in splits}
+    workspace.replace({_own(table): splits.get(name) for name, table in tables.items()}, properties)
+    return {name: workspace.read(tables[name]) for name in splits}
+
+
+def _own(table: str) -> str:
+    if "." in table:
+        raise ValueError(f"{table} lies outside the workspace, so it can be read but not replaced.")
+    return table

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.models import scorecards
 from modelyard.operators.requests import unpack_records
+from modelyard.operators.snapshots import rows_as_of
 from modelyard.plans.preparation import ingest
-from modelyard.queries.tables import table_path
+from modelyard.queries.tables import load, table_path
 from modelyard.runtime import spread
 from modelyard.sources.readers import Source
 from modelyard.sources.workspace import Workspace
@@ -37,3 +38,12 @@ def ingest_custom_reader(spark: SparkSession, folder: str) -> DataFrame:
     """Land the records inside the scoring requests, through a source type that the ingest job does not know."""
     source = Source("request_records", table_path(folder, "scoring_requests"))
     return ingest(Workspace.scratch(spark, "ingest"), source, {"request_records": read_request_records})
+
+
+def ingest_current_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the rows that are current in a versioned export, after its updates, deletes, restores and aborted writes."""
+
+    def read_current(spark: SparkSession, source: Source) -> DataFrame:
+        return rows_as_of(load(spark, source.path, "delta_rows"), load(spark, source.path, "delta_commits"))
+
+    return ingest(Workspace.scratch(spark, "ingest"), Source("versioned", folder), {"versioned": read_current})

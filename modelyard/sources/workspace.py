@@ -4,29 +4,35 @@ from __future__ import annotations
 
 import json
 import secrets
+import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from modelyard.functions.columns import column, quoted, sql_text
 from modelyard.operators.joins import join_groups
-from modelyard.runtime import BROADCAST_BYTES, limit, materialize, scratch_folder
+from modelyard.runtime import BROADCAST_BYTES, TASK_ROWS, concurrently, limit, literal_frame, materialize, scratch_folder
 
 SHARD = "_shard"
 
 _BYTES_PER_HASH = 32
+_LOADS = "loads"
+_COMMITS = "load_commits"
+_COMMIT_SCHEMA = "name string, committed_ns bigint, load string, schema string, properties map<string, string>"
 
 
 @dataclass(frozen=True)
 class Workspace:
     """The tables of one project: registered in ``schema`` (or ``catalog.schema``) and stored under ``folder``.
 
-    With ``recover``, a table that the catalog does not know is looked for in the folder, so a session without a
-    lasting catalog can continue earlier work. Each table is expected to have one writer at a time.
+    With ``recover``, the catalog is brought in line with the folder, so a session without a lasting catalog, or
+    after one that was killed, can continue earlier work. Each table is expected to have one writer at a time.
     """
 
     spark: SparkSession
@@ -35,6 +41,12 @@ class Workspace:
     table_format: str = "parquet"
     recover: bool = True
 
+    def __post_init__(self) -> None:
+        if self.recover and self._is_stored(_COMMITS):
+            commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.path(_COMMITS))
+            for _, commit in commits.groupBy("name").agg(F.max_by(F.struct("*"), "committed_ns")).collect():
+                self._point_at(commit.asDict())
+
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Workspace:
         """An empty workspace in the session's shared folder."""
@@ -72,54 +84,79 @@ class Workspace:
         self.create_schema()
         self.spark.catalog.createTable(self.qualified(name), source=file_format, path=path)
 
+    def location(self, name: str) -> str:
+        """Where the table's files are now."""
+        return self._details(name)["location"]
+
     def overwrite(self, name: str, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
-        """Replace the table's rows and schema."""
-        self._writer(name, rows).mode("overwrite").option("overwriteSchema", "true").saveAsTable(self.qualified(name))
-        if properties:
-            pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({pairs})")
+        """Replace the table's rows and schema, or, on failure, nothing."""
+        self.replace({name: rows}, properties)
+
+    def replace(self, tables: Mapping[str, DataFrame | None], properties: Mapping[str, str] | None = None) -> None:
+        """Replace all of these tables or, on failure, none. ``None`` takes a table away.
+
+        The rows go to new folders under ``loads``. Once all are written, one small file commits them, and only then
+        is the catalog pointed there. Earlier and failed loads stay in storage, so give that folder a retention rule.
+        """
+        load = f"{_LOADS}/{uuid.uuid4().hex}"
+        written = {name: rows for name, rows in tables.items() if rows is not None}
+        writes = [partial(self._write_load, name, rows, self.path(f"{load}/{name}")) for name, rows in written.items()]
+        concurrently(self.spark, writes)
+        about = {"committed_ns": time.time_ns(), "load": load, "properties": properties}
+        commits = [about | {"name": name, "schema": rows and rows.schema.json()} for name, rows in tables.items()]
+        literal_frame(self.spark, commits, _COMMIT_SCHEMA).write.save(self.path(_COMMITS), "parquet", "append", **_own_staging())
+        for commit in commits:
+            self._point_at(commit)
 
     def properties(self, name: str) -> dict[str, str]:
         """The table's properties."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
 
-    def retire(self, name: str) -> None:
-        """Leave no rows in the table, if there is one, and take it out of the catalog."""
-        if self.exists(name):
-            # A partitioned write of no rows leaves no file, so there is nothing to recover later either.
-            nothing = self._writer(name, self.spark.range(0).withColumn(SHARD, F.lit(0))).partitionBy(SHARD)
-            nothing.mode("overwrite").option("overwriteSchema", "true").saveAsTable(self.qualified(name))
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows, creating the table if it is absent."""
-        # With a staging folder of its own, a write cannot commit the files that a killed one has left behind.
-        own_staging = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
-        self._write(name, rows, partition_by, "append", own_staging)
+        self._write(name, rows, partition_by, "append", _own_staging())
+        if partition_by:
+            self._register_partitions(name)
 
     def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold yet."""
         return join_groups(rows, self.read(name).select(*key), key, "anti") if self.exists(name) else rows
 
-    def first_deliveries(self, name: str, rows: DataFrame, key: str, partition_by: str) -> DataFrame:
-        """One row per ``key`` that a large, partitioned table does not hold yet.
-
-        The key is never null and determines the partition, so only the partitions of ``rows`` are searched.
+    def append_first_deliveries(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: str,
+        partition_by: str,
+        cluster_by: str,
+        complete: Callable[[DataFrame], DataFrame] = lambda fresh: fresh,
+    ) -> list:
+        """Add one row per ``key`` that a large table does not hold yet, as ``complete`` makes it; return the partitions.
+
+        The key is never null, and determines the row's partition and its ``cluster_by``, such as a time. So only the
+        partitions of ``rows`` are listed, and of their files only those are read that overlap in ``cluster_by``.
         """
-        distinct = rows.dropDuplicates([partition_by, key])
-        if not self.exists(name):
-            return distinct
-        # A write that was killed right after its commit has not told the catalog of its new partitions.
-        self._register_partitions(name)
-        sizes = partition_sizes(rows, partition_by)
-        stored = self.read(name).where(column(partition_by).isin(*sizes)).select(partition_by, key)
-        if sum(sizes.values()) * _BYTES_PER_HASH <= limit(self.spark, BROADCAST_BYTES):
-            # A small delivery goes to the stored keys as hashes, so that they need not be shuffled to it.
-            hashes = F.broadcast(rows.select(F.xxhash64(key).alias("_hash")))
-            stored = stored.join(hashes, F.xxhash64(key) == F.col("_hash"), "semi")
-        return distinct.join(stored, [partition_by, key], "anti")
+        part, position = column(partition_by), column(cluster_by)
+        extents = rows.groupBy(part).agg(F.count("*"), F.min(position), F.max(position)).toArrow()
+        values, sizes, lows, highs = (entries.to_pylist() for entries in extents.columns)
+
+        # One shuffle both brings a key's deliveries together and gathers each partition into a few files.
+        n_files = -(-max(sizes, default=1) // max(limit(self.spark, TASK_ROWS), 1))
+        fresh = rows.withColumn("_file", F.pmod(F.xxhash64(key), F.lit(n_files))).repartition(part, "_file")
+        fresh = fresh.dropDuplicates([partition_by, "_file", key]).drop("_file")
+        if self.exists(name) and values:
+            # Before the write, because one that was killed right after its commit has not told the catalog.
+            self._register_partitions(name, values)
+            stored = self.read(name).where(part.isin(values) & position.between(min(lows), max(highs)))
+            if sum(sizes) * _BYTES_PER_HASH <= limit(self.spark, BROADCAST_BYTES):
+                # A small delivery goes to the stored keys as hashes, so that they need not be shuffled to it.
+                hashes = F.broadcast(rows.select(F.xxhash64(key).alias("_hash")))
+                stored = stored.join(hashes, F.xxhash64(key) == F.col("_hash"), "semi")
+            fresh = fresh.join(stored.select(partition_by, key), [partition_by, key], "anti")
+        self._write(name, complete(fresh).sortWithinPartitions(part, position), partition_by, "append", _own_staging())
+        return values
 
     def append_unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is new, so that repeating the call adds nothing."""
@@ -131,6 +168,7 @@ class Workspace:
         Spark stages the new files and swaps them in at the end, so a stopped job leaves the old rows in place.
         """
         self._write(name, rows, partition_by, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        self._register_partitions(name)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], shard: Column | None = None) -> None:
         """Insert rows with a new key and replace those with a known one.
@@ -159,32 +197,73 @@ class Workspace:
         stored = self.spark.table(self.qualified(name)).schema
         if set(rows.columns) != set(stored.names):
             raise ValueError(f"Table {name} has the columns {stored.names}, but the new rows have {rows.columns}.")
-        table = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").collect()[0][0])
+        table = self._details(name)
         rows.to(stored).write.save(table["location"], table["provider"], mode, partition_by, **options)
-        if partition_by:
-            self._register_partitions(name)
+
+    def _write_load(self, name: str, rows: DataFrame, path: str) -> None:
+        rows.write.save(path, self.table_format)
+
+    def _point_at(self, commit: Mapping) -> None:
+        """Make the catalog show a committed load of a table."""
+        name, table = commit["name"], self.qualified(commit["name"])
+        place = f"{commit['load']}/{name}"
+        self.create_schema()
+        if self.spark.catalog.tableExists(table):
+            if commit["load"] in self.location(name):
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        if commit["schema"]:
+            schema = T.StructType.fromJson(json.loads(commit["schema"]))
+            self.spark.catalog.createTable(table, self.path(place), self.table_format, schema)
+            if commit["properties"]:
+                pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in commit["properties"].items())
+                self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")
+
+    def _details(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").collect()[0][0])
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         self.create_schema()
         return rows.write.format(self.table_format).option("path", self.path(name))
 
-    def _recover(self, name: str) -> bool:
+    def _is_stored(self, name: str) -> bool:
         try:
             # Asked for as a pattern, a folder that is not there does not make Spark log a stack trace.
             self.spark.read.load(self.path(f"{{{name}}}"), "binaryFile")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
+
+    def _recover(self, name: str) -> bool:
+        if not self._is_stored(name):
+            return False
+        try:
             self.link(name, self.path(name), self.table_format)
         except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return False
         if any(field.isPartition for field in self.spark.catalog.listColumns(self.qualified(name))):
             self._register_partitions(name)
         return True
 
-    def _register_partitions(self, name: str) -> None:
-        # Delta lists its partitions in its own log; for plain files the catalog has to be told.
-        if self.table_format != "delta":
+    def _register_partitions(self, name: str, values: Collection | None = None) -> None:
+        """Tell the catalog of some partitions, or of all in the table's folder. Delta lists them in its own log."""
+        if self.table_format == "delta":
+            return
+        if values is None:
             self.spark.catalog.recoverPartitions(self.qualified(name))
+        else:
+            [part] = self._details(name)["partition_columns"]
+            specs = " ".join(f"PARTITION ({quoted(part)} = {sql_text(str(value))})" for value in values)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {specs}")
+
+
+def _own_staging() -> dict[str, int]:
+    """With a staging folder of its own, a write cannot commit the files that a killed one has left behind."""
+    return {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
 
 
 def partition_sizes(rows: DataFrame, name: str) -> dict:

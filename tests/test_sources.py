@@ -1,4 +1,3 @@
-import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from modelyard.operators.snapshots import rows_as_of
 from modelyard.plans.preparation import ingest
 from modelyard.sources.csv_schema import conform, describe_csv
 from modelyard.sources.readers import Source
@@ -64,63 +64,33 @@ def test_values_that_do_not_fit_a_declared_type_become_null(spark):
     assert_rows(conform(rows, T.StructType.fromDDL("a int, b int, c string")), [(7, 2, "5"), (None, None, None)])
 
 
-class DeltaFolder:
-    """Lays out a made-up Delta table by hand."""
-
-    def __init__(self, root, partitioned=False):
-        self.root, self.log = root, root / "_delta_log"
-        self.log.mkdir()
-        schema = T.StructType().add("part", "string").add("id", "long")
-        metadata = {"schemaString": schema.json(), "partitionColumns": ["part"] if partitioned else []}
-        self.header = [{"protocol": {"minReaderVersion": 1}}, {"metaData": metadata}]
-
-    def add(self, name, *ids, **more):
-        (self.root / name).parent.mkdir(exist_ok=True)
-        pq.write_table(pa.table({"id": list(ids)}), self.root / name)
-        return {"add": {"path": name.replace(" ", "%20"), **more}}
-
-    def commit(self, version, *actions):
-        (self.log / f"{version:020d}.json").write_text("\n".join(map(json.dumps, actions)))
-
-    def ingest(self, workspace):
-        return ingest(workspace, Source("delta", str(self.root)))
-
-
-def test_delta_gives_only_the_files_of_the_current_version(workspace, tmp_path):
-    delta = DeltaFolder(tmp_path, partitioned=True)
-    restored = delta.add("part=a b/1.parquet", 1, 1)
-    delta.commit(0, *delta.header, restored, delta.add("part=c/2.parquet", 2))
-    delta.commit(1, {"remove": restored["add"]}, {"remove": {"path": "part=c/2.parquet"}}, {"commitInfo": {}})
-    assert_rows(delta.ingest(workspace), [])
-    delta.commit(2, restored, delta.add("part=c/3.parquet", 3))
-    delta.add("part=c/never-committed.parquet", 4)
-    assert_rows(delta.ingest(workspace), [("a b", 1), ("a b", 1), ("c", 3)])
-
-
-def test_delta_starts_from_the_newest_complete_checkpoint(workspace, tmp_path):
-    delta = DeltaFolder(tmp_path)
-    state = [*delta.header, delta.add("1.parquet", 1), delta.add("2.parquet", 2)]
-    schema = pa.schema(
-        {
-            "protocol": pa.struct({"minReaderVersion": pa.int32()}),
-            "metaData": pa.struct({"schemaString": pa.string(), "partitionColumns": pa.list_(pa.string())}),
-            "add": pa.struct({"path": pa.string()}),
-        }
-    )
-    pq.write_table(pa.Table.from_pylist(state, schema), delta.log / f"{10:020d}.checkpoint.parquet")
-    pq.write_table(pa.Table.from_pylist([], schema), delta.log / f"{11:020d}.checkpoint.{1:010d}.{2:010d}.parquet")
-    delta.commit(11, {"remove": {"path": "1.parquet"}}, delta.add("3.parquet", 3))
-    assert_rows(delta.ingest(workspace), [(None, 2), (None, 3)])
-    delta.commit(13)
-    with pytest.raises(ValueError, match="gap"):
-        delta.ingest(workspace)
-
-
-def test_delta_features_that_change_what_a_file_means_are_refused(workspace, tmp_path):
-    delta = DeltaFolder(tmp_path)
-    delta.commit(0, *delta.header, delta.add("1.parquet", 1, deletionVector={"storageType": "i"}))
-    with pytest.raises(NotImplementedError, match="deletionVectors"):
-        delta.ingest(workspace)
+def test_a_delta_source_says_that_it_needs_its_connector(workspace, tmp_path):
+    with pytest.raises(RuntimeError, match="Delta Lake connector"):
+        ingest(workspace, Source("delta", str(tmp_path)))
+
+
+def test_rows_as_of_a_commit_follow_removals_and_restores(spark):
+    rows = spark.createDataFrame([(1, "restored"), (2, "removed"), (3, "aborted")], "group_no long, state string")
+    history = [(0, 1, True), (0, 2, True), (1, 1, False), (2, 2, False), (2, 1, True)]
+    commits = spark.createDataFrame(history, "commit_no long, group_no long, is_add boolean")
+    assert_rows(rows_as_of(rows, commits), [("restored",)])
+    assert_rows(rows_as_of(rows, commits, 1), [("removed",)])
+
+
+def test_tables_are_replaced_together_or_not_at_all(spark, workspace, monkeypatch):
+    def counts(of):
+        return [of.read(name).count() for name in "ab"]
+
+    workspace.replace({"a": spark.range(1), "b": spark.range(2)})
+    with pytest.raises(Exception, match="lost"):
+        workspace.replace({"a": spark.range(5), "b": spark.range(50).selectExpr("if(id < 49, id, raise_error('lost')) id")})
+    assert counts(workspace) == counts(Workspace(spark, f"{workspace.schema}_later", workspace.folder)) == [1, 2]
+
+    # A session that is killed between the commit and the catalog leaves it to the next one to catch up.
+    with monkeypatch.context() as patch:
+        patch.setattr(Workspace, "_point_at", lambda *_: None)
+        workspace.replace({"a": workspace.read("b"), "b": spark.range(6)})
+    assert counts(replace(workspace, recover=True)) == [2, 6]
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
@@ -154,11 +124,10 @@ def test_appending_unseen_rows_twice_adds_nothing(spark, workspace):
 
 @pytest.mark.usefixtures("either_plan")
 def test_only_the_first_delivery_of_a_key_is_new(spark, workspace):
-    for ids, expected in [([1, 1, 2], [1, 2]), ([2, 3, 3, 4], [3, 4]), ([], [])]:
-        rows = spark.createDataFrame([(n, n % 3) for n in ids], "id int, part int")
-        fresh = workspace.first_deliveries("t", rows, "id", "part")
-        assert sorted(row.id for row in fresh.collect()) == expected
-        workspace.append("t", fresh, "part")
+    for ids, stored in [([], 0), ([1, 1, 2], 2), ([2, 3, 3, 4], 4), ([], 4)]:
+        rows = spark.createDataFrame([(n, -n, n % 3) for n in ids], "id int, time int, part int")
+        assert sorted(workspace.append_first_deliveries("t", rows, "id", "part", "time")) == sorted({n % 3 for n in ids})
+        assert sorted(row.id for row in workspace.read("t").collect()) == list(range(1, stored + 1))
 
 
 def test_files_of_a_killed_write_never_become_rows(spark, workspace):
@@ -189,7 +158,7 @@ def test_a_new_catalog_finds_the_tables_in_the_folder(spark, workspace):
     day = spark.createDataFrame([(1, date(2025, 3, 1))], "id int, day date")
     workspace.append("log", day, partition_by="day")
     workspace.overwrite("val", spark.range(3))
-    workspace.retire("val")
+    workspace.replace({"val": None})
     later = Workspace(spark, f"{workspace.schema}_later", workspace.folder)
     later.append("log", day.withColumn("id", F.lit(2)), partition_by="day")
     assert_rows(later.read("log"), [(1, date(2025, 3, 1)), (2, date(2025, 3, 1))])
