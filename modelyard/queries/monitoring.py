@@ -110,6 +110,6 @@ def monitor_setup(spark: SparkSession, folder: str) -> DataFrame:
 def monitor_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Profile what was logged before 25 March 2025, then merge in everything that arrived later."""
     workspace, log = Workspace.scratch(spark, "monitor"), _log(spark, folder)
-    monitoring.refresh_profile(workspace, log.where(F.col("logged_at") < FIRST_LOAD_UNTIL))
-    profile = monitoring.refresh_profile(workspace, log, since=FIRST_LOAD_UNTIL)
+    monitoring.refresh(workspace, log.where(F.col("logged_at") < FIRST_LOAD_UNTIL))
+    profile = monitoring.refresh(workspace, log, since=FIRST_LOAD_UNTIL)
     return profile.select(*MODEL_DAY, "n_rows", "mean", "median", "change")

@@ -6,7 +6,9 @@ state in the stream either: what must be remembered about single rows is in tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +18,7 @@ from modelyard.operators.joins import join_groups, lookup, union_all
 from modelyard.operators.labels import PREDICTION
 from modelyard.operators.profiles import sketch_profile
 from modelyard.plans.monitoring import DRIFT, upsert_days
-from modelyard.runtime import materialize
+from modelyard.runtime import materialize, stash
 from modelyard.sources.workspace import Workspace, partition_sizes
 from modelyard.streaming.sinks import append_to_table, for_each_batch
 
@@ -25,10 +27,12 @@ SKETCH_PROFILE = "daily_profile_sketch"
 USAGE = "daily_usage"
 COUNTED_REQUESTS = "counted_requests"
 PREDICTION_HISTORY = "prediction_history"
-HISTOGRAMS = "daily_histograms"
+HISTOGRAM_SLOTS = "histogram_slots"
 
 _DAY = "window_day"
 _ENDPOINT_DAY = ["endpoint_name", _DAY]
+_BUCKET = "model_bucket"
+_N_BUCKETS = 32
 
 
 def keep_parsed(
@@ -54,22 +58,29 @@ def keep_usage(
 ) -> StreamingQuery:
     """Keep ``daily_usage`` per endpoint current, counting a request that was logged again only once.
 
-    ``counted_requests`` holds a digest and two facts per request, by day. A batch adds the requests that are new
-    and replaces the usage of the days that it touches.
+    ``counted_requests`` holds a digest and two facts per request, by day. A batch stores the requests that are new
+    under its number, and adds their sums to the totals. ``last_batch`` keeps a total from taking a batch twice.
     """
 
-    def count_batch(batch: DataFrame, _: int) -> None:
+    def count_batch(batch: DataFrame, batch_no: int) -> None:
         facts = batch.select(
             inference_log.delivery_digest(batch),
             "served_entity_id",
+            "request_time",
             *inference_log.usage_facts(),
+            F.lit(batch_no).cast("long").alias("batch_no"),
             inference_log.request_day(),
         )
-        fresh = workspace.first_deliveries(COUNTED_REQUESTS, facts, "digest", _DAY)
-        workspace.append(COUNTED_REQUESTS, fresh, partition_by=_DAY)
-        touched = workspace.read(COUNTED_REQUESTS).where(F.col(_DAY).isin(*partition_sizes(facts, _DAY)))
-        usage = inference_log.sum_usage(with_served_model(touched, served_entities, "left"), _ENDPOINT_DAY)
-        upsert_days(workspace, USAGE, usage, [_DAY])
+        days = F.col(_DAY).isin(workspace.append_first_deliveries(COUNTED_REQUESTS, stash(facts), "digest", _DAY, "request_time"))
+        own = workspace.read(COUNTED_REQUESTS).where(days & (F.col("batch_no") == batch_no))
+        parts = inference_log.sum_usage(with_served_model(own, served_entities, "left"), _ENDPOINT_DAY)
+        sums = [F.sum(name).alias(name) for name in parts.columns if name not in _ENDPOINT_DAY]
+        parts = parts.withColumn("last_batch", F.lit(-1))
+        if workspace.exists(USAGE):
+            parts = parts.unionByName(workspace.read(USAGE).where(days))
+        totals = parts.groupBy(*_ENDPOINT_DAY).agg(*sums, F.max("last_batch").alias("last_batch"))
+        added = totals.where(F.col("last_batch") < batch_no).withColumn("last_batch", F.lit(batch_no).cast("long"))
+        upsert_days(workspace, USAGE, added, _ENDPOINT_DAY)
 
     return for_each_batch(log, workspace, USAGE, count_batch, every)
 
@@ -88,25 +99,43 @@ def add_to_drift(workspace: Workspace, predictions: DataFrame, batch_no: int) ->
     """Add one batch of predictions to the daily histograms and derive the drift table from them.
 
     Usually the batch's histograms are just added to the stored ones. Only a model whose range has widened needs new
-    bins, and only then is ``prediction_history`` read. Histograms are written to two slots in turn, so a batch that
-    comes again starts from the same state as before.
+    bins, and only then is its bucket of ``prediction_history`` read. Histograms are written to two slots in turn, so
+    a batch that comes again starts from the same state as before.
     """
-    workspace.replace_partitions(PREDICTION_HISTORY, predictions.withColumn("batch_no", F.lit(batch_no)), "batch_no")
-    history = workspace.read(PREDICTION_HISTORY)
-    to_bin = history.where(F.col("batch_no") == batch_no)
+    to_bin = stash(predictions)
+    tags = {"batch_no": F.lit(batch_no).cast("long"), "attempt": F.lit(time.time_ns()), _BUCKET: _bucket()}
+    workspace.append(PREDICTION_HISTORY, to_bin.withColumns(tags), _BUCKET)
     if batch_no == 0:
         bounds, still_valid = materialize(drift.ranges(to_bin)), []
     else:
-        stored = workspace.read(f"{HISTOGRAMS}_{(batch_no - 1) % 2}")
-        old_extremes = stored.select("model_id", F.explode(F.array("lo", "hi")).alias(PREDICTION))
-        bounds = materialize(drift.ranges(old_extremes.union(to_bin.select("model_id", PREDICTION))))
+        stored = _slot(workspace, batch_no - 1)
+        bounds = materialize(drift.widened_ranges(stored, to_bin))
         still_valid = [join_groups(stored, bounds, bounds.columns, "semi")]
-        widened = join_groups(stored, bounds, bounds.columns, "anti").select("model_id").distinct()
-        if not widened.isEmpty():
-            to_bin = to_bin.union(lookup(history.where(F.col("batch_no") < batch_no), widened, ["model_id"], "semi"))
+        widened = join_groups(stored, bounds, bounds.columns, "anti")
+        to_bin = to_bin.unionByName(earlier_predictions(workspace, widened, batch_no))
 
     by = [*MODEL_DAY, "lo", "hi"]
-    binned = drift.histograms(lookup(to_bin, bounds, ["model_id"]), by)
-    slot = f"{HISTOGRAMS}_{batch_no % 2}"
-    workspace.overwrite(slot, drift.merge_histograms(union_all([binned, *still_valid]), by))
-    upsert_days(workspace, DRIFT, drift.between_days(workspace.read(slot)))
+    merged = drift.merge_histograms(union_all([drift.histograms(lookup(to_bin, bounds, ["model_id"]), by), *still_valid]), by)
+    workspace.replace_partitions(HISTOGRAM_SLOTS, merged.withColumn("slot", F.lit(batch_no % 2)), "slot")
+    upsert_days(workspace, DRIFT, drift.between_days(_slot(workspace, batch_no)))
+
+
+def earlier_predictions(workspace: Workspace, models: DataFrame, batch_no: int) -> DataFrame:
+    """What some models predicted in the batches before ``batch_no``, read from their buckets of the history alone.
+
+    A batch that came again was appended again, so only its last attempt counts.
+    """
+    models = materialize(models.select("model_id", _bucket().alias(_BUCKET)).distinct())
+    in_buckets = F.col(_BUCKET).isin(list(partition_sizes(models, _BUCKET)))
+    history = workspace.read(PREDICTION_HISTORY).where(in_buckets & (F.col("batch_no") < batch_no))
+    attempts = history.groupBy("batch_no").agg(F.max("attempt").alias("attempt"))
+    own = lookup(lookup(history, models, models.columns, "semi"), attempts, attempts.columns, "semi")
+    return own.select(*MODEL_DAY, PREDICTION)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("model_id"), F.lit(_N_BUCKETS))
+
+
+def _slot(workspace: Workspace, batch_no: int) -> DataFrame:
+    return workspace.read(HISTOGRAM_SLOTS).where(F.col("slot") == batch_no % 2).drop("slot")

@@ -20,6 +20,8 @@ NAN, INF = math.nan, math.inf
 
 def data_folder(name: str) -> str:
     """One of the folders of tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
@@ -80,6 +82,19 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list has the physical plan of every query that ran in it, also of those that only wrote."""
+    store, bus, plans = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus(), []
+    bus.waitUntilEmpty()
+    before = store.executionsList()
+    first = before.last().executionId() + 1 if before.nonEmpty() else 0
+    yield plans
+    bus.waitUntilEmpty()
+    executions = map(store.execution, range(first, store.executionsList().last().executionId() + 1))
+    plans.extend(execution.get().physicalPlanDescription() for execution in executions if execution.isDefined())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     """Change session settings for a block."""

@@ -20,12 +20,13 @@ from modelyard.queries import (
     training,
     training_sql,
 )
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, recorded_plans
 
 STATED_IN_SQL = {
     ingest.ingest_table: ingest_sql.LANDED_SUBSCRIBERS,
     ingest.ingest_parquet: ingest_sql.LANDED_SUBSCRIBERS,
     ingest.ingest_custom_reader: ingest_sql.REQUEST_RECORDS,
+    ingest.ingest_current_version: ingest_sql.CURRENT_VERSION_ROWS,
     splits.split_ordered: splits_sql.SPLIT_BY_SIGN_UP,
     splits.write_splits: splits_sql.SIZES_OF_REPEATED_SPLITS,
     features.features_and_label: features_sql.FEATURES_AND_LABEL,
@@ -92,9 +93,10 @@ WITH_A_PLAN_FOR_HUGE_INPUTS = [
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
 def test_query_matches_sql(spark, folder, query):
-    result = query(spark, folder)
-    assert_matches_sql(result, STATED_IN_SQL[query], folder)
-    plan = physical_plan(result)
+    with recorded_plans(spark) as plans:
+        assert_matches_sql(query(spark, folder), STATED_IN_SQL[query], folder)
+    plan = "".join(plans)
+    assert "Scan parquet" in plan
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
