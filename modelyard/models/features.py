@@ -114,7 +114,8 @@ class TabularFeatures(Stage, Estimator):
     categoryCols = param("categoryCols", "the columns to encode; None for all text")
     highValueFlags = param("highValueFlags", "the name of each flag to add, and the filled column that it judges")
     finiteOnly = param("finiteOnly", "see MedianImputer")
-    defaults = {"numericCols": None, "categoryCols": None, "highValueFlags": {}, "finiteOnly": True}
+    maxCategories = param("maxCategories", "see OneHot")
+    defaults = {"numericCols": None, "categoryCols": None, "highValueFlags": {}, "finiteOnly": True, **OneHot.defaults}
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         def chosen(setting: str, data_types: type) -> list[str]:
@@ -122,9 +123,10 @@ class TabularFeatures(Stage, Estimator):
             return by_type if self[setting] is None else list(self[setting])
 
         numbers = chosen("numericCols", T.NumericType | T.BooleanType)
+        categories = chosen("categoryCols", T.StringType)
         stages = [
             MedianImputer(inputCols=numbers, finiteOnly=self["finiteOnly"]),
-            *[OneHot(inputCol=name) for name in chosen("categoryCols", T.StringType)],
+            *[OneHot(inputCol=name, maxCategories=self["maxCategories"]) for name in categories],
         ]
         imputer, *encoders = concurrently(dataset.sparkSession, [partial(stage.fit, dataset) for stage in stages])
         flags = [
@@ -156,9 +158,9 @@ class ClassNames(Stage, Transformer):
     labelType = param("labelType", "the SQL type of the label column")
 
     @classmethod
-    def of(cls, labelled: DataFrame) -> ClassNames:
-        """The classes that occur in column ``label``."""
-        classes = [str(label) for label in distinct_values(labelled, LABEL)]
+    def of(cls, labelled: DataFrame, at_most: int = MAX_CATEGORIES) -> ClassNames:
+        """The classes that occur in column ``label``. More than ``at_most`` are an error."""
+        classes = [str(label) for label in distinct_values(labelled, LABEL, at_most)]
         return cls(classes=classes, labelType=labelled.schema[LABEL].dataType.simpleString())
 
     def numbered(self, labelled: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.param.shared import HasFitIntercept, HasInputCols
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import quoted
+from modelyard.models.features import FeatureVector
 from modelyard.models.stage import Stage, param
-from modelyard.operators.labels import LABEL, PREDICTION, PREDICTIONS
+from modelyard.operators.labels import FEATURES, LABEL, PREDICTION, PREDICTIONS
 from modelyard.operators.moments import Moments, moments
 
 # Directions with less than this share of the features' variance are rounding noise of collinear columns.
@@ -69,13 +70,18 @@ class LinearModel(Stage, Model, HasInputCols):
         return " + ".join([f"{self['intercept']!r}D", *[f"{weight!r}D * double({quoted(x)})" for weight, x in terms]])
 
 
-class Logistic(Stage, Estimator):
-    """Minimises the summed log loss plus ``penalty`` times half the sum of squared weights, to convergence."""
+class Logistic(Stage, Estimator, HasInputCols):
+    """Minimises the summed log loss plus ``penalty`` times half the sum of squared weights, to convergence.
+
+    It reads the columns ``inputCols``, or else the vector ``features``.
+    """
 
     penalty = param("penalty", "the weight of the penalty against the loss of all rows together")
-    defaults = {"penalty": 1.0}
+    defaults = {"penalty": 1.0, "inputCols": [FEATURES]}
 
-    def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        packing = [] if FEATURES in self["inputCols"] else [FeatureVector(inputCols=self["inputCols"])]
         # MLlib weighs its penalty against the mean loss, not the summed one.
         per_row = self["penalty"] / dataset.count()
-        return LogisticRegression(regParam=per_row, standardization=False, tol=1e-14, maxIter=1000).fit(dataset)
+        learner = LogisticRegression(regParam=per_row, standardization=False, tol=1e-14, maxIter=1000)
+        return PipelineModel([*packing, learner.fit(PipelineModel(packing).transform(dataset))])

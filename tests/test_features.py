@@ -160,3 +160,10 @@ def test_the_approximate_fill_value_is_one_near_median(spark, folder):
     assert result.where("known_spend != filled_spend OR isnan(known_spend)").isEmpty()
     [(fill,)] = result.where("known_spend IS NULL").select("filled_spend").distinct().collect()
     assert max((spend < fill).sum(), (spend > fill).sum()) <= 0.501 * len(spend) + 1
+
+
+def test_the_most_categories_are_a_parameter(spark):
+    rows = spark.range(3).selectExpr("string(id) AS plan")
+    assert len(TabularFeatures(maxCategories=3).fit(rows).transform(rows).columns) == 3
+    with pytest.raises(ValueError, match="more than 2"):
+        TabularFeatures(maxCategories=2).fit(rows)
