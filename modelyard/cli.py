@@ -1,4 +1,4 @@
-"""The command line: run a project, score new rows with its champion, or show one of the ready-made queries."""
+"""The command line: run a project or a step, score new rows with its champion, or show one of the ready-made queries."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from itertools import islice
 from pyspark.sql import SparkSession
 
 from modelyard.config import load_config
-from modelyard.plans.lifecycle import STEPS, predict_deployed, run_project
+from modelyard.plans.lifecycle import STEPS, predict_deployed, run_project, run_step
 from modelyard.runtime import build_session
 from modelyard.sources.readers import Source, read_source
 
@@ -35,6 +35,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--until", choices=STEPS, default=list(STEPS)[-1], help="stop after this step")
     run.set_defaults(command=_run)
 
+    step = commands.add_parser("step", help="run one step by itself on the tables that the project names")
+    step.add_argument("name", choices=STEPS)
+    step.add_argument("config", help="the project's TOML file")
+    step.add_argument("--values", type=json.loads, default={}, help="the JSON that the step before it printed")
+    step.set_defaults(command=_step)
+
     score = commands.add_parser("score", help="predict every row of a source with the project's deployed champion")
     score.add_argument("config", help="the project's TOML file")
     score.add_argument("path", help="the path or table name of the rows")
@@ -55,11 +61,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(json.dumps({"run_id": run.id, **run.values}, indent=2))
 
 
+def _step(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(json.dumps(run_step(*load_config(spark, arguments.config), arguments.name, **arguments.values)))
+
+
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     project, workspace = load_config(spark, arguments.config)
     rows = read_source(spark, Source(arguments.type, arguments.path), project.readers)
     workspace.overwrite(arguments.into, predict_deployed(project, workspace, rows))
-    print(workspace.path(arguments.into))
+    print(workspace.location(arguments.into))
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:

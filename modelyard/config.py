@@ -14,11 +14,13 @@ from pyspark.sql import SparkSession
 from modelyard.operators.metrics import STANDARD_METRICS
 from modelyard.operators.splitting import SplitSpec
 from modelyard.plans.lifecycle import Project
+from modelyard.plans.preparation import Tables
+from modelyard.runtime import is_local
 from modelyard.sources.readers import Source
 from modelyard.sources.workspace import Workspace
 from modelyard.tuning import families
 
-_SECTIONS = {"workspace", "project", "source", "split", "families", "plugins"}
+_SECTIONS = {"workspace", "project", "source", "tables", "split", "families", "plugins"}
 
 
 def load_config(spark: SparkSession, path: str | Path) -> tuple[Project, Workspace]:
@@ -36,7 +38,9 @@ def _project(config: Mapping[str, Any]) -> Project:
     settings = {**config["project"], **_plugins(**config.get("plugins", {}))}
     if "families" in config:
         settings["families"] = [_family(**entry) for entry in config["families"]]
-    return Project(source=Source(**config["source"]), split=SplitSpec(**config.get("split", {})), **settings)
+    if "source" in config:
+        settings["source"] = Source(**config["source"])
+    return Project(tables=Tables(**config.get("tables", {})), split=SplitSpec(**config.get("split", {})), **settings)
 
 
 def _plugins(readers: Mapping[str, str] | None = None, metrics: list[str] | None = None) -> dict[str, Any]:
@@ -52,4 +56,8 @@ def _family(use: str, **arguments: Any) -> families.Family:
 
 
 def _workspace(spark: SparkSession, schema: str, folder: str, table_format: str = "parquet") -> Workspace:
-    return Workspace(spark, schema, folder if urlparse(folder).scheme else str(Path(folder).absolute()), table_format)
+    if not urlparse(folder).scheme and not Path(folder).is_absolute():
+        if not is_local(spark):
+            raise ValueError(f"On a cluster the workspace needs a folder that all executors share, not {folder!r}.")
+        folder = str(Path(folder).absolute())
+    return Workspace(spark, schema, folder, table_format)

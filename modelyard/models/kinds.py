@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from modelyard.functions import payloads
 from modelyard.models.packaged import PackagedModel
@@ -70,9 +71,14 @@ class SavedModels(ModelKind):
         unrouted = requests.where(~self.is_complete()).selectExpr("*", "NULL AS verdict", "NULL AS response")
         return union_all([*self._each(requests, partial(_answered, requests)), unrouted])
 
-    def inputs(self, models: DataFrame) -> list[str]:
+    def inputs(self, models: DataFrame) -> T.StructType:
         """The raw columns that any of the models reads."""
-        return list(dict.fromkeys(name for _, model in self._load(models) for name in model.signature.inputs.names))
+        fields = {field.name: field for _, model in self._load(models) for field in model.signature.inputs}
+        return T.StructType(list(fields.values()))
+
+    def fit_rows(self, models: DataFrame, rows: DataFrame) -> bool:
+        """Whether the rows have what the saved signature of every model asks for."""
+        return not any(model.signature.problems(rows.schema) for _, model in self._load(models))
 
     def _each(self, models: DataFrame, apply: Callable[[str, PackagedModel], DataFrame]) -> list[DataFrame]:
         """Apply every model. Results are written out after every few models, so those need not stay in memory."""

@@ -21,6 +21,9 @@ TEST_SCORES = "test_scores"
 VERSIONS = "model_versions"
 DECISIONS = "promotion_decisions"
 
+# Where a champion's score comes from: the challenger's test rows, or the record of its own validation.
+RESCORED, RECORDED = "rescored", "recorded"
+
 _ORIGIN = ["model_name", "batch_id"]
 
 
@@ -100,9 +103,14 @@ def challenge(
     return record_decisions(workspace, kind.score(materialize(contenders(versions)), VERSION, test, [metric]), metric)
 
 
-def record_decisions(workspace: Workspace, scored_contenders: DataFrame, metric: Metric) -> DataFrame:
-    """Decide between contenders that have their scores, append what is new to the registry and return all of it."""
+def record_decisions(
+    workspace: Workspace, scored_contenders: DataFrame, metric: Metric, basis: str = RESCORED
+) -> DataFrame:
+    """Decide between contenders that have their scores, append what is new to the registry and return all of it.
+
+    The record also has the ``basis`` of the champion's score, which is ``none`` where there is no champion.
+    """
     decisions = materialize(decide(scored_contenders.select(*VERSION, "promoted_at", column(metric.name)), metric))
-    outcome = ["model_name", "challenger_version", "new_champion"]
-    workspace.append_unseen(DECISIONS, decisions.withColumn("decided_at", F.current_timestamp()), outcome)
+    about = {"basis": F.when(F.col("champion_version").isNull(), "none").otherwise(basis), "decided_at": F.now()}
+    workspace.append_unseen(DECISIONS, decisions.withColumns(about), ["model_name", "challenger_version", "new_champion"])
     return decisions

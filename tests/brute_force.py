@@ -32,14 +32,14 @@ def ridge(
     return lambda rows: design(rows) @ weights
 
 
-def logistic(train: pd.DataFrame) -> Callable[[pd.DataFrame], np.ndarray]:
+def logistic(train: pd.DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> Callable[[pd.DataFrame], np.ndarray]:
     """Newton's method on the summed log loss of churn plus half the squared weights."""
 
     def design(rows: pd.DataFrame) -> np.ndarray:
-        return np.column_stack([filled(rows, train, NUMERIC_FEATURES), np.ones(len(rows))])
+        return np.column_stack([filled(rows, train, features), np.ones(len(rows))])
 
     known = train[train.churned.isin([0, 1])]
-    x, penalty = design(known), np.diag([1.0] * len(NUMERIC_FEATURES) + [0.0])
+    x, penalty = design(known), np.diag([1.0] * len(features) + [0.0])
     weights = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))

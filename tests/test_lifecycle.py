@@ -5,14 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from modelyard import cli
+from modelyard import cli, config
 from modelyard.config import load_config
 from modelyard.plans import deployment, monitoring, registry, serving, training
-from modelyard.plans.lifecycle import RUN_STEPS, STEPS, BelowThreshold, run_project
+from modelyard.plans.lifecycle import RUN_STEPS, STEPS, BelowThreshold, run_project, run_step
 from modelyard.queries import lifecycle
 from modelyard.queries.tables import NUMERIC_FEATURES
 from modelyard.tuning import families
-from tests.brute_force import errors, ridge, split_by_account
+from tests.brute_force import errors, logistic, ridge, split_by_account
 from tests.support import assert_rows, data_folder, table
 
 EXAMPLE = Path(__file__).parent.parent / "examples" / "subscriber_value.toml"
@@ -38,6 +38,71 @@ def test_only_a_better_model_replaces_the_champion(spark, small_folder):
     assert_rows(lifecycle.full_run_retrain(spark, small_folder), expected)
 
 
+def test_a_classifier_is_promoted_by_higher_accuracy(spark, small_folder):
+    train, val, test = split_by_account(table(small_folder, "subscribers"))
+
+    def accuracy(n_features, rows):
+        known = rows[rows.churned.isin([0, 1])]
+        return float(((logistic(train, lifecycle.CHURN_FEATURES[:n_features])(known) > 0.5) == known.churned).mean())
+
+    expected, best, served = [], None, None
+    for version, counts in enumerate([(1, 2), (3, 4), (1, 3)], 1):
+        n = max(counts, key=lambda n: accuracy(n, val))
+        promoted = best is None or accuracy(n, test) > best
+        served = version if promoted else served
+        expected.append((version, n, accuracy(n, val), accuracy(n, test), best, promoted, served))
+        best = accuracy(n, test) if promoted else best
+    assert_rows(lifecycle.full_run_classifier(spark, small_folder), expected)
+
+
+def test_a_champion_that_cannot_be_scored_defends_with_its_recorded_score(spark, small_folder):
+    train, val, test = split_by_account(table(small_folder, "subscribers"))
+    expected, champion = [], None
+    for version, lost in enumerate([{"monthly_spend"}, {"tenure_months"}, {"monthly_spend", "tenure_months"}, set()], 1):
+        scores = [errors(ridge(train, sorted(set(NUMERIC_FEATURES) - lost)), rows)["rmse"] for rows in (val, test)]
+        basis = "none" if champion is None else "rescored" if lost <= champion["lost"] else "recorded"
+        rival = champion and champion[basis]
+        if promoted := rival is None or scores[1] < rival:
+            champion = {"version": version, "lost": lost, "recorded": scores[0], "rescored": scores[1]}
+        expected.append((version, *scores, rival, basis, promoted, champion["version"]))
+    assert {row[4] for row in expected} == {"none", "recorded", "rescored"}
+    assert_rows(lifecycle.full_run_schema_change(spark, small_folder), expected)
+
+
+def test_single_steps_deploy_two_models_side_by_side(spark, small_folder):
+    ready = [table(small_folder, f"{name}_set") for name in ("train", "val", "test")]
+    expected = []
+    for name, splits in {"ready": ready, "fresh": split_by_account(table(small_folder, "subscribers"))}.items():
+        sizes = [int(rows.target.map(math.isfinite).sum()) for rows in splits]
+        scores = [errors(ridge(splits[0]), rows)["rmse"] for rows in splits[1:]]
+        expected.append((f"demo.{name}.value_model", *sizes, *scores, 1, f"demo-{name}-value_model-endpoint"))
+    assert_rows(lifecycle.run_steps_on_named_tables(spark, small_folder), expected)
+
+
+def test_the_command_line_runs_steps_on_catalog_tables(spark, workspace, small_folder, tmp_path, capsys):
+    workspace.link("rows", f"{small_folder}/train_set.parquet")
+    tables = "\n".join(f'{name} = "{workspace.schema}.rows"' for name in ("train", "val", "test"))
+    path = tmp_path / "project.toml"
+    path.write_text(f"""
+        workspace = {{ schema = "{workspace.schema}_steps", folder = "{tmp_path}/workspace" }}
+        project = {{ model_name = "m", features = ["tenure_months"] }}
+        families = [{{ use = "least_squares" }}]
+        [tables]
+        {tables}
+    """)
+    with pytest.raises(ValueError, match="batch_id"):
+        run_step(*load_config(spark, path), "evaluate")
+    cli.main(["step", "train", str(path)])
+    cli.main(["step", "evaluate", str(path), "--values", capsys.readouterr().out])
+    assert json.loads(capsys.readouterr().out)["version"] == 1
+
+
+def test_a_relative_workspace_is_refused_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(config, "is_local", lambda spark: False)
+    with pytest.raises(ValueError, match="all executors share"):
+        load_config(spark, EXAMPLE)
+
+
 def test_a_run_that_stops_after_the_work_of_every_step_does_nothing_twice(workspace, small_folder):
     project, calls = lifecycle.linear_project(small_folder, NUMERIC_FEATURES), []
 
@@ -84,17 +149,17 @@ def test_a_model_that_misses_the_threshold_is_not_registered(workspace, small_fo
 
 
 def test_the_command_line_runs_the_example_in_parts_and_scores_with_it(spark, small_folder, tmp_path, capsys):
-    def config(schema):
+    def project_file(schema):
         text = EXAMPLE.read_text().replace("n_trials = 10", "n_trials = 1").replace("data/", f"{small_folder}/")
         text = text.replace("workspaces/", f"{tmp_path}/").replace('"subscriber_value"', f'"{schema}"')
         (tmp_path / "project.toml").write_text(text)
         return str(tmp_path / "project.toml")
 
-    cli.main(["run", config("first_session"), "--until", "train"])
+    cli.main(["run", project_file("first_session"), "--until", "train"])
     run_id = json.loads(capsys.readouterr().out)["run_id"]
-    cli.main(["run", config("second_session"), "--run-id", run_id])
+    cli.main(["run", project_file("second_session"), "--run-id", run_id])
     assert json.loads(capsys.readouterr().out)["served_version"] == 1
-    cli.main(["score", config("third_session"), f"{small_folder}/test_set.parquet"])
+    cli.main(["score", project_file("third_session"), f"{small_folder}/test_set.parquet"])
     scored = spark.read.parquet(capsys.readouterr().out.strip()).collect()
     assert len(scored) == len(table(small_folder, "test_set"))
     assert all(row.version == 1 and math.isfinite(row.prediction) for row in scored)
