@@ -50,6 +50,7 @@ def for_each_model(rows: DataFrame, models: DataFrame) -> DataFrame:
     Models that are measured to be few travel to the rows as one array, so the rows are read once and not
     shuffled. More models than that meet the rows in a salted shuffle.
     """
+    models = materialize(models)
     if fits_broadcast(models):
         packed = models.agg(F.collect_list(F.struct(*map(column, models.columns)))).scalar()
         return rows.withColumn("_models", packed).select("*", F.inline("_models")).drop("_models")

@@ -35,12 +35,12 @@ def labelled(rows: DataFrame, label: str, features: Sequence[str] | None = None)
 
 
 def describe_labels(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Per candidate label, from one scan: its kind, its task type, and how many rows have and lack a valid value.
+    """Per candidate label, without a shuffle: its kind, its task type, and how many rows have and lack a valid value.
 
     Numbers with a fraction anywhere are ``continuous`` and call for regression. Whole numbers, text and booleans are
     ``binary`` up to two values and ``multiclass`` beyond, and call for classification. Other types are ``unknown``.
     """
-    described = rows.agg(F.array(*[_description(rows.schema[name]) for name in labels]).alias("labels"))
+    described = rows.agg(F.array(*[_description(rows, rows.schema[name]) for name in labels]).alias("labels"))
     kind = F.col("label_kind")
     task = F.when(kind == "continuous", REGRESSION).when(kind != "unknown", CLASSIFICATION)
     return described.select(F.inline("labels")).select(
@@ -53,12 +53,14 @@ def describe_labels(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def _description(field: T.StructField) -> Column:
+def _description(rows: DataFrame, field: T.StructField) -> Column:
     value, valid = column(field.name), is_usable(field)
     if isinstance(field.dataType, T.NumericType | T.StringType | T.BooleanType):
         fractional = valid & (value % 1 != 0) if isinstance(field.dataType, T.FractionalType) else F.lit(False)
-        n_classes = F.count_distinct(F.when(valid & ~fractional, value))
-        kind = F.when(F.bool_or(fractional), "continuous").when(n_classes <= 2, "binary").otherwise("multiclass")
+        # There are more than two classes exactly if some value lies between the least and the greatest.
+        ends = rows.where(valid).agg(F.array(F.min(value), F.max(value))).scalar()
+        has_third = F.bool_or(valid & (value > ends[0]) & (value < ends[1]))
+        kind = F.when(F.bool_or(fractional), "continuous").when(has_third, "multiclass").otherwise("binary")
     else:
         kind = F.lit("unknown")
     return F.struct(

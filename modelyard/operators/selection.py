@@ -1,7 +1,7 @@
 """Find the winners in a history of tuning trials.
 
 A batch is one training job, and a study is one model family within a batch. Winners are picked with ``min_by``,
-which keeps one row per group on the map side, so no group is ever sorted or held whole.
+which leaves one row per group before the shuffle, so no group is ever gathered in one task.
 """
 
 from __future__ import annotations

@@ -39,8 +39,8 @@ def pack_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_request_signature(spark: SparkSession, folder: str) -> DataFrame:
     """For each waiting request, whether the models can serve it and, if not, why."""
-    distinct = load(spark, folder, "scoring_requests").select("request_id", "request").distinct()
-    return requests.check_requests(distinct, scorecards.INPUTS).drop("request", "records")
+    waiting = load(spark, folder, "scoring_requests").select("request_id", "request")
+    return requests.check_requests(waiting, scorecards.INPUTS).drop("request", "records").distinct()
 
 
 def score_champion(spark: SparkSession, folder: str) -> DataFrame:
