@@ -1,4 +1,4 @@
-"""The command line: run a project or a step, score new rows with its champion, or show one of the ready-made queries."""
+"""The command line: run a project or a step, score new rows with its champion, or show a ready-made query."""
 
 from __future__ import annotations
 

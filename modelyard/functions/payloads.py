@@ -31,7 +31,8 @@ def _member_sql(body: str, path: str, data_type: str) -> str:
     seal = f"xxhash64({quoted(body)})"
     pair = f"try_parse_json(concat('[', {quoted(body)}, ',', {seal}, ']'))"
     is_whole = f"try_variant_get(pair, '$[1]', 'bigint') = {seal}"
-    return f"transform(array({pair}), pair -> if({is_whole}, try_variant_get(pair, '$[0]{path}', '{data_type}'), NULL))[0]"
+    member = f"try_variant_get(pair, '$[0]{path}', '{data_type}')"
+    return f"transform(array({pair}), pair -> if({is_whole}, {member}, NULL))[0]"
 
 
 def _finite_number_sql(text: str) -> str:

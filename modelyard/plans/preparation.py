@@ -22,7 +22,7 @@ TRANSFORMED_SUFFIX = "_transformed"
 
 @dataclass(frozen=True)
 class Tables:
-    """What a project's data tables are called. A name with a dot is a catalog table outside the workspace, only read."""
+    """What a project's data tables are called. A name with a dot is a catalog table elsewhere, and is only read."""
 
     ingested: str = INGESTED
     train: str = "train"
@@ -77,7 +77,8 @@ def write_transformed(
         "transformer": name or type(transformer).__name__,
         "transformed_at": datetime.now(UTC).isoformat(),
     }
-    return _replace_splits(workspace, transformed, {part: part + TRANSFORMED_SUFFIX for part in SPLIT_NAMES}, properties)
+    tables = {part: part + TRANSFORMED_SUFFIX for part in SPLIT_NAMES}
+    return _replace_splits(workspace, transformed, tables, properties)
 
 
 def _replace_splits(

@@ -112,5 +112,6 @@ def record_decisions(
     """
     decisions = materialize(decide(scored_contenders.select(*VERSION, "promoted_at", column(metric.name)), metric))
     about = {"basis": F.when(F.col("champion_version").isNull(), "none").otherwise(basis), "decided_at": F.now()}
-    workspace.append_unseen(DECISIONS, decisions.withColumns(about), ["model_name", "challenger_version", "new_champion"])
+    outcome = ["model_name", "challenger_version", "new_champion"]
+    workspace.append_unseen(DECISIONS, decisions.withColumns(about), outcome)
     return decisions

@@ -17,7 +17,15 @@ from pyspark.sql import types as T
 
 from modelyard.functions.columns import column, quoted, sql_text
 from modelyard.operators.joins import join_groups
-from modelyard.runtime import BROADCAST_BYTES, TASK_ROWS, concurrently, limit, literal_frame, materialize, scratch_folder
+from modelyard.runtime import (
+    BROADCAST_BYTES,
+    TASK_ROWS,
+    concurrently,
+    limit,
+    literal_frame,
+    materialize,
+    scratch_folder,
+)
 
 SHARD = "_shard"
 
@@ -104,7 +112,8 @@ class Workspace:
         concurrently(self.spark, writes)
         about = {"committed_ns": time.time_ns(), "load": load, "properties": properties}
         commits = [about | {"name": name, "schema": rows and rows.schema.json()} for name, rows in tables.items()]
-        literal_frame(self.spark, commits, _COMMIT_SCHEMA).write.save(self.path(_COMMITS), "parquet", "append", **_own_staging())
+        record = literal_frame(self.spark, commits, _COMMIT_SCHEMA)
+        record.write.save(self.path(_COMMITS), "parquet", "append", **_own_staging())
         for commit in commits:
             self._point_at(commit)
 
@@ -133,7 +142,7 @@ class Workspace:
         cluster_by: str,
         complete: Callable[[DataFrame], DataFrame] = lambda fresh: fresh,
     ) -> list:
-        """Add one row per ``key`` that a large table does not hold yet, as ``complete`` makes it; return the partitions.
+        """Add one row per ``key`` that a large table lacks, as ``complete`` makes it, and return the rows' partitions.
 
         The key is never null, and determines the row's partition and its ``cluster_by``, such as a time. So only the
         partitions of ``rows`` are listed, and of their files only those are read that overlap in ``cluster_by``.

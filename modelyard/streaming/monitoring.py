@@ -71,7 +71,8 @@ def keep_usage(
             F.lit(batch_no).cast("long").alias("batch_no"),
             inference_log.request_day(),
         )
-        days = F.col(_DAY).isin(workspace.append_first_deliveries(COUNTED_REQUESTS, stash(facts), "digest", _DAY, "request_time"))
+        touched = workspace.append_first_deliveries(COUNTED_REQUESTS, stash(facts), "digest", _DAY, "request_time")
+        days = F.col(_DAY).isin(touched)
         own = workspace.read(COUNTED_REQUESTS).where(days & (F.col("batch_no") == batch_no))
         parts = inference_log.sum_usage(with_served_model(own, served_entities, "left"), _ENDPOINT_DAY)
         sums = [F.sum(name).alias(name) for name in parts.columns if name not in _ENDPOINT_DAY]
@@ -115,7 +116,8 @@ def add_to_drift(workspace: Workspace, predictions: DataFrame, batch_no: int) ->
         to_bin = to_bin.unionByName(earlier_predictions(workspace, widened, batch_no))
 
     by = [*MODEL_DAY, "lo", "hi"]
-    merged = drift.merge_histograms(union_all([drift.histograms(lookup(to_bin, bounds, ["model_id"]), by), *still_valid]), by)
+    binned = drift.histograms(lookup(to_bin, bounds, ["model_id"]), by)
+    merged = drift.merge_histograms(union_all([binned, *still_valid]), by)
     workspace.replace_partitions(HISTOGRAM_SLOTS, merged.withColumn("slot", F.lit(batch_no % 2)), "slot")
     upsert_days(workspace, DRIFT, drift.between_days(_slot(workspace, batch_no)))
 

@@ -58,7 +58,8 @@ def test_a_classifier_is_promoted_by_higher_accuracy(spark, small_folder):
 def test_a_champion_that_cannot_be_scored_defends_with_its_recorded_score(spark, small_folder):
     train, val, test = split_by_account(table(small_folder, "subscribers"))
     expected, champion = [], None
-    for version, lost in enumerate([{"monthly_spend"}, {"tenure_months"}, {"monthly_spend", "tenure_months"}, set()], 1):
+    losses = [{"monthly_spend"}, {"tenure_months"}, {"monthly_spend", "tenure_months"}, set()]
+    for version, lost in enumerate(losses, 1):
         scores = [errors(ridge(train, sorted(set(NUMERIC_FEATURES) - lost)), rows)["rmse"] for rows in (val, test)]
         basis = "none" if champion is None else "rescored" if lost <= champion["lost"] else "recorded"
         rival = champion and champion[basis]

@@ -52,7 +52,8 @@ def test_each_tuned_trial_scores_as_its_own_parameters_say(spark, folder, train,
 def test_conditional_trials_have_only_the_parameters_that_they_drew(spark, folder, train, val):
     trials = sorted(training.tune_conditional(spark, folder).collect())
     assert [trial.trial_number for trial in trials] == list(range(20))
-    assert {(trial.kind, trial.alpha is None, trial.n_params) for trial in trials} == {("plain", True, 3), ("ridge", False, 4)}
+    shapes = {(trial.kind, trial.alpha is None, trial.n_params) for trial in trials}
+    assert shapes == {("plain", True, 3), ("ridge", False, 4)}
     assert len({(trial.first_feature, trial.last_feature) for trial in trials}) >= 3
     for trial in trials:
         assert 1 <= trial.first_feature <= trial.last_feature <= 4
@@ -70,7 +71,8 @@ def test_a_users_transformer_is_saved_inside_the_model(spark, folder, train, val
         fill = rows.plan_type.map(spend(train).groupby(train.plan_type).median()).fillna(spend(train).median())
         return rows.assign(plan_share=share, filled_spend=spend(rows).fillna(fill))
 
-    rows = with_features(pd.concat([val.assign(split="val"), table(folder, "test_set").assign(split="test")], ignore_index=True))
+    held_out = [val.assign(split="val"), table(folder, "test_set").assign(split="test")]
+    rows = with_features(pd.concat(held_out, ignore_index=True))
     rows["prediction"] = ridge(with_features(train), ["plan_share", "filled_spend"])(rows)
     result = training.train_custom_transformer(spark, folder)
     assert_rows(result, rows[result.columns].itertuples(index=False))

@@ -82,8 +82,9 @@ def test_tables_are_replaced_together_or_not_at_all(spark, workspace, monkeypatc
         return [of.read(name).count() for name in "ab"]
 
     workspace.replace({"a": spark.range(1), "b": spark.range(2)})
+    failing = spark.range(50).selectExpr("if(id < 49, id, raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
-        workspace.replace({"a": spark.range(5), "b": spark.range(50).selectExpr("if(id < 49, id, raise_error('lost')) id")})
+        workspace.replace({"a": spark.range(5), "b": failing})
     assert counts(workspace) == counts(Workspace(spark, f"{workspace.schema}_later", workspace.folder)) == [1, 2]
 
     # A session that is killed between the commit and the catalog leaves it to the next one to catch up.
@@ -126,7 +127,7 @@ def test_appending_unseen_rows_twice_adds_nothing(spark, workspace):
 def test_only_the_first_delivery_of_a_key_is_new(spark, workspace):
     for ids, stored in [([], 0), ([1, 1, 2], 2), ([2, 3, 3, 4], 4), ([], 4)]:
         rows = spark.createDataFrame([(n, -n, n % 3) for n in ids], "id int, time int, part int")
-        assert sorted(workspace.append_first_deliveries("t", rows, "id", "part", "time")) == sorted({n % 3 for n in ids})
+        assert set(workspace.append_first_deliveries("t", rows, "id", "part", "time")) == {n % 3 for n in ids}
         assert sorted(row.id for row in workspace.read("t").collect()) == list(range(1, stored + 1))
 
 
