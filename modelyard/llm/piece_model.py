@@ -64,10 +64,14 @@ class PieceModel:
         ids = as_lists(offsets, np.fromiter(chain.from_iterable(pieces), np.int32, offsets[-1])).take(words.indices)
         return as_lists(ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)], ids.values)
 
-    def segment_between(self, text: str, entry: State, exit: State) -> np.ndarray:
-        """The ids from one state up to the next. Unknown characters on both sides of the exit are one id, the next's."""
-        ids, following = (part.values.to_numpy() for part in self.segment([text[entry[0] : exit[0]], text[slice(*exit)]]))
-        return ids[:-1] if list(ids[-1:]) == list(following) == [self._library.unk_id()] else ids
+    def segment_between(self, stretches: Sequence[tuple[str, State, State]]) -> pa.ListArray:
+        """The ids of texts from one state up to another. Unknown characters across the exit are one id, the next's."""
+        bodies = self.segment([text[entry[0] : exit[0]] for text, entry, exit in stretches])
+        following = self.segment([text[slice(*exit)] for text, _, exit in stretches]).to_pylist()
+        lists = [body.values.to_numpy() for body in bodies]
+        unknown = [self._library.unk_id()]
+        lists = [ids[:-1] if list(ids[-1:]) == head == unknown else ids for ids, head in zip(lists, following, strict=True)]
+        return pa.array(lists, pa.list_(pa.int32()))
 
     def states(self, text: str, cut: int) -> list[State]:
         """The pieces that may cover the character at ``cut``. Either end of the text has one state, which is empty."""

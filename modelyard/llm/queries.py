@@ -48,10 +48,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def verified_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``token_ids`` and ``round_trip``. The model is by default that in ``TOKENIZER_DIR``."""
     model = sentence_pieces.load_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-    round_trip = F.xxhash64(sentence_pieces.decoded("token_ids", model)) == F.col("checksum")
-    n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
-    encoded = sentence_pieces.encode(docs, model)
-    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids", round_trip.alias("round_trip"))
+    n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens")
+    return sentence_pieces.encode(docs, model, verify=True).select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,17 +14,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.arrays import as_lists, offsets_of, slices_within
+from modelyard.llm.arrays import slices_within
 from modelyard.llm.frames import settle
 from modelyard.llm.max_plus import best_states
 from modelyard.llm.piece_model import PieceModel
 from modelyard.llm.texts import blocks
 
 _SOURCE = "source struct<doc_id: long, checksum: long>"
-_SEGMENTED_BYTES = 6 * 2**20
+_SEGMENTED_BYTES = 4 * 2**20
 _DECODED_IDS = 1_000_000
 
 
@@ -33,8 +34,8 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(Path(path).read_bytes())
 
 
-def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 16_384) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``checksum``, the ``xxhash64`` of its text, to verify a decoding by.
+def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 16_384, verify: bool = False) -> DataFrame:
+    """Each row's ``doc_id`` and ``token_ids``, and with ``verify`` also ``round_trip``: whether they decode to its text.
 
     The ids are those that the SentencePiece library gives the whole text, without marks for its beginning and end.
     Only where segmentations of a unigram model tie may another equally good one be chosen.
@@ -48,9 +49,11 @@ def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 16_384) -> Dat
     source = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("checksum"))
     rows = docs.select(source.alias("source"), text.alias("text"))
     is_giant = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_chars
-    whole = rows.where(~is_giant).mapInArrow(partial(_encode_whole, model), f"{_SOURCE}, token_ids array<int>")
-    encoded = whole.unionByName(_encode_in_chunks(rows.where(is_giant), model, chunk_chars))
-    return encoded.select("source.doc_id", "token_ids", "source.checksum")
+    columns = f"{_SOURCE}, token_ids array<int>, round_trip boolean"
+    whole = rows.where(~is_giant).mapInArrow(partial(_encode_whole, model, verify), columns)
+    round_trip = F.xxhash64(decoded("token_ids", model)) == F.col("source.checksum")
+    giants = _encode_in_chunks(rows.where(is_giant), model, chunk_chars).withColumn("round_trip", round_trip)
+    return whole.unionByName(giants).select("source.doc_id", "token_ids", *(["round_trip"] if verify else []))
 
 
 def decoded(token_ids: Column | str, model: PieceModel) -> Column:
@@ -98,12 +101,13 @@ def _in_order(name: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("chunk_no", name)))[name]
 
 
-def _encode_whole(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_whole(model: PieceModel, verify: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in blocks(batch["text"], _SEGMENTED_BYTES):
             ids = model.segment(model.normalise(texts))
+            same = pc.equal(model.decode(ids).cast(pa.binary()), texts.to_arrow()) if verify else pa.nulls(len(ids), pa.bool_())
             ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=batch["text"][rows].is_null())
-            yield pa.record_batch({"source": batch["source"][rows], "token_ids": ids})
+            yield pa.record_batch({"source": batch["source"][rows], "token_ids": ids, "round_trip": same})
 
 
 def _cut(model: PieceModel, chunk_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,11 +127,11 @@ def _cut(model: PieceModel, chunk_chars: int, batches: Iterable[pa.RecordBatch])
 
 def _backtrace(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, _ in blocks(batch["text"]):
-            ids = []
+        for rows, _ in blocks(batch["text"], _SEGMENTED_BYTES):
+            stretches = []
             for chunk in batch[rows].select(["text", "start", "end", "states"]).to_pylist():
                 entry = model.states(chunk["text"], chunk["start"])[chunk["states"]["entry"]]
                 exit = model.states(chunk["text"], chunk["end"])[chunk["states"]["exit"]]
-                ids.append(model.segment_between(chunk["text"], entry, exit))
-            lists = as_lists(offsets_of(list(map(len, ids))), np.concatenate(ids))
-            yield batch[rows].select(["source", "chunk_no", "copies"]).append_column("ids", lists)
+                stretches.append((chunk["text"], entry, exit))
+            ids = model.segment_between(stretches)
+            yield batch[rows].select(["source", "chunk_no", "copies"]).append_column("ids", ids)

@@ -88,3 +88,8 @@ def test_the_scan_finds_the_best_path(length):
 def test_the_product_is_associative():
     a, b, c = np.random.default_rng(0).normal(size=(3, 4, 4))
     assert np.allclose(product(product(a, b), c), product(a, product(b, c)))
+
+
+def test_a_text_that_does_not_come_back_is_reported(spark, model):
+    docs = documents(spark, [(1, "a▁b"), (2, "a▁b" * 50), (3, "a b" * 50)])
+    assert_rows(encode(docs, model, 32, verify=True).drop("token_ids"), [(1, False), (2, False), (3, True)])
