@@ -35,7 +35,7 @@ _RUNS = "origin struct<owner: long, variant: long, start: long>, lead long, byte
 _RUNS_PER_SORT = 1000
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 400, bucket_runs: int = 4000) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, bucket_runs: int = 800) -> DataFrame:
     """Cut out each byte that lies in a string of ``length`` bytes which also starts anywhere else.
 
     Texts are taken as UTF-8. All occurrences go, including overlapping ones and those in the same document; none
