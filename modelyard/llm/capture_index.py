@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from modelyard.llm.frames import settle
 from modelyard.llm.loser_tree import merge_runs
 
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?(?::(?:80|443)|(:\d+))?(/[^?#]*?)?/?(?:\?([^#]*))?(?:#.*)?\z"
+# The groups are the host, a port other than the default, the path and the query.
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?"
+    r"(?::(?:80|443)|(:\d+))?(/[^?#]*?)?/?(?:\?([^#]*))?(?:#.*)?\z"
+)
 
 
 def url_key(url: Column) -> Column:

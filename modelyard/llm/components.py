@@ -46,7 +46,8 @@ def connected_components(links: DataFrame, task_links: int = 500_000) -> DataFra
         if _are_stars(links):
             return links.withColumnRenamed("parent", "root")
         lowest = settle(links.groupBy("node").agg(F.min("parent")).toDF("parent", "above"))
-        links = join_by_group(links, lowest, "parent", "left").select("node", F.coalesce("above", "parent").alias("parent"))
+        jumped = join_by_group(links, lowest, "parent", "left")
+        links = jumped.select("node", F.coalesce("above", "parent").alias("parent"))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -12,24 +12,33 @@ TEXT = "#text"
 
 # HTML elements by their part in a page.
 _BLOCKS = frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr "
-    "ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th "
+    "thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_TEXT = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_NOT_TEXT = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _FRAME = frozenset("body head html".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag closes, besides a paragraph.
-_CLOSES = {"dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_CLOSES = {
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "li": {"li"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role that mark menus, headers, footers, sidebars, notices, adverts, forms and comments.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disqus footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply respond search share sidebar social sponsor sponsored subscribe "
-    "toolbar widget".split()
+    "contentinfo cookie cookies dialog disqus footer header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related replies reply respond search share sidebar social sponsor sponsored "
+    "subscribe toolbar widget".split()
 )
 # Words that make such a name describe the article or a layout instead, as in "entry-header" or "has-sidebar".
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -93,7 +102,7 @@ class _TreeBuilder(HTMLParser):
         _, block, depth, is_hidden, is_link, in_article = self._open[-1]
         named = {name: value or "" for name, value in attrs}
         is_furniture = _is_furniture(tag, named, in_article)
-        is_hidden = is_hidden or tag in _NOT_TEXT or "hidden" in named or bool(_INVISIBLE.search(named.get("style", "")))
+        is_hidden |= tag in _NOT_TEXT or "hidden" in named or bool(_INVISIBLE.search(named.get("style", "")))
         if tag in _BLOCKS and not is_hidden and depth < _MAX_DEPTH:
             name = "".join(_NAME_WORD.findall((named.get("class") or named.get("id", "")).partition(" ")[0]))
             block.children.append(Node(tag, f"{tag}.{name}", is_furniture=is_furniture))
@@ -122,7 +131,8 @@ class _TreeBuilder(HTMLParser):
 
     def end_text(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self._open[-1].block.children.append(Node(TEXT, TEXT, text=text, linked_chars=min(self._linked_chars, len(text))))
+            leaf = Node(TEXT, TEXT, text=text, linked_chars=min(self._linked_chars, len(text)))
+            self._open[-1].block.children.append(leaf)
         self._text, self._linked_chars = [], 0
 
 

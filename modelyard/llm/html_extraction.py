@@ -2,7 +2,7 @@
 
 A few pages of each host are aligned to learn its template; see :mod:`modelyard.llm.wrappers`. Every page is then
 aligned with that wrapper, and loses the nodes that are constant. Adverts, comments and some menus vary too, so of the
-varying slots only those are kept that lie in the page's main block and are neither marked as furniture nor mostly links.
+varying slots only those are kept that lie in the page's main block and are neither furniture nor mostly links.
 """
 
 from __future__ import annotations
@@ -141,7 +141,7 @@ class _Content:
         return next((" ".join(heading.texts()) for heading in headings), None)
 
     def main_block(self) -> _Content:
-        """Descend while one part is the article: by its markup, or as most of the text with no heading or prose beside."""
+        """Descend while one part is the article: by its markup, or as most of the text with no prose beside it."""
         if self.node.tag == "article":
             return self
         marked = [part for part in self.parts if any(part.find(_LANDMARKS))]
@@ -168,7 +168,7 @@ def _content(node: Node, template: Collection[Node], frames: Collection[Node]) -
 
 
 def _frames(page: Node) -> set[Node]:
-    """The elements around a top heading or an article. Some sites wrap a whole page in a form, or in a "sidebar-layout"."""
+    """The elements around a top heading or an article, for sites that wrap a page in a form or a "sidebar-layout"."""
     around = {node for child in page.children for node in _frames(child)}
     is_frame = around or page.tag in ("h1", *_LANDMARKS)
     return around | {page} if is_frame and page.tag not in ("header", "nav", "aside", "footer") else set()

@@ -33,14 +33,15 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMP
     columns are ignored, and no rows give no rows.
     """
     rows = addressed(docs.select("doc_id", "text"))
-    words = F.regexp_extract_all(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), F.lit(PLAIN_WORD), 0)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.regexp_extract_all(lowered, F.lit(PLAIN_WORD), 0)
     spans = _verified(_bands(_votes(rows.select(*ADDRESS, words.alias("words")), _template_grams(templates, k))))
     found = spans.groupBy(*ADDRESS).agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
     # Counting needs no lower case, only that A to Z belong to words.
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")).cast("long")
     counted = rows.select(*ADDRESS, "others.doc_id", n_words.alias("n_words"))
-    return counted.join(found, ADDRESS, "left").select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
+    return counted.join(found, ADDRESS, "left").withColumn("spans", F.coalesce("spans", F.array())).drop(*ADDRESS)
 
 
 def _template_grams(templates: Sequence[Template], k: int) -> list[dict]:
@@ -77,12 +78,14 @@ def _votes(texts: DataFrame, grams: list[dict]) -> DataFrame:
 
 def _bands(votes: DataFrame) -> DataFrame:
     """The sorted ``votes`` of each band: diagonals no further apart than the words that a template lets differ."""
-    diagonals = votes.repartition(*ADDRESS).groupBy(*ADDRESS, "template", "diagonal").agg(F.collect_set("vote").alias("votes"))
+    by_diagonal = votes.repartition(*ADDRESS).groupBy(*ADDRESS, "template", "diagonal")
+    diagonals = by_diagonal.agg(F.collect_set("vote").alias("votes"))
     ascending = Window.partitionBy(*ADDRESS, "template").orderBy("diagonal")
     slack = (1 - F.col("template.agreement")) * F.col("template.size")
     opens = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(ascending) > slack, F.lit(True))
     banded = diagonals.withColumn("opens", opens).withColumn("band", F.count_if("opens").over(ascending))
-    return banded.groupBy(*ADDRESS, "template", "band").agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+    merged = F.sort_array(F.flatten(F.collect_list("votes")))
+    return banded.groupBy(*ADDRESS, "template", "band").agg(merged.alias("votes"))
 
 
 def _verified(bands: DataFrame) -> DataFrame:

@@ -106,8 +106,8 @@ def _calibrate(index: DataFrame, tree: KMeansTree, probes: pa.Table, k: int, tar
     def exact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             probe, rows, scores = _top_pairs(probes, batch, k)
-            found = batch.select(["vec_id", "leaf"]).take(rows)
-            yield pa.record_batch({"query_id": probe, "vec_id": found["vec_id"], "score": scores, "leaf": found["leaf"]})
+            ids, leaves = batch["vec_id"].take(rows), batch["leaf"].take(rows)
+            yield pa.record_batch({"query_id": probe, "vec_id": ids, "score": scores, "leaf": leaves})
 
     truth = _best(index.mapInArrow(exact, f"{_PAIRS}, leaf int"), k).groupBy("query_id").agg(F.collect_list("leaf"))
     points, needed = _unit(_matrix(probes["vector"])), []
@@ -146,7 +146,8 @@ def _search(index: DataFrame, visits: DataFrame, k: int, cell_rows: int) -> Data
 
     def compare(asking: pa.Table, indexed: pa.Table) -> pa.Table:
         query, rows, scores = _top_pairs(asking, indexed, k)
-        return pa.table({"query_id": asking["vec_id"].take(query), "vec_id": indexed["vec_id"].take(rows), "score": scores})
+        query_ids, ids = asking["vec_id"].take(query), indexed["vec_id"].take(rows)
+        return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
 
     cell = ["leaf", "across", "down"]
     both = cells(visits, "down", "across").groupBy(*cell).cogroup(cells(index, "across", "down").groupBy(*cell))

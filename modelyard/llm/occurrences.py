@@ -87,7 +87,8 @@ class Corpus:
     def _dealt(self, packs: DataFrame) -> DataFrame:
         """The packs of each bucket together. Buckets are few and large, so they are dealt in turn and not by hash."""
         n_tasks = min(self.n_buckets, int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        return packs.repartitionById(n_tasks, F.pmod("bucket", F.lit(n_tasks)).cast("int")).sortWithinPartitions("bucket")
+        task = F.pmod("bucket", F.lit(n_tasks)).cast("int")
+        return packs.repartitionById(n_tasks, task).sortWithinPartitions("bucket")
 
 
 def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ _TOLERANCE = 1e-4
 
 @dataclass(frozen=True)
 class Examples:
-    """Example ``rows[i]`` has ``values[i]`` for feature ``features[i]``. ``grades`` has each example's grade, from 0."""
+    """Example ``rows[i]`` has ``values[i]`` for feature ``features[i]``. Each example has one of ``grades``, from 0."""
 
     rows: np.ndarray
     features: np.ndarray
@@ -39,7 +39,7 @@ def log_loss(examples: Examples, weights: np.ndarray, thresholds: np.ndarray) ->
     gap = -np.expm1(lower - upper)
     loss = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(gap))
     by_lower, by_upper = sigmoid(lower) + (1 - gap) / gap, -sigmoid(-upper) - (1 - gap) / gap
-    by_edge = np.bincount(examples.grades, by_lower, len(edges)) + np.bincount(examples.grades + 1, by_upper, len(edges))
+    by_edge = np.bincount(np.append(examples.grades, examples.grades + 1), np.append(by_lower, by_upper), len(edges))
     by_weight = np.bincount(examples.features, -examples.values * (by_lower + by_upper)[examples.rows], len(weights))
     return float(loss), np.concatenate([by_weight, by_edge[1:-1]])
 

@@ -68,9 +68,10 @@ class PieceModel:
         """The ids of texts from one state up to another. Unknown characters across the exit are one id, the next's."""
         bodies = self.segment([text[entry[0] : exit[0]] for text, entry, exit in stretches])
         following = self.segment([text[slice(*exit)] for text, _, exit in stretches]).to_pylist()
-        lists = [body.values.to_numpy() for body in bodies]
-        unknown = [self._library.unk_id()]
-        lists = [ids[:-1] if list(ids[-1:]) == head == unknown else ids for ids, head in zip(lists, following, strict=True)]
+        lists, unknown = [], [self._library.unk_id()]
+        for body, head in zip(bodies, following, strict=True):
+            ids = body.values.to_numpy()
+            lists.append(ids[:-1] if list(ids[-1:]) == head == unknown else ids)
         return pa.array(lists, pa.list_(pa.int32()))
 
     def states(self, text: str, cut: int) -> list[State]:
@@ -105,7 +106,8 @@ class PieceModel:
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids; null for a null list and for one with a null or an id that the model lacks."""
         n = len(self._surfaces) - 1
-        ids, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
         unknown = (ids < 0) | (ids >= n)
         valid = lists.is_valid().to_numpy(zero_copy_only=False)
         valid[np.searchsorted(offsets, np.flatnonzero(unknown), "right") - 1] = False

@@ -14,7 +14,8 @@ kept AS (
     SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS text
     FROM words ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed, sha256(coalesce(text, '')) AS kept_sha256
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
 FROM texts LEFT JOIN kept USING (doc_id)
 """
 
@@ -28,7 +29,8 @@ WITH texts AS (
 ),
 items AS (SELECT *, least(len(words), 13) AS width FROM texts WHERE doc_id IS NULL AND len(words) > 0),
 wanted AS (
-    SELECT item_id, unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    SELECT item_id,
+        unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM items
 ),
 offered AS (

@@ -35,7 +35,7 @@ def load_model(path: str) -> PieceModel:
 
 
 def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 16_384, verify: bool = False) -> DataFrame:
-    """Each row's ``doc_id`` and ``token_ids``, and with ``verify`` also ``round_trip``: whether they decode to its text.
+    """Each row's ``doc_id`` and ``token_ids``; with ``verify`` also ``round_trip``, whether they decode to its text.
 
     The ids are those that the SentencePiece library gives the whole text, without marks for its beginning and end.
     Only where segmentations of a unigram model tie may another equally good one be chosen.
@@ -77,14 +77,16 @@ def _encode_in_chunks(rows: DataFrame, model: PieceModel, chunk_chars: int) -> D
         matrices = map(model.transfer_matrix, (value.as_py() for value in text), start.to_pylist(), end.to_pylist())
         return pa.array([matrix.tolist() for matrix in matrices], pa.list_(pa.list_(pa.float64())))
 
-    chunks = rows.mapInArrow(partial(_cut, model, chunk_chars), f"{_SOURCE}, chunk_no long, text string, start long, end long")
+    columns = f"{_SOURCE}, chunk_no long, text string, start long, end long"
+    chunks = rows.mapInArrow(partial(_cut, model, chunk_chars), columns)
     matrix = F.arrow_udf(transfer, "array<array<double>>")("text", "start", "end")
     chunks = settle(chunks.repartition("source", "chunk_no").withColumn("matrix", matrix))
 
     # Copies of a row have the same chunks. They are scanned and assembled once, and then repeated.
     matrices = chunks.groupBy("source", "chunk_no", "matrix").count()
     chains = matrices.groupBy("source").agg(_in_order("matrix").alias("matrices"), F.max("count").alias("copies"))
-    paths = chains.select("source", "copies", F.arrow_udf(scan, "array<int>").asNondeterministic()("matrices").alias("entry"))
+    states = F.arrow_udf(scan, "array<int>").asNondeterministic()("matrices")
+    paths = chains.select("source", "copies", states.alias("entry"))
     steps = F.arrays_zip("entry", F.slice("entry", 2, F.size("entry")).alias("exit"))
     ends = paths.select("source", "copies", F.posexplode(steps).alias("chunk_no", "states"))
 
@@ -105,7 +107,8 @@ def _encode_whole(model: PieceModel, verify: bool, batches: Iterable[pa.RecordBa
     for batch in batches:
         for rows, texts in blocks(batch["text"], _SEGMENTED_BYTES):
             ids = model.segment(model.normalise(texts))
-            same = pc.equal(model.decode(ids).cast(pa.binary()), texts.to_arrow()) if verify else pa.nulls(len(ids), pa.bool_())
+            restored = model.decode(ids) if verify else pa.nulls(len(ids))
+            same = pc.equal(restored.cast(pa.binary()), texts.to_arrow())
             ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=batch["text"][rows].is_null())
             yield pa.record_batch({"source": batch["source"][rows], "token_ids": ids, "round_trip": same})
 

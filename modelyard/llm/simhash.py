@@ -106,11 +106,12 @@ def _with_group_minimum(prints: DataFrame, value: Column, distance: int) -> Data
 
 def _longer_masks(distance: int) -> Column:
     """``mask`` with each of ``distance + 1`` parts of the bits that it lacks."""
-    bits = F.transform(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), at))
+    bits = F.expr(f"transform(sequence(0, {_BITS - 1}), place -> shiftleft(1L, place))")
     free = F.filter(bits, lambda bit: bit.bitwiseAND(F.col("mask")) == 0)
 
     def with_part(part: Column) -> Column:
-        return F.aggregate(F.filter(free, lambda _, at: at % (distance + 1) == part), "mask", lambda a, b: a.bitwiseOR(b))
+        own = F.filter(free, lambda _, at: at % (distance + 1) == part)
+        return F.aggregate(own, "mask", lambda mask, bit: mask.bitwiseOR(bit))
 
     return F.transform(F.sequence(F.lit(0), F.lit(distance)), with_part)
 

@@ -57,7 +57,8 @@ def _symbols(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     words = texts.words(SPACED_WORD)
     encoded = words.to_arrow().dictionary_encode()
     alphabet = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    symbols, starts, sizes = core_symbols(alphabet[encoded.indices.to_numpy()], window_starts(words.firsts, window), window)
+    names = alphabet[encoded.indices.to_numpy()]
+    symbols, starts, sizes = core_symbols(names, window_starts(words.firsts, window), window)
     rows = words.rows[starts]
     return symbols[None], rows, (starts - words.firsts[rows]) * window + sizes - 1
 
@@ -68,7 +69,8 @@ def _digests(texts: Texts, stretches: pa.ListArray, window: int) -> tuple[np.nda
     rows, places = flattened(stretches)
     firsts, further = np.divmod(places, window)
     rows, starts = np.repeat(rows, further + 1), ranges(firsts, further + 1)
-    digests = np.fromiter(map(xxhash.xxh3_128_digest, words.phrases(words.firsts[rows] + starts, window)), "S16", len(rows))
+    phrases = words.phrases(words.firsts[rows] + starts, window)
+    digests = np.fromiter(map(xxhash.xxh3_128_digest, phrases), "S16", len(rows))
     return digests.view(np.int64).reshape(-1, 2).T, rows, starts
 
 

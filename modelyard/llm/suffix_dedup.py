@@ -129,7 +129,8 @@ class _Windows:
         """An entry for each run, keyed by the bytes at its anchor."""
         pieces = map(partial(self._runs_from, texts), range(0, len(texts.data) + 1, BLOCK_BYTES))
         starts, anchors, sizes = map(np.concatenate, zip(*pieces, strict=True))
-        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, slices(texts.data, anchors, anchors + self.key_bytes)), np.uint64)
+        at_anchors = slices(texts.data, anchors, anchors + self.key_bytes)
+        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, at_anchors), np.uint64)
         rows = np.searchsorted(texts.offsets, starts, "right") - 1
         return keys[None], rows, self._place(starts - texts.offsets[rows], anchors - starts, sizes)
 
@@ -143,13 +144,15 @@ class _Windows:
                     origin = arrays.as_structs(**{name: batch[name][part].take(rows) for name in ADDRESS}, start=starts)
                     starts = texts.offsets[rows] + starts
                     content = list(slices(texts.data, starts, starts + sizes + self.length - 1))
-                    yield pa.record_batch({"origin": origin, "lead": leads, "bytes": content, "copies": np.ones_like(rows)})
+                    copies = np.ones_like(rows)
+                    yield pa.record_batch({"origin": origin, "lead": leads, "bytes": content, "copies": copies})
 
     def unique_windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort the suffixes of whole buckets, and give the places of the windows that occur only once."""
         for batch in arrays.whole_groups(batches, ["bucket"], _RUNS_PER_SORT):
             runs = Texts.of(batch["bytes"])
-            starts, rows = window_starts(runs.offsets, self.length), arrays.owners_of(np.diff(runs.offsets) - self.length + 1)
+            starts = window_starts(runs.offsets, self.length)
+            rows = arrays.owners_of(np.diff(runs.offsets) - self.length + 1)
             order, opens = sort_suffixes(runs, starts, arrays.changes(batch["bucket"].to_numpy()[rows]), self.length)
             once = batch["copies"].to_numpy()[rows] == 1
             once[order[~arrays.alone(opens)]] = False

@@ -16,7 +16,7 @@ from modelyard.llm.arrays import as_lists, offsets_of, owners_of, ranges, slices
 
 BLOCK_BYTES = 2 * 2**20
 
-# The two notions of a word: anything between ASCII white space, and lower-case letters, digits and non-ASCII characters.
+# Two notions of a word: anything between ASCII white space, and lower-case letters, digits and non-ASCII characters.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -73,7 +73,7 @@ class Texts:
 
 @dataclass(frozen=True)
 class Spans:
-    """Stretches ``data[start:end]`` in ascending order; text ``i`` has those from ``firsts[i]`` to ``firsts[i + 1]``."""
+    """Ascending stretches ``data[start:end]``. Text ``i`` has those from ``firsts[i]`` up to ``firsts[i + 1]``."""
 
     data: bytes
     starts: np.ndarray

@@ -33,7 +33,7 @@ _SIGNIFICANT = 6.63
 
 @dataclass(frozen=True)
 class Training:
-    """A fit takes at most ``sample_rows`` labelled texts and ``max_terms`` terms; ``l1`` and ``l2`` are its penalties."""
+    """A fit takes at most ``sample_rows`` labelled texts and ``max_terms`` terms; ``l1`` and ``l2`` are penalties."""
 
     sample_rows: int = 20_000
     max_terms: int = 2048
@@ -82,7 +82,8 @@ def fit_on_flags(docs: DataFrame, labels: DataFrame, training: Training = Traini
     flags = labels.select("doc_id", (F.col("toxic").cast("long") > 0).cast("long").alias("grade"))
     terms, grades, examples = _examples(docs, flags, training)
     if len(grades) == 2:
-        abuse, toxic = examples.scores(ordinal.fit(examples, len(terms), training.l1, training.l2)[0]), examples.grades > 0
+        weights, _ = ordinal.fit(examples, len(terms), training.l1, training.l2)
+        abuse, toxic = examples.scores(weights), examples.grades > 0
         examples = replace(examples, grades=examples.grades + (toxic & (abuse > np.median(abuse[toxic]))))
         grades = np.unique(examples.grades)
     return _model(terms, grades, examples, training)

@@ -66,7 +66,8 @@ def write_archives(
     ).withColumn("content", F.sha2("payload", 256))
 
     revisitable = rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
-    groups = revisitable.groupBy("content").agg(F.min(F.struct("page_id", "time", "url")).alias("first"), F.count("*").alias("n"))
+    first = F.min(F.struct("page_id", "time", "url")).alias("first")
+    groups = revisitable.groupBy("content").agg(first, F.count("*").alias("n"))
     rows = join_by_group(rows, settle(groups.where("n > 1").drop("n")), "content", "left")
     original = F.when(F.col("page_id") > F.col("first.page_id"), F.col("first"))
     records = rows.select("page_id", "url", "time", "payload", original.alias("original"))
@@ -124,7 +125,8 @@ def _record(page_id: int | None, url: str, time: int, payload: bytes, original:
     }
     if original:
         headers["WARC-Profile"] = _REVISIT_PROFILE
-        headers |= zip(("WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Refers-To-Date"), _identity(**original), strict=True)
+        references = ("WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Refers-To-Date")
+        headers |= zip(references, _identity(**original), strict=True)
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     return format_record(headers, http if original else http + payload)
 

@@ -27,7 +27,8 @@ PLANTED = [
 
 
 def write_tables(spark, folder, docs):
-    documents(spark, docs).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    measured = documents(spark, docs).withColumn("n_chars", F.length("text").cast("long"))
+    measured.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int("zorgle" in text)) for n, text in LABELLED]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(0, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")

@@ -36,8 +36,8 @@ def test_the_query_matches_its_sql(spark, folder):
 
 @pytest.mark.parametrize("block_bytes", [2**20, 500])
 def test_odd_rows_match_brute_force(spark, block_bytes):
-    items = [(1, prose(60, 1).upper()), (2, prose(40, 1)), (2, prose(40, 1)), (2, "A, " * 30), (None, "one!"), (4, None)]
-    items += [(5, "?"), (6, "b a a"), (7, f"x {prose(12, 5)} x"), (8, prose(100, 0, vocabulary=2))]
+    items = [(1, prose(60, 1).upper()), (2, prose(40, 1)), (2, prose(40, 1)), (2, "A, " * 30), (None, "one!")]
+    items += [(4, None), (5, "?"), (6, "b a a"), (7, f"x {prose(12, 5)} x"), (8, prose(100, 0, vocabulary=2))]
     docs = [*odd_documents(), *((300 + n, prose(400, n, vocabulary=2)) for n in range(1, 9))]
     rows = find_contamination(documents(spark, docs), benchmark(spark, items), Rule(block_bytes=block_bytes)).collect()
     found = [(r.doc_id, r.n_words, r.n_hit, sorted({str(m.item_id) for m in r.matches}), r.contaminated) for r in rows]

@@ -22,7 +22,8 @@ def unmarked_page(n):
     blocks = [f"Title {n}", *(prose(25, 10 * n + at) for at in range(1 + n % 3))]
     body = f"<h1>{blocks[0]}</h1><div>Printed on recycled pixels</div>" + "".join(f"<p>{block}" for block in blocks[1:])
     extra = "<div><p>Closed on Sundays</p></div>" if n % 2 else ""
-    return f"<div>Welcome to our site</div>{extra}<div>{body}<p>Thanks for reading</div><div>{prose(300, 999)}</div>", " ".join(blocks)
+    page = f"<div>Welcome to our site</div>{extra}<div>{body}<p>Thanks for reading</div><div>{prose(300, 999)}</div>"
+    return page, " ".join(blocks)
 
 
 def test_the_query_gives_each_pages_article(spark, folder):
@@ -65,7 +66,8 @@ def test_odd_rows(spark):
         (5, "http://a.example/wide", "".join(f"<section><p>{text}</p></section>" for text in long), " ".join(long)),
         (6, "http://a.example/menu", "<nav>only a menu</nav>", ""),
     ]
-    assert_rows(extracted(spark, [case[:3] for case in cases]), [(page_id, url, text) for page_id, url, _, text in cases])
+    expected = [(page_id, url, text) for page_id, url, _, text in cases]
+    assert_rows(extracted(spark, [case[:3] for case in cases]), expected)
     assert extracted(spark, []).count() == 0
 
 
@@ -74,11 +76,23 @@ def test_odd_rows(spark):
     [
         ("<p>a &amp; b&nbsp;&#233; <b>bo</b>ld\n x<br>y &lt;p&gt;", "a & b é bold x y <p>"),
         ("<title>t</title><script>'<p>x</p>'</script><style>p{}</style><!-- c --><p hidden>h</p><p>kept", "kept"),
-        ("<header>site</header><article><header><h1>Head</h1></header><p>body<footer>tags</footer></article>", "Head body"),
-        ("<main><p>body</p><form><p>sign up</form><div class='cookieNotice'>ok?</div><aside>more</aside></main>", "body"),
-        ("<div class='has-sidebar'><p>body</p><section id=comments><article>a long opinion</article></section></div>", "body"),
+        (
+            "<header>site</header><article><header><h1>Head</h1></header><p>body<footer>tags</footer></article>",
+            "Head body",
+        ),
+        (
+            "<main><p>body</p><form><p>sign up</form><div class='cookieNotice'>ok?</div><aside>more</aside></main>",
+            "body",
+        ),
+        (
+            "<div class='has-sidebar'><p>body</p><section id=comments><article>long opinion</article></section></div>",
+            "body",
+        ),
         ("<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul><p>see <a href=/c>this page</a>", "see this page"),
-        ("<div><div>teaser</div><div><h1>Head</h1><div><p>the first part<p>the second</div></div></div>", "Head the first part the second"),
+        (
+            "<div><div>teaser</div><div><h1>Head</h1><div><p>the first part<p>the second</div></div></div>",
+            "Head the first part the second",
+        ),
         ("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table></article>", "one two a b c"),
         ("<form><nav>menu</nav><h1>Head</h1><p>all in a form</form>", "Head all in a form"),
     ],

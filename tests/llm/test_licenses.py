@@ -43,8 +43,9 @@ def test_the_query_matches_brute_force(spark, folder):
 
 
 def test_odd_rows_match_brute_force(spark, tmp_path):
-    texts = ["MIT-License mit_license", "mİt license", "general public general public license", "mit", "apache licenseé 🙂"]
-    docs = [*odd_documents(), *enumerate(texts, 20), (None, texts[0]), (20, texts[0]), (20, f"{prose(50_000, 0)} Apache\nLICENSE")]
+    texts = ["MIT-License mit_license", "mİt license", "general public general public license", "mit"]
+    texts += ["apache licenseé 🙂", f"{prose(50_000, 0)} Apache\nLICENSE"]
+    docs = [*odd_documents(), *enumerate(texts, 20), (None, texts[0]), (20, texts[0]), (20, texts[-1])]
     documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
     assert_matches_brute_force(spark, str(tmp_path), docs)
 
@@ -62,7 +63,8 @@ def test_neighbouring_diagonals_merge_into_one_verified_span(spark):
 
 
 def test_every_notice_is_found_with_a_word_changed(spark):
-    texts = [" ".join([*plain_words(notice.text)[:12], "changed", *plain_words(notice.text)[13:]]) for notice in NOTICES]
+    wordings = [plain_words(notice.text) for notice in NOTICES]
+    texts = [" ".join([*words[:12], "changed", *words[13:]]) for words in wordings]
     for notice, spans in zip(NOTICES, spans_of(spark, texts), strict=True):
         assert any(label == notice.label and 0.9 < score < 1 for label, *_, score in spans)
 

@@ -48,7 +48,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [1.0, 0.0, 0.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [1e300, 0.0]), (3, [1e-300, 0.0]), (2, [-1.0, 0.0]), (2, [0.0, 2.0])]
     frame = embeddings(spark, [*rows, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
-    found = nearest_neighbours(frame, frame.where("vec_id = 1 OR vec_id >= 10")).select("query_id", "rank", "vec_id", "score")
+    found = nearest_neighbours(frame, frame.where("vec_id = 1 OR vec_id >= 10"))
+    found = found.select("query_id", "rank", "vec_id", "score")
     assert_rows(found, [(1, 1, 3, 1.0), (1, 2, 4, 1.0), (1, 3, 2, 0.0)])
 
 

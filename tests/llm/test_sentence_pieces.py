@@ -24,10 +24,12 @@ def made_up_model(kind):
     """A tiny model of the given type without byte fallback, written by hand in the model file's format."""
     draw = random.Random(0)
     words = ["".join(letters) for n in (1, 2, 3, 4) for letters in itertools.product("abc", repeat=n)]
-    pieces = [("<unk>", 2), ("▁", 1), ("▁a", 1), *((word, 1) for word in words if len(word) == 1 or draw.random() < 0.6)]
+    pieces = [("<unk>", 2), ("▁", 1), ("▁a", 1)]
+    pieces += [(word, 1) for word in words if len(word) == 1 or draw.random() < 0.6]
     proto = b""
     for text, role in pieces:
-        piece = b"\x0a%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", -draw.uniform(2, 9)), role)
+        score = struct.pack("<f", -draw.uniform(2, 9))
+        piece = b"\x0a%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), score, role)
         proto += b"\x0a%c%b" % (len(piece), piece)
     return PieceModel(proto + b"\x12\x02\x18%c" % kind)
 
@@ -35,7 +37,8 @@ def made_up_model(kind):
 def test_the_query_gives_the_librarys_ids_and_an_exact_round_trip(spark, folder, model):
     library = SentencePieceProcessor(model_proto=model.proto)
     encoded = [(doc_id, None if text is None else library.encode(text)) for doc_id, text in stored_documents(folder)]
-    assert_rows(queries.document_tokens(spark, folder), [(doc_id, len(ids or []), ids, True) for doc_id, ids in encoded])
+    expected = [(doc_id, len(ids or []), ids, True) for doc_id, ids in encoded]
+    assert_rows(queries.document_tokens(spark, folder), expected)
 
 
 @pytest.mark.parametrize("chunk_chars", [32, 101, 16_384])
@@ -45,7 +48,7 @@ def test_chunks_join_to_the_ids_of_the_whole_text(spark, model, chunk_chars):
     hard += ["".join(draw.choices("etaoin  \né1𓀀", k=draw.randrange(25, 500))) for _ in range(60)]
     docs = [*odd_documents(), *enumerate(hard, 1000)]
     library = SentencePieceProcessor(model_proto=model.proto)
-    found = encode(documents(spark, docs), model, chunk_chars).select("doc_id", "token_ids", decoded("token_ids", model))
+    found = encode(documents(spark, docs), model, chunk_chars).withColumn("text", decoded("token_ids", model))
     assert_rows(found, [(doc_id, None if text is None else library.encode(text), text) for doc_id, text in docs])
 
 
@@ -54,7 +57,8 @@ def test_models_that_normalise_and_lack_characters(spark, kind):
     model, draw = made_up_model(kind), random.Random(kind)
     library = SentencePieceProcessor(model_proto=model.proto)
     texts = [" " * 50, *("".join(draw.choices(letters, k=150)) for letters in ("abc", "aabbcc  ??") for _ in range(20))]
-    rows = encode(documents(spark, enumerate(texts)), model, 9).withColumn("text", decoded("token_ids", model)).collect()
+    encoded = encode(documents(spark, enumerate(texts)), model, 9)
+    rows = encoded.withColumn("text", decoded("token_ids", model)).collect()
     assert len(rows) == len(texts)
     for row in rows:
         expected = library.encode(texts[row.doc_id])
@@ -65,9 +69,11 @@ def test_models_that_normalise_and_lack_characters(spark, kind):
 
 def test_any_ids_decode_as_in_the_library(spark, model):
     draw, library = random.Random(0), SentencePieceProcessor(model_proto=model.proto)
-    lists = [[], [1, 272, 2], [0, 0, 272], *([draw.randrange(n) for _ in range(6)] for n in (300, 32_000) for _ in range(80))]
+    lists = [[], [1, 272, 2], [0, 0, 272]]
+    lists += [[draw.randrange(n) for _ in range(6)] for n in (300, 32_000) for _ in range(80)]
     frame = spark.createDataFrame([(ids,) for ids in (*lists, None, [5, None], [-1], [32_000])], "ids array<int>")
-    assert [row[0] for row in frame.select(decoded("ids", model)).collect()] == [*map(library.decode, lists), *[None] * 4]
+    texts = [text for (text,) in frame.select(decoded("ids", model)).collect()]
+    assert texts == [*map(library.decode, lists), *[None] * 4]
 
 
 def test_an_empty_table_gives_no_rows(spark):

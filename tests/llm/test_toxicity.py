@@ -35,7 +35,7 @@ def test_held_out_documents_are_judged_right(spark):
 def test_the_query_scores_every_document(spark, folder):
     scored = queries.toxicity_grades(spark, folder)
     rows = scored.join(load(spark, folder, "labels").selectExpr("doc_id", "toxic AS flag"), "doc_id", "left").toPandas()
-    assert sorted(rows.doc_id) == sorted(row.doc_id for row in load(spark, folder, "documents").select("doc_id").collect())
+    assert_rows(scored.select("doc_id"), load(spark, folder, "documents").select("doc_id").collect())
     assert rows.severity.between(0, 2).all() and (rows.toxic == (rows.grade > 0)).all()
     assert (rows.toxic == rows.flag)[rows.flag.notna()].mean() >= 0.98
 

@@ -33,7 +33,8 @@ ODD_PAGES = [
 def brute_force(pages):
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        earlier = [other for other, _, its in pages if None not in (page_id, other) and other < page_id and (its or "") == (html or "")]
+        equal = [other for other, _, its in pages if (its or "") == (html or "")]
+        earlier = [other for other in equal if None not in (page_id, other) and other < page_id]
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         yield page_id, len(payload), digest, "revisit" if earlier else "response", min(earlier, default=None)
 
@@ -69,7 +70,8 @@ def test_a_cut_off_archive_fails_the_job(spark, tmp_path):
 
 
 def test_the_index_is_globally_ordered_and_a_hot_url_spans_shards(spark, tmp_path):
-    pages = [(n, f"http://site.example/{n % 40 if n % 2 else 'hot'}", str(n), at(1 + n * 7 % 28, n % 24)) for n in range(600)]
+    urls = [f"http://site.example/{n % 40 if n % 2 else 'hot'}" for n in range(600)]
+    pages = [(n, url, str(n), at(1 + n * 7 % 28, n % 24)) for n, url in enumerate(urls)]
     archives = write_archives(spark.createDataFrame(pages, f"{PAGES}, fetched_at timestamp"), str(tmp_path))
     lines = index_captures(with_clashes(read_archives(archives)), shard_rows=50).collect()
     assert [(row.shard, row.line) for row in lines] == sorted({(row.shard, row.line) for row in lines})
@@ -85,7 +87,8 @@ def test_url_keys(spark):
         "example.com:8080/a/b.html": "com,example:8080)/a/b.html",
         None: ")/",
     }
-    assert_rows(spark.createDataFrame([(url,) for url in keys], "url string").select("url", url_key(F.col("url"))), keys.items())
+    urls = spark.createDataFrame([(url,) for url in keys], "url string")
+    assert_rows(urls.select("url", url_key(F.col("url"))), keys.items())
 
 
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted)))
