@@ -10,13 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_STEPS = 3000
+_MAX_STEPS = 1000
 _TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Example ``rows[i]`` has ``values[i]`` for feature ``features[i]``. Each example has one of ``grades``, from 0."""
+    """Example ``rows[i]`` has ``values[i]`` for feature ``features[i]``. Its grade, from 0, is in ``grades``."""
 
     rows: np.ndarray
     features: np.ndarray

@@ -29,6 +29,8 @@ _PREFIX_CHARS = (3, 4, 5, 6)
 _SHORTEST_TEXT = 100
 # The value that a G statistic with one degree of freedom exceeds by chance once in a hundred times.
 _SIGNIFICANT = 6.63
+# How many times as common a term must be in toxic texts. Common words that lean only slightly are costly and useless.
+_LIFT = 4
 
 
 @dataclass(frozen=True)
@@ -134,7 +136,7 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[l
 
 
 def _telling_terms(sample: DataFrame, most: int) -> list[str]:
-    """The terms that are significantly more common in texts above the lowest grade, by a G-test, strongest first."""
+    """The terms that are far more common in texts above the lowest grade, the most significant by a G-test first."""
     sizes = dict(sample.groupBy("grade").count().collect())
     if len(sizes) < 2:
         return []
@@ -147,7 +149,8 @@ def _telling_terms(sample: DataFrame, most: int) -> list[str]:
         return sum(F.when(part > 0, part * F.log(part / tries)).otherwise(0) for part in (hits, tries - hits))
 
     g = 2 * (fitness(toxic, texts) + fitness(n_toxic - toxic, n - texts) - fitness(F.lit(n_toxic), F.lit(n)))
-    telling = counts.where(toxic * n > texts * n_toxic).withColumn("g", g).where(F.col("g") >= _SIGNIFICANT)
+    stands_out = toxic / n_toxic >= _LIFT * (texts - toxic) / (n - n_toxic)
+    telling = counts.where(stands_out).withColumn("g", g).where(F.col("g") >= _SIGNIFICANT)
     return [row.term for row in telling.orderBy(F.desc("g"), "term").limit(most).collect()]
 
 
