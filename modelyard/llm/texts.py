@@ -17,8 +17,9 @@ from modelyard.llm.arrays import as_lists, offsets_of, owners_of, ranges, slices
 BLOCK_BYTES = 2 * 2**20
 
 # Two notions of a word: anything between ASCII white space, and lower-case letters, digits and non-ASCII characters.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java matches these forms several times faster than the negated classes that say the same.
+SPACED_WORD = r"\S+"
+PLAIN_WORD = "[0-9a-z\x80-\U0010ffff]+"
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class Texts:
 
     def words(self, pattern: str) -> Spans:
         """The words by a pattern like :data:`SPACED_WORD`, which treats all non-ASCII characters alike."""
-        table = bytes(bool(re.match(pattern, chr(byte))) for byte in range(256))
+        table = bytes(bool(re.match(pattern, chr(byte), re.ASCII)) for byte in range(256))
         return self.runs(np.frombuffer(self.data.translate(table), bool))
 
     def runs(self, inside: np.ndarray) -> Spans:

@@ -43,6 +43,7 @@ def odd_documents() -> list[Doc]:
         (1, ""),
         (2, " \t\n\x0b"),
         (3, "One"),
+        (6, "no\xa0break\x1c🙂 \u2003wide\x85 a🙂b"),
         (4, f"{prose(40, 2)}\n{passage}"),
         (4, f"{prose(40, 2)}\n{passage}"),
         (4, prose(70, 3)),
