@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +68,7 @@ def nearest_neighbours(
         tree = KMeansTree.fit(sample, settings.branching, leaf_points, settings.seed)
         index = _index(vectors, tree, k)
         visits, recall = _calibrate(index, tree, probes, k, settings.recall)
-        found = _search(index, _route(queries, tree, visits), k, settings.cell_rows)
+        found = _search(index, _route(queries, index, tree, visits, k), k, settings.cell_rows)
     else:
         found, visits, recall = vectors.sparkSession.createDataFrame([], _PAIRS), 0, 1.0
     ranked = _best(found, k).select("query_id", "rank", "vec_id", "score")
@@ -120,12 +119,20 @@ def _calibrate(index: DataFrame, tree: KMeansTree, probes: pa.Table, k: int, tar
     return visits, recall
 
 
-def _route(queries: DataFrame, tree: KMeansTree, visits: int) -> DataFrame:
-    """Each query once for every ``leaf`` that it visits."""
+def _route(queries: DataFrame, index: DataFrame, tree: KMeansTree, visits: int, k: int) -> DataFrame:
+    """Each query once for every ``leaf`` that it visits. It goes on beyond ``visits`` until it has ``k`` candidates."""
+    sizes = dict(index.groupBy("leaf").count().collect())
+
+    def visited(point: np.ndarray) -> Iterator[int]:
+        candidates = -1
+        for number, leaf in enumerate(tree.best_bin_first(point)):
+            if number >= visits and candidates >= k:
+                return
+            candidates += sizes.get(leaf, 0)
+            yield leaf
 
     def leaves(vector: pa.Array) -> pa.Array:
-        visited = [list(islice(tree.best_bin_first(point), visits)) for point in _unit(_matrix(vector))]
-        return pa.array(visited, pa.list_(pa.int32()))
+        return pa.array([list(visited(point)) for point in _unit(_matrix(vector))], pa.list_(pa.int32()))
 
     routed = settle(queries.withColumn("leaf", F.arrow_udf(leaves, "array<int>")("vector")))
     return routed.withColumn("leaf", F.explode("leaf"))

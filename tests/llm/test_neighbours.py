@@ -44,6 +44,12 @@ def test_clusters_need_few_visits_and_a_third_of_the_rows_may_be_copies(spark):
     assert sorted(row.vec_id for row in rows if row.query_id == 0) == [3, 6, 9, 12, 15]
 
 
+def test_every_query_gets_its_neighbours_however_small_the_leaves(spark):
+    frame = embeddings(spark, enumerate(np.random.default_rng(0).normal(size=(60, 3)).tolist()))
+    found = nearest_neighbours(frame, frame, 5, TreeSettings(recall=0.01, leaf_rows=2))
+    assert_rows(found.groupBy("query_id", "leaf_visits").count(), [(n, 1, 5) for n in range(60)])
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [1.0, 0.0, 0.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [1e300, 0.0]), (3, [1e-300, 0.0]), (2, [-1.0, 0.0]), (2, [0.0, 2.0])]
