@@ -37,8 +37,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
-    """Like :func:`remove_repeated_passages`, but with only the given columns, and without rows that lost all words."""
-    return restored(_deduplicated(docs, window).where("cut.n_removed = 0 OR cut.n_removed < cut.n_words"), docs)
+    """Like :func:`remove_repeated_passages`, but with only the given columns, and without rows that lost all words.
+
+    A column ``n_chars`` is brought up to date where the text was cut.
+    """
+    rows = _deduplicated(docs, window).where("cut.n_removed = 0 OR cut.n_removed < cut.n_words")
+    if "n_chars" not in docs.columns:
+        return restored(rows, docs)
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return restored(rows, docs, {"n_chars": F.when(F.col("cut.n_removed") > 0, length).otherwise(rows.others.n_chars)})
 
 
 def _deduplicated(docs: DataFrame, window: int) -> DataFrame:
