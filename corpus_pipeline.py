@@ -8,7 +8,6 @@ are handled as each stage's operator describes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelyard.llm import toxicity
 from modelyard.llm.decontamination import drop_contaminated
@@ -33,8 +32,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of 13 words that an earlier document has, drop what that empties, and update ``n_chars``."""
-    kept = drop_repeated_passages(spread(docs), window=13)
-    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in kept.columns else kept
+    return drop_repeated_passages(spread(docs), window=13)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
