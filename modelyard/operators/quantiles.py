@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import join_groups, lookup
-from modelyard.runtime import TASK_ROWS, limit, materialize
+from modelyard.runtime import TASK_ROWS, limit, materialize, stash
 
 SKETCH_ACCURACY = 10_000
 _BUCKETS = 4096
 
 # A task has room for this many single numbers in place of one whole row.
 _NUMBERS_PER_ROW = 20
+# Once the intervals hold only one in so many values, those are set aside and the rest are not read again.
+_SHRINKAGE = 16
 
 
 def exact_quantiles(
@@ -33,18 +35,21 @@ def exact_quantiles(
     """
     rows = rows.withColumn("_x", F.col(value).cast("double"))
     extent = [F.count("_x").alias("_inside"), F.min("_x").alias("_low"), F.max("_x").alias("_high")]
-    groups = rows.groupBy(*by).agg(*also, *extent)
     bound = limit(rows.sparkSession, TASK_ROWS)
-    groups = materialize(groups)
-    [(in_large_groups,)] = groups.where(F.col("_inside") > bound).agg(F.sum("_inside")).collect()
-    if (in_large_groups or 0) <= _NUMBERS_PER_ROW * bound:
+    if is_large := rows.count() > _NUMBERS_PER_ROW * bound:
+        groups = materialize(rows.groupBy(*by).agg(*also, *extent))
+        is_large = _n_inside(groups.where(F.col("_inside") > bound)) > _NUMBERS_PER_ROW * bound
+    if not is_large:
         together = F.percentile("_x", list(quantiles.values()))
         return rows.groupBy(*by).agg(*also, *[together[i].alias(name) for i, name in enumerate(quantiles)])
 
     positions = {name: (F.col("_inside") - 1) * float(quantile) for name, quantile in quantiles.items()}
     ranks = F.array_distinct(F.array(*[side(at) for at in positions.values() for side in (F.floor, F.ceil)]))
     intervals = groups.select(*by, "_low", "_high", "_inside", F.lit(0).alias("_below"), ranks.alias("_ranks"))
-    while not intervals.where("_low < _high").isEmpty():
+    rows, n_rows = rows.select(*by, "_x"), _n_inside(groups)
+    while n_left := _n_inside(unsettled := intervals.where("_low < _high")):
+        if n_left * _SHRINKAGE <= n_rows:
+            rows, n_rows = stash(lookup(rows, unsettled, by, "semi", F.expr("_x BETWEEN _low AND _high"))), n_left
         intervals = materialize(_narrow(rows, by, intervals, bound))
     settled = intervals.selectExpr(*by, "explode(_ranks) AS _rank", "_low")
     found = settled.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_low"))).alias("_at"))
@@ -52,6 +57,10 @@ def exact_quantiles(
     return join_groups(groups, found, by, "left").withColumns(interpolated).drop("_inside", "_low", "_high", "_at")
 
 
+def _n_inside(intervals: DataFrame) -> int:
+    return intervals.agg(F.sum("_inside")).first()[0] or 0
+
+
 def _narrow(rows: DataFrame, by: Sequence[str], intervals: DataFrame, bound: int) -> DataFrame:
     """Replace each interval by those of its buckets that hold one of its ``_ranks``.
 
@@ -69,7 +78,7 @@ def _narrow(rows: DataFrame, by: Sequence[str], intervals: DataFrame, bound: int
         END
     """)
     buckets = (
-        lookup(rows.select(*by, "_x"), unsettled, by, also=F.expr("_x BETWEEN _low AND _high"))
+        lookup(rows, unsettled, by, also=F.expr("_x BETWEEN _low AND _high"))
         .groupBy(*key, bucket)
         .agg(F.count("*").alias("_n"), F.min("_x").alias("_least"), F.max("_x").alias("_greatest"))
         .withColumn("_before", F.sum("_n").over(Window.partitionBy(*key).orderBy("_least")) - F.col("_n"))
