@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from modelyard.llm.arrays import alone, changes, ranges
+from modelyard.llm.arrays import alone, changes, offsets_of, owners_of, ranges
 
 # Ends a text, or stands for a word that no pattern has. It sorts before all words and equals nothing.
 STOP = -1
@@ -39,29 +39,45 @@ class SuffixArray:
         """Search every suffix of ``patterns``, which holds items that each end with a stop.
 
         ``items`` gives the item of each position, and ``least`` the length from which a match of an item counts. The
-        result has the rows item, position in the shard, position in ``patterns`` and length. It has a column for the
-        longest match of each item at each position, unless that is only the tail of the one before.
+        result has the rows item, position in the shard, position in ``patterns`` and length. It has a column for each
+        match that lies in no longer match of the same item.
         """
-        n = len(self.tokens)
-        suffixes = np.flatnonzero(patterns != STOP)
-        low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order))
-        finished, growing, depth = [], np.zeros((3, 0), np.int64), 0
-        while len(suffixes):
-            words = patterns[suffixes + depth]
-            low, high = self._bisect(low, high, depth, words), self._bisect(low, high, depth, words + 1)
-            found = (low < high) & (words != STOP)
-            suffixes, low, high, depth = suffixes[found], low[found], high[found], depth + 1
-
-            # Suffixes of one item that agree so far have the same range, which is listed once.
-            long = np.flatnonzero(least[items[suffixes]] <= depth)
-            long = long[np.unique(items[suffixes[long]] * n + low[long], return_index=True)[1]]
-            sources = np.repeat(suffixes[long], (high - low)[long])
-            keys = items[sources] * n + self.order[ranges(low[long], (high - low)[long])]
-            finished.append(growing[:, ~np.isin(growing[0], keys, assume_unique=True)])
-            growing = np.stack([keys, sources, np.full_like(keys, depth)])
-        matches = np.hstack([*finished, growing])
-        keys, sources, lengths = matches[:, np.argsort(matches[0])]
-        return np.stack([*np.divmod(keys, n), sources, lengths])[:, changes(keys + lengths)]
+        sources = np.flatnonzero(patterns != STOP)
+        widths = least[items[sources]]
+        low, high = np.zeros_like(sources), np.full_like(sources, len(self.order))
+        for depth in range(widths.max(initial=0)):
+            going = np.flatnonzero((low < high) & (depth < widths))
+            words, bounds = patterns[sources[going] + depth], (low[going], high[going], depth)
+            low[going], high[going] = self._bisect(*bounds, words), self._bisect(*bounds, words + (words != STOP))
+        sources, widths, low, high = np.stack([sources, widths, low, high])[:, low < high]
+
+        # Along a diagonal, the first and the last windows of matches alternate.
+        firsts, positions = self._breaks(patterns, sources, low, high, np.full_like(widths, -1))
+        lasts, _ = self._breaks(patterns, sources, low, high, widths)
+        matches = np.stack([items[firsts], positions, firsts, lasts - firsts + least[items[firsts]]])
+        matches = matches[:, np.lexsort((firsts, -matches[3], positions, matches[0]))]
+        ends = matches[0] * len(self.tokens) + matches[1] + matches[3]
+        return matches[:, changes(np.maximum.accumulate(ends))]
+
+    def _breaks(
+        self, patterns: np.ndarray, sources: np.ndarray, low: np.ndarray, high: np.ndarray, steps: np.ndarray
+    ) -> np.ndarray:
+        """The pairs of a source and a position in its range whose words ``steps`` further on differ, by diagonal.
+
+        Each range is sorted by that word once, so the far more pairs that agree are never formed.
+        """
+        (lows, highs, own_steps), groups = np.unique([low, high, steps], axis=1, return_inverse=True)
+        sizes, base = highs - lows, int(patterns.max(initial=0)) + 2
+        positions = self.order[ranges(lows, sizes)]
+        keys = owners_of(sizes) * base + self.tokens[positions + np.repeat(own_steps, sizes)]
+        keys, positions = np.sort(keys), positions[np.argsort(keys)]
+
+        words, offsets = patterns[sources + steps], offsets_of(sizes)
+        agree_from, agree_to = np.searchsorted(keys, groups * base + [words, words + (words != STOP)])
+        starts = np.concatenate([offsets[groups], agree_to])
+        counts = np.concatenate([agree_from, offsets[groups + 1]]) - starts
+        pairs = np.stack([np.repeat(np.tile(sources, 2), counts), positions[ranges(starts, counts)]])
+        return pairs[:, np.lexsort((pairs[0], pairs[1] - pairs[0]))]
 
     def _bisect(self, low: np.ndarray, high: np.ndarray, depth: int, words: np.ndarray) -> np.ndarray:
         """In each range of suffixes that agree through ``depth`` words, the first whose next is not below ``words``."""

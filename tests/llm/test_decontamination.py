@@ -69,3 +69,25 @@ def test_the_suffix_array_is_sorted(words):
     suffixes = [tokens[at : tokens.index(STOP, at)] for at in order]
     assert suffixes == sorted(suffixes)
     assert sorted(order) == [at for at, token in enumerate(tokens) if token != STOP]
+
+
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 1, STOP]), max_size=60), st.lists(st.text("01", max_size=12), max_size=3))
+def test_the_matches_are_those_found_by_comparing_all_positions(words, texts):
+    texts, shard = [*texts, "01"], "".join("01."[word] for word in words)
+    lengths = np.array([len(text) for text in texts])
+    patterns = np.array([number for text in texts for number in (*map(int, text), STOP)])
+    items, least = np.repeat(np.arange(len(texts)), lengths + 1), np.minimum(lengths, 3)
+    found = SuffixArray.build(np.array([*words, STOP])).longest_matches(patterns, items, least).T.tolist()
+
+    expected = []
+    for item, text in enumerate(texts):
+        spans = [(a, b) for b in range(len(shard) + 1) for a in range(b) if b - a >= least[item] and shard[a:b] in text]
+        expected += [(item, a, b - a) for a, b in spans if sum(c <= a and b <= d for c, d in spans) == 1]
+    assert sorted((item, at, length) for item, at, _, length in found) == sorted(expected)
+    assert all(list(patterns[source : source + n]) == words[at : at + n] for _, at, source, n in found)
+
+
+def test_very_long_and_repetitive_items_are_matched_whole(spark):
+    texts = [(1, prose(100_000, 1)), (2, "a " * 100_000)]
+    rows = find_contamination(documents(spark, texts), benchmark(spark, texts)).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.matches)) for row in rows] == [[(0, 100_000, "1", 0)], [(0, 100_000, "2", 0)]]
