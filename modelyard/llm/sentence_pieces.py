@@ -9,7 +9,7 @@ segmented independently. A document of one chunk has nothing to fix, and is segm
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -74,7 +74,8 @@ def _encode_in_chunks(rows: DataFrame, model: PieceModel, chunk_chars: int) -> D
         return pa.array([best_states(list(map(np.array, own.as_py()))) for own in matrices], pa.list_(pa.int32()))
 
     def transfer(text: pa.Array, start: pa.Array, end: pa.Array) -> pa.Array:
-        matrices = map(model.transfer_matrix, (value.as_py() for value in text), start.to_pylist(), end.to_pylist())
+        # Chunks of one endlessly repeated character have the most states, but are all alike.
+        matrices = map(cache(model.transfer_matrix), text.to_pylist(), start.to_pylist(), end.to_pylist())
         return pa.array([matrix.tolist() for matrix in matrices], pa.list_(pa.list_(pa.float64())))
 
     columns = f"{_SOURCE}, chunk_no long, text string, start long, end long"
