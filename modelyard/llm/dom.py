@@ -46,6 +46,8 @@ _STATE_WORDS = frozenset("category has no tag with without".split())
 
 _MAX_DEPTH = 128
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{16})0*([0-9]{1,8})[0-9]*")
+_MARKUP = re.compile("<[A-Za-z!/?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -62,11 +64,15 @@ class Node:
 
 
 def parse(html: str) -> Node:
-    """The tree of a page, however broken its markup. Elements nested deeper than 128 join their ancestor."""
+    """The tree of a page, however broken its markup.
+
+    Elements nested deeper than 128 join their ancestor. A tag or comment that never ends takes the rest of the page.
+    """
     builder = _TreeBuilder()
-    # A browser takes a marked section for a comment, where this parser would refuse some.
-    builder.feed(html.replace("<![", "<!_["))
-    builder.close()
+    # This parser would refuse some marked sections, which a browser takes for comments, and endless numbers.
+    builder.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html.replace("<![", "<!_[")))
+    if not _MARKUP.match(builder.rawdata):
+        builder.close()
     builder.end_text()
     return builder.root
 

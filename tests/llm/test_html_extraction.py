@@ -94,6 +94,10 @@ def test_odd_rows(spark):
             "Head the first part the second",
         ),
         ("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table></article>", "one two a b c"),
+        pytest.param(f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A \N{REPLACEMENT CHARACTER}", id="endless references"),
+        ("<p>1 < 2 at AT&T", "1 < 2 at AT&T"),
+        ("<p>cut off <a href='/x", "cut off"),
+        ("<p>shown<!-- never closed <p>hidden", "shown"),
         ("<form><nav>menu</nav><h1>Head</h1><p>all in a form</form>", "Head all in a form"),
     ],
 )
