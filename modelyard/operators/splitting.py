@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelyard.functions.columns import column, evaluated_once, row_hash, row_text
-from modelyard.operators.joins import fits_broadcast, union_all
+from modelyard.operators.joins import union_all
 from modelyard.operators.numbering import number_rows
-from modelyard.runtime import TASK_ROWS, limit, materialize, stash
+from modelyard.runtime import BROADCAST_BYTES, TASK_ROWS, limit, materialize, stash
 
 SPLIT_NAMES = ("train", "val", "test")
 FALLBACK_RATIOS = "0.8,0.2"
@@ -29,6 +29,7 @@ RATIO_TOLERANCE = Fraction(1, 10**6)
 _ZONE_BITS = 12
 _SKETCH_ACCURACY = 2_000
 _SAMPLE_ROWS = 100_000
+_BYTES_PER_HASH = 32
 _COPIES_PER_BLOCK = 100_000
 
 
@@ -126,9 +127,10 @@ def _with_own_draws(rows: DataFrame, seed: int) -> DataFrame:
     """
     hashed = rows.withColumn("_draw", row_hash(rows, rows.columns, seed))
     repeated = stash(hashed.groupBy("_draw").count().where("count > 1").select("_draw"))
-    if repeated.isEmpty():
+    n_repeated = repeated.count()
+    if not n_repeated:
         numbered = hashed.withColumn("_copy", F.lit(0))
-    elif fits_broadcast(repeated):
+    elif n_repeated * _BYTES_PER_HASH <= limit(rows.sparkSession, BROADCAST_BYTES):
         singles, copies = (hashed.join(F.broadcast(repeated), "_draw", how) for how in ("anti", "semi"))
         numbered = singles.withColumn("_copy", F.lit(0)).unionByName(_number_copies(copies))
     else:
@@ -139,10 +141,11 @@ def _with_own_draws(rows: DataFrame, seed: int) -> DataFrame:
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Add ``_copy``, from 0. Copies are counted and then made again in blocks, so no task gets a huge group of them."""
     row = F.first(F.struct(*map(column, rows.columns))).alias("row")
-    counted = rows.groupBy(row_text(rows.columns)).agg(row, F.count("*").alias("n"))
+    counted = rows.groupBy(F.sha2(row_text(rows.columns), 256)).agg(row, F.count("*").alias("n"))
     blocks = counted.selectExpr("row", "n", f"explode(sequence(0L, n - 1, {_COPIES_PER_BLOCK}L)) AS first")
     copy_no = f"explode(sequence(first, least(first + {_COPIES_PER_BLOCK}, n) - 1)) AS _copy"
-    return stash(blocks.repartition("row._draw", "first").selectExpr("row.*", copy_no))
+    dealt = blocks.where("first = 0").union(blocks.where("first > 0").repartition("row._draw", "first"))
+    return stash(dealt.selectExpr("row.*", copy_no))
 
 
 def _ordered_zones(rows: DataFrame, lead: Column, shares: Mapping[str, Fraction]) -> tuple[DataFrame, dict[int, int]]:
