@@ -1,12 +1,12 @@
 """Find the places of a corpus whose key also occurs elsewhere, when there are about as many keys as words.
 
-A Spark row per place would cost several times the text. So a task sifts the entries of each block of texts, which
-leaves one per key, and ships the rest as one packed value per bucket of keys. The buckets grow in number with the
-corpus. Each is sifted again as it streams in, so a task holds only the distinct keys of one bucket, however
-often a key occurs. What is found goes back the same way, packed by bucket of documents.
+A task *sifts* the entries of each block of texts: it marks those that are repeats, and leaves about one per key open.
+The open ones go to a bucket by their key, and the buckets grow in number with the corpus. Each is sifted again as it
+streams in, so a task holds only the distinct keys of one bucket, however often a key occurs. What is found then goes
+to a bucket by its document.
 
-Entries are the columns of an integer matrix whose rows are one or more words of key, the address of a document (see
-:func:`modelyard.llm.frames.addressed`) and a place, which is any number from zero that the caller can interpret.
+Entries are the columns of an integer matrix. Its rows are one or more words of key, a state, the address of a document
+(see :func:`modelyard.llm.frames.addressed`) and a place, which is any number that the caller can interpret.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,36 +21,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import alone, as_lists, changes, groups_of, offsets_of
+from modelyard.llm.exchange import PACKS, Exchange, in_portions, receive
 from modelyard.llm.frames import ADDRESS, addressed, settle
 from modelyard.llm.texts import blocks
 
-Sift = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# A rule gets entries sorted by key, and the rows at which a key opens. It changes their states.
+Rule = Callable[[np.ndarray, np.ndarray], None]
 Keys = Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-_OWNER, _PLACE = -3, -1
-_REPORTED = -1
-_PACKS = "bucket long, n int, pack binary"
+_STATE, _OWNER = -4, -3
+# A witness is found, but must still meet the other entries of its key. A settled entry is found and need not.
+_OPEN, _WITNESS, _SETTLED = 0, 1, 2
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
-_PENDING_ENTRIES = 1_000_000
 # Multiples of this odd number, from the golden ratio, spread consecutive ids evenly over all 64-bit values.
 _SCRAMBLE = 0x61C8864680B583EB
 
 
-def shared(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Report every entry whose key occurs twice. One entry per key remains, to meet those of other blocks."""
-    entries, opens = _by_key(entries)
-    repeated = ~alone(opens)
-    found = entries[_OWNER:].compress(repeated & (entries[_PLACE] != _REPORTED), axis=1)
-    entries[_PLACE, repeated] = _REPORTED
-    return found, entries.compress(opens, axis=1)
+def shared(entries: np.ndarray, opens: np.ndarray) -> None:
+    """The rule that finds every entry whose key occurs twice."""
+    entries[_STATE, ~alone(opens)] = _WITNESS
+    entries[_STATE, ~opens] = _SETTLED
 
 
-def seen_earlier(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Report every entry whose key occurs in a document with a smaller id. The others remain."""
-    entries, opens = _by_key(entries)
+def seen_earlier(entries: np.ndarray, opens: np.ndarray) -> None:
+    """The rule that finds every entry whose key occurs in a document with a smaller id."""
     firsts, sizes = groups_of(opens)
-    later = entries[_OWNER] > np.repeat(np.minimum.reduceat(entries[_OWNER], firsts), sizes)
-    return entries[_OWNER:].compress(later, axis=1), entries.compress(~later, axis=1)
+    entries[_STATE, entries[_OWNER] > np.repeat(np.minimum.reduceat(entries[_OWNER], firsts), sizes)] = _SETTLED
 
 
 @dataclass(frozen=True)
@@ -73,106 +67,67 @@ class Corpus:
         """The address, ``text`` and ``places`` of the documents that have some."""
         return self.rows.drop("others").join(places, ADDRESS)
 
-    def find(self, keys: Keys, sift: Sift, among: DataFrame | None = None) -> DataFrame:
-        """The ``places`` that ``sift`` reports, as one stored row for each address that has any.
+    def find(self, keys: Keys, rule: Rule, among: DataFrame | None = None) -> DataFrame:
+        """The ``places`` that the ``rule`` finds, as one stored row for each address that has any.
 
         ``keys`` gets a block of texts, and their places in ``among`` if that is given. It returns a matrix with a
         column of key words for each entry, the row of each entry's text, and each entry's place.
         """
+        by_key, by_document = Exchange(self.n_buckets, _key_hashes), Exchange(self.n_buckets, _document_hashes)
         rows = self.rows.drop("others") if among is None else self.texts_with(among)
-        by_key = self._dealt(rows.mapInArrow(partial(_scatter, keys, sift, self.n_buckets), _PACKS))
-        by_document = self._dealt(by_key.mapInArrow(partial(_gather, sift, self.n_buckets), _PACKS))
-        return settle(by_document.mapInArrow(_list_places, "owner long, variant long, places array<long>"))
+        sift = partial(_sift, rule)
+        keyed = by_key.deliver(rows.mapInArrow(partial(_scatter, keys, sift, by_key), PACKS), combine=sift)
+        found = by_document.deliver(keyed.mapInArrow(partial(_gather, sift, by_document), PACKS))
+        return settle(found.mapInArrow(_list_places, "owner long, variant long, places array<long>"))
 
-    def _dealt(self, packs: DataFrame) -> DataFrame:
-        """The packs of each bucket together. Buckets are few and large, so they are dealt in turn and not by hash."""
-        n_tasks = min(self.n_buckets, int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        task = F.pmod("bucket", F.lit(n_tasks)).cast("int")
-        return packs.repartitionById(n_tasks, task).sortWithinPartitions("bucket")
 
+def _sift(rule: Rule, entries: np.ndarray) -> np.ndarray:
+    """The entries with the rule applied to all that are not settled. Settled ones lose their key, to pack smaller."""
+    is_settled = entries[_STATE] == _SETTLED
+    rest = np.flatnonzero(~is_settled)
+    rest = entries.take(rest[np.argsort(entries[0, rest])], axis=1)
+    if (changes(*rest[:_STATE]) != changes(rest[0])).any():
+        rest = rest.take(np.lexsort(rest[:_STATE][::-1]), axis=1)
+    rule(rest, changes(*rest[:_STATE]))
+    rest[:_STATE] *= rest[_STATE] != _SETTLED
+    return np.hstack([rest, entries.compress(is_settled, axis=1)]) if is_settled.any() else rest
 
-def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = entries[:_OWNER]
-    entries = entries.take(np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1]), axis=1)
-    return entries, changes(*entries[:_OWNER])
 
+def _key_hashes(entries: np.ndarray) -> np.ndarray:
+    """Settled entries go by their document, so that a frequent key does not gather them in one bucket."""
+    return np.where(entries[_STATE] == _SETTLED, _document_hashes(entries), entries[0])
 
-def _scatter(keys: Keys, sift: Sift, n_buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sift each block and pack what remains by bucket. What is already found travels in a negative bucket."""
+
+def _document_hashes(entries: np.ndarray) -> np.ndarray:
+    return (entries[_OWNER] ^ entries[_OWNER + 1]) * _SCRAMBLE
+
+
+def _scatter(keys: Keys, sift: Callable, to: Exchange, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         owners, variants, text, *extra = batch.columns
         for part, texts in blocks(text):
             key, rows, places = keys(texts, *(values[part] for values in extra))
             address = [owners[part].to_numpy()[rows], variants[part].to_numpy()[rows]]
-            found, rest = sift(np.vstack([key.view(np.int64), *address, places]))
-            yield _packs(rest, _bucket_of(rest[0], n_buckets))
-            yield _packs(found, np.repeat(-1 - found[0, :1] % n_buckets, found.shape[1]))
-
+            yield to.send(sift(np.vstack([key.view(np.int64), np.full_like(rows, _OPEN), *address, places])))
 
-def _gather(sift: Sift, n_buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sift one bucket of keys after the other, and pack what is found by bucket of documents."""
 
+def _gather(sift: Callable, to: Exchange, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def found() -> Iterator[np.ndarray]:
-        for bucket, parts in _buckets(batches):
-            remaining = []
-            for entries in _in_portions(parts):
-                if bucket >= 0:
-                    entries, *remaining = sift(np.hstack([*remaining, entries]))
-                yield entries
+        for bucket in receive(batches):
+            unsettled = None
+            for entries in bucket:
+                entries = sift(entries if unsettled is None else np.hstack([unsettled, entries]))
+                unsettled = entries.compress(entries[_STATE] != _SETTLED, axis=1)
+                yield entries[_OWNER:].compress(entries[_STATE] == _SETTLED, axis=1)
+            yield unsettled[_OWNER:].compress(unsettled[_STATE] == _WITNESS, axis=1)
 
-    for entries in _in_portions(found()):
-        buckets = _bucket_of((entries[0] ^ entries[1]) * _SCRAMBLE, n_buckets)
-        order = np.argsort(buckets)
-        yield _packs(entries.take(order, axis=1), buckets[order])
+    return map(to.send, in_portions(found()))
 
 
 def _list_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, parts in _buckets(batches):
-        entries = np.hstack(list(parts))
+    for bucket in receive(batches):
+        entries = np.hstack(list(bucket))
         owners, variants, places = entries.take(np.lexsort(entries[1::-1]), axis=1)
         firsts, sizes = groups_of(changes(owners, variants))
         lists = as_lists(offsets_of(sizes), places)
         yield pa.record_batch({"owner": owners[firsts], "variant": variants[firsts], "places": lists})
-
-
-def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Equal ranges of the signed hashes, so that entries sorted by hash are sorted by bucket."""
-    return ((hashes >> 32) + 2**31) * n_buckets >> 32
-
-
-def _packs(entries: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row for each stretch of entries with the same bucket."""
-    firsts, sizes = groups_of(changes(buckets))
-    packs = pa.array([_pack(entries[:, at : at + n]) for at, n in zip(firsts, sizes, strict=True)], pa.binary())
-    return pa.record_batch({"bucket": buckets[firsts], "n": sizes.astype(np.int32), "pack": packs})
-
-
-def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
-    """Each bucket with the entries of its packs."""
-    rows = (
-        (bucket, _unpack(pack.as_buffer(), n))
-        for batch in batches
-        for bucket, n, pack in zip(batch["bucket"].to_pylist(), batch["n"].to_pylist(), batch["pack"], strict=True)
-    )
-    return ((bucket, map(itemgetter(1), group)) for bucket, group in groupby(rows, itemgetter(0)))
-
-
-def _in_portions(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    pending, n = [], 0
-    for entries in matrices:
-        pending.append(entries)
-        n += entries.shape[1]
-        if n >= _PENDING_ENTRIES:
-            yield np.hstack(pending)
-            pending, n = [], 0
-    if n:
-        yield np.hstack(pending)
-
-
-def _pack(entries: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, so that the shuffle's compression removes the unused high ones."""
-    return entries.view(np.uint8).reshape(len(entries), -1, 8).transpose(0, 2, 1).tobytes()
-
-
-def _unpack(pack: pa.Buffer, n: int) -> np.ndarray:
-    return np.frombuffer(pack, np.uint8).reshape(-1, 8, n).transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from modelyard.llm import occurrences, queries, queries_sql
+from modelyard.llm import exchange, queries, queries_sql
 from modelyard.llm.recompression import core_symbols, name_pairs, name_runs
 from modelyard.llm.substring_dedup import drop_repeated_passages, remove_repeated_passages
 from tests.llm.corpora import CLASHING, documents, odd_documents, prose, spaced_words
@@ -38,8 +38,9 @@ def test_odd_rows_match_brute_force(spark, window):
     assert_rows(deduplicated(spark, odd_documents(), window), brute_force(odd_documents(), window))
 
 
-def test_chance_repeats_are_found_when_buckets_are_sifted_in_many_portions(spark, monkeypatch):
-    monkeypatch.setattr(occurrences, "_PENDING_ENTRIES", 5)
+def test_chance_repeats_are_found_when_entries_travel_in_many_hops_and_portions(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "_PORTION_ENTRIES", 50)
+    monkeypatch.setattr(exchange, "_FAN_OUT", 2)
     docs = [(n, prose(150, n, vocabulary=2 + n % 2)) for n in range(60)]
     assert_rows(deduplicated(spark, docs, 13), brute_force(docs, 13))
 
