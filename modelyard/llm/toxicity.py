@@ -1,9 +1,9 @@
 """Toxicity as a severity grade, by cumulative-link ordinal regression on sparse text features.
 
 The features are the counts of *terms*: words, and their beginnings, which carry over to inflected forms that no label
-has. Counts are divided by the root of the text's length, so that a long text neither hides sustained abuse nor adds up
-stray words. Spark counts all terms of a bounded sample of labelled texts and keeps those that go with a grade above
-the lowest. The regression is fitted on them, and the small model is then applied to every whole text.
+has. Counts are dampened and shrink slowly with the text's length, so that a long text neither hides a few insults nor
+adds up stray words. Spark counts all terms of a bounded sample of labelled texts and keeps those that go with a grade
+above the lowest. The regression is fitted on them, and the small model is then applied to every whole text.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ class Training:
 
     sample_rows: int = 20_000
     max_terms: int = 2048
-    l1: float = 0.01
-    l2: float = 0.003
+    l1: float = 0.2
+    l2: float = 0.1
     seed: int = 42
 
 
@@ -55,9 +55,8 @@ class SeverityModel:
 
     def predict(self, texts: Texts) -> pa.Array:
         """Each text's expected grade, median grade, and chance of a grade above the lowest."""
-        block = _Terms.of(texts)
-        word_weights = np.append(self.weights, 0)[block.numbers_in(self.terms)].sum(axis=0)
-        scores = np.bincount(block.rows, word_weights[block.words], len(texts)) * block.scales
+        rows, numbers, values = _Terms.of(texts).features(self.terms)
+        scores = np.bincount(rows, values * self.weights[numbers], len(texts))
         above = ordinal.sigmoid(scores[:, None] - self.thresholds)
         return as_structs(
             severity=self.grades[0] + above @ np.diff(self.grades),
@@ -95,7 +94,7 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Every row with its expected ``severity``, median ``grade``, ``p_toxic``, and ``toxic`` if that is above a half.
 
     Null and empty texts are scored as texts without words. Ids may be null and rows repeated. Other columns are kept,
-    unless they have the name of a result. No rows give no rows.
+    unless they have the name of a result. Long texts are read whole. No rows give no rows.
     """
     results = {name: F.col("verdict")[name] for name in ("severity", "grade", "p_toxic")}
     return restored(_scored(docs, model), docs, results | {"toxic": results["p_toxic"] > 0.5})
@@ -160,17 +159,16 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in blocks(batch["text"]):
             block = _Terms.of(texts)
             terms = block.forms.drop_null().unique()
-            rows, numbers, _ = block.counts(terms)
+            rows, numbers, _ = block.features(terms)
             is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[rows]
             n_texts, n_toxic = (np.bincount(some, minlength=len(terms)) for some in (numbers, numbers[is_toxic]))
             yield pa.record_batch({"term": terms, "texts": n_texts, "toxic": n_toxic})
 
 
 def _vectors(terms: list[str], texts: Texts) -> pa.Array:
-    block = _Terms.of(texts)
-    rows, numbers, counts = block.counts(terms)
+    rows, numbers, values = _Terms.of(texts).features(terms)
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-    return as_structs(features=as_lists(offsets, numbers), values=as_lists(offsets, counts * block.scales[rows]))
+    return as_structs(features=as_lists(offsets, numbers), values=as_lists(offsets, values))
 
 
 @dataclass(frozen=True)
@@ -196,16 +194,15 @@ class _Terms:
         for n in _PREFIX_CHARS:
             beginning = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, n), "-", "")
             forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(distinct), n), beginning, None))
-        scales = np.sqrt(_SHORTEST_TEXT / np.maximum(words.counts, _SHORTEST_TEXT))
+        scales = (_SHORTEST_TEXT / np.maximum(words.counts, _SHORTEST_TEXT)) ** 0.25
         return cls(words.rows, encoded.indices.to_numpy(), pa.concat_arrays(forms), scales)
 
-    def numbers_in(self, terms: list[str] | pa.Array) -> np.ndarray:
-        """A column for each distinct word, with the places of its forms among ``terms``, or -1."""
+    def features(self, terms: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text, ascending, and each of ``terms`` that it has: its row, the term's place and the value."""
         places = pc.index_in(self.forms, pa.array(terms, pa.string())).fill_null(-1).to_numpy()
-        return places.reshape(1 + len(_PREFIX_CHARS), -1)
-
-    def counts(self, terms: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How often each text has each of ``terms``, as ascending rows, terms' places and counts."""
-        numbers = self.numbers_in(terms)[:, self.words]
-        cells, counts = np.unique((self.rows * len(terms) + numbers)[numbers >= 0], return_counts=True)
-        return *np.divmod(cells, len(terms)), counts
+        places = places.reshape(1 + len(_PREFIX_CHARS), -1)
+        known = np.flatnonzero((places >= 0).any(axis=0)[self.words])
+        numbers = places[:, self.words[known]]
+        cells, counts = np.unique((self.rows[known] * len(terms) + numbers)[numbers >= 0], return_counts=True)
+        rows, numbers = np.divmod(cells, len(terms))
+        return rows, numbers, (1 + np.log(counts)) * self.scales[rows]

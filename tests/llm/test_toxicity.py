@@ -37,7 +37,7 @@ def test_held_out_documents_are_judged_right(judged):
     assert judged[~judged.truth].toxic.mean() <= 0.002
 
 
-@pytest.mark.xfail(reason="some 200 toxic texts do not show all rare insults; recall is 0.94, and 0.99 with 2,000")
+@pytest.mark.xfail(reason="some 200 toxic texts do not show all rare insults; recall is 0.95, and 0.99 with 2,000")
 def test_few_labels_are_enough_to_find_nearly_all_toxic_documents(judged):
     assert judged[judged.truth].toxic.mean() >= 0.98
 
