@@ -50,7 +50,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule(
 
     Null texts have no words, on both sides. Ids may be null. Repeated items count once, and repeated documents each
     get their result. Other columns are kept, unless they have the name of a result. Without items nothing is hit, and
-    no documents give no rows.
+    no documents give no rows. Long texts are read whole, on both sides.
     """
     rows = _judged(docs, benchmark, rule)
     return restored(rows, docs, {name: F.col(name) for name in ("n_words", "matches", "n_hit", "contaminated")})

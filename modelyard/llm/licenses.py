@@ -30,7 +30,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMP
     lower-cased, and ASCII other than letters and digits divides words. A template under ``k`` words is one gram.
 
     Null and empty texts have no words and no spans. Ids may be null, repeated rows are returned repeatedly, other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. Long texts are read whole.
     """
     rows = addressed(docs.select("doc_id", "text"))
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)

@@ -45,7 +45,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int
 
     Fingerprints link if they differ in at most ``distance`` bits. Texts without words, and null ones, share the
     fingerprint zero. A row with a null id links like any other; a group of only such rows has a null component id.
-    Repeated rows are returned repeatedly, other columns are ignored, and no rows give no rows.
+    Long texts are read whole. Repeated rows are returned repeatedly, other columns are ignored, and no rows give none.
     """
     prints = settle(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     grouped = _with_group_minimum(prints, F.col("doc_id"), distance)

@@ -30,7 +30,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     left, and with ``n_words`` and ``n_removed``. A word goes with the white space after it; the rest is untouched.
 
     Null and empty texts stay as they are and have no words. A null id counts as the largest. Rows that share an id do
-    not remove from each other. Other columns are kept, unless they have the name of a result. No rows give no rows.
+    not remove from each other. Other columns are kept, unless they have the name of a result. Long texts are read
+    whole. No rows give no rows.
     """
     counts = {name: F.col("cut")[name] for name in ("n_words", "n_removed")}
     return restored(_deduplicated(docs, window), docs, counts)

@@ -44,7 +44,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, bucket_runs: int =
     effect on the result.
 
     A null text is empty. Each row is a document, also if its ``doc_id`` is null or the row is repeated. Other columns
-    are kept, unless they have the name of a result. No rows give no rows.
+    are kept, unless they have the name of a result. Long texts are read whole. No rows give no rows.
     """
     if not 0 < length < 2**16:
         raise ValueError(f"The length must be from 1 to 65535 bytes, not {length}.")

@@ -55,7 +55,7 @@ def write_archives(
 
     Null html is an empty payload, and a null URL an empty one. White space and control characters in a URL are
     percent-encoded. A page with a null id is always a response that nothing revisits. Repeated rows are each written.
-    Other columns are ignored, and no rows give no archives.
+    Long pages are written whole, other columns are ignored, and no rows give no archives.
     """
     dated = F.col("fetched_at") if dict(pages.dtypes).get("fetched_at") == "timestamp" else F.lit(None)
     rows = pages.select(
