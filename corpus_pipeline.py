@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop toxic texts, near copies, repeated passages and benchmark leaks, then encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents``, ``labels`` and
-``benchmark``. All but the last return the columns of ``docs``. Nulls, repeated rows, further columns and empty tables
-are handled as each stage's operator describes.
+``benchmark``. All but the last return the columns of ``docs``, whatever their names and with any nulls in them. Every
+stage reads whole texts, however long, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -20,28 +20,44 @@ from modelyard.runtime import spread
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a severity model, fitted on the folder's labelled documents, finds toxic."""
+    """Drop the documents that a severity model, fitted on the folder's labelled documents, finds toxic.
+
+    Null and empty texts are judged as having no words, and each repeated row by itself. Without labels, all stay.
+    """
     model = toxicity.fit_on_flags(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(spread(docs), model)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes of 4-word shingles are linked within four bits."""
+    """Keep the first document of each group whose SimHashes of 4-word shingles are linked within four bits.
+
+    The smallest id stays, once even if its row is repeated; a null id comes last. Texts without words are one group.
+    """
     return drop_near_duplicates(spread(docs), shingle_words=4, distance=4)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of 13 words that an earlier document has, drop what that empties, and update ``n_chars``."""
+    """Cut out runs of 13 words that an earlier document has, drop what that empties, and update ``n_chars``.
+
+    A null id comes last, and rows with the same id do not cut each other. Null and empty texts stay as they are.
+    """
     return drop_repeated_passages(spread(docs), window=13)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which 5% or more is verbatim from the folder's benchmark."""
+    """Drop the documents of which 5% or more is verbatim from the folder's benchmark.
+
+    Exactly 5% goes. Null and empty texts stay, and each repeated row is judged by itself. Without items, all stay.
+    """
     return drop_contaminated(spread(docs), load(spark, sf_dir, "benchmark"))
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document with SentencePiece, and check that the ids decode to its text."""
+    """Encode each document with SentencePiece, and check that the ids decode to its text.
+
+    Returns ``doc_id``, ``n_tokens``, ``token_ids`` and ``round_trip`` for each row, also a repeated one. A null text
+    has null ids and an empty one has none.
+    """
     return verified_tokens(spread(docs))
 
 
