@@ -1,60 +1,76 @@
-"""Extract the article of each web page with a wrapper induced from other pages of its host.
+"""Extract the article of each web page with a wrapper induced from all pages of its host.
 
-A few pages of each host are aligned to learn its template; see :mod:`modelyard.llm.wrappers`. Every page is then
-aligned with that wrapper, and loses the nodes that are constant. Adverts, comments and some menus vary too, so of the
-varying slots only those are kept that lie in the page's main block and are neither furniture nor mostly links.
+1. The distinct layouts of a host are aligned and merged into one tree of slots; see :mod:`modelyard.llm.wrappers`.
+2. Every page is aligned with that tree, and Spark counts in how many pages each text stands in each slot.
+3. Texts that are constant in their slot are the template. The article is taken from the slots that vary; see
+   :mod:`modelyard.llm.main_text`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from modelyard.llm.dom import TEXT, Node, parse
+from modelyard.llm.dom import Node, parse
 from modelyard.llm.frames import join_by_group, settle
+from modelyard.llm.main_text import article_blocks, story_of
 from modelyard.llm.texts import blocks
-from modelyard.llm.wrappers import STRONG_EVIDENCE, Slot, induce, template_leaves
+from modelyard.llm.wrappers import Slot, align, merge_layouts
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]+)"
+_TEXT = pa.struct({"own_slot": pa.int32(), "text": pa.int64(), "is_first": pa.bool_(), "is_headline": pa.bool_()})
+_OUTLINES = pa.schema({"host": pa.string(), "story": pa.int64(), "layout": pa.string(), "texts": pa.list_(_TEXT)})
+_PARTS_OF_A_HOST = 1024
+_CACHED_ALIGNMENTS = 1024
 
-# Elements that lay a page out, those that mark its article, and those that may be menus without saying so.
-_LAYOUT = frozenset("article center div form main section table tbody td tr".split())
-_LANDMARKS = frozenset(["article", "main"])
-_GROUPS = frozenset("div dl ol section table ul".split())
+# A text is constant in a slot if at least so many pages, and this share of those that fill the slot, have it there.
+# Where it may be part of an article, as a headline or amid varying text, it takes more.
+_EVIDENCE, _STRONG_EVIDENCE = (2, 0.6), (5, 0.9)
 
 
-def extract_articles(pages: DataFrame, sample_pages: int = 16) -> DataFrame:
+def extract_articles(pages: DataFrame) -> DataFrame:
     """Each row's ``page_id``, ``url`` and ``text``: the blocks of its article in page order, joined by one space.
 
-    Character references are decoded and white space is squeezed. A host's wrapper is induced from at most
-    ``sample_pages`` of its pages. Where a host has only one page, or copies of one, or a URL is null or has no host,
-    nothing is known to be constant and all slots count as varying.
+    The whole html is read, however long. Character references are decoded and white space is squeezed. Where a host
+    has only one article, or a URL is null or has no host, nothing is known to be constant and all slots vary.
 
     Null or empty html, and a page without an article, give an empty text. Ids may be null, repeated rows are returned
     repeatedly, other columns are ignored, and no rows give no rows.
     """
-    return apply_wrappers(pages, induce_wrappers(pages, sample_pages))
+    return apply_wrappers(pages, induce_wrappers(pages))
 
 
-def induce_wrappers(pages: DataFrame, sample_pages: int = 16) -> DataFrame:
-    """The stored ``wrapper``, as JSON, of each ``host`` that has different pages."""
+def induce_wrappers(pages: DataFrame) -> DataFrame:
+    """The ``slots`` and the ``template``, both JSON, of each ``host`` that has any. Copies of an article count once."""
 
-    def learn(samples: pa.Array) -> pa.Array:
-        wrappers = (induce(_different_articles(map(_parse, sample.as_py()))) for sample in samples)
-        return pa.array([wrapper and wrapper.to_json() for wrapper in wrappers], pa.string())
+    def aligned(slots: pa.Array, layouts: pa.Array) -> pa.Array:
+        numbers = map(lru_cache(_CACHED_ALIGNMENTS)(align), slots.to_pylist(), layouts.to_pylist())
+        return pa.array(list(numbers), pa.list_(pa.int32()))
 
-    # Spark cuts each host down to its sample before the shuffle, so a huge host weighs no more than another.
-    known = _with_host(pages).where("host != '' AND length(html) > 0").withColumn("draw", F.xxhash64("url", "html"))
-    turn = F.row_number().over(Window.partitionBy("host").orderBy("draw"))
-    drawn = known.withColumn("turn", turn).where(F.col("turn") <= sample_pages)
-    samples = drawn.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("turn", "html")))["html"].alias("pages"))
-    wrapper = F.arrow_udf(learn, "string").asNondeterministic()("pages")
-    return settle(samples.where(F.size("pages") > 1).select("host", wrapper.alias("wrapper")).dropna())
+    known = _with_host(pages).where("host != ''").select("host", "html")
+    stories = known.mapInArrow(_outline, from_arrow_schema(_OUTLINES)).groupBy("host", "story")
+    outlines = settle(stories.agg(F.min(F.struct("layout", "texts")).alias("one")).select("host", "one.*"))
+
+    # A host's layouts are merged in many parts first, so that a huge host is not one task's work.
+    layouts = outlines.select("host", "layout").distinct()
+    in_parts = _merged(layouts.withColumn("part", F.pmod(F.xxhash64("layout"), F.lit(_PARTS_OF_A_HOST))))
+    wrappers = settle(_merged(in_parts.withColumn("part", F.lit(0))).toDF("host", "slots"))
+
+    numbers = F.arrow_udf(aligned, "array<int>")("slots", "layout")
+    texts = join_by_group(outlines, wrappers, "host", "inner").select("host", numbers.alias("numbers"), "texts")
+    placed = texts.select("*", F.inline("texts")).withColumn("number", F.col("numbers")[F.col("own_slot")])
+    constants = _constants(placed.where("number >= 0").withColumn("slot", F.struct("host", "number")))
+    template = F.to_json(F.sort_array(F.collect_list(F.array("slot.number", "text")))).alias("template")
+    return settle(wrappers.join(constants.groupBy("slot.host").agg(template), "host"))
 
 
 def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -63,112 +79,75 @@ def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     return rows.mapInArrow(_extract, "page_id long, url string, text string")
 
 
-def article_blocks(page: Node, template: Collection[Node] = ()) -> list[str]:
-    """The texts of a page's main block, without the ``template``."""
-    content = _content(page, template, frames=()) or _content(page, template, frames=_frames(page))
-    return list(content.main_block().texts()) if content else []
-
-
 def _with_host(pages: DataFrame) -> DataFrame:
     url, html = F.col("url").cast("string"), F.col("html").cast("string").cast("binary")
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
     return pages.select(F.col("page_id").cast("long"), url.alias("url"), html.alias("html"), host.alias("host"))
 
 
-def _parse(html: bytes) -> Node:
-    return parse(html.decode(errors="replace"))
+def _merged(layouts: DataFrame) -> DataFrame:
+    """One ``layout`` for each host and part. They stream by in a fixed order, so every run gets the same."""
 
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (host, _), own in groupby(rows, itemgetter("host", "part")):
+            yield pa.record_batch({"host": [host], "layout": [merge_layouts(map(itemgetter("layout"), own))]})
 
-def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    load = lru_cache(maxsize=1024)(Slot.from_json)
+    in_order = layouts.repartition("host", "part").sortWithinPartitions("host", "part", "layout")
+    return in_order.mapInArrow(merge, "host string, layout string")
+
+
+def _constants(placed: DataFrame) -> DataFrame:
+    """Each ``slot`` and ``text`` that is constant, from a row for every page that has a text in a slot."""
+    sums = [F.count("*").alias("n"), F.count_if("is_first").alias("firsts")]
+    counts = settle(placed.groupBy("slot", "is_headline", "text").agg(*sums))
+    slots = counts.groupBy("slot").agg(F.sum("firsts").alias("pages"), F.count("*").alias("texts"))
+    usual, certain = (F.expr(f"n >= greatest({n}, {share} * pages)") for n, share in (_EVIDENCE, _STRONG_EVIDENCE))
+    candidates = join_by_group(counts.where("n > 1"), settle(slots), "slot", "inner").where(usual)
+    varying = F.col("texts") - F.count("*").over(Window.partitionBy("slot"))
+    doubted = candidates.withColumn("doubtful", F.col("is_headline") | (2 * varying >= F.col("pages")))
+    return doubted.where(certain | ~F.col("doubtful"))
+
+
+def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page as its layout and the hashes of the distinct texts in each slot."""
 
-    def article(html: bytes, wrapper: str | None) -> str:
+    def outline(host: str, html: bytes | None) -> dict:
         page = _parse(html)
-        return " ".join(article_blocks(page, template_leaves(load(wrapper), page) if wrapper else ()))
+        layout = Slot.of(page)
+        texts = [
+            (number, text, at == 0, slot.label.startswith("h1."))
+            for number, slot in enumerate(layout.walk())
+            for at, text in enumerate(sorted({_hash(leaf.text) for leaf in slot.leaves}))
+        ]
+        return {"host": host, "story": _hash(story_of(page)), "layout": layout.to_json(), "texts": texts}
 
     for batch in batches:
-        for rows, htmls in blocks(batch["html"]):
-            texts = list(map(article, htmls.to_arrow().to_pylist(), batch["wrapper"][rows].to_pylist()))
+        for rows, _ in blocks(batch["html"]):
+            yield pa.RecordBatch.from_pylist([outline(**row) for row in batch[rows].to_pylist()], _OUTLINES)
+
+
+def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    aligned = lru_cache(_CACHED_ALIGNMENTS)(align)
+    constants = lru_cache(_CACHED_ALIGNMENTS)(lambda template: set(map(tuple, json.loads(template))))
+
+    def article(html: bytes | None, slots: str | None, template: str | None) -> str:
+        page, constant = _parse(html), set()
+        if template:
+            layout, wanted = Slot.of(page), constants(template)
+            for slot, number in zip(layout.walk(), aligned(slots, layout.to_json()), strict=True):
+                constant.update(leaf for leaf in slot.leaves if (number, _hash(leaf.text)) in wanted)
+        return " ".join(article_blocks(page, constant))
+
+    for batch in batches:
+        for rows, _ in blocks(batch["html"]):
+            texts = [article(**row) for row in batch[rows].select(["html", "slots", "template"]).to_pylist()]
             yield batch[rows].select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _different_articles(pages: Iterable[Node]) -> list[Node]:
-    """Leave out pages with the headline or the texts of another, whose article would pass for template.
+def _parse(html: bytes | None) -> Node:
+    return parse((html or b"").decode(errors="replace"))
 
-    Among only a few pages, one that is mostly like another is more likely an edited copy than a large template.
-    """
-    distinct: dict[str | frozenset[str], tuple[Node, frozenset[str]]] = {}
-    for page in pages:
-        if content := _content(page, (), frames=_frames(page)):
-            texts = frozenset(content.texts())
-            distinct.setdefault(content.headline() or texts, (page, texts))
-    different, seen = [], []
-    for page, texts in distinct.values():
-        is_edited = any(sum(map(len, texts & other)) >= 0.8 * sum(map(len, texts)) for other in seen)
-        if len(distinct) >= STRONG_EVIDENCE or not is_edited:
-            different.append(page)
-            seen.append(texts)
-    return different
-
-
-@dataclass(eq=False)
-class _Content:
-    """What is left of a node, with its characters in all and in links."""
-
-    node: Node
-    parts: list[_Content]
-    chars: int
-    linked_chars: int
-
-    @property
-    def weight(self) -> int:
-        return self.chars - self.linked_chars
-
-    def texts(self) -> Iterator[str]:
-        return (part.node.text for part in self.find({TEXT}))
-
-    def find(self, tags: Collection[str]) -> Iterator[_Content]:
-        """The outermost parts with one of the tags, in page order."""
-        if self.node.tag in tags:
-            yield self
-        else:
-            for part in self.parts:
-                yield from part.find(tags)
-
-    def headline(self) -> str | None:
-        """The first top heading inside an element that is marked as the article."""
-        headings = (heading for article in self.find({"article"}) for heading in article.find({"h1"}))
-        return next((" ".join(heading.texts()) for heading in headings), None)
-
-    def main_block(self) -> _Content:
-        """Descend while one part is the article: by its markup, or as most of the text with no prose beside it."""
-        if self.node.tag == "article":
-            return self
-        marked = [part for part in self.parts if any(part.find(_LANDMARKS))]
-        rivals = marked if 5 * sum(part.weight for part in marked) >= self.weight else self.parts
-        best = max(rivals, key=lambda part: part.weight, default=None)
-        if not best or best.node.tag not in _LAYOUT or 5 * best.weight < 3 * sum(part.weight for part in rivals):
-            return self
-        before = self.parts[: self.parts.index(best)]
-        headed = any(any(part.find({"h1"})) for part in before) and not any(best.find({"h1"}))
-        amid_prose = self.node.tag != "html" and any(part.node.tag not in _LAYOUT for part in self.parts)
-        is_one_of_many = any(part.node.label == best.node.label != "div." for part in self.parts if part is not best)
-        return self if rivals is not marked and (headed or amid_prose or is_one_of_many) else best.main_block()
-
-
-def _content(node: Node, template: Collection[Node], frames: Collection[Node]) -> _Content | None:
-    """A node without template, furniture other than ``frames``, and groups that are mostly links."""
-    if node in template or (node.is_furniture and node not in frames):
-        return None
-    if node.text:
-        return _Content(node, [], len(node.text), node.linked_chars)
-    parts = [part for child in node.children if (part := _content(child, template, frames))]
-    content = _Content(node, parts, sum(part.chars for part in parts), sum(part.linked_chars for part in parts))
-    return None if not parts or (node.tag in _GROUPS and 3 * content.weight < content.chars) else content
-
-
-def _frames(page: Node) -> set[Node]:
-    """The elements around a top heading or an article, for sites that wrap a page in a form or a "sidebar-layout"."""
-    around = {node for child in page.children for node in _frames(child)}
-    is_frame = around or page.tag in ("h1", *_LANDMARKS)
-    return around | {page} if is_frame and page.tag not in ("header", "nav", "aside", "footer") else set()
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(errors="replace")) - 2**63

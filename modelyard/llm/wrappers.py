@@ -1,83 +1,69 @@
-"""Wrapper induction: learn a site's template by aligning its pages with simple tree matching (Yang, 1991).
+"""The layouts of pages, and their alignment by simple tree matching (Yang, 1991).
 
-A wrapper is a tree of slots. Pages are aligned with it one after the other, and nodes that find no slot add one. Text
-that is the same in most pages of a slot is template; the slots whose text varies hold the content.
+A layout is a tree of slots without their texts. A site's wrapper is the layout in which all of its layouts fit: they
+are aligned with it one after the other, and what finds no slot there is added.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
-import xxhash
-
 from modelyard.llm.dom import TEXT, Node
 
-# So many pages must agree before text that could belong to their articles counts as template.
-STRONG_EVIDENCE = 5
-
-# A wrapper is bounded, so that aligning a page costs time in proportion to the page. What it lacks counts as varying.
-_MAX_SLOTS_BELOW = 64
-_MAX_CONSTANTS = 256
+# A wrapper stops growing at this size, which bounds the cost of an alignment. What finds no slot counts as varying.
+_MAX_SLOTS = 2048
 
 
 @dataclass(eq=False)
 class Slot:
-    """A place in a page's structure, or in a wrapper.
+    """A place in a layout. In that of a parsed page, ``leaves`` are the texts that stand there.
 
     Sibling blocks of one label that hold only text, like the paragraphs of an article, are one slot, since their
-    number varies. ``texts`` counts the ``pages`` in which each text stands here, by its hash.
+    number varies.
     """
 
     label: str
     children: list[Slot] = field(default_factory=list)
-    texts: Counter[int] = field(default_factory=Counter)
-    pages: int = 1
     leaves: list[Node] = field(default_factory=list)
 
     @classmethod
     def of(cls, node: Node) -> Slot:
-        """The structure below a block."""
+        """The layout below a block."""
         slots = []
         for (label, is_flat), siblings in groupby(node.children, lambda child: (child.label, _is_flat(child))):
             if is_flat:
                 leaves = [leaf for sibling in siblings for leaf in (sibling, *sibling.children) if leaf.text]
-                slots.append(cls(label, texts=Counter({_hash(leaf) for leaf in leaves}), leaves=leaves))
+                slots.append(cls(f"{label}*", leaves=leaves))
             else:
                 slots.extend(map(cls.of, siblings))
         return cls(node.label, slots)
 
     @classmethod
     def from_json(cls, text: str) -> Slot:
-        return json.loads(text, object_hook=lambda slot: cls(slot["label"], slot["slots"], Counter(slot["template"])))
+        return json.loads(text, object_pairs_hook=lambda pairs: cls(*pairs[0]))
 
     def to_json(self) -> str:
-        def fields(slot: Slot) -> dict:
-            return {"label": slot.label, "slots": slot.children, "template": sorted(slot.texts)}
-
-        return json.dumps(self, default=fields, separators=(",", ":"))
+        return json.dumps(self, default=lambda slot: {slot.label: slot.children}, separators=(",", ":"))
 
     def walk(self) -> Iterator[Slot]:
+        """All slots in page order, which is how they are numbered."""
         yield self
         for child in self.children:
             yield from child.walk()
 
 
-def match_trees(left: Slot, right: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
-    """The weight and the pairs of the heaviest matching that keeps labels, parents and the order of siblings.
-
-    A pair weighs one, and one more if the slots have a text in common, which settles ties between like siblings.
-    """
+def match_trees(left: Slot, right: Slot) -> list[tuple[Slot, Slot]]:
+    """The largest set of pairs of slots that keeps labels, parents and the order of siblings."""
     if left.label != right.label:
-        return 0, []
+        return []
     below = [[match_trees(a, b) for b in right.children] for a in left.children]
     best = [[0] * (len(right.children) + 1) for _ in range(len(below) + 1)]
     for i, row in enumerate(below):
-        for j, (weight, _) in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + weight)
+        for j, pairs in enumerate(row):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + len(pairs))
     pairs, i, j = [(left, right)], len(left.children), len(right.children)
     while best[i][j]:
         if best[i][j] == best[i - 1][j]:
@@ -86,62 +72,36 @@ def match_trees(left: Slot, right: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs += below[i][j][1]
-    return best[-1][-1] + 2 - left.texts.keys().isdisjoint(right.texts.keys()), pairs
-
-
-def induce(pages: Iterable[Node]) -> Slot | None:
-    """The wrapper of different pages of one site, whose ``texts`` are the template. One page alone gives none."""
-    structures = (_bounded(Slot.of(page)) for page in pages)
-    wrapper = next(structures, None)
-    for page in structures:
-        _absorb(wrapper, page, {own: slot for slot, own in match_trees(wrapper, page)[1]})
-    if wrapper is None or wrapper.pages < 2:
-        return None
-    for slot in wrapper.walk():
-        slot.texts = Counter(_constants(slot))
-        slot.children = [child for child in slot.children if child.pages > 1]
-    return wrapper
-
-
-def template_leaves(wrapper: Slot, page: Node) -> set[Node]:
-    """The texts of a page that are constant in the slots that they align with."""
-    pairs = match_trees(wrapper, Slot.of(page))[1]
-    return {leaf for slot, own in pairs if slot.texts for leaf in own.leaves if _hash(leaf) in slot.texts}
-
-
-def _bounded(structure: Slot) -> Slot:
-    """Of very many siblings, keep the first and the last, which is where templates are."""
-    for slot in structure.walk():
-        del slot.children[_MAX_SLOTS_BELOW // 2 : -_MAX_SLOTS_BELOW // 2]
-    return structure
-
-
-def _absorb(slot: Slot, own: Slot, partners: dict[Slot, Slot]) -> None:
-    """Count a page's slot into its partner, and insert its unmatched children after the last matched one."""
-    slot.pages += 1
-    slot.texts.update(own.texts)
-    at = 0
-    for child in own.children:
-        if child in partners:
-            at = slot.children.index(partners[child]) + 1
-            _absorb(partners[child], child, partners)
-        elif len(slot.children) < _MAX_SLOTS_BELOW:
-            slot.children.insert(at, child)
-            at += 1
-
-
-def _constants(slot: Slot) -> Sequence[int]:
-    """The texts that most pages have in a slot. Amid varying text, as in an article, it takes far more evidence."""
-    usual = [text for text, n in slot.texts.most_common(_MAX_CONSTANTS) if n >= max(2, 0.6 * slot.pages)]
-    if 2 * (len(slot.texts) - len(usual)) < slot.pages:
-        return usual
-    return [text for text in usual if slot.texts[text] >= max(STRONG_EVIDENCE, 0.9 * slot.pages)]
+            pairs += below[i][j]
+    return pairs
+
+
+def merge_layouts(layouts: Iterable[str]) -> str:
+    """The wrapper of layouts, or of other wrappers; all are JSON, and only one is held at a time."""
+    wrapper, room = Slot("html"), _MAX_SLOTS
+    for layout in map(Slot.from_json, layouts):
+        partners = {own: slot for slot, own in match_trees(wrapper, layout)}
+        level = [layout]
+        # Level by level, and a part of the room at a time, so that one huge list cannot take all of it.
+        for parent in level:
+            slots, at = partners[parent].children, 0
+            for own in parent.children:
+                if own not in partners and 16 * len(slots) < room:
+                    partners[own], room = Slot(own.label), room - 1
+                    slots.insert(at, partners[own])
+                if own in partners:
+                    at = slots.index(partners[own]) + 1
+                    level.append(own)
+    return wrapper.to_json()
+
+
+def align(wrapper: str, layout: str) -> list[int]:
+    """For each slot of a layout, the number of the wrapper's slot that it matches, or -1. Both are JSON."""
+    whole, part = Slot.from_json(wrapper), Slot.from_json(layout)
+    numbers = {slot: number for number, slot in enumerate(whole.walk())}
+    matched = {own: numbers[slot] for slot, own in match_trees(whole, part)}
+    return [matched.get(own, -1) for own in part.walk()]
 
 
 def _is_flat(node: Node) -> bool:
     return all(child.tag == TEXT for child in node.children)
-
-
-def _hash(leaf: Node) -> int:
-    return xxhash.xxh3_64_intdigest(leaf.text.encode(errors="replace"))

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from modelyard.llm import queries
 from modelyard.llm.dom import parse
-from modelyard.llm.html_extraction import article_blocks, extract_articles
+from modelyard.llm.html_extraction import extract_articles
+from modelyard.llm.main_text import article_blocks
 from modelyard.llm.wrappers import Slot, match_trees
 from tests.llm.corpora import prose, with_clashes
 from tests.support import assert_rows, table
@@ -41,6 +42,12 @@ def test_constant_nodes_of_a_host_are_template(spark, either_plan):
     assert "recycled pixels" in " ".join(article_blocks(parse(pages[0][2])))
 
 
+def test_a_layout_that_few_pages_of_a_large_host_have_gets_its_template_too(spark):
+    pages = [(n, "//site.example/", f"<div><h1>Title {n}</h1><p>{prose(9, n)}</div>") for n in range(2000)]
+    pages += [(-n, "//site.example/", f"<section><h2>Our gallery</h2><p>photo {n}</section>") for n in (1, 2)]
+    assert_rows(extracted(spark, pages).where("page_id < 0").select("text"), [("photo 1",), ("photo 2",)])
+
+
 def test_copies_and_shared_paragraphs_are_not_template(spark):
     articles = {
         "copies": [["T", "one"], ["T", "one"], ["T", "one"]],
@@ -113,5 +120,4 @@ def test_no_markup_breaks_the_parser(parts):
 def test_tree_matching_keeps_the_order_of_siblings():
     left = Slot("r", [Slot("a", [Slot("x"), Slot("y")]), Slot("b"), Slot("c")])
     right = Slot("r", [Slot("b"), Slot("a", [Slot("y")]), Slot("c")])
-    weight, pairs = match_trees(left, right)
-    assert (weight, sorted(slot.label for slot, _ in pairs)) == (4, ["a", "c", "r", "y"])
+    assert sorted(slot.label for slot, _ in match_trees(left, right)) == ["a", "c", "r", "y"]
