@@ -23,7 +23,7 @@ from modelyard.llm.arrays import changes, groups_of
 PACKS = "bucket long, n int, pack binary"
 
 _FAN_OUT = 4096
-_PORTION_ENTRIES = 1_000_000
+_PORTION_ENTRIES = 400_000
 
 
 @dataclass(frozen=True)

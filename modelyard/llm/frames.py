@@ -15,7 +15,12 @@ from modelyard.runtime import stash
 ADDRESS = ["owner", "variant"]
 
 _LARGEST_ID = 2**63 - 1
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    # Else shuffle files stay until some later garbage collection, and a job needs the disk of all its phases at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work in blocks of a few megabytes, so larger batches only take memory, on both sides of the transfer.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def addressed(docs: DataFrame, ids_differ: bool = False) -> DataFrame:
@@ -40,17 +45,16 @@ def restored(rows: DataFrame, like: DataFrame, results: Mapping[str, Column] | N
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder, and have Spark release the shuffle files that led to it right away.
-
-    Otherwise they stay until some later garbage collection, and a job of several phases needs the disk of all at once.
-    """
+    """Write ``frame`` to the shared folder, sparing disk and memory on the way, and read it from there."""
     settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _WHILE_SETTLING}
     try:
+        for name, value in _WHILE_SETTLING.items():
+            settings.set(name, value)
         return stash(frame)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def join_by_row(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
