@@ -57,16 +57,17 @@ def for_each_model(rows: DataFrame, models: DataFrame) -> DataFrame:
     return _salted_join(rows, models, [], "inner", None)
 
 
-def join_large(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join with a side that may be as large as ``rows``, on a key without nulls. Only hot keys are salted."""
+def join_large(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join with a side that may be as large as ``rows``, on columns without nulls. Only hot keys are salted."""
+    key = [on] if isinstance(on, str) else list(on)
     hot = rows.groupBy(key).count().where(F.col("count") > limit(rows.sparkSession, TASK_ROWS))
     if hot.isEmpty():
         return rows.join(side, key, how)
-    salts = materialize(hot.select(key, F.lit(SALTS).alias("_salts")))
+    salts = materialize(hot.select(*key, F.lit(SALTS).alias("_salts")))
     n_salts = F.coalesce("_salts", F.lit(1))
-    salted = lookup(rows, salts, [key], "left").withColumn("_salts", _row_salt(n_salts))
-    copies = lookup(side, salts, [key], "left").withColumn("_salts", _every_salt(n_salts))
-    return salted.join(copies, [key, "_salts"], how).drop("_salts")
+    salted = lookup(rows, salts, key, "left").withColumn("_salts", _row_salt(n_salts))
+    copies = lookup(side, salts, key, "left").withColumn("_salts", _every_salt(n_salts))
+    return salted.join(copies, [*key, "_salts"], how).drop("_salts")
 
 
 def _salted_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, also: Column | None) -> DataFrame:
