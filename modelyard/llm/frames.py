@@ -26,12 +26,12 @@ _WHILE_SETTLING = {
 def addressed(docs: DataFrame, ids_differ: bool = False) -> DataFrame:
     """Documents as ``owner``, ``variant``, ``text`` and ``others``, a struct in which no column can clash.
 
-    ``owner`` is the ``doc_id``, or the largest number if that is null. ``variant`` is a checksum that tells different
-    texts under one id apart; it is left at zero if the ids are known to differ.
+    ``owner`` is the ``doc_id``, or the largest number if that is null. ``variant`` is a 64-bit hash that tells
+    different texts under one id apart; it is left at zero if the ids are known to differ.
     """
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LARGEST_ID)).alias("owner"),
-        (F.lit(0) if ids_differ else F.coalesce(F.crc32("text"), F.lit(-1))).cast("long").alias("variant"),
+        (F.lit(0) if ids_differ else F.xxhash64(F.col("text").cast("string"))).cast("long").alias("variant"),
         F.col("text").cast("string").alias("text"),
         F.struct(*(column(name) for name in docs.columns if name != "text")).alias("others"),
     )
