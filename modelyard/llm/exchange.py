@@ -3,6 +3,10 @@
 Entries are the columns of an integer matrix, and each goes to one of ``n_buckets`` by a hash. A pack is a row with the
 entries that one sender has for one bucket. With millions of buckets a pack would hold a single entry, so no sender
 divides its entries into more than a fixed number of packs. They go in hops instead, each to a narrower span of buckets.
+
+Where an entry goes may depend on the entries that it is sent with. A sender that is run again after a loss must fill
+the same packs, since some receivers have already used the old ones. So packs are always received in one order, and the
+first sender must read its input in one order too.
 """
 
 from __future__ import annotations
@@ -64,7 +68,8 @@ class Exchange:
         # Buckets may be few and are all large, so they are dealt in turn and not by hash.
         n_tasks = min(self.n_buckets, int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         task = F.pmod("bucket", F.lit(n_tasks)).cast("int")
-        return packs.repartitionById(n_tasks, task).sortWithinPartitions("bucket")
+        dealt = packs.repartitionById(n_tasks, task).withColumn("turn", F.xxhash64("pack"))
+        return dealt.sortWithinPartitions("bucket", "turn").drop("turn")
 
 
 def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[np.ndarray]]:

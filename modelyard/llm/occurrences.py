@@ -74,7 +74,7 @@ class Corpus:
         column of key words for each entry, the row of each entry's text, and each entry's place.
         """
         by_key, by_document = Exchange(self.n_buckets, _key_hashes), Exchange(self.n_buckets, _document_hashes)
-        rows = self.rows.drop("others") if among is None else self.texts_with(among)
+        rows = (self.rows.drop("others") if among is None else self.texts_with(among)).sortWithinPartitions(*ADDRESS)
         sift = partial(_sift, rule)
         keyed = by_key.deliver(rows.mapInArrow(partial(_scatter, keys, sift, by_key), PACKS), combine=sift)
         found = by_document.deliver(keyed.mapInArrow(partial(_gather, sift, by_document), PACKS))
