@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import as_lists, as_structs, owners_of
-from modelyard.llm.frames import ADDRESS, addressed, join_by_row, restored, settle
+from modelyard.llm.frames import ADDRESS, addressed, join_by_group, restored, settle
 from modelyard.llm.suffix_array import STOP, SuffixArray
 from modelyard.llm.texts import PLAIN_WORD, Spans, Texts, block_udf
 from modelyard.operators.joins import union_all
@@ -75,7 +75,7 @@ def _judged(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
     if n_blocks > 1:
         passes = (texts.select(*ADDRESS, F.explode(search(n)["matches"]).alias("match")) for n in range(1, n_blocks))
         more = union_all(map(settle, passes)).groupBy(*ADDRESS).agg(F.collect_set("match").alias("more"))
-        rows = join_by_row(rows, settle(more), ADDRESS, "left")
+        rows = join_by_group(rows, settle(more), ADDRESS, "left")
         rows = rows.withColumn("matches", F.concat("matches", F.coalesce("more", F.array())))
     rows = rows.withColumn("matches", F.sort_array("matches")).withColumn("n_hit", _words_covered(F.col("matches")))
     n_hit = F.col("n_hit")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,11 +57,6 @@ def settle(frame: DataFrame) -> DataFrame:
             settings.set(name, value)
 
 
-def join_by_row(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join wide rows with a stored side on a row's identity. They are not shuffled if the side measures small."""
-    return rows.join(F.broadcast(side) if fits_broadcast(side) else side, list(on), how)
-
-
-def join_by_group(rows: DataFrame, side: DataFrame, key: str, how: str) -> DataFrame:
+def join_by_group(rows: DataFrame, side: DataFrame, key: str | list[str], how: str) -> DataFrame:
     """Join with a stored side on a key that many rows may share: broadcast if it measures small, else salted."""
     return rows.join(F.broadcast(side), key, how) if fits_broadcast(side) else join_large(rows, side, key, how)

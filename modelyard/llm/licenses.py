@@ -78,8 +78,7 @@ def _votes(texts: DataFrame, grams: list[dict]) -> DataFrame:
 
 def _bands(votes: DataFrame) -> DataFrame:
     """The sorted ``votes`` of each band: diagonals no further apart than the words that a template lets differ."""
-    by_diagonal = votes.repartition(*ADDRESS).groupBy(*ADDRESS, "template", "diagonal")
-    diagonals = by_diagonal.agg(F.collect_set("vote").alias("votes"))
+    diagonals = votes.groupBy(*ADDRESS, "template", "diagonal").agg(F.collect_set("vote").alias("votes"))
     ascending = Window.partitionBy(*ADDRESS, "template").orderBy("diagonal")
     slack = (1 - F.col("template.agreement")) * F.col("template.size")
     opens = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(ascending) > slack, F.lit(True))

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import alone, as_lists, changes, groups_of, offsets_of
 from modelyard.llm.exchange import PACKS, Exchange, in_portions, receive
-from modelyard.llm.frames import ADDRESS, addressed, settle
+from modelyard.llm.frames import ADDRESS, addressed, join_by_group, settle
 from modelyard.llm.texts import blocks
+from modelyard.operators.joins import join_large, union_all
 
 # A rule gets entries sorted by key, and the rows at which a key opens. It changes their states.
 Rule = Callable[[np.ndarray, np.ndarray], None]
@@ -51,21 +52,35 @@ def seen_earlier(entries: np.ndarray, opens: np.ndarray) -> None:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Addressed documents, and the number of buckets that their measured size calls for."""
+    """Addressed documents, and the number of buckets that their measured size calls for.
+
+    ``texts`` are what is searched. Two copies of a row make it a repeat, so they stand for any further ones.
+    ``is_crowded`` says whether some id has more rows than that.
+    """
 
     rows: DataFrame
+    texts: DataFrame
     n_buckets: int
+    is_crowded: bool
 
     @classmethod
     def of(cls, docs: DataFrame) -> Corpus:
         by_id = docs.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("size"), F.count("*").alias("n"))
         size, most_rows = by_id.agg(F.sum("size"), F.max("n")).first()
         n_buckets = max(docs.sparkSession.sparkContext.defaultParallelism, (size or 0) // _TEXT_BYTES_PER_BUCKET)
-        return cls(addressed(docs, ids_differ=most_rows == 1), n_buckets)
+        rows, is_crowded = addressed(docs, ids_differ=most_rows == 1), (most_rows or 0) > 2
+        texts = rows.drop("others")
+        return cls(rows, _at_most_twice(texts) if is_crowded else texts, n_buckets, is_crowded)
+
+    def rows_with(self, results: DataFrame) -> DataFrame:
+        """Every row with the results for its address, or nulls. The copies of one row may go to many tasks."""
+        if self.is_crowded:
+            return join_large(self.rows, results, ADDRESS, "left")
+        return self.rows.join(results, ADDRESS, "left")
 
     def texts_with(self, places: DataFrame) -> DataFrame:
         """The address, ``text`` and ``places`` of the documents that have some."""
-        return self.rows.drop("others").join(places, ADDRESS)
+        return self.texts.join(places, ADDRESS)
 
     def find(self, keys: Keys, rule: Rule, among: DataFrame | None = None) -> DataFrame:
         """The ``places`` that the ``rule`` finds, as one stored row for each address that has any.
@@ -74,13 +89,21 @@ class Corpus:
         column of key words for each entry, the row of each entry's text, and each entry's place.
         """
         by_key, by_document = Exchange(self.n_buckets, _key_hashes), Exchange(self.n_buckets, _document_hashes)
-        rows = (self.rows.drop("others") if among is None else self.texts_with(among)).sortWithinPartitions(*ADDRESS)
+        rows = (self.texts if among is None else self.texts_with(among)).sortWithinPartitions(*ADDRESS)
         sift = partial(_sift, rule)
         keyed = by_key.deliver(rows.mapInArrow(partial(_scatter, keys, sift, by_key), PACKS), combine=sift)
         found = by_document.deliver(keyed.mapInArrow(partial(_gather, sift, by_document), PACKS))
         return settle(found.mapInArrow(_list_places, "owner long, variant long, places array<long>"))
 
 
+def _at_most_twice(texts: DataFrame) -> DataFrame:
+    crowded = settle(texts.groupBy(*ADDRESS).count().where("count > 2").drop("count"))
+    if crowded.isEmpty():
+        return texts
+    once = settle(join_by_group(texts, crowded, ADDRESS, "semi").distinct())
+    return union_all([join_by_group(texts, crowded, ADDRESS, "anti"), once, once])
+
+
 def _sift(rule: Rule, entries: np.ndarray) -> np.ndarray:
     """The entries with the rule applied to all that are not settled. Settled ones lose their key, to pack smaller."""
     is_settled = entries[_STATE] == _SETTLED

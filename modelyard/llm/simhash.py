@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm import arrays
 from modelyard.llm.components import LINKS, connected_components, stars
-from modelyard.llm.frames import ADDRESS, addressed, join_by_group, join_by_row, restored, settle
+from modelyard.llm.frames import ADDRESS, addressed, join_by_group, restored, settle
 from modelyard.llm.texts import SPACED_WORD, Texts, block_udf
 from modelyard.operators.joins import union_all
 
@@ -62,10 +62,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int
     grouped = _with_group_minimum(settle(prints), F.struct(*ADDRESS), distance)
     verdicts = grouped.select(*ADDRESS, "count", (F.col("least") == F.struct(*ADDRESS)).alias("leads"))
     doubled = settle(verdicts.where("count > 1 OR NOT leads"))
-    kept = join_by_row(rows, doubled.select(*ADDRESS), ADDRESS, "anti")
+    kept = join_by_group(rows, doubled.select(*ADDRESS), ADDRESS, "anti")
     repeated_leaders = doubled.where("leads").select(*ADDRESS)
     if not repeated_leaders.isEmpty():
-        kept = kept.unionByName(join_by_row(rows, repeated_leaders, ADDRESS, "semi").dropDuplicates(ADDRESS))
+        kept = kept.unionByName(join_by_group(rows, repeated_leaders, ADDRESS, "semi").dropDuplicates(ADDRESS))
     return restored(kept, docs)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import as_structs, covered, flattened, offsets_of, ranges
-from modelyard.llm.frames import ADDRESS, restored
+from modelyard.llm.frames import restored
 from modelyard.llm.occurrences import Corpus, seen_earlier, shared
 from modelyard.llm.recompression import core_symbols
 from modelyard.llm.texts import SPACED_WORD, Texts, block_udf, window_starts
@@ -56,7 +56,7 @@ def _deduplicated(docs: DataFrame, window: int) -> DataFrame:
     suspects = corpus.find(partial(_symbols, window=window), shared)
     repeats = corpus.find(partial(_digests, window=window), seen_earlier, among=suspects)
     cut = block_udf(partial(_cut, window=window), "text binary, n_words long, n_removed long").asNondeterministic()
-    rows = corpus.rows.join(repeats, ADDRESS, "left").withColumn("cut", cut("text", "places"))
+    rows = corpus.rows_with(repeats).withColumn("cut", cut("text", "places"))
     return rows.withColumn("text", F.when(F.col("text").isNotNull(), F.col("cut.text").cast("string")))
 
 

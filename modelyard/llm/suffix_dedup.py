@@ -60,7 +60,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, bucket_runs: int =
         .groupBy(*ADDRESS)
         .agg(F.collect_list("place").alias("unique"))
     )
-    rows = corpus.rows.join(settle(suspects.join(unique, ADDRESS, "left")), ADDRESS, "left")
+    rows = corpus.rows_with(settle(suspects.join(unique, ADDRESS, "left")))
     suspect = F.col("places").isNotNull()
     cut = block_udf(shape.cut, "kept binary, removed array<struct<start: long, end: long>>")
     rows = rows.withColumn("cut", cut(F.when(suspect, F.col("text")), "places", "unique"))
