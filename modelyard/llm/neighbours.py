@@ -60,7 +60,7 @@ def nearest_neighbours(
     vectors = _usable(vectors)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     length, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    vectors, queries = (side.where(F.size("vector") == length) for side in (vectors, _usable(queries)))
+    vectors, queries = (side.where(F.size("vector") == length) for side in (vectors, _usable(queries).distinct()))
     probes = _sample(queries, settings.calibration_queries, settings.seed)
     if len(probes):
         sample = _unit(_matrix(_sample(vectors, settings.sample_rows, settings.seed)["vector"]))
@@ -94,8 +94,8 @@ def _index(vectors: DataFrame, tree: KMeansTree, k: int) -> DataFrame:
     def leaf(vector: pa.Array) -> pa.Array:
         return pa.array(tree.leaves_of(_unit(_matrix(vector))))
 
-    copy_no = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
-    returnable = vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no").distinct()
+    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    returnable = vectors.distinct().withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
     return settle(returnable.withColumn("leaf", F.arrow_udf(leaf, "int")("vector")))
 
 
@@ -148,7 +148,7 @@ def _search(index: DataFrame, visits: DataFrame, k: int, cell_rows: int) -> Data
     grid = F.broadcast(settle(parts(index, "across").join(parts(visits, "down"), "leaf")))
 
     def cells(rows: DataFrame, own: str, other: str) -> DataFrame:
-        one_part = F.pmod(F.xxhash64("vec_id"), F.col(own))
+        one_part = F.pmod(F.xxhash64("vec_id", "vector"), F.col(own))
         return rows.join(grid, "leaf").withColumn(own, one_part).withColumn(other, _each_below(F.col(other)))
 
     def compare(asking: pa.Table, indexed: pa.Table) -> pa.Table:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from modelyard.llm import queries
+from modelyard.llm import neighbours, queries
 from modelyard.llm.kmeans_tree import KMeansTree
 from modelyard.llm.neighbours import TreeSettings, nearest_neighbours
 from tests.llm.corpora import with_clashes
@@ -44,6 +44,19 @@ def test_clusters_need_few_visits_and_a_third_of_the_rows_may_be_copies(spark):
     assert sorted(row.vec_id for row in rows if row.query_id == 0) == [3, 6, 9, 12, 15]
 
 
+def test_cells_stay_small_when_many_rows_share_an_id(spark, monkeypatch):
+    top_pairs = neighbours._top_pairs
+
+    def in_small_cells(asking, indexed, k):
+        assert "across" not in indexed.column_names or max(len(asking), len(indexed)) <= 60
+        return top_pairs(asking, indexed, k)
+
+    monkeypatch.setattr(neighbours, "_top_pairs", in_small_cells)
+    frame = embeddings(spark, [(1, [1.0, 0.0])] * 200 + [(2, [1.0, float(n)]) for n in range(200)])
+    found = nearest_neighbours(frame, frame.where("vec_id = 1"), 5, TreeSettings(leaf_rows=1000, cell_rows=20))
+    assert_rows(found.select("query_id", "rank", "vec_id", "score"), [(1, 1, 2, 1.0)])
+
+
 def test_every_query_gets_its_neighbours_however_small_the_leaves(spark):
     frame = embeddings(spark, enumerate(np.random.default_rng(0).normal(size=(60, 3)).tolist()))
     found = nearest_neighbours(frame, frame, 5, TreeSettings(recall=0.01, leaf_rows=2))
