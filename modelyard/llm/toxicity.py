@@ -124,11 +124,14 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[l
     graded = graded.join(docs.select("doc_id"), "doc_id", "semi")
     drawn = graded.orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id").limit(training.sample_rows)
     texts = docs.select("doc_id", F.col("text").cast("string")).dropna().join(F.broadcast(drawn), "doc_id")
-    sample = spread(settle(texts.groupBy("text").agg(F.max("grade").alias("grade"))))
+    texts = settle(texts.groupBy("text").agg(F.max("grade").alias("grade")).withColumn("order", F.xxhash64("text")))
+    # An id may have any number of texts, so the bound on ids is not yet one on texts.
+    last = texts.select("order").orderBy("order").limit(training.sample_rows).agg(F.max("order")).first()[0]
+    sample = spread(texts.where(F.col("order") <= F.lit(last)))
 
     terms = _telling_terms(sample, training.max_terms)
     vector = block_udf(partial(_vectors, terms), "features array<long>, values array<double>")("text").alias("vector")
-    table = sample.select("grade", F.xxhash64("text").alias("order"), vector).toArrow().sort_by("order")
+    table = sample.select("grade", "order", vector).toArrow().sort_by("order")
     (rows, features), (_, values) = map(flattened, table["vector"].combine_chunks().flatten())
     grades, numbers = np.unique(table["grade"].to_numpy(), return_inverse=True)
     return terms, grades, ordinal.Examples(rows, features, values, numbers)

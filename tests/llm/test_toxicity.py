@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from modelyard.llm import ordinal, queries
+from modelyard.llm import ordinal, queries, toxicity
 from modelyard.llm.toxicity import Training, drop_toxic, fit_on_flags, fit_on_grades, score_toxicity
 from modelyard.queries.tables import load
 from tests.llm.corpora import documents, odd_documents, prose, with_clashes
@@ -76,6 +76,13 @@ def test_without_two_grades_in_the_sample_nothing_is_toxic(spark, labels, rows):
     assert drop_toxic(docs, model).count() == len(odd_documents())
 
 
+def test_the_sample_is_bounded_when_one_id_has_many_texts(spark):
+    docs = documents(spark, [(n % 2, prose(5, n)) for n in range(200)])
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, grade long")
+    *_, examples = toxicity._examples(docs, labels, Training(sample_rows=30))
+    assert len(examples.grades) == 30
+
+
 def test_the_regression_recovers_the_model_that_drew_the_grades():
     draw = np.random.default_rng(0)
     weights, thresholds, present = np.array([0, 0.5, 1, 2]), np.array([0.5, 1.5, 3]), draw.random((30_000, 4)) < 0.4
