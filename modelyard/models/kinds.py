@@ -45,6 +45,10 @@ class ModelKind(ABC):
         """The models with one more column per metric, measured on rows with a ``label``; null without rows."""
         return join_groups(models, measure(self.predict(models, key, labelled), key, metrics), key, "left")
 
+    def evaluate(self, models: DataFrame, key: Sequence[str], test: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+        """Like :meth:`score`, and with ``n_test``, the number of rows."""
+        return self.score(models, key, test, metrics).withColumn("n_test", test.agg(F.count("*")).scalar())
+
 
 class SavedModels(ModelKind):
     """Rows that name the folder of a :class:`PackagedModel`, as the training job writes them."""

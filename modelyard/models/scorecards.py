@@ -15,7 +15,7 @@ from modelyard.models.kinds import ModelKind
 from modelyard.operators.joins import for_each_model, join_groups
 from modelyard.operators.labels import LABEL, PREDICTION
 from modelyard.operators.metrics import STANDARD_METRICS, Metric
-from modelyard.operators.moments import Moments, moments
+from modelyard.operators.moments import Moments, moments_by, pooled
 from modelyard.operators.requests import check_requests
 from modelyard.runtime import materialize, spread
 
@@ -57,26 +57,33 @@ class Scorecards(ModelKind):
         return check_requests(requests, INPUTS).select(*requests.columns, "verdict", response.alias("response"))
 
     def score(self, models: DataFrame, key: Sequence[str], labelled: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-        """Squared errors of linear models follow from moments of the rows, so no row has to meet every model.
+        if not _FROM_SQUARED_ERROR.issuperset(metrics):
+            return super().score(models, key, labelled, metrics)
+        return self.evaluate(models, key, labelled, metrics).drop("n_test")
+
+    def evaluate(self, models: DataFrame, key: Sequence[str], test: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+        """Squared errors of linear models follow from one pass of moments per plan, so no row meets every model.
 
         Other metrics are measured row by row, and so is any model for which the moments are not exact enough.
         """
         if not _FROM_SQUARED_ERROR.issuperset(metrics):
-            return super().score(models, key, labelled, metrics)
-        terms = labelled.selectExpr("plan_type", *_ERROR_TERMS).toDF("plan_type", *_TERM_NAMES)
-        overall = moments(terms, _TERM_NAMES)
+            return super().evaluate(models, key, test, metrics)
+        terms = test.selectExpr("plan_type", *_ERROR_TERMS).toDF("plan_type", *_TERM_NAMES)
+        plans = materialize(moments_by(terms, "plan_type", _TERM_NAMES))
+        overall = pooled(plans, len(_TERM_NAMES))
+        models = models.withColumn("n_test", F.lit(overall.n).cast("long"))
         label_variance = float(overall.covariance[0, 0])
         if label_variance == 0 or not np.isfinite(overall.covariance).all():
-            return super().score(models, key, labelled, metrics)
+            return super().score(models, key, test, metrics)
 
-        scored = materialize(_with_mean_squared_error(models, key, terms, overall))
+        scored = materialize(_with_mean_squared_error(models, key, plans, overall))
         mse = F.col("_mse")
         values = {"mse": mse, "rmse": F.sqrt(mse), "r2": 1 - mse / label_variance}
         exact = scored.where(mse.isNotNull()).withColumns({metric.name: values[metric.name] for metric in metrics})
         rest = scored.where(mse.isNull()).drop("_mse")
         if rest.isEmpty():
             return exact.drop("_mse")
-        return exact.drop("_mse").unionByName(super().score(rest, key, labelled, metrics))
+        return exact.drop("_mse").unionByName(super().score(rest, key, test, metrics))
 
 
 def _value(record: Column) -> Column:
@@ -86,7 +93,7 @@ def _value(record: Column) -> Column:
     return F.col("intercept") + F.col("spend_weight") * spend + F.col("tenure_weight") * tenure + plan
 
 
-def _with_mean_squared_error(models: DataFrame, key: Sequence[str], terms: DataFrame, overall: Moments) -> DataFrame:
+def _with_mean_squared_error(models: DataFrame, key: Sequence[str], plans: DataFrame, overall: Moments) -> DataFrame:
     """Add ``_mse``, or null where it is not finite or not trustworthy.
 
     Without plan weights it is the error's variance plus its squared mean. A weight ``w`` then changes the squared
@@ -97,7 +104,7 @@ def _with_mean_squared_error(models: DataFrame, key: Sequence[str], terms: DataF
     def mean_error(means: Sequence[str]) -> str:
         return f"({' + '.join(f'{w} * {mean}' for w, mean in zip(weights, means, strict=True))} - intercept)"
 
-    plans = terms.groupBy("plan_type").agg(F.count("*").alias("_n"), *[F.avg(name).alias(name) for name in _TERM_NAMES])
+    plans = plans.selectExpr("plan_type", "n AS _n", *(f"mean[{at}] AS {name}" for at, name in enumerate(_TERM_NAMES)))
     weighted = models.select("*", F.explode("plan_weights").alias("plan_type", "_w")).join(plans, "plan_type")
     changes = weighted.groupBy(*key).agg(
         F.expr(f"sum(_n * _w * (_w - 2 * {mean_error(_TERM_NAMES)})) AS _change"), F.expr("sum(_n * _w * _w) AS _size")

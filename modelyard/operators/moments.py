@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from modelyard.functions.columns import quoted
+from modelyard.functions.columns import column, quoted
 
 # Up to this many columns, one SQL aggregate per pair is quicker than handing the rows to NumPy.
 _NARROW = 10
@@ -31,7 +33,7 @@ def moments(rows: DataFrame, names: Sequence[str]) -> Moments:
     arrays = [
         [f"avg({value})" for value in values],
         [f"min({value}) = max({value})" for value in values],
-        [f"covar_pop({values[i]}, {values[j]})" for i, j in zip(*pairs, strict=True)] if narrow else [],
+        [f"covar_pop({values[i]}, {values[j]})" for i, j in _pairs(len(names))] if narrow else [],
     ]
     n, means, constant, upper = rows.selectExpr("count(*)", *[f"array({', '.join(sql)})" for sql in arrays]).first()
     mean, covariance = np.array(means, float), np.full((len(names), len(names)), np.nan)
@@ -43,6 +45,37 @@ def moments(rows: DataFrame, names: Sequence[str]) -> Moments:
     return Moments(n, mean, covariance * np.outer(varies, varies))
 
 
+def moments_by(rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """For each key its ``n`` rows, and as arrays the ``mean``, ``low``, ``high`` and ``covariance`` of a few columns.
+
+    The covariances are those of the upper triangle, row by row.
+    """
+    values = [column(name).cast("double") for name in names]
+    covariances = (F.covar_pop(values[i], values[j]) for i, j in _pairs(len(names)))
+    simple = {"mean": F.avg, "low": F.min, "high": F.max}
+    arrays = (F.array(*map(aggregate, values)).alias(name) for name, aggregate in simple.items())
+    return rows.groupBy(key).agg(F.count("*").alias("n"), *arrays, F.array(*covariances).alias("covariance"))
+
+
+def pooled(groups: DataFrame, width: int) -> Moments:
+    """The moments of all rows, from their stored :func:`moments_by` key and without reading the rows again."""
+    means = ", ".join(f"sum(n * mean[{i}]) / sum(n)" for i in range(width))
+    ranges = ", ".join(f"min(low[{i}]) != max(high[{i}])" for i in range(width))
+    n, mean, varies = groups.selectExpr("sum(n)", f"array({means})", f"array({ranges})").first()
+    covariance = np.full((width, width), np.nan)
+    if not n:
+        return Moments(0, np.full(width, np.nan), covariance)
+    apart = [f"(mean[{i}] - double('{value}'))" for i, value in enumerate(mean)]
+    sums = (f"sum(n * (covariance[{at}] + {apart[i]} * {apart[j]}))" for at, (i, j) in enumerate(_pairs(width)))
+    upper = np.triu_indices(width)
+    covariance[upper] = covariance.T[upper] = np.array(groups.selectExpr(*sums).first()) / n
+    return Moments(n, np.array(mean), covariance * np.outer(varies, varies))
+
+
+def _pairs(width: int) -> Iterator[tuple[int, int]]:
+    return combinations_with_replacement(range(width), 2)
+
+
 def _summed_products(values: DataFrame, mean: np.ndarray) -> np.ndarray:
     """For each pair of columns in the upper triangle, the sum of the products of their deviations from the mean."""
 

@@ -61,8 +61,7 @@ def score_best_runs(
     measure = metrics[metric]
     best = best_per_batch(scored_trials(trials.where(kind.is_complete()), metric, metrics))
     runs = materialize(best.select("experiment", "batch_id", "run_id", "family", "score", *kind.columns))
-    scored = kind.score(runs, ["run_id"], test, [measure]).withColumnRenamed(measure.name, "test_score")
-    tested = materialize(scored.withColumn("n_test", test.agg(F.count("*")).scalar()))
+    tested = materialize(kind.evaluate(runs, ["run_id"], test, [measure]).withColumnRenamed(measure.name, "test_score"))
     record = tested.select("run_id", F.lit(f"test_{measure.name}").alias("metric"), "n_test", "test_score")
     workspace.upsert(TEST_SCORES, record, ["run_id", "metric"])
     return tested
