@@ -8,7 +8,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -16,7 +15,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,13 +23,15 @@ from modelyard.llm.dom import Node, parse
 from modelyard.llm.frames import join_by_group, settle
 from modelyard.llm.main_text import article_blocks, story_of
 from modelyard.llm.texts import blocks
-from modelyard.llm.wrappers import Slot, align, merge_layouts
+from modelyard.llm.wrappers import Slot, aligner, merge_layouts
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]+)"
 _TEXT = pa.struct({"own_slot": pa.int32(), "text": pa.int64(), "is_first": pa.bool_(), "is_headline": pa.bool_()})
-_OUTLINES = pa.schema({"host": pa.string(), "story": pa.int64(), "layout": pa.string(), "texts": pa.list_(_TEXT)})
+_OUTLINES = pa.schema(
+    {"host": pa.string(), "page": pa.int64(), "story": pa.int64(), "layout": pa.string(), "texts": pa.list_(_TEXT)}
+)
+_PAGE = ["host", "page"]
 _PARTS_OF_A_HOST = 1024
-_CACHED_ALIGNMENTS = 1024
 
 # A text is constant in a slot if at least so many pages, and this share of those that fill the slot, have it there.
 # Where it may be part of an article, as a headline or amid varying text, it takes more.
@@ -46,43 +47,58 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     Null or empty html, and a page without an article, give an empty text. Ids may be null, repeated rows are returned
     repeatedly, other columns are ignored, and no rows give no rows.
     """
-    return apply_wrappers(pages, induce_wrappers(pages))
+    outlines = _outlines(pages)
+    return _articles(pages, outlines, _induced(outlines))
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """The ``slots`` and the ``template``, both JSON, of each ``host`` that has any. Copies of an article count once."""
+    return _induced(_outlines(pages))
 
-    def aligned(slots: pa.Array, layouts: pa.Array) -> pa.Array:
-        numbers = map(lru_cache(_CACHED_ALIGNMENTS)(align), slots.to_pylist(), layouts.to_pylist())
-        return pa.array(list(numbers), pa.list_(pa.int32()))
 
-    known = _with_host(pages).where("host != ''").select("host", "html")
-    stories = known.mapInArrow(_outline, from_arrow_schema(_OUTLINES)).groupBy("host", "story")
-    outlines = settle(stories.agg(F.min(F.struct("layout", "texts")).alias("one")).select("host", "one.*"))
+def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Like :func:`extract_articles`, with wrappers that may come from an earlier crawl."""
+    return _articles(pages, _outlines(pages), wrappers)
+
+
+def _with_host(pages: DataFrame) -> DataFrame:
+    url, html = F.col("url").cast("string"), F.col("html").cast("string").cast("binary")
+    host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
+    rows = pages.select(F.col("page_id").cast("long"), url.alias("url"), html.alias("html"), host.alias("host"))
+    return rows.withColumn("page", F.xxhash64("html"))
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    known = _with_host(pages).where("host != ''").select(*_PAGE, "html")
+    return settle(known.mapInArrow(_outline, from_arrow_schema(_OUTLINES)))
+
+
+def _induced(outlines: DataFrame) -> DataFrame:
+    one = F.min(F.struct("layout", "texts", "page")).alias("one")
+    originals = settle(outlines.groupBy("host", "story").agg(one).select("host", "one.*"))
 
     # A host's layouts are merged in many parts first, so that a huge host is not one task's work.
-    layouts = outlines.select("host", "layout").distinct()
-    in_parts = _merged(layouts.withColumn("part", F.pmod(F.xxhash64("layout"), F.lit(_PARTS_OF_A_HOST))))
+    in_parts = _merged(originals.select("host", "layout").distinct().withColumn("part", _part("layout")))
     wrappers = settle(_merged(in_parts.withColumn("part", F.lit(0))).toDF("host", "slots"))
 
-    numbers = F.arrow_udf(aligned, "array<int>")("slots", "layout")
-    texts = join_by_group(outlines, wrappers, "host", "inner").select("host", numbers.alias("numbers"), "texts")
-    placed = texts.select("*", F.inline("texts")).withColumn("number", F.col("numbers")[F.col("own_slot")])
-    constants = _constants(placed.where("number >= 0").withColumn("slot", F.struct("host", "number")))
+    constants = _constants(_placed(originals, wrappers).withColumn("slot", F.struct("host", "number")))
     template = F.to_json(F.sort_array(F.collect_list(F.array("slot.number", "text")))).alias("template")
     return settle(wrappers.join(constants.groupBy("slot.host").agg(template), "host"))
 
 
-def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Like :func:`extract_articles`, with wrappers that may come from an earlier crawl."""
-    rows = join_by_group(_with_host(pages), wrappers, "host", "left").drop("host")
+def _articles(pages: DataFrame, outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each page is given only the constants that it has itself, however large its host's wrapper is."""
+    pairs = wrappers.select("host", F.explode(F.from_json("template", "array<array<long>>")).alias("pair"))
+    constants = settle(pairs.selectExpr("host", "int(pair[0]) AS number", "pair[1] AS text"))
+    wrapped = join_by_group(outlines, wrappers.select("host"), "host", "semi").dropDuplicates(_PAGE)
+    found = join_by_group(_placed(wrapped, wrappers), constants, ["host", "number", "text"], "semi")
+    templates = settle(found.groupBy(_PAGE).agg(F.collect_set(F.array("own_slot", "text")).alias("template")))
+    rows = join_by_group(_with_host(pages), templates, _PAGE, "left").drop(*_PAGE)
     return rows.mapInArrow(_extract, "page_id long, url string, text string")
 
 
-def _with_host(pages: DataFrame) -> DataFrame:
-    url, html = F.col("url").cast("string"), F.col("html").cast("string").cast("binary")
-    host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
-    return pages.select(F.col("page_id").cast("long"), url.alias("url"), html.alias("html"), host.alias("host"))
+def _part(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(_PARTS_OF_A_HOST))
 
 
 def _merged(layouts: DataFrame) -> DataFrame:
@@ -97,6 +113,32 @@ def _merged(layouts: DataFrame) -> DataFrame:
     return in_order.mapInArrow(merge, "host string, layout string")
 
 
+def _placed(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """A row for each text of a page, with the ``number`` of its slot in the wrapper.
+
+    A wrapper travels once for each part of its host, ahead of the pages, and not with every page.
+    """
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            numbers = []
+            for at, row in enumerate(batch.select(["host", "layout"]).to_pylist()):
+                if row["host"] != current:
+                    current, align = row["host"], lru_cache(1)(aligner(batch["slots"][at].as_py()))
+                numbers.append(row["layout"] and align(row["layout"]))
+            yield batch.select([*_PAGE, "texts"]).append_column("numbers", pa.array(numbers, pa.list_(pa.int32())))
+
+    pages = outlines.select(*_PAGE, "layout", "texts", _part("page").alias("part"))
+    parts = pages.groupBy("host").agg(F.collect_set("part").alias("parts"))
+    heads = wrappers.join(parts, "host").select("host", "slots", F.explode("parts").alias("part"))
+    rows = pages.unionByName(heads, allowMissingColumns=True).repartition("host", "part")
+    schema = rows.select(*_PAGE, "texts", F.lit(None).cast("array<int>").alias("numbers")).schema
+    aligned = rows.sortWithinPartitions("host", F.asc_nulls_first("layout")).mapInArrow(place, schema)
+    texts = aligned.select(*_PAGE, "numbers", F.inline("texts"))
+    return texts.withColumn("number", F.col("numbers")[F.col("own_slot")]).drop("numbers")
+
+
 def _constants(placed: DataFrame) -> DataFrame:
     """Each ``slot`` and ``text`` that is constant, from a row for every page that has a text in a slot."""
     sums = [F.count("*").alias("n"), F.count_if("is_first").alias("firsts")]
@@ -112,7 +154,7 @@ def _constants(placed: DataFrame) -> DataFrame:
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page as its layout and the hashes of the distinct texts in each slot."""
 
-    def outline(host: str, html: bytes | None) -> dict:
+    def outline(html: bytes | None, **keys: str | int) -> dict:
         page = _parse(html)
         layout = Slot.of(page)
         texts = [
@@ -120,7 +162,7 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, slot in enumerate(layout.walk())
             for at, text in enumerate(sorted({_hash(leaf.text) for leaf in slot.leaves}))
         ]
-        return {"host": host, "story": _hash(story_of(page)), "layout": layout.to_json(), "texts": texts}
+        return keys | {"story": _hash(story_of(page)), "layout": layout.to_json(), "texts": texts}
 
     for batch in batches:
         for rows, _ in blocks(batch["html"]):
@@ -128,20 +170,17 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    aligned = lru_cache(_CACHED_ALIGNMENTS)(align)
-    constants = lru_cache(_CACHED_ALIGNMENTS)(lambda template: set(map(tuple, json.loads(template))))
-
-    def article(html: bytes | None, slots: str | None, template: str | None) -> str:
+    def article(html: bytes | None, template: list[list[int]] | None) -> str:
         page, constant = _parse(html), set()
         if template:
-            layout, wanted = Slot.of(page), constants(template)
-            for slot, number in zip(layout.walk(), aligned(slots, layout.to_json()), strict=True):
+            wanted = set(map(tuple, template))
+            for number, slot in enumerate(Slot.of(page).walk()):
                 constant.update(leaf for leaf in slot.leaves if (number, _hash(leaf.text)) in wanted)
         return " ".join(article_blocks(page, constant))
 
     for batch in batches:
         for rows, _ in blocks(batch["html"]):
-            texts = [article(**row) for row in batch[rows].select(["html", "slots", "template"]).to_pylist()]
+            texts = [article(**row) for row in batch[rows].select(["html", "template"]).to_pylist()]
             yield batch[rows].select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 

@@ -7,14 +7,22 @@ are aligned with it one after the other, and what finds no slot there is added.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from functools import cached_property, reduce
+from itertools import accumulate, groupby
+from operator import add
+
+import xxhash
 
 from modelyard.llm.dom import TEXT, Node
 
-# A wrapper stops growing at this size, which bounds the cost of an alignment. What finds no slot counts as varying.
-_MAX_SLOTS = 2048
+# How much of an alignment's working is held in memory. The rest is computed again when it is needed.
+_HELD_CELLS = 2**20
+_HELD_MATCHES = 2**16
+
+# Matched children of two slots: their positions, and the size of their own match.
+_Pairs = list[tuple[int, int, int]]
 
 
 @dataclass(eq=False)
@@ -22,7 +30,7 @@ class Slot:
     """A place in a layout. In that of a parsed page, ``leaves`` are the texts that stand there.
 
     Sibling blocks of one label that hold only text, like the paragraphs of an article, are one slot, since their
-    number varies.
+    number varies. A slot is not changed once it is built.
     """
 
     label: str
@@ -48,6 +56,20 @@ class Slot:
     def to_json(self) -> str:
         return json.dumps(self, default=lambda slot: {slot.label: slot.children}, separators=(",", ":"))
 
+    @cached_property
+    def shape(self) -> bytes:
+        """A digest that equal layouts share."""
+        parts = [xxhash.xxh3_128_digest(self.label.encode()), *(child.shape for child in self.children)]
+        return xxhash.xxh3_128_digest(b"".join(parts))
+
+    @cached_property
+    def positions(self) -> dict[str, list[int]]:
+        """Where the children of each label stand."""
+        positions = {}
+        for at, child in enumerate(self.children):
+            positions.setdefault(child.label, []).append(at)
+        return positions
+
     def walk(self) -> Iterator[Slot]:
         """All slots in page order, which is how they are numbered."""
         yield self
@@ -59,48 +81,96 @@ def match_trees(left: Slot, right: Slot) -> list[tuple[Slot, Slot]]:
     """The largest set of pairs of slots that keeps labels, parents and the order of siblings."""
     if left.label != right.label:
         return []
-    below = [[match_trees(a, b) for b in right.children] for a in left.children]
-    best = [[0] * (len(right.children) + 1) for _ in range(len(below) + 1)]
-    for i, row in enumerate(below):
-        for j, pairs in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + len(pairs))
-    pairs, i, j = [(left, right)], len(left.children), len(right.children)
-    while best[i][j]:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += below[i][j]
+    pairs, known = [(left, right)], {}
+    for a, b in pairs:
+        pairs += [(a.children[i], b.children[j]) for i, j, _ in _match(a, b, known)[1]]
     return pairs
 
 
 def merge_layouts(layouts: Iterable[str]) -> str:
     """The wrapper of layouts, or of other wrappers; all are JSON, and only one is held at a time."""
-    wrapper, room = Slot("html"), _MAX_SLOTS
+    wrapper = Slot("html")
     for layout in map(Slot.from_json, layouts):
-        partners = {own: slot for slot, own in match_trees(wrapper, layout)}
-        level = [layout]
-        # Level by level, and a part of the room at a time, so that one huge list cannot take all of it.
-        for parent in level:
-            slots, at = partners[parent].children, 0
-            for own in parent.children:
-                if own not in partners and 16 * len(slots) < room:
-                    partners[own], room = Slot(own.label), room - 1
-                    slots.insert(at, partners[own])
-                if own in partners:
-                    at = slots.index(partners[own]) + 1
-                    level.append(own)
+        wrapper = _extended(layout, {own: slot for slot, own in match_trees(wrapper, layout)})
     return wrapper.to_json()
 
 
-def align(wrapper: str, layout: str) -> list[int]:
-    """For each slot of a layout, the number of the wrapper's slot that it matches, or -1. Both are JSON."""
-    whole, part = Slot.from_json(wrapper), Slot.from_json(layout)
+def aligner(wrapper: str) -> Callable[[str], list[int]]:
+    """A function that gives each slot of a layout the number of the wrapper's slot that it matches, or -1.
+
+    Both are JSON. The wrapper is read once, and a layout meets only those of its slots whose labels it has.
+    """
+    whole = Slot.from_json(wrapper)
     numbers = {slot: number for number, slot in enumerate(whole.walk())}
-    matched = {own: numbers[slot] for slot, own in match_trees(whole, part)}
-    return [matched.get(own, -1) for own in part.walk()]
+
+    def align(layout: str) -> list[int]:
+        part = Slot.from_json(layout)
+        matched = {own: numbers[slot] for slot, own in match_trees(whole, part)}
+        return [matched.get(own, -1) for own in part.walk()]
+
+    return align
+
+
+def _extended(own: Slot, partners: dict[Slot, Slot]) -> Slot:
+    """The partner of ``own``, with a new slot for everything below ``own`` that has no partner."""
+    slot = partners[own]
+    first, replaced = [], {}
+    run = first
+    for child in own.children:
+        if child in partners:
+            run = replaced[partners[child]] = [_extended(child, partners)]
+        else:
+            run.append(child)
+    children = first + [new for old in slot.children for new in replaced.get(old, (old,))]
+    return slot if children == slot.children else Slot(slot.label, children)
+
+
+def _match(left: Slot, right: Slot, known: dict[bytes, tuple[int, _Pairs]]) -> tuple[int, _Pairs]:
+    """The size of the best match of two slots with one label, and the children that it pairs."""
+    if not (left.children and right.children):
+        return 1, []
+    if found := known.get(key := left.shape + right.shape):
+        return found
+    rows = sorted(i for label in right.positions for i in left.positions.get(label, ()))
+    pairs = []
+    # Equal children at the start can find no better partners than each other.
+    for j, (i, child) in enumerate(zip(rows, right.children, strict=False)):
+        if left.children[i].shape != child.shape:
+            break
+        pairs.append((i, j, _match(child, child, known)[0]))
+    skipped, columns = len(pairs), right.children[len(pairs) :]
+    kinds = {child.shape: child for child in columns}
+
+    def next_row(above: list[int], i: int) -> list[int]:
+        own = left.children[i]
+        sizes = {shape: _match(own, kind, known)[0] for shape, kind in kinds.items() if kind.label == own.label}
+        paired = map(add, above, [sizes.get(child.shape, 0) for child in columns])
+        return list(accumulate(map(max, above[1:], paired), max, initial=0))
+
+    if columns:
+        pairs += [(i, skipped + j, n) for i, j, n in _trace(rows[skipped:], [0] * (len(columns) + 1), next_row)]
+    size = 1 + sum(n for _, _, n in pairs)
+    if len(known) >= _HELD_MATCHES:
+        known.clear()
+    known[key] = size, pairs
+    return size, pairs
+
+
+def _trace(rows: list[int], above: list[int], next_row: Callable[[list[int], int], list[int]]) -> _Pairs:
+    """The pairs on the best path through a table of match sizes. A large table is traced half by half."""
+    end = len(above) - 1
+    if len(rows) > 1 and len(rows) * end > _HELD_CELLS:
+        upper, lower = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+        later = _trace(lower, reduce(next_row, upper, above), next_row)
+        return _trace(upper, above[: later[0][1] + 1] if later else above, next_row) + later
+    best, pairs = [above], []
+    for row in rows:
+        best.append(next_row(best[-1], row))
+    for at in reversed(range(len(rows))):
+        if best[at + 1][end] > best[at][end]:
+            end = best[at + 1].index(best[at + 1][end]) - 1
+            pairs.append((rows[at], end, best[at + 1][end + 1] - best[at][end]))
+    return pairs[::-1]
 
 
 def _is_flat(node: Node) -> bool:

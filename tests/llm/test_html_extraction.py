@@ -5,11 +5,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from modelyard.llm import queries
+from modelyard.llm import queries, wrappers
 from modelyard.llm.dom import parse
-from modelyard.llm.html_extraction import extract_articles
+from modelyard.llm.html_extraction import apply_wrappers, extract_articles, induce_wrappers
 from modelyard.llm.main_text import article_blocks
-from modelyard.llm.wrappers import Slot, match_trees
+from modelyard.llm.wrappers import Slot, match_trees, merge_layouts
 from tests.llm.corpora import prose, with_clashes
 from tests.support import assert_rows, table
 
@@ -48,6 +48,28 @@ def test_a_layout_that_few_pages_of_a_large_host_have_gets_its_template_too(spar
     assert_rows(extracted(spark, pages).where("page_id < 0").select("text"), [("photo 1",), ("photo 2",)])
 
 
+@pytest.mark.parametrize(("n_layouts", "n_boxes"), [(200, 1), (100, 30)], ids=["many siblings", "many slots"])
+def test_every_layout_of_a_varied_host_gets_its_template(spark, n_layouts, n_boxes):
+    pages, expected = [], []
+    for n in range(6 * n_layouts):
+        name = "".join(chr(ord("k") + int(digit)) for digit in str(n // 6))
+        boxes = "".join(f"<section><h2>Box {at}</h2></section>" for at in range(n_boxes))
+        page, text = unmarked_page(n)
+        pages.append((n, "//site.example/", f"<div class=x{name}>{page}{boxes}</div>"))
+        expected.append((n, "//site.example/", text))
+    wrong = set(map(tuple, extracted(spark, pages).collect())) ^ set(expected)
+    assert len({page_id for page_id, *_ in wrong}) == 0
+
+
+def test_wrappers_apply_to_a_later_crawl(spark):
+    schema = "page_id long, url string, html string"
+    earlier = spark.createDataFrame([(n, "//site.example/", unmarked_page(n)[0]) for n in range(10)], schema)
+    page, text = unmarked_page(11)
+    page, text = page.replace("</h1>", "</h1><pre>new</pre>"), text.replace("Title 11", "Title 11 new")
+    later = spark.createDataFrame([(1, "//site.example/", page), (2, "//other.example/", "hi")], schema)
+    assert_rows(apply_wrappers(later, induce_wrappers(earlier)).select("text"), [(text,), ("hi",)])
+
+
 def test_copies_and_shared_paragraphs_are_not_template(spark):
     articles = {
         "copies": [["T", "one"], ["T", "one"], ["T", "one"]],
@@ -121,3 +143,34 @@ def test_tree_matching_keeps_the_order_of_siblings():
     left = Slot("r", [Slot("a", [Slot("x"), Slot("y")]), Slot("b"), Slot("c")])
     right = Slot("r", [Slot("b"), Slot("a", [Slot("y")]), Slot("c")])
     assert sorted(slot.label for slot, _ in match_trees(left, right)) == ["a", "c", "r", "y"]
+
+
+FORESTS = st.recursive(st.just([]), lambda below: st.lists(st.builds(Slot, st.sampled_from("ab"), below), max_size=6))
+
+
+def largest_match(left, right):
+    best = [[0] * (len(right.children) + 1) for _ in range(len(left.children) + 1)]
+    for i, a in enumerate(left.children):
+        for j, b in enumerate(right.children):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + largest_match(a, b))
+    return 1 + best[-1][-1] if left.label == right.label else 0
+
+
+@given(FORESTS, FORESTS)
+def test_a_match_is_the_largest_however_little_is_held_in_memory(first, second):
+    left, right = Slot("html", first), Slot("html", second)
+    pairs = match_trees(left, right)
+    assert len(pairs) == largest_match(left, right)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(wrappers, "_HELD_CELLS", 1)
+        patch.setattr(wrappers, "_HELD_MATCHES", 1)
+        assert match_trees(left, right) == pairs
+    whole = Slot.from_json(merge_layouts([left.to_json(), right.to_json()]))
+    assert all(len(match_trees(whole, part)) == len(list(part.walk())) for part in (left, right))
+
+
+def test_wide_and_deep_layouts_fit_their_wrapper():
+    pages = ["<section><p>x</section>" * 3000, "<div>" * 500 + "x", "<div>" * 126 + "<p>x", "<div>" * 126 + "<h2>x"]
+    layouts = [Slot.of(parse(page)) for page in pages]
+    whole = Slot.from_json(merge_layouts(layout.to_json() for layout in layouts))
+    assert [len(match_trees(whole, part)) for part in layouts] == [len(list(part.walk())) for part in layouts]
