@@ -1,7 +1,7 @@
 """Extract the article of each web page with a wrapper induced from all pages of its host.
 
 1. The distinct layouts of a host are aligned and merged into one tree of slots; see :mod:`modelyard.llm.wrappers`.
-2. Every page is aligned with that tree, and Spark counts in how many pages each text stands in each slot.
+2. Every page is aligned with that tree, and Spark counts in how many articles each text stands in each slot.
 3. Texts that are constant in their slot are the template. The article is taken from the slots that vary; see
    :mod:`modelyard.llm.main_text`.
 """
@@ -13,6 +13,7 @@ from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -26,14 +27,17 @@ from modelyard.llm.texts import blocks
 from modelyard.llm.wrappers import Slot, aligner, merge_layouts
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]+)"
-_TEXT = pa.struct({"own_slot": pa.int32(), "text": pa.int64(), "is_first": pa.bool_(), "is_headline": pa.bool_()})
-_OUTLINES = pa.schema(
-    {"host": pa.string(), "page": pa.int64(), "story": pa.int64(), "layout": pa.string(), "texts": pa.list_(_TEXT)}
-)
+_TEXT = pa.struct({"own_slot": pa.int32(), "text": pa.int64(), "is_headline": pa.bool_()})
+_HASHES = dict.fromkeys(["page", "story", "body"], pa.int64())
+_OUTLINES = pa.schema({"host": pa.string(), **_HASHES, "layout": pa.string(), "texts": pa.list_(_TEXT)})
+_PACK = pa.struct({"part": pa.int64(), "start": pa.int32(), "length": pa.int32()})
+_PHRASES = pa.schema({"story": pa.int64(), "body": pa.int64(), "own": pa.list_(pa.int64()), "packs": pa.list_(_PACK)})
 _PAGE = ["host", "page"]
 _PARTS_OF_A_HOST = 1024
+# The phrases under a headline are dealt into one part for so many bodies.
+_BODIES_PER_PART = 16
 
-# A text is constant in a slot if at least so many pages, and this share of those that fill the slot, have it there.
+# A text is constant in a slot if at least so many articles, and this share of those that fill the slot, have it there.
 # Where it may be part of an article, as a headline or amid varying text, it takes more.
 _EVIDENCE, _STRONG_EVIDENCE = (2, 0.6), (5, 0.9)
 
@@ -48,12 +52,12 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     repeatedly, other columns are ignored, and no rows give no rows.
     """
     outlines = _outlines(pages)
-    return _articles(pages, outlines, _induced(outlines))
+    return _articles(pages, outlines, _induced(pages, outlines))
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """The ``slots`` and the ``template``, both JSON, of each ``host`` that has any. Copies of an article count once."""
-    return _induced(_outlines(pages))
+    return _induced(pages, _outlines(pages))
 
 
 def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -70,28 +74,59 @@ def _with_host(pages: DataFrame) -> DataFrame:
 
 def _outlines(pages: DataFrame) -> DataFrame:
     known = _with_host(pages).where("host != ''").select(*_PAGE, "html")
-    return settle(known.mapInArrow(_outline, from_arrow_schema(_OUTLINES)))
+    return settle(known.mapInArrow(_outline, from_arrow_schema(_OUTLINES)).dropDuplicates(_PAGE))
 
 
-def _induced(outlines: DataFrame) -> DataFrame:
-    one = F.min(F.struct("layout", "texts", "page")).alias("one")
-    originals = settle(outlines.groupBy("host", "story").agg(one).select("host", "one.*"))
-
+def _induced(pages: DataFrame, outlines: DataFrame) -> DataFrame:
     # A host's layouts are merged in many parts first, so that a huge host is not one task's work.
-    in_parts = _merged(originals.select("host", "layout").distinct().withColumn("part", _part("layout")))
+    in_parts = _merged(outlines.select("host", "layout").distinct().withColumn("part", _part("layout")))
     wrappers = settle(_merged(in_parts.withColumn("part", F.lit(0))).toDF("host", "slots"))
 
-    constants = _constants(_placed(originals, wrappers).withColumn("slot", F.struct("host", "number")))
+    traced = join_by_group(outlines, _edited_copies(pages, outlines), "body", "left")
+    placed = _placed(traced.withColumn("article", F.coalesce("original", "body")), wrappers, "article")
+    constants = _constants(placed.withColumn("slot", F.struct("host", "number")))
     template = F.to_json(F.sort_array(F.collect_list(F.array("slot.number", "text")))).alias("template")
     return settle(wrappers.join(constants.groupBy("slot.host").agg(template), "host"))
 
 
+def _edited_copies(pages: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The ``original`` of each ``body`` that has most of its phrases from another body under the same headline.
+
+    A phrase belongs to the longest body that has it. A body that borrows most of its phrases is compared with each of
+    their owners, so a headline that many pages share does not cost all their pairs.
+    """
+    bodies = settle(outlines.groupBy("host", "story", "body").agg(F.min("page").alias("page")))
+    shared = settle(bodies.groupBy("story").count().where("count > 1"))
+    rivals = join_by_group(_with_host(pages), settle(join_by_group(bodies, shared, "story", "inner")), _PAGE, "inner")
+    phrased = settle(rivals.mapInArrow(_phrases, from_arrow_schema(_PHRASES)))
+
+    packs = phrased.select("*", F.inline("packs"))
+    packs = packs.selectExpr("story", "part", "body", "size(own) AS size", "slice(own, start + 1, length) AS own")
+    uses = packs.repartition("story", "part").withColumn("phrase", F.explode("own")).drop("own")
+    longest = Window.partitionBy("story", "part", "phrase").orderBy(F.desc("size"), "body")
+    owner = F.first("body").over(longest.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    borrowed = uses.withColumn("original", owner).where("body != original").groupBy("body", "size")
+    lenders = borrowed.agg(F.count("*").alias("n"), F.collect_set("original").alias("lenders")).where("2 * n > size")
+    links = settle(lenders.select("body", F.explode("lenders").alias("original")))
+
+    sources = phrased.selectExpr("body AS original", "own AS theirs")
+    sources = settle(join_by_group(sources, links.select("original").distinct(), "original", "semi"))
+    pairs = join_by_group(phrased.join(links, "body"), sources, "original", "inner")
+    alike = pairs.withColumn("n", F.size(F.array_intersect("own", "theirs"))).where("2 * n > size(own)")
+    copies = settle(alike.groupBy("body").agg(F.max_by("original", F.struct("n", "original")).alias("original")))
+
+    # Copies of copies lead to ever longer bodies, and each pass halves the way.
+    while not (onward := join_by_group(copies, copies.toDF("original", "next"), "original", "left")).dropna().isEmpty():
+        copies = settle(onward.select("body", F.coalesce("next", "original").alias("original")))
+    return copies
+
+
 def _articles(pages: DataFrame, outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Each page is given only the constants that it has itself, however large its host's wrapper is."""
     pairs = wrappers.select("host", F.explode(F.from_json("template", "array<array<long>>")).alias("pair"))
     constants = settle(pairs.selectExpr("host", "int(pair[0]) AS number", "pair[1] AS text"))
-    wrapped = join_by_group(outlines, wrappers.select("host"), "host", "semi").dropDuplicates(_PAGE)
-    found = join_by_group(_placed(wrapped, wrappers), constants, ["host", "number", "text"], "semi")
+    wrapped = join_by_group(outlines, wrappers.select("host"), "host", "semi")
+    found = join_by_group(_placed(wrapped, wrappers, "page"), constants, ["host", "number", "text"], "semi")
     templates = settle(found.groupBy(_PAGE).agg(F.collect_set(F.array("own_slot", "text")).alias("template")))
     rows = join_by_group(_with_host(pages), templates, _PAGE, "left").drop(*_PAGE)
     return rows.mapInArrow(_extract, "page_id long, url string, text string")
@@ -113,11 +148,12 @@ def _merged(layouts: DataFrame) -> DataFrame:
     return in_order.mapInArrow(merge, "host string, layout string")
 
 
-def _placed(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """A row for each text of a page, with the ``number`` of its slot in the wrapper.
+def _placed(outlines: DataFrame, wrappers: DataFrame, key: str) -> DataFrame:
+    """A row for each text of a page, with the page's column ``key`` and the ``number`` of its slot in the wrapper.
 
     A wrapper travels once for each part of its host, ahead of the pages, and not with every page.
     """
+    kept = ["host", key, "texts"]
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
@@ -127,23 +163,24 @@ def _placed(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
                 if row["host"] != current:
                     current, align = row["host"], lru_cache(1)(aligner(batch["slots"][at].as_py()))
                 numbers.append(row["layout"] and align(row["layout"]))
-            yield batch.select([*_PAGE, "texts"]).append_column("numbers", pa.array(numbers, pa.list_(pa.int32())))
+            yield batch.select(kept).append_column("numbers", pa.array(numbers, pa.list_(pa.int32())))
 
-    pages = outlines.select(*_PAGE, "layout", "texts", _part("page").alias("part"))
+    pages = outlines.select(*kept, "layout", _part("page").alias("part"))
     parts = pages.groupBy("host").agg(F.collect_set("part").alias("parts"))
     heads = wrappers.join(parts, "host").select("host", "slots", F.explode("parts").alias("part"))
     rows = pages.unionByName(heads, allowMissingColumns=True).repartition("host", "part")
-    schema = rows.select(*_PAGE, "texts", F.lit(None).cast("array<int>").alias("numbers")).schema
+    schema = rows.select(*kept, F.lit(None).cast("array<int>").alias("numbers")).schema
     aligned = rows.sortWithinPartitions("host", F.asc_nulls_first("layout")).mapInArrow(place, schema)
-    texts = aligned.select(*_PAGE, "numbers", F.inline("texts"))
+    texts = aligned.select("host", key, "numbers", F.inline("texts"))
     return texts.withColumn("number", F.col("numbers")[F.col("own_slot")]).drop("numbers")
 
 
 def _constants(placed: DataFrame) -> DataFrame:
     """Each ``slot`` and ``text`` that is constant, from a row for every page that has a text in a slot."""
-    sums = [F.count("*").alias("n"), F.count_if("is_first").alias("firsts")]
-    counts = settle(placed.groupBy("slot", "is_headline", "text").agg(*sums))
-    slots = counts.groupBy("slot").agg(F.sum("firsts").alias("pages"), F.count("*").alias("texts"))
+    seen = settle(placed.select("slot", "is_headline", "text", "article").distinct())
+    counts = settle(seen.groupBy("slot", "is_headline", "text").agg(F.count("*").alias("n")))
+    filled = seen.groupBy("slot").agg(F.count_distinct("article").alias("pages"))
+    slots = counts.groupBy("slot").agg(F.count("*").alias("texts")).join(filled, "slot")
     usual, certain = (F.expr(f"n >= greatest({n}, {share} * pages)") for n, share in (_EVIDENCE, _STRONG_EVIDENCE))
     candidates = join_by_group(counts.where("n > 1"), settle(slots), "slot", "inner").where(usual)
     varying = F.col("texts") - F.count("*").over(Window.partitionBy("slot"))
@@ -154,21 +191,43 @@ def _constants(placed: DataFrame) -> DataFrame:
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page as its layout and the hashes of the distinct texts in each slot."""
 
-    def outline(html: bytes | None, **keys: str | int) -> dict:
-        page = _parse(html)
-        layout = Slot.of(page)
+    def outline(host: str, page: int, html: bytes | None) -> dict:
+        root = _parse(html)
+        layout, (headline, body) = Slot.of(root), story_of(root)
         texts = [
-            (number, text, at == 0, slot.label.startswith("h1."))
+            (number, text, slot.label.startswith("h1."))
             for number, slot in enumerate(layout.walk())
-            for at, text in enumerate(sorted({_hash(leaf.text) for leaf in slot.leaves}))
+            for text in sorted({_hash(leaf.text) for leaf in slot.leaves})
         ]
-        return keys | {"story": _hash(story_of(page)), "layout": layout.to_json(), "texts": texts}
+        story = f"{host}\n{headline}"
+        hashes = {"page": page, "story": _hash(story), "body": _hash("\n".join([story, *body]))}
+        return {"host": host, **hashes, "layout": layout.to_json(), "texts": texts}
 
     for batch in batches:
         for rows, _ in blocks(batch["html"]):
             yield pa.RecordBatch.from_pylist([outline(**row) for row in batch[rows].to_pylist()], _OUTLINES)
 
 
+def _phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of each article's distinct runs of three words, in a pack per part. A shorter block is one phrase."""
+
+    def phrases(story: int, body: int, count: int, html: bytes | None) -> dict:
+        runs = []
+        for text in story_of(_parse(html))[1]:
+            words = text.encode(errors="replace").split()
+            runs += zip(words, words[1:], words[2:], strict=False) if len(words) > 2 else [words]
+        own = np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, map(b" ".join, runs)), np.uint64)).view(np.int64)
+        parts = own % (count // _BODIES_PER_PART + 1)
+        order = np.argsort(parts, kind="stable")
+        packs = np.column_stack(np.unique(parts[order], return_index=True, return_counts=True))
+        return {"story": story, "body": body, "own": own[order], "packs": list(map(tuple, packs.tolist()))}
+
+    for batch in batches:
+        for rows, _ in blocks(batch["html"]):
+            pages = batch[rows].select(["story", "body", "count", "html"]).to_pylist()
+            yield pa.RecordBatch.from_pylist([phrases(**page) for page in pages], _PHRASES)
+
+
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def article(html: bytes | None, template: list[list[int]] | None) -> str:
         page, constant = _parse(html), set()

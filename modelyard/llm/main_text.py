@@ -23,10 +23,13 @@ def article_blocks(page: Node, template: Collection[Node] = ()) -> list[str]:
     return list(content.main_block().texts()) if content else []
 
 
-def story_of(page: Node) -> str:
-    """What copies of a page's article have in common: its headline, or without one all text that is not furniture."""
-    content = _page_content(page, ())
-    return (content.headline() or " ".join(content.texts())) if content else ""
+def story_of(page: Node) -> tuple[str, list[str]]:
+    """The headline and the texts of a page's article. Without a headline, all that is not furniture stands for both."""
+    if not (content := _page_content(page, ())):
+        return "", []
+    headed = ((heading, article) for article in content.find({"article"}) for heading in article.find({"h1"}))
+    heading, article = next(headed, (content, content))
+    return " ".join(heading.texts()), list(article.texts())
 
 
 def _page_content(page: Node, template: Collection[Node]) -> _Content | None:
@@ -57,11 +60,6 @@ class _Content:
             for part in self.parts:
                 yield from part.find(tags)
 
-    def headline(self) -> str | None:
-        """The first top heading inside an element that is marked as the article."""
-        headings = (heading for article in self.find({"article"}) for heading in article.find({"h1"}))
-        return next((" ".join(heading.texts()) for heading in headings), None)
-
     def main_block(self) -> _Content:
         """Descend while one part is the article: by its markup, or as most of the text with no prose beside it."""
         if self.node.tag == "article":

@@ -84,6 +84,26 @@ def test_copies_and_shared_paragraphs_are_not_template(spark):
     assert_rows(extracted(spark, pages), expected)
 
 
+def test_pages_under_one_headline_are_copies_only_if_their_bodies_agree(spark, either_plan):
+    def page(blocks, extra="", frame="div"):
+        return f"<{frame}><article><h1>Daily column</h1><p>{blocks[0]}<h2>{blocks[1]}</h2>{extra}</article>"
+
+    cases, notice = [], "<div>Printed on recycled pixels</div>"
+    for n in range(6):
+        own = [prose(30, n), f"Part {n}"]
+        cases.append(("columns", page(own, notice), own))
+        cases.append(("columns", page(own, "<pre>Printer edition</pre>", "section"), own))
+        # Made-up edits: one word differs, or each version drops some words of the last and adds more.
+        edited = [f"{prose(15, 0)} edit{n} {prose(15, 1)}", "Outlook"]
+        cases.append(("edited", page(edited), ["Daily column", *edited]))
+        drifted = [" ".join(prose(200, 2).split()[10 * n : 40 + 11 * n]), "Outlook"]
+        cases.append(("drifted", page(drifted), ["Daily column", *drifted]))
+    pages = [(n, f"//{host}/", markup) for n, (host, markup, _) in enumerate(cases)]
+    expected = {(n, f"//{host}/", " ".join(blocks)) for n, (host, _, blocks) in enumerate(cases)}
+    wrong = set(map(tuple, extracted(spark, pages).collect())) ^ expected
+    assert len({page_id for page_id, *_ in wrong}) == 0
+
+
 def test_odd_rows(spark):
     long = [prose(10, n) for n in range(5000)]
     cases = [
