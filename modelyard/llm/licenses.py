@@ -2,12 +2,14 @@
 
 Every k-gram of a document's words is joined by its hash to the positions where a template has it. Each hit votes for
 a diagonal: the document's position minus the template's. A verbatim copy puts all votes on one diagonal, and added or
-missing words move them to neighbouring ones, which are merged into a band. The span of each band is then verified.
-Only votes are shuffled, never texts.
+missing words move them to neighbouring ones, which are merged into a band. Unless a band is a verbatim copy, it only
+proposes a span, which is verified on the document's words. A text is shuffled only if such bands are too many to send
+to every task.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import string
 from collections.abc import Sequence
@@ -15,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.llm.frames import ADDRESS, addressed
+from modelyard.llm.frames import ADDRESS, addressed, join_by_group, settle
 from modelyard.llm.license_templates import STANDARD_TEMPLATES, Template
 from modelyard.llm.texts import PLAIN_WORD
 from modelyard.operators.joins import lookup
@@ -28,6 +30,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMP
     A span has its ``start`` and ``end`` in words, the number of the ``template``, its ``label``, and a ``score``: the
     words that agree in order, over the words of the template or of the span, whichever are more. A to Z are
     lower-cased, and ASCII other than letters and digits divides words. A template under ``k`` words is one gram.
+    A span is looked for wherever one gram agrees.
 
     Null and empty texts have no words and no spans. Ids may be null, repeated rows are returned repeatedly, other
     columns are ignored, and no rows give no rows. Long texts are read whole.
@@ -35,8 +38,16 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMP
     rows = addressed(docs.select("doc_id", "text"))
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(PLAIN_WORD), 0)
-    spans = _verified(_bands(_votes(rows.select(*ADDRESS, words.alias("words")), _template_grams(templates, k))))
-    found = spans.groupBy(*ADDRESS).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    wordings = [re.findall(PLAIN_WORD, template.text.encode().lower().decode()) for template in templates]
+    bands = _bands(_votes(rows.select(*ADDRESS, words.alias("words")), _template_grams(templates, wordings, k)))
+    bands = settle(bands.where("is_verbatim OR template.agreement < 1"))
+    verbatim = bands.where("is_verbatim").select(*ADDRESS, _span(F.col("start"), F.col("end"), F.lit(1.0)))
+
+    band = F.struct("template", "low", "high", "start", "end")
+    proposals = settle(bands.where("NOT is_verbatim").groupBy(*ADDRESS).agg(F.collect_list(band).alias("bands")))
+    proposed = join_by_group(rows.drop("others"), proposals, ADDRESS, "inner").withColumn("words", words)
+    edited = _verified(proposed.select(*ADDRESS, "words", F.inline("bands")), wordings)
+    found = verbatim.union(edited).groupBy(*ADDRESS).agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
     # Counting needs no lower case, only that A to Z belong to words.
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")).cast("long")
@@ -44,10 +55,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMP
     return counted.join(found, ADDRESS, "left").withColumn("spans", F.coalesce("spans", F.array())).drop(*ADDRESS)
 
 
-def _template_grams(templates: Sequence[Template], k: int) -> list[dict]:
+def _template_grams(templates: Sequence[Template], wordings: list[list[str]], k: int) -> list[dict]:
     grams = []
-    for number, template in enumerate(templates):
-        words = re.findall(PLAIN_WORD, template.text.encode().lower().decode())
+    for number, (template, words) in enumerate(zip(templates, wordings, strict=True)):
         if not words or k < 1:
             raise ValueError(f"The template for {template.label!r} has no gram of {k} words or fewer.")
         about = {"template": number, "label": template.label, "size": len(words), "agreement": template.agreement}
@@ -77,34 +87,82 @@ def _votes(texts: DataFrame, grams: list[dict]) -> DataFrame:
 
 
 def _bands(votes: DataFrame) -> DataFrame:
-    """The sorted ``votes`` of each band: diagonals no further apart than the words that a template lets differ."""
+    """Runs of diagonals, ``low`` to ``high``, no further apart than the words that a template lets differ.
+
+    The grams that voted for a band lie between ``start`` and ``end``.
+    """
     diagonals = votes.groupBy(*ADDRESS, "template", "diagonal").agg(F.collect_set("vote").alias("votes"))
     ascending = Window.partitionBy(*ADDRESS, "template").orderBy("diagonal")
     slack = (1 - F.col("template.agreement")) * F.col("template.size")
     opens = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(ascending) > slack, F.lit(True))
     banded = diagonals.withColumn("opens", opens).withColumn("band", F.count_if("opens").over(ascending))
-    merged = F.sort_array(F.flatten(F.collect_list("votes")))
-    return banded.groupBy(*ADDRESS, "template", "band").agg(merged.alias("votes"))
+    merged = banded.groupBy(*ADDRESS, "template", "band").agg(
+        F.min("diagonal").alias("low"),
+        F.max("diagonal").alias("high"),
+        F.min(F.array_min("votes.position")).alias("start"),
+        F.max(F.array_max("votes.position") + F.col("votes")[0]["width"]).alias("end"),
+        F.every(F.size("votes") == F.col("template.size") - F.col("votes")[0]["width"] + 1).alias("is_whole"),
+    )
+    return merged.withColumn("is_verbatim", F.expr("is_whole AND low = high")).drop("band", "is_whole")
+
+
+def _verified(bands: DataFrame, wordings: list[list[str]]) -> DataFrame:
+    """The best ``span`` around each band, if enough of its ``words`` agree in order with those of the template."""
+    size, agreement = F.col("template.size"), F.col("template.agreement")
+    wording = F.from_json(F.lit(json.dumps(wordings)), "array<array<string>>")[F.col("template.number")]
+
+    # No span that agrees well enough strays further from a diagonal that it touches.
+    reach = F.least(F.ceil(F.try_divide(size, agreement)) - size, F.size("words")).cast("int")
+    first = F.greatest(F.col("low") - reach, F.lit(0))
+    near = F.slice("words", first + 1, F.col("high") + size + reach - first)
+    windows = bands.withColumns({"wording": wording, "reach": reach, "first": first, "near": near}).drop("words")
+    n_present = F.size(F.filter("wording", lambda word: F.array_contains("near", word)))
+
+    def matches_of(word: Column, at: Column) -> Column:
+        # Offsets fall, so that no chain uses one word of the text twice.
+        position = F.col("first") + at
+        lowest, highest = position - F.col("high") - F.col("reach"), position - F.col("low") + F.col("reach")
+        offsets = F.filter(F.sequence(highest, lowest), lambda offset: F.get("wording", offset) == word)
+        return F.transform(offsets, lambda offset: F.struct(position.alias("position"), offset.alias("offset")))
 
+    matches = F.when(n_present / size >= agreement, F.flatten(F.transform("near", matches_of)))
+    matched = windows.select(*ADDRESS, "template", "start", "end", F.explode(F.array(matches)).alias("matches"))
+    openings = F.filter("matches", lambda match: (size - match["offset"]) / size >= agreement)
+    best = F.array_max(F.transform(F.filter(openings, lambda match: match["position"] < F.col("end")), _best_from))
+    spans = matched.select(*ADDRESS, "template", F.inline(F.array(best))).where(F.col("score") >= agreement)
+    return spans.select(*ADDRESS, _span(F.col("start"), F.col("end"), F.col("score")))
 
-def _verified(bands: DataFrame) -> DataFrame:
-    """The ``span`` of each band in which enough words agree, counting only those that advance in text and template."""
 
-    def extend(chain: Column, vote: Column) -> Column:
-        end, template_end = vote["position"] + vote["width"], vote["offset"] + vote["width"]
-        gained = F.least(vote["width"], end - chain["end"], template_end - chain["template_end"])
-        longer = F.struct((chain["n"] + gained).alias("n"), end.alias("end"), template_end.alias("template_end"))
-        return F.when(gained > 0, longer).otherwise(chain)
+def _best_from(opening: Column) -> Column:
+    """The ``score``, ``start`` and ``end`` of the best span that opens with one of a band's ``matches``.
 
-    nothing = F.struct(*(F.lit(0).alias(name) for name in ("n", "end", "template_end")))
-    chained = bands.withColumn("chain", F.aggregate("votes", nothing, extend))
-    start, end = F.col("votes")[0]["position"], F.col("chain.end")
-    score = F.col("chain.n") / F.greatest("template.size", end - start)
-    span = F.struct(
+    ``tails`` has, for each number of agreeing words, the first offset that completes them (Hunt and Szymanski, 1977).
+    """
+    start = opening["position"]
+
+    def state(tails: Column, score: Column, end: Column) -> Column:
+        return F.struct(tails.alias("tails"), score.alias("score"), start.alias("start"), end.alias("end"))
+
+    def extend(chain: Column, match: Column) -> Column:
+        offset, end = match["offset"], match["position"] + 1
+        before = F.filter(chain["tails"], lambda tail: tail < offset)
+        after = F.slice(F.filter(chain["tails"], lambda tail: tail >= offset), 2, F.col("template.size"))
+        n = F.size(chain["tails"]) + (offset > F.element_at(chain["tails"], -1)).cast("int")
+        score = n / F.greatest("template.size", end - start)
+        is_better = (score > chain["score"]) | (chain["end"] <= F.col("start"))
+        tails = F.concat(before, F.array(offset), after)
+        return F.when(is_better, state(tails, score, end)).otherwise(state(tails, chain["score"], chain["end"]))
+
+    later = F.filter("matches", lambda match: (match["position"] > start) & (match["offset"] > opening["offset"]))
+    opened = state(F.array(opening["offset"]), 1 / F.col("template.size"), start + 1)
+    return F.aggregate(later, opened, extend, lambda chain: chain.dropFields("tails"))
+
+
+def _span(start: Column, end: Column, score: Column) -> Column:
+    return F.struct(
         start.cast("long").alias("start"),
         end.cast("long").alias("end"),
         F.col("template.number").alias("template"),
         "template.label",
         score.alias("score"),
-    )
-    return chained.where(score >= F.col("template.agreement")).select(*ADDRESS, span.alias("span"))
+    ).alias("span")

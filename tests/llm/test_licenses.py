@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -69,6 +70,43 @@ def test_every_notice_is_found_with_a_word_changed(spark):
         assert any(label == notice.label and 0.9 < score < 1 for label, *_, score in spans)
 
 
+def test_words_count_even_in_stretches_shorter_than_a_gram(spark):
+    # The edits are made up for the test.
+    words = plain_words(NOTICES[-1].text)
+    changed = ["changed" if at in (3, 21) else word for at, word in enumerate(words)]
+    shifted = ["before", *words[:2], "added", *words[2:22], *words[23:], "after"]
+    too_few = ["changed" if at in (1, 3, 5, 7, 21, 23) else word for at, word in enumerate(words)]
+    found = spans_of(spark, map(" ".join, [changed, shifted, too_few]))
+    assert found == [[("unlicense", 0, 25, 0.92)], [("unlicense", 1, 26, 0.96)], []]
+
+
+def best_score(words, wording):
+    best = 0
+    for start in range(len(words)):
+        row = [0] * (len(wording) + 1)
+        for length, word in enumerate(words[start:], 1):
+            above, row = row, [0]
+            for at, expected in enumerate(wording):
+                row.append(max(row[-1], above[at + 1], above[at] + (word == expected)))
+            best = max(best, row[-1] / max(length, len(wording)))
+    return best
+
+
+def test_edited_notices_score_as_by_trying_every_span(spark):
+    # The edits are made up for the test.
+    draws, notice, texts = random.Random(0), NOTICES[0], []
+    wording = plain_words(notice.text)
+    for _ in range(200):
+        words = ["before"] * draws.randrange(3) + wording + ["after", "the", "license"]
+        for _ in range(draws.randrange(12)):
+            at = draws.randrange(len(words))
+            words[at : at + draws.randrange(2)] = draws.choices(["changed", *wording], k=draws.randrange(3))
+        texts.append(words)
+    scores = [best_score(words, wording) for words in texts]
+    found = [[span[-1] for span in spans] for spans in spans_of(spark, map(" ".join, texts), [notice])]
+    assert found == [[round(score, 2)] if score >= notice.agreement else [] for score in scores]
+
+
 def test_empty_inputs(spark):
     assert spans_of(spark, []) == []
     assert spans_of(spark, ["MIT License"], []) == [[]]
