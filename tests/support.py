@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -95,6 +95,16 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans.extend(execution.get().physicalPlanDescription() for execution in executions if execution.isDefined())
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of each shuffle file that a local session has on disk."""
+    sizes = {}
+    for folder in spark._jsc.sc().env().blockManager().getLocalDiskDirs():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     """Change session settings for a block."""
