@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -17,11 +18,14 @@ from modelyard.models.packaged import PackagedModel, Signature
 from modelyard.operators.labels import FEATURES, LABEL, PREDICTION, PREDICTIONS, labelled
 from modelyard.operators.metrics import Metric, measure
 from modelyard.operators.transform_checks import fit_transformer
-from modelyard.runtime import concurrently, spread
+from modelyard.runtime import TASK_ROWS, concurrently, limit, spread
 from modelyard.tuning.families import STANDARD_FEATURES
 
 Settings = Mapping[str | Param, Any]
 
+# Each task of an MLlib forest also shuffles the sums of every node, however few rows it has, so tasks get more rows.
+_VECTORS_PER_ROW = 2
+
 
 class Candidate(NamedTuple):
     """The outcome of one trial: a model and its validation scores."""
@@ -64,11 +68,13 @@ class Study:
         self._train = transformer.transform(train)
 
         features = self._train.drop(LABEL).schema
-        if FEATURES not in features.names:
+        if FEATURES in features.names:
+            self._train = _in_bounded_tasks(self._train) or self._train
+        else:
             _require_numbers(features)
             if not estimator.hasParam("inputCols"):
                 self._before.append(FeatureVector(inputCols=features.names))
-                self._train = self._before[-1].transform(spread(self._train))
+                self._train = self._before[-1].transform(_in_bounded_tasks(self._train) or spread(self._train))
         if classes:
             self._train = classes.numbered(self._train)
         self._presets = {
@@ -110,6 +116,17 @@ class Study:
         return [PackagedModel([*self._before, learner, *self._after], signature) for learner in learners]
 
 
+def _in_bounded_tasks(rows: DataFrame) -> DataFrame | None:
+    """The rows dealt evenly to tasks of bounded size, or None if one task per core is enough.
+
+    MLlib caches its input partition by partition, for a forest with a count and a node per row and tree. That is many
+    times the size of the files, so the partitions of a scan are no bound.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(rows.count() / (cores * _VECTORS_PER_ROW * max(limit(rows.sparkSession, TASK_ROWS), 1)))
+    return rows.repartition(cores * waves) if waves > 1 else None
+
+
 def _require_numbers(features: T.StructType) -> None:
     if unfit := [field.name for field in features if not isinstance(field.dataType, T.NumericType | T.BooleanType)]:
         raise ValueError(f"The transformer leaves {', '.join(unfit)} non-numeric; encode them or set them aside.")

@@ -4,7 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import PolynomialExpansion
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
@@ -14,10 +14,11 @@ from modelyard.models.linear import Ridge
 from modelyard.models.packaged import PackagedModel
 from modelyard.operators.moments import moments
 from modelyard.plans.training import STUDIES, TRIALS, TrainSpec, train
+from modelyard.runtime import TASK_ROWS
 from modelyard.tuning.families import Family, forest, least_squares
 from modelyard.tuning.search import AdaptiveSearch, FloatRange, GridSearch
 from modelyard.tuning.study import fit_model
-from tests.support import INF, NAN, assert_rows, rows_of
+from tests.support import INF, NAN, assert_rows, rows_of, settings
 
 SPEC = TrainSpec("demo", "y", ["x", "plan"], [least_squares()])
 
@@ -122,6 +123,29 @@ def test_a_classifier_predicts_labels_in_their_own_type_and_spelling(spark, work
     assert_rows(predicted.select("id", "prediction"), rows_of(classes.select("id", "y")))
 
 
+def watch_tasks(monkeypatch, estimator):
+    """A list that gets, for each fit of the estimator class, the number of train rows in each partition."""
+    sizes, fit = [], estimator._fit
+
+    def watched(self, dataset):
+        sizes.append([size for _, size in dataset.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(self, dataset)
+
+    monkeypatch.setattr(estimator, "_fit", watched)
+    return sizes
+
+
+def test_a_classifier_gets_more_tasks_for_more_rows(spark, workspace, monkeypatch):
+    sizes, cores = watch_tasks(monkeypatch, RandomForestClassifier), spark.sparkContext.defaultParallelism
+    spec = TrainSpec("demo", "y", ["plan"], [Family("forest", RandomForestClassifier(numTrees=2))], "accuracy")
+    for n_rows in (150 * cores, 350 * cores):
+        classes = spark.range(n_rows, numPartitions=1).selectExpr("string(id % 3) AS plan", "string(id % 3) AS y")
+        with settings(spark, {TASK_ROWS: 50}):
+            train(workspace, classes, classes, spec)
+        assert sum(sizes[-1]) == n_rows
+        assert max(sizes[-1]) <= 100
+
+
 def test_many_categories_do_not_blow_up_planning(spark, workspace):
     wide = spark.range(600).selectExpr("double(id) AS x", "string(id % 60) AS plan", "id % 60 + 0.5D AS y")
     every_kind = [least_squares(), forest(n_trials=2), Family("tree", DecisionTreeRegressor())]
