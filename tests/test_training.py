@@ -6,10 +6,10 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import PolynomialExpansion
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from modelyard.models.features import Identity
+from modelyard.models.features import FeatureVector, Identity
 from modelyard.models.linear import Ridge
 from modelyard.models.packaged import PackagedModel
 from modelyard.operators.moments import moments
@@ -146,6 +146,17 @@ def test_a_classifier_gets_more_tasks_for_more_rows(spark, workspace, monkeypatc
         assert max(sizes[-1]) <= 100
 
 
+@pytest.mark.parametrize("transformer", [Identity(), FeatureVector(inputCols=["x"])], ids=["columns", "vector"])
+def test_a_regressor_is_fitted_in_bounded_tasks_even_on_copies(spark, monkeypatch, transformer):
+    sizes, n_rows = watch_tasks(monkeypatch, RandomForestRegressor), 250 * spark.sparkContext.defaultParallelism
+    copies = spark.range(n_rows, numPartitions=1).selectExpr("double(id % 2) AS x", "0.5D + id % 2 AS y")
+    with settings(spark, {TASK_ROWS: 50}):
+        model = fit_model(copies, "y", ["x"], RandomForestRegressor(numTrees=2), transformer)
+    assert sum(sizes[0]) == n_rows
+    assert max(sizes[0]) <= 100
+    assert model.predict(copies).where("prediction = y").count() == n_rows
+
+
 def test_many_categories_do_not_blow_up_planning(spark, workspace):
     wide = spark.range(600).selectExpr("double(id) AS x", "string(id % 60) AS plan", "id % 60 + 0.5D AS y")
     every_kind = [least_squares(), forest(n_trials=2), Family("tree", DecisionTreeRegressor())]
