@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Sized
 from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -25,6 +25,8 @@ Settings = Mapping[str | Param, Any]
 
 # Each task of an MLlib forest also shuffles the sums of every node, however few rows it has, so tasks get more rows.
 _VECTORS_PER_ROW = 2
+# With more features and trees together than this, a task gets fewer rows in proportion.
+_WIDTH_AT_FULL_TASK = 100
 
 
 class Candidate(NamedTuple):
@@ -69,12 +71,13 @@ class Study:
 
         features = self._train.drop(LABEL).schema
         if FEATURES in features.names:
-            self._train = _in_bounded_tasks(self._train) or self._train
+            self._train = _in_bounded_tasks(self._train, _vector_size(self._train), estimator) or self._train
         else:
             _require_numbers(features)
             if not estimator.hasParam("inputCols"):
                 self._before.append(FeatureVector(inputCols=features.names))
-                self._train = self._before[-1].transform(_in_bounded_tasks(self._train) or spread(self._train))
+                dealt = _in_bounded_tasks(self._train, len(features), estimator) or spread(self._train)
+                self._train = self._before[-1].transform(dealt)
         if classes:
             self._train = classes.numbered(self._train)
         self._presets = {
@@ -116,17 +119,25 @@ class Study:
         return [PackagedModel([*self._before, learner, *self._after], signature) for learner in learners]
 
 
-def _in_bounded_tasks(rows: DataFrame) -> DataFrame | None:
+def _in_bounded_tasks(rows: DataFrame, n_features: int, estimator: Estimator) -> DataFrame | None:
     """The rows dealt evenly to tasks of bounded size, or None if one task per core is enough.
 
-    MLlib caches its input partition by partition, for a forest with a count and a node per row and tree. That is many
-    times the size of the files, so the partitions of a scan are no bound.
+    MLlib caches its input partition by partition, for a forest with a bin per row and feature, and a count and a node
+    per row and tree. That is many times the size of the files, so neither a scan's partitions nor a fixed number of
+    rows are a bound.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(rows.count() / (cores * _VECTORS_PER_ROW * max(limit(rows.sparkSession, TASK_ROWS), 1)))
+    width = n_features + sum(value for key, value in estimator.extractParamMap().items() if key.name == "numTrees")
+    most_rows = _VECTORS_PER_ROW * max(limit(rows.sparkSession, TASK_ROWS), 1)
+    task_rows = math.ceil(most_rows * _WIDTH_AT_FULL_TASK / max(width, _WIDTH_AT_FULL_TASK))
+    waves = math.ceil(rows.count() / (cores * task_rows))
     return rows.repartition(cores * waves) if waves > 1 else None
 
 
+def _vector_size(rows: DataFrame) -> int:
+    return sum(len(vector) for (vector,) in rows.select(FEATURES).take(1) if isinstance(vector, Sized))
+
+
 def _require_numbers(features: T.StructType) -> None:
     if unfit := [field.name for field in features if not isinstance(field.dataType, T.NumericType | T.BooleanType)]:
         raise ValueError(f"The transformer leaves {', '.join(unfit)} non-numeric; encode them or set them aside.")

@@ -15,7 +15,7 @@ from modelyard.models.packaged import PackagedModel
 from modelyard.operators.moments import moments
 from modelyard.plans.training import STUDIES, TRIALS, TrainSpec, train
 from modelyard.runtime import TASK_ROWS
-from modelyard.tuning.families import Family, forest, least_squares
+from modelyard.tuning.families import STANDARD_FEATURES, Family, forest, least_squares
 from modelyard.tuning.search import AdaptiveSearch, FloatRange, GridSearch
 from modelyard.tuning.study import fit_model
 from tests.support import INF, NAN, assert_rows, rows_of, settings
@@ -157,6 +157,21 @@ def test_a_regressor_is_fitted_in_bounded_tasks_even_on_copies(spark, monkeypatc
     assert model.predict(copies).where("prediction = y").count() == n_rows
 
 
+@pytest.mark.parametrize(
+    ("n_plans", "n_trees", "as_vector"),
+    [(150, 50, False), (2, 198, False), (150, 50, True)],
+    ids=["many plans", "many trees", "long vector"],
+)
+def test_tasks_get_fewer_rows_if_a_forest_caches_more_for_each(spark, monkeypatch, n_plans, n_trees, as_vector):
+    sizes, n_rows = watch_tasks(monkeypatch, RandomForestRegressor), 200 * spark.sparkContext.defaultParallelism
+    plans = spark.range(n_rows, numPartitions=1).selectExpr(f"string(id % {n_plans}) AS plan", "0.5D + id % 2 AS y")
+    transformer = FeatureVector(inputCols=["plan"] * n_plans) if as_vector else STANDARD_FEATURES
+    with settings(spark, {TASK_ROWS: 100}):
+        fit_model(plans, "y", ["plan"], RandomForestRegressor(numTrees=n_trees, maxDepth=1), transformer)
+    assert sum(sizes[0]) == n_rows
+    assert max(sizes[0]) <= 100
+
+
 def test_many_categories_do_not_blow_up_planning(spark, workspace):
     wide = spark.range(600).selectExpr("double(id) AS x", "string(id % 60) AS plan", "id % 60 + 0.5D AS y")
     every_kind = [least_squares(), forest(n_trials=2), Family("tree", DecisionTreeRegressor())]
